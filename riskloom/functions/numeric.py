@@ -17,8 +17,8 @@ def finite(value: Column | str) -> Column:
 
 
 def clamp(value: Column, low: float, high: float) -> Column:
-    """Limit the value to ``[low, high]``. Null stays null, which ``greatest`` and ``least`` would not do."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+    """Limit the value to ``[low, high]``. Null stays null, which ``greatest`` and ``least`` alone would not do."""
+    return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(low)), F.lit(high)))
 
 
 def whole_number(value: Column) -> Column:

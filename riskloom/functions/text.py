@@ -21,8 +21,8 @@ def model_text(title: Column, description: Column) -> Column:
 
 
 def tokens(text: Column, pattern: str) -> Column:
-    """Every maximal match of ``pattern``, in its original case.
+    """Every maximal match of ``pattern``, in lower case.
 
-    Fold case afterwards: folding first would turn some non-ASCII letters into ASCII ones.
+    Case is folded after matching, because folding turns some non-ASCII letters into ASCII ones.
     """
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
+    return F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), lambda token: F.lower(token))

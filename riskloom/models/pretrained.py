@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from riskloom.functions.classes import CLASSES
 from riskloom.functions.numeric import finite
+from riskloom.operators.keyed import spread
 
 MAX_TOKENS = 512
 
@@ -52,11 +53,9 @@ class PretrainedModel:
             lambda: _isolating_failures(load()), return_type=ArrayType(DoubleType()), batch_size=self.batch_size
         ).asNondeterministic()
         keys = texts.drop("text").columns
-        # Inference costs far more than its few bytes suggest, so the number of tasks is fixed here and not
-        # left to adaptive execution. Texts of similar length share a batch, which saves padding.
-        tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        spread = texts.repartition(tasks, *keys).sortWithinPartitions(F.length("text"))
-        answers = spread.select(*keys, infer("text").alias("logits"))
+        # Texts of similar length share a batch, which saves padding.
+        by_length = spread(texts, keys).sortWithinPartitions(F.length("text"))
+        answers = by_length.select(*keys, infer("text").alias("logits"))
         usable = F.forall("logits", lambda logit: finite(logit).isNotNull())
         return answers.withColumn("logits", F.when(usable, F.col("logits")))
 

@@ -3,16 +3,17 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexerModel
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.classes import CLASSES
 from riskloom.functions.text import WORD, tokens
-from riskloom.session import stage
+from riskloom.operators.keyed import spread
+from riskloom.session import checkpoint
 
 _HASHED_WORDS = 2**15
 _SMALLEST_PROBABILITY = 1e-300
@@ -33,7 +34,7 @@ class WordWeights:
         """Replace ``text`` by ``logits``."""
         keys = texts.drop("text").columns
         words = texts.select(*keys, F.explode_outer(tokens(F.col("text"), WORD)).alias("token"))
-        weighted = words.withColumn("token", F.lower("token")).join(self.weights, "token", "left")
+        weighted = words.join(self.weights, "token", "left")
         sums = (F.coalesce(F.sum(f"{name.lower()}_weight"), F.lit(0.0)) for name in self.class_order)
         return weighted.groupBy(*keys).agg(F.array(*sums).alias("logits"))
 
@@ -46,15 +47,14 @@ class LearnedWords:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "LearnedWords":
-        """Learn from rows of ``text`` and ``stored_label``."""
-        labelled = StringIndexerModel.from_labels(list(CLASSES), "stored_label", "label").transform(examples)
-        stages = [
-            RegexTokenizer(inputCol="text", outputCol="_words", pattern=WORD, gaps=False),
-            HashingTF(inputCol="_words", outputCol="features", numFeatures=_HASHED_WORDS),
-            LogisticRegression(family="multinomial", regParam=0.01, standardization=False, maxIter=30),
-            IndexToString(inputCol="prediction", outputCol="_class", labels=list(CLASSES)),
-        ]
-        return cls(Pipeline(stages=stages).fit(stage(labelled.select("text", "label"))))
+        """Learn from rows of ``news_id``, ``text`` and ``stored_label``."""
+        counter = HashingTF(inputCol="_words", outputCol="features", numFeatures=_HASHED_WORDS)
+        indexer = StringIndexerModel.from_labels(list(CLASSES), "stored_label", "label")
+        counted = counter.transform(_with_words(spread(examples, ["news_id"])))
+        learner = LogisticRegression(family="multinomial", regParam=0.01, standardization=False, maxIter=30)
+        classifier = learner.fit(checkpoint(indexer.transform(counted).select("features", "label")))
+        names = IndexToString(inputCol="prediction", outputCol="_class", labels=list(CLASSES))
+        return cls(PipelineModel([counter, classifier, names]))
 
     @classmethod
     def load(cls, path: str) -> "LearnedWords":
@@ -74,4 +74,8 @@ class LearnedWords:
         """Replace ``text`` by ``logits``."""
         # Log-probabilities, because the raw logits are infinite when the examples held a single class.
         logits = F.transform(vector_to_array("probability"), lambda share: F.log(share + _SMALLEST_PROBABILITY))
-        return self.pipeline.transform(texts).select(*texts.drop("text").columns, logits.alias("logits"))
+        return self.pipeline.transform(_with_words(texts)).select(*texts.drop("text").columns, logits.alias("logits"))
+
+
+def _with_words(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("_words", tokens(F.col("text"), WORD))

@@ -73,7 +73,8 @@ def daily_features(days: DataFrame, observations: DataFrame, market_volumes: Dat
 def vix_calendar(days: DataFrame, observations: DataFrame, default: float = DEFAULT_VIX) -> DataFrame:
     """Each day's own volatility index close, or the default. Nothing is carried over from other days."""
     closes = join_daily(days, revised_values(observations, [VIX]), "left")
-    return closes.select("date", F.coalesce("value", F.lit(default)).alias("vix"), F.isnull("value").alias("is_default"))
+    vix = F.coalesce("value", F.lit(default))
+    return closes.select("date", vix.alias("vix"), F.isnull("value").alias("is_default"))
 
 
 def parse_history(lines: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Decoding, validating and routing the messages of the topics."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,21 +81,21 @@ def _typed_row(route: Route) -> Column:
 def _rejection(route: Route) -> Column:
     types = route.field_types()
     text = {name: F.col(f"_fields.{name}") for name in types}
-    required = [name for name in types if name not in route.defaults]
-
-    def any_of(conditions: Iterable[Column]) -> Column:
-        return reduce(lambda left, right: left | right, conditions)
+    required = F.lit([name for name in types if name not in route.defaults])
 
     def unreadable(name: str) -> Column:
         given = ~text[name].isin(*_NOT_A_NUMBER) if types[name] == "double" else text[name].isNotNull()
-        return given & F.isnull(f"{route.table.name}.{name}")
+        return F.isnull(f"{route.table.name}.{name}") & given
 
+    null_keys = [text[name].isNull() for name in route.table.keys]
+    bad_values = [unreadable(name) for name in types if types[name] in _PARSERS]
+    long_texts = [F.length(text[name]) > MAX_LENGTHS[name] for name in types if name in MAX_LENGTHS]
     return (
         F.when(F.isnull("_fields"), "malformed")
-        .when(F.size(F.array_except(F.lit(required), F.map_keys("_fields"))) > 0, "missing_field")
-        .when(any_of(text[name].isNull() for name in route.table.keys), "null_key")
-        .when(any_of(unreadable(name) for name in types if types[name] in _PARSERS), "bad_value")
-        .when(any_of(F.length(text[name]) > MAX_LENGTHS[name] for name in types if name in MAX_LENGTHS), "too_long")
+        .when(F.exists(required, lambda name: ~F.map_contains_key("_fields", name)), "missing_field")
+        .when(reduce(or_, null_keys), "null_key")
+        .when(reduce(or_, bad_values), "bad_value")
+        .when(reduce(or_, long_texts), "too_long")
     )
 
 

@@ -1,7 +1,7 @@
 """Measures of option chains. A day is represented by its latest snapshot.
 
-Contracts are only ever shuffled by their full key and are summed per expiration before anything groups by
-ticker or day, so even a single huge snapshot is spread over the cluster.
+Chains are the largest table and one ticker's day can be huge, so they are narrowed to the contracts that
+count by ``all_latest_per_key``, which handles crowded days, and then summed before anything else is done.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,56 +10,54 @@ from pyspark.sql import functions as F
 from riskloom.functions import finance
 from riskloom.functions.aggregates import percentiles
 from riskloom.functions.numeric import finite
-from riskloom.operators.keyed import latest_per_key
+from riskloom.operators.keyed import all_latest_per_key, split_crowded
 from riskloom.operators.ordering import with_position
 from riskloom.operators.recurrences import TOLERANCE
 from riskloom.settings import TICKER_DAY
 
-SNAPSHOT = [*TICKER_DAY, "fetched_at"]
-EXPIRY = [*SNAPSHOT, "expiration"]
+EXPIRY = [*TICKER_DAY, "fetched_at", "expiration"]
 CONTRACT = [*EXPIRY, "side", "strike"]
 
 
-def _contracts(chains: DataFrame, *values: str) -> DataFrame:
-    """Each quoted contract once, with its finite implied volatility as ``iv``."""
-    return chains.select(*CONTRACT, *values, finite("implied_volatility").alias("iv")).distinct()
+def latest_snapshot(chains: DataFrame) -> DataFrame:
+    """The distinct contracts of each ticker's latest snapshot of a day."""
+    return all_latest_per_key(chains, TICKER_DAY, "fetched_at")
 
 
-def _on_side(side: str, value: Column) -> Column:
-    return F.when(F.col("side") == side, value)
+def nearest_expiry(chains: DataFrame) -> DataFrame:
+    """Those contracts of the latest snapshot that expire first."""
+    return all_latest_per_key(chains, TICKER_DAY, "fetched_at", -F.unix_date("expiration"))
 
 
-def _side_total(side: str, value: Column) -> Column:
-    return F.coalesce(F.sum(_on_side(side, value)), F.lit(0))
+def _quotes(chains: DataFrame, *values: str) -> DataFrame:
+    """Only the contract, the named values, and the finite implied volatility as ``iv``."""
+    return chains.select(*CONTRACT, *values, finite("implied_volatility").alias("iv"))
 
 
-def _nearest(expiries: DataFrame) -> DataFrame:
-    """Per ticker and day, the row of the latest snapshot's earliest expiration."""
-    return latest_per_key(expiries, TICKER_DAY, "fetched_at", -F.unix_date("expiration"))
+def _on_side(side: str, value: Column) -> Column:
+    return F.when(F.col("side") == side, value)
 
 
-def nearest_expiry(chains: DataFrame) -> DataFrame:
-    """The distinct contracts of each day's latest snapshot that expire first."""
-    return chains.join(_nearest(chains.select(*EXPIRY).distinct()), EXPIRY, "left_semi").distinct()
+def _side_total(side: str, value: Column) -> Column:
+    return F.coalesce(F.sum(_on_side(side, value)), F.lit(0))
 
 
-def expiry_totals(chains: DataFrame) -> DataFrame:
-    """Volumes and implied volatility per snapshot and expiration.
+def expiry_totals(quotes: DataFrame) -> DataFrame:
+    """Volumes and implied volatility of distinct quotes, per snapshot and expiration.
 
     ``put_iv`` and ``call_iv`` are plain means: 0 for a side without contracts, null for one whose
-    contracts have no usable volatility. ``quoted_call_iv`` is null in both cases.
+    contracts have no usable volatility.
     """
     volume, iv = F.col("volume"), F.col("iv")
 
     def mean_iv(side: str) -> Column:
         return F.when(F.bool_or(F.col("side") == side), F.avg(_on_side(side, iv))).otherwise(0.0)
 
-    totals = _contracts(chains, "volume").groupBy(*EXPIRY).agg(
+    totals = quotes.groupBy(*EXPIRY).agg(
         _side_total("put", volume).alias("puts_volume"),
         _side_total("call", volume).alias("calls_volume"),
         mean_iv("put").alias("put_iv"),
         mean_iv("call").alias("call_iv"),
-        F.avg(_on_side("call", iv)).alias("quoted_call_iv"),
         (_side_total("call", volume * iv) - _side_total("put", volume * iv)).alias("net_weighted_volume"),
     )
     ratio = F.coalesce(F.try_divide("puts_volume", "calls_volume"), F.lit(0.0))
@@ -74,7 +72,7 @@ def daily_features(chains: DataFrame) -> DataFrame:
     volume = F.col("puts_volume") + F.col("calls_volume")
     exposure = F.when(volume > 0, F.col("net_weighted_volume") / volume).otherwise(0.0)
     rank = finance.iv_rank(F.col("call_iv"))
-    return _nearest(expiry_totals(chains)).select(
+    return expiry_totals(nearest_expiry(_quotes(chains, "volume"))).select(
         *TICKER_DAY,
         exposure.alias("gamma_exposure"),
         finance.gamma_level(exposure).alias("gamma_level"),
@@ -104,12 +102,10 @@ def gamma_summary(features: DataFrame) -> DataFrame:
 
 def term_structure(chains: DataFrame) -> DataFrame:
     """Volumes and skew for every expiration of each day's latest snapshot."""
-    day = Window.partitionBy(*TICKER_DAY)
-    ranked = expiry_totals(chains).withColumn("_age", F.rank().over(day.orderBy(F.desc("fetched_at"))))
-    return ranked.where("_age = 1").select(
+    return expiry_totals(latest_snapshot(_quotes(chains, "volume"))).select(
         *TICKER_DAY,
         "expiration",
-        F.row_number().over(day.orderBy("expiration")).alias("expiry_no"),
+        F.row_number().over(Window.partitionBy(*TICKER_DAY).orderBy("expiration")).alias("expiry_no"),
         F.datediff("expiration", "date").alias("days_to_expiry"),
         *("puts_volume", "calls_volume", "put_call_ratio", "put_iv", "call_iv", "put_skew"),
     )
@@ -117,9 +113,10 @@ def term_structure(chains: DataFrame) -> DataFrame:
 
 def trailing_iv_rank(chains: DataFrame, days: int = 364) -> DataFrame:
     """Each day's nearest-expiry call volatility within the ticker's own range over the last ``days``."""
-    quoted = _nearest(expiry_totals(chains).select(*EXPIRY, F.col("quoted_call_iv").alias("call_iv")))
+    calls = nearest_expiry(_quotes(chains)).where("side = 'call' AND iv IS NOT NULL")
+    quoted = calls.groupBy(*TICKER_DAY).agg(F.avg("iv").alias("call_iv"))
     frame = Window.partitionBy("ticker").orderBy(F.unix_date("date")).rangeBetween(1 - days, 0)
-    framed = quoted.where("call_iv IS NOT NULL").withColumn("_seen", F.collect_list("call_iv").over(frame))
+    framed = quoted.withColumn("_seen", F.collect_list("call_iv").over(frame))
     today, low, high = F.col("call_iv"), F.array_min("_seen"), F.array_max("_seen")
     lower = F.size(F.filter("_seen", lambda earlier: today - earlier > TOLERANCE))
     return framed.select(
@@ -136,26 +133,28 @@ def trailing_iv_rank(chains: DataFrame, days: int = 364) -> DataFrame:
 def greek_exposure(chains: DataFrame, bars: DataFrame) -> DataFrame:
     """Gamma exposure to a 1% move, from Greeks and open interest over every expiration of the day."""
     spots = bars.where("close > 0").select(*TICKER_DAY, F.col("close").alias("spot"))
-    priced = chains.drop("volume").join(spots, TICKER_DAY)
-    # A shuffle join leaves a day's contracts together; spread them again before removing repeats.
-    contracts = _contracts(priced.repartition(*CONTRACT), "open_interest", "spot")
-
     spot, days = F.col("spot"), F.datediff("expiration", "date")
     usable = F.col("side").isin("call", "put") & (days >= 0) & (finite("strike") > 0) & (F.col("iv") > 0)
+    contracts = latest_snapshot(_quotes(chains, "open_interest")).where(usable).join(spots, TICKER_DAY)
+
     gamma = finance.option_gamma(spot, F.col("strike"), F.col("iv"), days)
-    exposure = F.when(usable, gamma * F.coalesce("open_interest", F.lit(0)) * spot * spot)
-    snapshots = contracts.withColumn("exposure", exposure).groupBy(*SNAPSHOT).agg(
-        F.count("exposure").alias("num_contracts"),
+    exposures = contracts.withColumn("exposure", gamma * F.col("open_interest") * spot * spot)
+    # Grouping by the join's own columns would tie each day to one task; this way Spark may split a hot one.
+    totals = exposures.groupBy(F.struct(*TICKER_DAY).alias("day")).agg(
+        F.count("*").alias("num_contracts"),
         _side_total("call", F.col("exposure")).alias("call_exposure"),
         _side_total("put", F.col("exposure")).alias("put_exposure"),
     )
-    latest = latest_per_key(snapshots, TICKER_DAY, "fetched_at").where("num_contracts > 0").drop("fetched_at")
-    return latest.withColumn("net_exposure", F.col("call_exposure") - F.col("put_exposure"))
+    return totals.selectExpr(
+        "day.*", "num_contracts", "call_exposure", "put_exposure", "call_exposure - put_exposure AS net_exposure"
+    )
 
 
 def iv_range(chains: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Quantiles of each ticker's implied volatilities by side, and how many the fixed rank range misses."""
-    quotes = _contracts(chains).where("iv IS NOT NULL")
+    ordinary, crowded = split_crowded(_quotes(chains), ["ticker"])
+    # Keeping an ordinary ticker together lets its sketches be finished where its repeats are removed.
+    quotes = ordinary.repartition("ticker").distinct().union(crowded.distinct()).where("iv IS NOT NULL")
     return quotes.groupBy("ticker", "side").agg(
         F.count("*").alias("num_quotes"),
         F.count_if(~F.col("iv").between(finance.IV_LOW, finance.IV_HIGH)).alias("outside_range"),

@@ -1,4 +1,4 @@
-"""Work that depends on one order over a whole table, done without moving the table into one task."""
+"""Ranking, numbering and filling rows in order, without moving a whole table or a hot group into one task."""
 
 from collections.abc import Sequence
 
@@ -46,32 +46,34 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return blocks.join(F.broadcast(shifts), "_block").selectExpr("_serial + _shift AS position", *rows.columns)
 
 
-def fill_in_order(rows: DataFrame, order: Sequence[Column | str], columns: Sequence[str]) -> DataFrame:
-    """Fill nulls with the last earlier value in the whole table, or else with the first later one."""
-    blocks = _ordered_blocks(rows, order)
+def fill_forward(rows: DataFrame, columns: Sequence[str], group: str = "ticker", order: str = "date") -> DataFrame:
+    """Fill nulls with the last earlier value of the same group."""
+    so_far = f"(PARTITION BY {group} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+    filled = {name: f"last({name}, true) OVER {so_far} AS {name}" for name in columns}
+    return rows.selectExpr(*(filled.get(name, name) for name in rows.columns))
 
-    def known_at_edge(choose: str) -> Column:
-        fields = (f"{choose}({name}, nvl2({name}, _serial, NULL)) AS {name}" for name in columns)
-        return F.expr(f"struct({', '.join(fields)})")
 
-    edges = blocks.groupBy("_block").agg(
-        known_at_edge("min_by").alias("head"), known_at_edge("max_by").alias("tail")
-    )
-    earlier_blocks = "(ORDER BY _block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    all_blocks = "(ORDER BY _block ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    inherited = edges.selectExpr(
-        "_block",
-        *(
-            f"coalesce(last(tail.{name}, true) OVER {earlier_blocks}, "
-            f"first(head.{name}, true) OVER {all_blocks}) AS _inherited_{name}"
-            for name in columns
-        ),
+def fill_in_order(rows: DataFrame, order: Sequence[Column | str], columns: Sequence[str]) -> DataFrame:
+    """Fill nulls with the last earlier value in the whole table, or else with the first later one.
+
+    Each block is filled on its own, and what is still null at its start is inherited from the other blocks.
+    The columns must be of one type.
+    """
+    blocks = _ordered_blocks(rows, order)
+    cells = blocks.unpivot(["_block", "_serial"], list(columns), "column", "value")
+    if_known = F.when(F.isnotnull("value"), F.col("_serial"))
+    edges = cells.groupBy("_block", "column").agg(
+        F.min_by("value", if_known).alias("head"), F.max_by("value", if_known).alias("tail")
     )
-    this_block = "(PARTITION BY _block ORDER BY _serial ROWS UNBOUNDED PRECEDING)"
-    filled = {
-        name: f"coalesce(last({name}, true) OVER {this_block}, _inherited_{name}) AS {name}" for name in columns
-    }
-    joined = blocks.join(F.broadcast(inherited), "_block")
+    in_order = Window.partitionBy("column").orderBy("_block")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    anywhere = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    fallback = F.coalesce(F.last("tail", True).over(earlier), F.first("head", True).over(anywhere))
+    per_block = edges.withColumn("value", fallback).groupBy("_block").pivot("column", list(columns))
+    inherited = per_block.agg(F.max("value")).select("_block", F.struct(*columns).alias("_inherited"))
+
+    joined = fill_forward(blocks, columns, "_block", "_serial").join(F.broadcast(inherited), "_block")
+    filled = {name: f"coalesce({name}, _inherited.{name}) AS {name}" for name in columns}
     return joined.selectExpr(*(filled.get(name, name) for name in rows.columns))
 
 

@@ -9,7 +9,7 @@ from riskloom.functions.finance import encode_gamma_signal
 from riskloom.functions.numeric import clamp
 from riskloom.operators.calendar import join_daily
 from riskloom.operators.indicators import technical_indicators
-from riskloom.operators.ordering import fill_in_order
+from riskloom.operators.ordering import fill_forward, fill_in_order
 from riskloom.operators.risk import with_target
 from riskloom.operators.series import by_ticker
 from riskloom.settings import TICKER_DAY
@@ -64,13 +64,6 @@ def feature_panel(bars: DataFrame, sentiment: DataFrame, macro: DataFrame, optio
     return _join_macro(indicators, macro).select(*TICKER_DAY, *FEATURES)
 
 
-def fill_forward(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fill nulls with the same ticker's last earlier value."""
-    so_far = "(PARTITION BY ticker ORDER BY date ROWS UNBOUNDED PRECEDING)"
-    filled = {name: f"last({name}, true) OVER {so_far} AS {name}" for name in columns}
-    return rows.selectExpr(*(filled.get(name, name) for name in rows.columns))
-
-
 def clamp_columns(rows: DataFrame, columns: Sequence[str], bound: float = CLAMP) -> DataFrame:
     """Limit the columns to ``[-bound, bound]``."""
     return rows.withColumns({name: clamp(F.col(name), -bound, bound) for name in columns})

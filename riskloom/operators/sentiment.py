@@ -37,7 +37,10 @@ def score_articles(articles: DataFrame, model: TextModel) -> DataFrame:
     Articles without a title, and those that the model fails on, give no row.
     """
     texts = articles.where("title IS NOT NULL").withColumn("text", model_text(F.col("title"), F.col("description")))
-    answered = model.logits(texts.drop("title", "description")).where("logits IS NOT NULL")
+    # A generator drops the failures. A filter would be pushed below the model and run it a second time.
+    answered = model.logits(texts.drop("title", "description")).withColumn(
+        "logits", F.explode(F.array_compact(F.array("logits")))
+    )
     verdict = {
         "sentiment_score": F.col("positive_prob") - F.col("negative_prob"),
         "confidence": F.greatest(*PROBABILITIES),

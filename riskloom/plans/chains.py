@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.models import boosting
 from riskloom.operators import indicators, panel, sentiment
 from riskloom.operators.indicators import INDICATOR_COLUMNS
+from riskloom.operators.keyed import highest_id
 from riskloom.operators.messages import BAR_ROUTE, NEWS_ROUTE, Route
 from riskloom.plans import ingestion, layers
 from riskloom.plans.features import save_training_set
@@ -20,7 +21,7 @@ from riskloom.plans.training import DEPLOYED, ensure_model
 from riskloom.session import concurrently, stage
 from riskloom.settings import DEFAULT_RUN_DATE, TICKER_DAY
 from riskloom.sources.history import save_dataset
-from riskloom.sources.schemas import BARS, INDICATORS, NEWS, SCORES
+from riskloom.sources.schemas import BARS, INDICATOR_REVISIONS, INDICATORS, NEWS, SCORES
 from riskloom.sources.tables import Table
 from riskloom.sources.topics import open_topics
 from riskloom.sources.warehouse import Warehouse
@@ -49,11 +50,11 @@ def prices_to_indicators(spark: SparkSession, data_dir: str, out_dir: str | None
         _ingest_published(warehouse, BAR_ROUTE)
 
     table, _ = concurrently(spark, [partial(_adopt_indicators, warehouse), store_new_bars])
-    bars = layers.bars(warehouse)
-    extended = bars.join(table.absent(bars.select(*TICKER_DAY)).select("ticker"), "ticker", "left_semi")
-    table.insert(indicators.technical_indicators(extended))
-    new_bars = indicators.clean_bars(warehouse.table(BARS).changes()).select(*TICKER_DAY, "close")
-    return new_bars.join(table.changes(), TICKER_DAY)
+    covered = table.read().select(*TICKER_DAY, F.lit(False).alias("is_new"))
+    bars = layers.bars(warehouse).join(covered, TICKER_DAY, "left").fillna({"is_new": True})
+    added = stage(indicators.technical_indicators(bars, keep=["close", "is_new"]).where("is_new").drop("is_new"))
+    table.append(added)
+    return added
 
 
 def revise_indicators(
@@ -61,14 +62,18 @@ def revise_indicators(
 ) -> DataFrame:
     """Ingest the unread bars, upsert the indicators that they make stale, and return the rows revised.
 
-    Afterwards the indicator table equals a full recomputation.
+    Every bar stored since the last revision counts as new, whichever job stored it. Afterwards the indicator
+    table equals a full recomputation.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     store_new_bars = partial(ingestion.ingest_bronze_market_data, spark, data_dir, warehouse.out_dir, kafka=kafka)
-    table, _ = concurrently(spark, [partial(_adopt_indicators, warehouse), store_new_bars])
-    bars = indicators.clean_bars(warehouse.table(BARS).read_marking_new())
+    table, bars = concurrently(spark, [partial(_adopt_indicators, warehouse), store_new_bars])
+    progress = warehouse.table(INDICATOR_REVISIONS)
+    if progress.exists():
+        bars = bars.withColumn("is_new", F.col("id") > highest_id(progress.read()))
     revised = stage(indicators.stale_indicators(bars))
     table.upsert(revised)
+    progress.insert(bars.selectExpr("max(id) AS id").dropna())
     action = F.when(F.col("is_new"), "inserted").otherwise("replaced")
     return revised.select(*TICKER_DAY, action.alias("action"), *INDICATOR_COLUMNS)
 

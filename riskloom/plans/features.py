@@ -13,6 +13,7 @@ from riskloom.plans import layers
 from riskloom.plans.prices import backfill_five_years
 from riskloom.settings import DEFAULT_RUN_DATE
 from riskloom.sources.history import LONG_PRICE_HISTORY, load_dataset, save_dataset
+from riskloom.sources.schemas import PRICE_DOWNLOADS
 from riskloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,11 +39,11 @@ def merge_technical_history(
 ) -> DataFrame:
     """Combine the CSV price history with the stored indicators, history winning on the same day.
 
-    Without ``price_csv`` the warehouse's own history is read, and backfilled first if need be. If the named
-    file is missing, the indicators stand alone.
+    Without ``price_csv`` the warehouse's own history is read, and backfilled first if need be. If there is
+    no history, the indicators stand alone.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    if not price_csv and not LONG_PRICE_HISTORY.folder(warehouse):
+    if not price_csv and not LONG_PRICE_HISTORY.folder(warehouse) and warehouse.has_landed(PRICE_DOWNLOADS):
         backfill_five_years(spark, data_dir, warehouse.out_dir, run_date=run_date)
     return layers.technical_history(warehouse, run_date, price_csv)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import events, messages
 from riskloom.operators.indicators import clean_bars
-from riskloom.operators.keyed import listed
+from riskloom.operators.keyed import highest_id, listed
 from riskloom.operators.messages import BAR_ROUTE, NEWS_ROUTE, Route
 from riskloom.plans import layers
 from riskloom.session import concurrently
@@ -69,7 +69,7 @@ def publish_market_events(
     warehouse = Warehouse(spark, data_dir, out_dir)
 
     def bar_events(downloads: DataFrame) -> DataFrame:
-        return events.market_events(listed(downloads, layers.watchlist(warehouse, tickers)))
+        return listed(events.market_events(downloads), layers.watchlist(warehouse, tickers))
 
     def publish(downloads: DataFrame) -> None:
         _send(warehouse, kafka, MARKET_TOPIC, events.market_messages(bar_events(downloads)))
@@ -136,7 +136,8 @@ def unread_messages(warehouse: Warehouse, kafka: str | None, topic: str | None =
 def _ingest_route(warehouse: Warehouse, route: Route, kafka: str | None, every: int | None) -> DataFrame:
     stream = unread_messages(warehouse, kafka, route.topic)
     ingest(warehouse, stream, f"ingest_{route.table.name}", [route], every=every)
-    return warehouse.table(route.table).read_marking_new().dropna(subset=list(route.table.keys))
+    rows = warehouse.read(route.table).dropna(subset=list(route.table.keys))
+    return rows.withColumn("is_new", F.col("id") > highest_id(warehouse.landed(route.table, optional=True)))
 
 
 def _send(warehouse: Warehouse, kafka: str | None, topic: str, outgoing: DataFrame) -> None:

@@ -76,17 +76,16 @@ def derive_macro_rows(warehouse: Warehouse, day: date | None = None, with_option
 
 
 def downloaded_history(warehouse: Warehouse, start: date, end: date) -> DataFrame:
-    """The watchlist's bars in a period, from the landed downloads if there are any."""
-    downloads = warehouse.landed(schemas.PRICE_DOWNLOADS, optional=True)
-    return prices.price_history(downloads, warehouse.landed(schemas.WATCHLIST, optional=True), start, end)
+    """The watchlist's bars in a period, from the landed downloads."""
+    return prices.price_history(warehouse.landed(schemas.PRICE_DOWNLOADS), watchlist(warehouse), start, end)
 
 
 def price_history(warehouse: Warehouse, run_date: date, price_csv: str | None = None) -> DataFrame:
-    """The long price history: the given CSV, which may be missing, else the backfilled one."""
+    """The long price history: the given CSV, else the backfilled one, else the downloads. It may be missing."""
     path = price_csv or LONG_PRICE_HISTORY.folder(warehouse)
-    if path:
-        return indicators.clean_bars(LONG_PRICE_HISTORY.read(warehouse.spark, path))
-    return downloaded_history(warehouse, run_date - LONG_HISTORY, run_date)
+    if path is None and warehouse.has_landed(schemas.PRICE_DOWNLOADS):
+        return downloaded_history(warehouse, run_date - LONG_HISTORY, run_date)
+    return indicators.clean_bars(LONG_PRICE_HISTORY.read(warehouse.spark, path))
 
 
 def technical_history(warehouse: Warehouse, run_date: date, price_csv: str | None = None) -> DataFrame:

@@ -42,7 +42,7 @@ def backfill_vix_calendar(
     """Write five years of business days, each with its volatility index close or a default, as CSV."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     days = business_days_between(spark, run_date - layers.LONG_HISTORY, run_date)
-    calendar = macro.vix_calendar(days, warehouse.landed(MACRO_OBSERVATIONS, optional=True))
+    calendar = macro.vix_calendar(days, warehouse.landed(MACRO_OBSERVATIONS))
     VIX_HISTORY.write(warehouse, calendar)
     return calendar
 

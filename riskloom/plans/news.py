@@ -89,11 +89,10 @@ def score_backlog(warehouse: Warehouse, model: sentiment.TextModel) -> DataFrame
     """Work off the backlog with any text model. Articles that fail stay in the backlog."""
     scores = warehouse.adopt(schemas.SCORES)
     backlog = layers.unscored_news(warehouse).selectExpr("id AS news_id", "title", "description")
-    waiting, processed = concurrently(
-        warehouse.spark, [backlog.count, lambda: scores.append(sentiment.score_articles(backlog, model)).count()]
-    )
+    added = scores.append(sentiment.score_articles(backlog, model))
+    waiting, processed = concurrently(warehouse.spark, [backlog.count, added.count])
     log.info("Scored %d articles; %d failed", processed, waiting - processed)
-    return scores.changes().withColumn("label", likeliest_class())
+    return added.withColumn("label", likeliest_class())
 
 
 def open_text_model(

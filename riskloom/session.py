@@ -10,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.sources.folders import locate
+
 T = TypeVar("T")
 
 _DEFAULTS = {
@@ -54,11 +56,14 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
     Unlike a cache this survives lost executors, and unlike ``checkpoint()`` it keeps column pruning and
-    tells the planner the true size.
+    tells the planner the true size. The new folder is removed when the application ends.
     """
-    path = scratch_path(rows.sparkSession, "stage")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = scratch_path(spark, "stage")
+    rows.write.parquet(path, mode="errorifexists")
+    file_system, own_folder = locate(spark, path)
+    file_system.deleteOnExit(own_folder)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

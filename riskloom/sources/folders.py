@@ -5,23 +5,25 @@ folders in which Spark has left its success marker. A job that stops half way th
 on any file system that Spark can write to. One writer per path is assumed.
 """
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _file_system(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for a path of any scheme."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _file_system(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern."""
-    file_system, location = _file_system(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 

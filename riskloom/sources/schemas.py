@@ -93,6 +93,8 @@ INDICATORS = TableSpec(
     "returns_1d double, returns_5d double",
     ("ticker", "date"),
 )
+# The highest bar id that each revision of the indicators has taken into account.
+INDICATOR_REVISIONS = TableSpec("indicator_revisions", "id bigint", ("id",))
 MACRO = TableSpec(
     "silver_macro_features",
     "date date, vix double, treasury_2y double, treasury_5y double, treasury_10y double, "

@@ -48,15 +48,6 @@ class Table:
         """The current rows."""
         return self._resolve(self._live_writes(), scope)
 
-    def changes(self) -> DataFrame:
-        """The rows inserted or upserted since the table was created or last compacted."""
-        return self._resolve([write for write in self._live_writes() if not write.endswith(_FULL)])
-
-    def read_marking_new(self) -> DataFrame:
-        """The rows of an insert-only table, with ``is_new`` true for those among its changes."""
-        base = self._scan([write for write in self._live_writes() if write.endswith(_FULL)])
-        return base.withColumn("is_new", F.lit(False)).union(self.changes().withColumn("is_new", F.lit(True)))
-
     def absent(self, rows: DataFrame, scope: Scope = everything) -> DataFrame:
         """Those of ``rows`` whose key isn't stored."""
         return rows.join(self.read(scope), list(self.spec.keys), "left_anti")

@@ -48,12 +48,12 @@ class KafkaTopics:
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Put the rows of Spark's Kafka source into the common envelope, with times in UTC."""
-    in_utc = F.to_utc_timestamp("timestamp", F.current_timezone())
+    in_utc = F.expr("timestampadd(MICROSECOND, unix_micros(timestamp), TIMESTAMP_NTZ '1970-01-01')")
     return records.select(
         "topic",
         F.col("partition").cast("long").alias("partition_no"),
         F.col("offset").alias("offset_no"),
-        in_utc.cast("timestamp_ntz").alias("arrived_at"),
+        in_utc.alias("arrived_at"),
         F.col("value").cast("string"),
     )
 

@@ -16,6 +16,8 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
+        if not exists(spark, str(data_dir)):
+            raise FileNotFoundError(f"There is no input folder {data_dir}")
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self.out_dir = str(out_dir).rstrip("/") if out_dir else scratch_path(spark, "run")
@@ -28,12 +30,15 @@ class Warehouse:
         """Where the stream of this name keeps its progress."""
         return self.path("checkpoints", name)
 
+    def has_landed(self, spec: TableSpec) -> bool:
+        """Whether an input table is there."""
+        return exists(self.spark, f"{self.data_dir}/{spec.name}.parquet")
+
     def landed(self, spec: TableSpec, optional: bool = False) -> DataFrame:
         """An input table. An optional one that isn't there reads as empty."""
-        path = f"{self.data_dir}/{spec.name}.parquet"
-        if optional and not exists(self.spark, path):
+        if optional and not self.has_landed(spec):
             return read_parquet(self.spark, spec.schema)
-        return read_parquet(self.spark, spec.schema, path)
+        return read_parquet(self.spark, spec.schema, f"{self.data_dir}/{spec.name}.parquet")
 
     def stream(self, spec: TableSpec) -> DataFrame:
         """An input table as a stream of its files, present and future."""

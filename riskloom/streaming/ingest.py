@@ -5,10 +5,9 @@ from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskloom.operators import messages
-from riskloom.operators.keyed import touched_by, with_new_ids
+from riskloom.operators.keyed import highest_id, touched_by, with_new_ids
 from riskloom.operators.messages import MESSAGE_ID, Route
 from riskloom.session import cached, concurrently
 from riskloom.sources.schemas import MESSAGE_OUTCOMES, NEWS, QUARANTINE, SCORES
@@ -46,7 +45,7 @@ class BronzeWriter:
 
     def _store(self, route: Route, rows: DataFrame) -> None:
         highest, unseen = self._ids.pop(route.topic, None) or (0, self._ids_in_use(route))
-        highest = max(highest, unseen.agg(F.max("id")).first()[0] or 0)
+        highest = max(highest, highest_id(unseen))
         stored = self._warehouse.table(route.table).append(with_new_ids(rows, route.table.keys, highest))
         self._ids[route.topic] = highest, stored
 
