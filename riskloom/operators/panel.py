@@ -108,7 +108,7 @@ def legacy_training_matrix(
         {name: F.when(computed, F.col(name)) for name in ("yield_curve_slope", "market_regime_encoded")}
     )
     panel = join_context(technical, sentiment, partial, options).select(*TICKER_DAY, *FEATURES)
-    prepared = clamp_columns(fill_in_order(panel, TICKER_DAY, FEATURES), FEATURES)
+    prepared = fill_in_order(clamp_columns(panel, FEATURES), TICKER_DAY, FEATURES)
     return _labelled(prepared).select(*TICKER_DAY, *FEATURES, *LEAKED, LABEL)
 
 

@@ -9,7 +9,7 @@ from riskloom.plans import live
 from riskloom.sources import schemas
 from riskloom.sources.tables import Table
 from tests.helpers import assert_same, land, stated, tuples
-from tests.test_ingestion import article, enveloped
+from tests.payloads import article, enveloped
 
 STREAMS = [
     (live.stream_daily_sentiment, "daily_sentiment", [schemas.NEWS, schemas.SCORES]),
