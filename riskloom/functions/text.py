@@ -1,13 +1,15 @@
 """Article text and its tokens."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Sentiment models are defined on this many code points of an article.
 MODEL_TEXT_LENGTH = 500
 
-WORD = "[A-Za-z]+"
-SYMBOL = "[A-Za-z0-9]+"
+WORD = "[a-z]+"
+SYMBOL = "[a-z0-9]+"
 
 
 def article_text(title: Column, description: Column) -> Column:
@@ -20,9 +22,11 @@ def model_text(title: Column, description: Column) -> Column:
     return F.substring(article_text(title, description), 1, MODEL_TEXT_LENGTH)
 
 
-def tokens(text: Column, pattern: str) -> Column:
-    """Every maximal match of ``pattern``, in lower case.
+def ascii_lower(text: Column) -> Column:
+    """Fold ASCII letters only. ``lower`` would also turn some other letters into ASCII ones."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
-    Case is folded after matching, because folding turns some non-ASCII letters into ASCII ones.
-    """
-    return F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), lambda token: F.lower(token))
+
+def tokens(text: Column, pattern: str) -> Column:
+    """Every maximal match of ``pattern`` in the text, ASCII case ignored."""
+    return F.regexp_extract_all(ascii_lower(text), F.lit(pattern), 0)

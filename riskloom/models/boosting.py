@@ -19,7 +19,7 @@ from riskloom.settings import SEED, TICKER_DAY
 
 PREDICTION = "predicted_var_95"
 
-# A fit runs one job per tree level, hundreds in all, so its tasks should be neither tiny nor too big to cache.
+# A fit runs hundreds of jobs over the same rows, so its tasks should be neither tiny nor too big to cache.
 _FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 40_000, 1_000_000
 
 
@@ -70,20 +70,23 @@ def _assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features")
 
 
-def fit(rows: DataFrame, features: Sequence[str], learner: Boosting | Estimator, label: str = LABEL) -> PipelineModel:
-    """Fit stored rows keyed by ticker and date. The model carries its features' names and order.
-
-    Any MLlib-style estimator can take the place of the boosted trees.
-    """
+def laid_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition and sort rows for a fit. Sampling goes by position, so a fixed layout makes it repeatable."""
     count = rows.count()
     if count == 0:
         raise ValueError("There are no rows to fit a model on")
     busy = min(math.ceil(count / _FEWEST_ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
     tasks = max(busy, math.ceil(count / _MOST_ROWS_PER_TASK))
-    # Row sampling goes by position, so a fixed layout makes the fit repeatable. The checkpoints, here and
-    # inside MLlib, keep a lost executor from replaying everything before it.
-    laid_out = rows.repartition(tasks, *TICKER_DAY).sortWithinPartitions(*TICKER_DAY)
-    examples = checkpoint(as_examples(laid_out, features, label))
+    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
+
+
+def fit(rows: DataFrame, features: Sequence[str], learner: Boosting | Estimator, label: str = LABEL) -> PipelineModel:
+    """Fit stored rows keyed by ticker and date. The model carries its features' names and order.
+
+    Any MLlib-style estimator can take the place of the boosted trees. The checkpoints, here and inside MLlib,
+    keep a lost executor from replaying everything before it.
+    """
+    examples = checkpoint(as_examples(laid_out(rows, TICKER_DAY), features, label))
     estimator = learner.estimator() if isinstance(learner, Boosting) else learner
     return PipelineModel([_assembler(features), estimator.fit(examples)])
 

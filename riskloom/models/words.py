@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.classes import CLASSES
 from riskloom.functions.text import WORD, tokens
-from riskloom.operators.keyed import spread
+from riskloom.models.boosting import laid_out
 from riskloom.session import checkpoint
 
 _HASHED_WORDS = 2**15
@@ -50,7 +50,7 @@ class LearnedWords:
         """Learn from rows of ``news_id``, ``text`` and ``stored_label``."""
         counter = HashingTF(inputCol="_words", outputCol="features", numFeatures=_HASHED_WORDS)
         indexer = StringIndexerModel.from_labels(list(CLASSES), "stored_label", "label")
-        counted = counter.transform(_with_words(spread(examples, ["news_id"])))
+        counted = counter.transform(_with_words(laid_out(examples, ["news_id"])))
         learner = LogisticRegression(family="multinomial", regParam=0.01, standardization=False, maxIter=30)
         classifier = learner.fit(checkpoint(indexer.transform(counted).select("features", "label")))
         names = IndexToString(inputCol="prediction", outputCol="_class", labels=list(CLASSES))

@@ -49,7 +49,7 @@ def return_profiles(bars: DataFrame, calendar_ticker: str, days: int) -> DataFra
     return series.where("usable").select("ticker", profile.alias("profile"))
 
 
-def most_correlated(profiles: DataFrame, count: int = 5, cell_size: int = 1024) -> DataFrame:
+def most_correlated(profiles: DataFrame, count: int = 5, cell_size: int = 4096) -> DataFrame:
     """For each ticker ``count`` others, ranked, with the exact correlation of each pair."""
     profiles = stage(profiles)
     centres = _cell_centres(profiles, cell_size)
@@ -125,7 +125,7 @@ def _compare(askers: DataFrame, members: DataFrame, count: int, cell_size: int)
         return side.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(f"{name}s"))
 
     # One row per cell.
-    layout = parts(askers, 16 * cell_size, "asker_part").join(parts(members, 4 * cell_size, "member_part"), "cell")
+    layout = parts(askers, 4 * cell_size, "asker_part").join(parts(members, 2 * cell_size, "member_part"), "cell")
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
         placement = f"pmod(xxhash64(ticker), {own}s) AS {own}", f"explode(sequence(0, {other}s - 1)) AS {other}"

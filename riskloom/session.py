@@ -14,12 +14,15 @@ from riskloom.sources.folders import locate
 
 T = TypeVar("T")
 
-_DEFAULTS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+ADAPTIVE_SETTINGS = {
     # Split a skewed join even where that costs another shuffle: one ticker may hold a third of the rows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Size the partitions of cached results too, so that a small micro-batch doesn't become many tiny files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+_DEFAULTS = ADAPTIVE_SETTINGS | {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site per expression makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

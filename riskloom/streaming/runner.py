@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from riskloom.session import ADAPTIVE_SETTINGS
+
 log = logging.getLogger(__name__)
 
 _LONGEST_PAUSE_SECONDS = 60
@@ -20,8 +22,15 @@ def for_each_batch(
     Returns when the input is drained. With ``every`` it polls at that many seconds until the query is
     stopped, and starts again from the checkpoint after a failure.
     """
+
+    def run(batch: DataFrame, batch_no: int) -> None:
+        # A stream has its own copy of the session, so the caller's settings stay as they are.
+        for key, value in ADAPTIVE_SETTINGS.items():
+            batch.sparkSession.conf.set(key, value)
+        handle(batch, batch_no)
+
     trigger = {"processingTime": f"{every} seconds"} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle).trigger(**trigger).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(run).trigger(**trigger).option("checkpointLocation", checkpoint)
     while True:
         query = writer.start()
         try:
