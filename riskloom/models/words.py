@@ -1,12 +1,11 @@
-"""Sentiment models that count words: one from a given table of weights, one learned from stored scores."""
+"""The word-count sentiment model: a table of weights per word, which is given or learned from stored scores."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizer, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +14,8 @@ from riskloom.functions.text import WORD, tokens
 from riskloom.models.boosting import laid_out
 from riskloom.session import checkpoint
 
-_HASHED_WORDS = 2**15
-_SMALLEST_PROBABILITY = 1e-300
+# A learned model has weights for at most this many words, the most frequent.
+VOCABULARY_SIZE = 2**18
 
 
 @dataclass(frozen=True)
@@ -35,47 +34,26 @@ class WordWeights:
         keys = texts.drop("text").columns
         words = texts.select(*keys, F.explode_outer(tokens(F.col("text"), WORD)).alias("token"))
         weighted = words.join(self.weights, "token", "left")
-        sums = (F.coalesce(F.sum(f"{name.lower()}_weight"), F.lit(0.0)) for name in self.class_order)
+        sums = (F.coalesce(F.sum(_weight_column(name)), F.lit(0.0)) for name in self.class_order)
         return weighted.groupBy(*keys).agg(F.array(*sums).alias("logits"))
 
 
-@dataclass(frozen=True)
-class LearnedWords:
-    """Multinomial logistic regression on hashed word counts. The saved pipeline holds the class order."""
-
-    pipeline: PipelineModel
-
-    @classmethod
-    def fit(cls, examples: DataFrame) -> "LearnedWords":
-        """Learn from rows of ``news_id``, ``text`` and ``stored_label``."""
-        counter = HashingTF(inputCol="_words", outputCol="features", numFeatures=_HASHED_WORDS)
-        indexer = StringIndexerModel.from_labels(list(CLASSES), "stored_label", "label")
-        counted = counter.transform(_with_words(laid_out(examples, ["news_id"])))
-        learner = LogisticRegression(family="multinomial", regParam=0.01, standardization=False, maxIter=30)
-        classifier = learner.fit(checkpoint(indexer.transform(counted).select("features", "label")))
-        names = IndexToString(inputCol="prediction", outputCol="_class", labels=list(CLASSES))
-        return cls(PipelineModel([counter, classifier, names]))
-
-    @classmethod
-    def load(cls, path: str) -> "LearnedWords":
-        """Read a saved model."""
-        return cls(PipelineModel.load(path))
-
-    def save(self, path: str) -> None:
-        """Write the model to a new folder."""
-        self.pipeline.save(path)
-
-    @property
-    def class_order(self) -> Sequence[str]:
-        """The class that each logit stands for."""
-        return self.pipeline.stages[-1].getLabels()
+def learn_weights(examples: DataFrame) -> DataFrame:
+    """Fit word weights to rows of ``news_id``, ``text`` and ``stored_label`` by multinomial logistic regression.
 
-    def logits(self, texts: DataFrame) -> DataFrame:
-        """Replace ``text`` by ``logits``."""
-        # Log-probabilities, because the raw logits are infinite when the examples held a single class.
-        logits = F.transform(vector_to_array("probability"), lambda share: F.log(share + _SMALLEST_PROBABILITY))
-        return self.pipeline.transform(_with_words(texts)).select(*texts.drop("text").columns, logits.alias("logits"))
-
-
-def _with_words(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("_words", tokens(F.col("text"), WORD))
+    The columns are named after the classes, so the table carries its class order with it.
+    """
+    indexer = StringIndexerModel.from_labels(list(CLASSES), "stored_label", "label")
+    labelled = indexer.transform(laid_out(examples, ["news_id"]))
+    words = checkpoint(labelled.select("label", tokens(F.col("text"), WORD).alias("words")))
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE).fit(words)
+    learner = LogisticRegression(
+        family="multinomial", fitIntercept=False, standardization=False, regParam=0.01, maxIter=30
+    )
+    coefficients = learner.fit(counter.transform(words)).coefficientMatrix.toArray()
+    weights = {_weight_column(name): row for name, row in zip(CLASSES, coefficients, strict=True)}
+    return examples.sparkSession.createDataFrame(pa.table({"token": counter.vocabulary} | weights))
+
+
+def _weight_column(class_name: str) -> str:
+    return f"{class_name.lower()}_weight"

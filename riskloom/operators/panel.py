@@ -1,6 +1,7 @@
 """The wide table of model features per ticker and day, and its preparation for training."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,14 +36,18 @@ UNBOUNDED = ("returns_1d", "returns_5d", "bb_position", "market_put_call_ratio",
 CLAMP = 10.0
 
 
-def join_context(rows: DataFrame, sentiment: DataFrame, macro: DataFrame, options: DataFrame) -> DataFrame:
-    """Add the sentiment, macro and option features of each row's exact ticker and date, or nulls."""
-    return _join_macro(_join_ticker_days(rows, sentiment, options), macro)
+@dataclass(frozen=True)
+class Context:
+    """What is known beside prices: sentiment and options per ticker and day, and macro rows per day."""
 
+    sentiment: DataFrame
+    macro: DataFrame
+    options: DataFrame
 
-def _join_ticker_days(rows: DataFrame, sentiment: DataFrame, options: DataFrame) -> DataFrame:
-    moods = sentiment.selectExpr(*TICKER_DAY, *(f"double({name}) AS {name}" for name in SENTIMENT))
-    flows = options.withColumnRenamed("put_call_ratio", "option_put_call_ratio").withColumn(
+
+def _join_ticker_days(rows: DataFrame, context: Context) -> DataFrame:
+    moods = context.sentiment.selectExpr(*TICKER_DAY, *(f"double({name}) AS {name}" for name in SENTIMENT))
+    flows = context.options.withColumnRenamed("put_call_ratio", "option_put_call_ratio").withColumn(
         "gamma_signal_encoded", encode_gamma_signal(F.col("gamma_signal"))
     )
     return rows.join(moods, TICKER_DAY, "left").join(flows.select(*TICKER_DAY, *OPTIONS), TICKER_DAY, "left")
@@ -50,18 +55,17 @@ def _join_ticker_days(rows: DataFrame, sentiment: DataFrame, options: DataFrame)
 
 def _join_macro(rows: DataFrame, macro: DataFrame) -> DataFrame:
     market = macro.withColumnRenamed("put_call_ratio", "market_put_call_ratio")
-    return join_daily(rows, market.select("date", *MACRO), "left")
+    return join_daily(rows, market.select("date", *MACRO), "left").selectExpr(*TICKER_DAY, *FEATURES)
 
 
-def feature_panel(bars: DataFrame, sentiment: DataFrame, macro: DataFrame, options: DataFrame) -> DataFrame:
-    """One unfilled row of all features per bar.
+def feature_panel(bars: DataFrame, context: Context) -> DataFrame:
+    """One unfilled row of all features per bar, matched on its exact ticker and date.
 
-    The three ticker-day inputs come out of aggregations on that key, so joining them first needs no
-    shuffle, and the one by ticker for the indicators is the only other.
+    Merged bars and daily sentiment are already partitioned by that key, so they are joined before the
+    shuffle by ticker for the indicators. The macro columns are added last and travel through no shuffle.
     """
-    joined = _join_ticker_days(bars, sentiment, options)
-    indicators = technical_indicators(joined, keep=[*SENTIMENT, *OPTIONS])
-    return _join_macro(indicators, macro).select(*TICKER_DAY, *FEATURES)
+    indicators = technical_indicators(_join_ticker_days(bars, context), keep=[*SENTIMENT, *OPTIONS])
+    return _join_macro(indicators, context.macro)
 
 
 def clamp_columns(rows: DataFrame, columns: Sequence[str], bound: float = CLAMP) -> DataFrame:
@@ -69,16 +73,23 @@ def clamp_columns(rows: DataFrame, columns: Sequence[str], bound: float = CLAMP)
     return rows.withColumns({name: clamp(F.col(name), -bound, bound) for name in columns})
 
 
+def _present(rows: DataFrame, columns: Sequence[str]) -> list[str]:
+    return [name for name in rows.columns if name in columns]
+
+
 def _prepared(panel: DataFrame) -> DataFrame:
-    return clamp_columns(fill_forward(panel, FEATURES), UNBOUNDED)
+    return clamp_columns(fill_forward(panel, _present(panel, FEATURES)), _present(panel, UNBOUNDED))
 
 
 def _labelled(prepared: DataFrame) -> DataFrame:
-    return with_target(prepared).where("next_day_return IS NOT NULL").fillna(0.0, FEATURES)
+    return with_target(prepared).where("next_day_return IS NOT NULL").fillna(0.0, _present(prepared, FEATURES))
 
 
 def labelled_rows(panel: DataFrame) -> DataFrame:
-    """Complete features with their target. No feature comes from the future or from another ticker."""
+    """Complete features with their target. No feature comes from the future or from another ticker.
+
+    The panel needs ``returns_1d``; any of the other features may be left out.
+    """
     return _labelled(_prepared(panel))
 
 
@@ -95,19 +106,17 @@ def training_matrix(panel: DataFrame) -> DataFrame:
     return labelled_rows(panel).select(*TICKER_DAY, *FEATURES, LABEL)
 
 
-def legacy_training_matrix(
-    technical: DataFrame, sentiment: DataFrame, macro: DataFrame, options: DataFrame
-) -> DataFrame:
+def legacy_training_matrix(technical: DataFrame, context: Context) -> DataFrame:
     """The matrix under the legacy rules, for reproducing models that were trained on them.
 
     They have known defects: days of macro history lack slope and regime, gaps are filled across tickers and
     from the future, every feature is clamped, and two features give the label away.
     """
     computed = F.col("origin") == "silver"
-    partial = macro.withColumns(
+    macro = context.macro.withColumns(
         {name: F.when(computed, F.col(name)) for name in ("yield_curve_slope", "market_regime_encoded")}
     )
-    panel = join_context(technical, sentiment, partial, options).select(*TICKER_DAY, *FEATURES)
+    panel = _join_macro(_join_ticker_days(technical, context), macro)
     prepared = fill_in_order(clamp_columns(panel, FEATURES), TICKER_DAY, FEATURES)
     return _labelled(prepared).select(*TICKER_DAY, *FEATURES, *LEAKED, LABEL)
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import panel, profiles
 from riskloom.operators.panel import FEATURES, LABEL, feature_names
+from riskloom.operators.risk import daily_returns
 from riskloom.plans import layers
 from riskloom.plans.prices import backfill_five_years
-from riskloom.settings import DEFAULT_RUN_DATE
+from riskloom.settings import DEFAULT_RUN_DATE, TICKER_DAY
 from riskloom.sources.history import LONG_PRICE_HISTORY, load_dataset, save_dataset
 from riskloom.sources.schemas import PRICE_DOWNLOADS
 from riskloom.sources.warehouse import Warehouse
@@ -145,6 +146,14 @@ def training_rows(warehouse: Warehouse, run_date: date) -> DataFrame:
     return panel.training_matrix(layers.feature_panel(warehouse, run_date)) if saved is None else saved
 
 
+def training_labels(warehouse: Warehouse, run_date: date) -> DataFrame:
+    """Keys and label of the training set. Until it is saved they are derived from the prices alone."""
+    rows = load_dataset(warehouse.spark, warehouse.path(TRAINING_SET))
+    if rows is None:
+        rows = panel.labelled_rows(daily_returns(layers.merged_bars(warehouse, run_date)))
+    return rows.select(*TICKER_DAY, LABEL)
+
+
 def saved_training_set(warehouse: Warehouse, run_date: date) -> DataFrame:
     """The training set for many passes: the saved one, built first if there is none."""
     saved = load_dataset(warehouse.spark, warehouse.path(TRAINING_SET))

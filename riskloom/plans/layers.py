@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from riskloom.operators import indicators, macro, options, panel, prices, sentiment
 from riskloom.operators.calendar import business_days_between
 from riskloom.operators.keyed import prefer_history
-from riskloom.settings import DEFAULT_RUN_DATE, MARKET_TICKER, TICKER_DAY
+from riskloom.session import stage
+from riskloom.settings import MARKET_TICKER, TICKER_DAY
 from riskloom.sources import schemas
 from riskloom.sources.history import LONG_PRICE_HISTORY, read_numbered_lines
 from riskloom.sources.warehouse import Warehouse
@@ -59,20 +60,23 @@ def option_rows(warehouse: Warehouse) -> DataFrame:
     return options.daily_features(warehouse.landed(schemas.OPTION_CHAINS, optional=True)).drop("fetched_at")
 
 
-def macro_rows(warehouse: Warehouse, with_options: bool = True) -> DataFrame:
-    """The silver macro features. Callers that don't need the put/call ratio can spare the option chains."""
+def market_option_rows(warehouse: Warehouse) -> DataFrame:
+    """The market fund's option features from the landed chains, if there are any."""
+    chains = warehouse.landed(schemas.OPTION_CHAINS, optional=True)
+    return options.daily_features(chains.where(F.col("ticker") == MARKET_TICKER))
+
+
+def macro_rows(warehouse: Warehouse, market_options: DataFrame | None = None) -> DataFrame:
+    """The silver macro features. Only callers that need the put/call ratio have to pass the market's options."""
     table = warehouse.table(schemas.MACRO)
-    return table.read() if table.exists() else derive_macro_rows(warehouse, with_options=with_options)
+    return table.read() if table.exists() else derive_macro_rows(warehouse, market_options)
 
 
-def derive_macro_rows(warehouse: Warehouse, day: date | None = None, with_options: bool = True) -> DataFrame:
-    """Macro features from the landed tables, for one day or all. A missing source leaves nulls."""
+def derive_macro_rows(warehouse: Warehouse, market_options: DataFrame | None, day: date | None = None) -> DataFrame:
+    """Macro features from the landed observations, for one day or all. A missing source leaves nulls."""
     observations = warehouse.landed(schemas.MACRO_OBSERVATIONS, optional=True)
     days = business_days_between(warehouse.spark, day, day) if day else macro.observed_days(observations)
-    if not with_options:
-        return macro.daily_features(days, observations)
-    chains = warehouse.landed(schemas.OPTION_CHAINS, optional=True).where(F.col("ticker") == MARKET_TICKER)
-    return macro.daily_features(days, observations, options.daily_features(chains))
+    return macro.daily_features(days, observations, market_options)
 
 
 def downloaded_history(warehouse: Warehouse, start: date, end: date) -> DataFrame:
@@ -94,36 +98,42 @@ def technical_history(warehouse: Warehouse, run_date: date, price_csv: str | Non
     return prefer_history(price_history(warehouse, run_date, price_csv), stored, TICKER_DAY)
 
 
-def macro_history(warehouse: Warehouse, macro_csv: str | None = None) -> DataFrame:
+def merged_bars(warehouse: Warehouse, run_date: date, price_csv: str | None = None) -> DataFrame:
+    """The price history, and the stored bars that it lacks."""
+    used = [*TICKER_DAY, "high", "low", "close"]
+    history = price_history(warehouse, run_date, price_csv)
+    return prefer_history(history.select(*used), bars(warehouse).select(*used), TICKER_DAY)
+
+
+def macro_history(warehouse: Warehouse, market_options: DataFrame, macro_csv: str | None = None) -> DataFrame:
     """Macro history, from the given CSV or else the landed lines, merged with the silver macro rows."""
     if macro_csv:
         lines = read_numbered_lines(warehouse.spark, macro_csv)
     else:
         lines = warehouse.landed(schemas.MACRO_HISTORY, optional=True)
-    return macro.merge_history(macro.parse_history(lines), macro_rows(warehouse))
+    return macro.merge_history(macro.parse_history(lines), macro_rows(warehouse, market_options))
+
+
+def feature_context(warehouse: Warehouse, macro_csv: str | None = None) -> panel.Context:
+    """The sentiment, macro and option rows that are joined to the bars."""
+    option_days = option_rows(warehouse)
+    if not warehouse.table(schemas.OPTIONS).exists():
+        # The macro rows need these too, and the chains are too large to be reduced twice.
+        option_days = stage(option_days)
+    market = macro_history(warehouse, option_days.where(F.col("ticker") == MARKET_TICKER), macro_csv)
+    return panel.Context(sentiment.daily_features(scored_news(warehouse)), market, option_days)
 
 
 def feature_panel(
-    warehouse: Warehouse, run_date: date = DEFAULT_RUN_DATE, price_csv: str | None = None, macro_csv: str | None = None
+    warehouse: Warehouse, run_date: date, price_csv: str | None = None, macro_csv: str | None = None
 ) -> DataFrame:
-    """The unfilled features over the price history and the stored bars that it lacks."""
-    used = [*TICKER_DAY, "high", "low", "close"]
-    history = price_history(warehouse, run_date, price_csv)
-    return panel.feature_panel(
-        prefer_history(history.select(*used), bars(warehouse).select(*used), TICKER_DAY),
-        sentiment.daily_features(scored_news(warehouse)),
-        macro_history(warehouse, macro_csv),
-        option_rows(warehouse),
-    )
+    """The unfilled features of the merged bars."""
+    return panel.feature_panel(merged_bars(warehouse, run_date, price_csv), feature_context(warehouse, macro_csv))
 
 
 def legacy_matrix(
-    warehouse: Warehouse, run_date: date = DEFAULT_RUN_DATE, price_csv: str | None = None, macro_csv: str | None = None
+    warehouse: Warehouse, run_date: date, price_csv: str | None = None, macro_csv: str | None = None
 ) -> DataFrame:
     """The training matrix under the legacy rules."""
-    return panel.legacy_training_matrix(
-        technical_history(warehouse, run_date, price_csv),
-        sentiment.daily_features(scored_news(warehouse)),
-        macro_history(warehouse, macro_csv),
-        option_rows(warehouse),
-    )
+    technical = technical_history(warehouse, run_date, price_csv)
+    return panel.legacy_training_matrix(technical, feature_context(warehouse, macro_csv))

@@ -24,7 +24,7 @@ def macro_features(
     """Upsert the market-wide row and regime of one business day or of all, and return the table."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     table = warehouse.table(MACRO)
-    written = table.upsert(layers.derive_macro_rows(warehouse, day))
+    written = table.upsert(layers.derive_macro_rows(warehouse, layers.market_option_rows(warehouse), day))
     inverted = written.where("yield_curve_slope < 0").agg(F.count("*"), F.min("date"), F.max("date")).first()
     if inverted[0]:
         log.warning("The yield curve is inverted on %d days from %s to %s", *inverted)
@@ -33,7 +33,14 @@ def macro_features(
 
 def latest_macro(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, count: int = 5) -> DataFrame:
     """Show the most recent market-wide rows with their regime."""
-    return top(layers.macro_rows(Warehouse(spark, data_dir, out_dir)), [F.desc("date")], count, "position")
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    return top(layers.macro_rows(warehouse, layers.market_option_rows(warehouse)), [F.desc("date")], count, "position")
+
+
+def vix_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Read the daily closes of the volatility index as last revised; null where one is unreadable."""
+    observations = Warehouse(spark, data_dir, out_dir).landed(MACRO_OBSERVATIONS)
+    return macro.revised_values(observations, [macro.VIX]).selectExpr("date", "value AS vix")
 
 
 def backfill_vix_calendar(
@@ -54,4 +61,5 @@ def merge_macro_history(
 
     Bad lines are skipped, and without a history the computed rows stand alone.
     """
-    return layers.macro_history(Warehouse(spark, data_dir, out_dir), macro_csv)
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    return layers.macro_history(warehouse, layers.market_option_rows(warehouse), macro_csv)

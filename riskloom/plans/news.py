@@ -11,7 +11,7 @@ from riskloom.functions.classes import CLASSES, PROBABILITIES, likeliest_class
 from riskloom.functions.text import MODEL_TEXT_LENGTH, article_text, model_text
 from riskloom.models.boosting import with_split
 from riskloom.models.pretrained import NETWORK_FILE, PretrainedModel
-from riskloom.models.words import LearnedWords, WordWeights
+from riskloom.models.words import WordWeights, learn_weights
 from riskloom.operators import events, news, sentiment
 from riskloom.operators.ordering import top
 from riskloom.plans import layers
@@ -19,6 +19,7 @@ from riskloom.session import concurrently
 from riskloom.settings import DEFAULT_RUN_DATE
 from riskloom.sources import schemas
 from riskloom.sources.folders import exists, next_write
+from riskloom.sources.tables import read_parquet
 from riskloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -98,12 +99,12 @@ def score_backlog(warehouse: Warehouse, model: sentiment.TextModel) -> DataFrame
 def open_text_model(
     warehouse: Warehouse, model_dir: str | None = None, class_order: Sequence[str] | None = None
 ) -> sentiment.TextModel:
-    """The exported network or learned model in a folder, or else the landed word weights."""
-    if model_dir is None:
-        return WordWeights(warehouse.landed(schemas.SENTIMENT_WEIGHTS), class_order or CLASSES)
-    if exists(warehouse.spark, f"{model_dir}/{NETWORK_FILE}"):
+    """The exported network or learned word weights in a folder, or else the landed weights."""
+    spec = schemas.SENTIMENT_WEIGHTS
+    if model_dir and exists(warehouse.spark, f"{model_dir}/{NETWORK_FILE}"):
         return PretrainedModel.from_folder(model_dir, class_order)
-    return LearnedWords.load(model_dir)
+    weights = read_parquet(warehouse.spark, spec.schema, model_dir) if model_dir else warehouse.landed(spec)
+    return WordWeights(weights, class_order or CLASSES)
 
 
 def train_sentiment_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -114,11 +115,11 @@ def train_sentiment_model(spark: SparkSession, data_dir: str, out_dir: str | Non
     articles = texts.join(with_split(labels, keys=["news_id"]), "news_id", "left")
 
     examples = articles.where("split = 'train'").withColumn("text", model_text(F.col("title"), F.col("description")))
-    model = LearnedWords.fit(examples)
     folder = next_write(spark, warehouse.path("sentiment_models"))
-    model.save(folder)
+    learn_weights(examples).write.parquet(folder)
     log.info("Saved the sentiment model in %s", folder)
 
+    model = open_text_model(warehouse, folder)
     return sentiment.score_articles(articles.fillna({"split": "unscored"}), model).select(
         "news_id", "stored_label", "split", *PROBABILITIES, F.col("label").alias("predicted_label")
     )

@@ -36,7 +36,7 @@ def risk_snapshot(
         newest(layers.option_rows(warehouse), "options_date", "iv_rank", "gamma_signal"),
     ):
         lines = lines.join(part, "ticker", "left")
-    regime = layers.macro_rows(warehouse, with_options=False).where(known).agg(F.max_by("market_regime", "date"))
+    regime = layers.macro_rows(warehouse).where(known).agg(F.max_by("market_regime", "date"))
     return lines.withColumn("market_regime", regime.scalar())
 
 
@@ -92,4 +92,4 @@ def gamma_signal_backtest(spark: SparkSession, data_dir: str, out_dir: str | Non
 def regime_risk_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare next-day returns and risk of all tickers across the market regimes."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    return risk.by_regime(risk.var_target(layers.bars(warehouse)), layers.macro_rows(warehouse, with_options=False))
+    return risk.by_regime(risk.var_target(layers.bars(warehouse)), layers.macro_rows(warehouse))

@@ -17,7 +17,7 @@ from riskloom.models.registry import Registry
 from riskloom.operators import panel
 from riskloom.operators.panel import FEATURES, LABEL, TECHNICAL, feature_names
 from riskloom.plans import layers
-from riskloom.plans.features import saved_training_set, training_rows
+from riskloom.plans.features import saved_training_set, training_labels, training_rows
 from riskloom.session import concurrently, stage
 from riskloom.settings import DEFAULT_RUN_DATE, SEED, TICKER_DAY
 from riskloom.sources.warehouse import Warehouse
@@ -52,8 +52,7 @@ def train_test_split(
     cutoff: date | None = None,
 ) -> DataFrame:
     """Split the training set into train and test rows: at random but repeatably, or at a cutoff date."""
-    rows = training_rows(Warehouse(spark, data_dir, out_dir), run_date).select(*TICKER_DAY, LABEL)
-    return with_split(rows, test_share, seed, cutoff)
+    return with_split(training_labels(Warehouse(spark, data_dir, out_dir), run_date), test_share, seed, cutoff)
 
 
 def training_run(

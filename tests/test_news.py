@@ -1,4 +1,4 @@
-"""News search, the three kinds of text model, and sentiment by day. All articles here are made up."""
+"""News search, the text models, and sentiment by day. All articles here are made up."""
 
 import math
 from datetime import datetime
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.classes import CLASSES
 from riskloom.models.pretrained import PretrainedModel
-from riskloom.models.words import LearnedWords
+from riskloom.models.words import WordWeights, learn_weights
 from riskloom.operators.sentiment import score_articles
 from riskloom.plans import news
 from riskloom.sources.schemas import ARTICLE_ARCHIVE, BARS, NEWS, SCORES, SENTIMENT_WEIGHTS, WATCHLIST
@@ -95,8 +95,9 @@ def test_a_learned_model_is_accurate_on_held_out_articles_and_serves_the_scoring
 def test_a_model_learned_from_a_single_class_still_gives_three_probabilities(spark):
     articles = frame(spark, "news_id int, title string, description string", [(1, "calm day"), (2, "")])
     examples = articles.withColumns({"text": F.col("title"), "stored_label": F.lit("Neutral")})
-    scored = score_articles(articles, LearnedWords.fit(examples))
-    assert tuples(scored, "label", "neutral_prob") == [("Neutral", pytest.approx(1))] * 2
+    calm, wordless = sorted(score_articles(articles, WordWeights(learn_weights(examples))).collect())
+    assert calm.label == "Neutral" and calm.negative_prob == pytest.approx(calm.positive_prob)
+    assert wordless.confidence == pytest.approx(1 / 3)
 
 
 def test_thresholds_weekends_and_trailing_weeks(spark, data_dir):
