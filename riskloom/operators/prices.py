@@ -34,6 +34,23 @@ def restatements(bars: DataFrame, downloads: DataFrame) -> DataFrame:
     return changed.select(*TICKER_DAY, "stored_close", "latest_close", change, "fetched_at")
 
 
+def quality(bars: DataFrame) -> DataFrame:
+    """Per ticker, the bars whose prices can't be right and the longest run of bars with one close."""
+    close = F.col("close")
+    bar_no = F.row_number().over(by_ticker())
+    marked = bars.withColumns({"bar_no": bar_no, "repeats": close == F.lag(close).over(by_ticker())})
+    run_start = F.max(F.when(F.expr("repeats IS NOT TRUE"), F.col("bar_no"))).over(by_ticker())
+    measured = marked.withColumn("run", F.when(close.isNotNull(), F.col("bar_no") - run_start + 1).otherwise(0))
+    return measured.groupBy("ticker").agg(
+        F.count("*").alias("num_bars"),
+        F.count_if(close.isNull()).alias("missing_closes"),
+        F.count_if(close <= 0).alias("nonpositive_closes"),
+        F.count_if(F.col("high") < F.col("low")).alias("inverted_ranges"),
+        F.count_if((close > F.col("high")) | (close < F.col("low"))).alias("closes_outside_range"),
+        F.max("run").alias("longest_flat_run"),
+    )
+
+
 def gaps(bars: DataFrame) -> DataFrame:
     """Runs of trading days between two bars of a ticker. A trading day is a weekday with any bar at all."""
     # One row per date, so the calendar bounds these windows.

@@ -1,6 +1,7 @@
 """Diagnostics of feature tables. Each reads its table once, however many features there are."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,6 +90,17 @@ def monthly_coverage(panel: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
+def drift(panel: DataFrame, features: Sequence[str], since: date) -> DataFrame:
+    """How far each feature's mean from ``since`` on lies from the earlier one, in earlier deviations."""
+    past, recent = (F.when(when, F.col("value")) for when in (F.col("date") < since, F.col("date") >= since))
+    return _cells(panel, features, keep=["date"]).groupBy("feature_name").agg(
+        F.avg(past).alias("past_mean"),
+        F.avg(recent).alias("recent_mean"),
+        F.when(varies(past), F.try_divide(F.avg(recent) - F.avg(past), F.stddev_samp(past))).alias("shift"),
+        ((F.min(recent) < F.min(past)) | (F.max(recent) > F.max(past))).alias("leaves_past_range"),
+    )
+
+
 def feature_quantiles(panel: DataFrame, features: Sequence[str], bound: float, rank_error: float = 0.0005) -> DataFrame:
     """Each feature's tails and median, and how many of its values lie outside ``[-bound, bound]``."""
     return _cells(panel, features).groupBy("feature_name").agg(

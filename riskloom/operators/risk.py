@@ -1,6 +1,6 @@
 """The value-at-risk target and risk measures that need no fitted model."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import aggregates
@@ -11,6 +11,9 @@ from riskloom.operators.recurrences import loss_tail
 from riskloom.operators.series import by_ticker, with_steps
 from riskloom.settings import TICKER_DAY
 
+# The 95% point of the chi-squared distribution with one degree of freedom.
+_CRITICAL_RATIO = 3.841
+
 
 def daily_returns(bars: DataFrame) -> DataFrame:
     """``returns_1d`` of every bar; null where there is no previous close to compare with."""
@@ -45,6 +48,33 @@ def historical_var(bars: DataFrame, window: int = TRADING_DAYS, min_returns: int
     )
 
 
+def coverage_tests(breaches: DataFrame, level: float = 0.05) -> DataFrame:
+    """Per ticker, whether ``breached`` days are as frequent as promised and whether they come in clusters.
+
+    The two likelihood ratios are those of Kupiec (1995) and Christoffersen (1998).
+    """
+    days = breaches.withColumn("before", F.lag("breached").over(by_ticker())).where("breached IS NOT NULL")
+    breached, before = F.col("breached"), F.col("before")
+
+    def log_likelihood(among: Column, rate: float | None = None) -> Column:
+        """Of the breaches among some days, at the given rate or else at the observed one."""
+        hits, total = F.count_if(among & breached), F.count_if(among)
+        chance = F.try_divide(hits, total) if rate is None else F.lit(rate)
+        return F.zeroifnull(hits * F.log(chance)) + F.zeroifnull((total - hits) * F.log(1 - chance))
+
+    always = F.lit(True)
+    frequency = 2 * (log_likelihood(always) - log_likelihood(always, level))
+    clustering = 2 * (log_likelihood(before) + log_likelihood(~before) - log_likelihood(before.isNotNull()))
+    return days.groupBy("ticker").agg(
+        F.count("*").alias("num_days"),
+        F.count_if(breached).alias("breaches"),
+        frequency.alias("frequency_ratio"),
+        clustering.alias("clustering_ratio"),
+        (frequency > _CRITICAL_RATIO).alias("wrong_frequency"),
+        (clustering > _CRITICAL_RATIO).alias("dependent"),
+    )
+
+
 def portfolio_var(bars: DataFrame, period: int = 20) -> DataFrame:
     """Daily return, volatility and value-at-risk of an equal-weight portfolio of all the given tickers."""
     days = daily_returns(bars).where("returns_1d IS NOT NULL").groupBy("date").agg(

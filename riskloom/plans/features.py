@@ -2,7 +2,7 @@
 
 import logging
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,6 +124,14 @@ def feature_coverage(
     return profiles.monthly_coverage(feature_panel(spark, data_dir, out_dir, run_date=run_date), FEATURES)
 
 
+def feature_drift(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run_date: date = DEFAULT_RUN_DATE, days: int = 90
+) -> DataFrame:
+    """Show which features have lately moved away from their history, where trees can't extrapolate."""
+    unfilled = feature_panel(spark, data_dir, out_dir, run_date=run_date)
+    return profiles.drift(unfilled, FEATURES, run_date - timedelta(days=days))
+
+
 def approx_feature_quantiles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:

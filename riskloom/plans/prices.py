@@ -94,6 +94,11 @@ def bar_gaps(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return prices.gaps(layers.bars(Warehouse(spark, data_dir, out_dir)))
 
 
+def bar_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count each ticker's missing, impossible and frozen prices, which distort its indicators and labels."""
+    return prices.quality(layers.bars(Warehouse(spark, data_dir, out_dir)))
+
+
 def price_restatements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the corrections in the newest downloads that keep-first ingestion has not applied."""
     warehouse = Warehouse(spark, data_dir, out_dir)

@@ -45,6 +45,11 @@ def historical_var(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return risk.historical_var(layers.bars(Warehouse(spark, data_dir, out_dir)))
 
 
+def var_coverage_tests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Test per ticker whether the historical value-at-risk is broken on 5% of days, and independently."""
+    return risk.coverage_tests(historical_var(spark, data_dir, out_dir))
+
+
 def portfolio_var(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, tickers: Sequence[str] | None = None
 ) -> DataFrame:

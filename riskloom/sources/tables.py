@@ -69,9 +69,15 @@ class Table:
         return self._write(rows, _UPSERT)
 
     def compact(self) -> DataFrame:
-        """Rewrite the table as one folder in key order. Earlier folders are no longer read after that."""
-        keys = self.spec.keys
-        return self._write(self.read().repartitionByRange(*keys).sortWithinPartitions(*keys), _FULL)
+        """Rewrite the table as one folder, after which the earlier ones are no longer read.
+
+        Rows are ordered by the month of their first time column, if any, and then by key, so that filters on
+        either let Parquet skip most of the table.
+        """
+        rows = self.read()
+        months = [F.trunc(name, "month") for name, kind in rows.dtypes if kind in ("date", "timestamp_ntz")]
+        order = [*months[:1], *self.spec.keys]
+        return self._write(rows.repartitionByRange(*order).sortWithinPartitions(*order), _FULL)
 
     def _live_writes(self) -> list[str]:
         writes = finished_writes(self.spark, self.path)

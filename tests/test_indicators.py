@@ -92,8 +92,10 @@ def test_neither_other_tickers_nor_later_bars_nor_batch_cuts_change_a_bit(spark)
         "atr_trailing_stop",
         "indicator_run_stats",
         "bar_gaps",
+        "bar_quality",
         "var_target",
         "historical_var",
+        "var_coverage_tests",
         "portfolio_var",
         "market_beta",
         "baseline_var_metrics",
