@@ -19,7 +19,7 @@ from riskloom.plans import layers
 from riskloom.session import concurrently
 from riskloom.settings import MARKET_TOPIC, NEWS_TOPIC
 from riskloom.sources import schemas
-from riskloom.sources.topics import KafkaTopics, open_topics
+from riskloom.sources.topics import open_topics
 from riskloom.sources.warehouse import Warehouse
 from riskloom.streaming.ingest import ingest
 from riskloom.streaming.runner import for_each_batch
@@ -126,11 +126,12 @@ def rejected_messages(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def unread_messages(warehouse: Warehouse, kafka: str | None, topic: str | None = None) -> DataFrame:
-    """One topic or all as a stream: from Kafka if brokers are named, else from the landed messages."""
+    """One topic or all as a stream: from Kafka if brokers are named, else the landed and the published messages."""
+    stream = open_topics(warehouse, kafka).subscribe(warehouse.spark, [topic] if topic else [NEWS_TOPIC, MARKET_TOPIC])
     if kafka:
-        return KafkaTopics(kafka).subscribe(warehouse.spark, [topic] if topic else [NEWS_TOPIC, MARKET_TOPIC])
-    stream = warehouse.stream(schemas.TOPIC_MESSAGES)
-    return stream.where(F.col("topic") == topic) if topic else stream
+        return stream
+    landed = warehouse.stream(schemas.TOPIC_MESSAGES)
+    return stream.union(landed.where(F.col("topic") == topic) if topic else landed)
 
 
 def _ingest_route(warehouse: Warehouse, route: Route, kafka: str | None, every: int | None) -> DataFrame:

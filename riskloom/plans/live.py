@@ -45,8 +45,8 @@ def stream_daily_sentiment(
 ) -> DataFrame:
     """Keep each ticker's daily sentiment current while articles and scores arrive on separate streams."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    scores = warehouse.stream(SCORES).select("news_id", "sentiment_score", "confidence")
-    both = sentiment.dated_articles(warehouse.stream(NEWS)).unionByName(scores, allowMissingColumns=True)
+    scores = warehouse.arrivals(SCORES).select("news_id", "sentiment_score", "confidence")
+    both = sentiment.dated_articles(warehouse.arrivals(NEWS)).unionByName(scores, allowMissingColumns=True)
     return _maintain(warehouse, schemas.LIVE_DAILY_SENTIMENT, both, views.update_daily_sentiment, every)
 
 
@@ -55,7 +55,7 @@ def stream_latest_indicators(
 ) -> DataFrame:
     """Keep every ticker's newest indicators current as bars arrive, late ones included."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    bars = indicators.clean_bars(warehouse.stream(BARS).select(*TICKER_DAY, "high", "low", "close"))
+    bars = indicators.clean_bars(warehouse.arrivals(BARS).select(*TICKER_DAY, "high", "low", "close"))
     return _maintain(warehouse, schemas.LIVE_INDICATORS, bars, views.update_latest_indicators, every)
 
 

@@ -66,11 +66,12 @@ BARS = TableSpec(
     "ingested_at timestamp_ntz",
     ("ticker", "date"),
 )
-QUARANTINE = TableSpec("quarantine", f"{TOPIC_MESSAGES.schema}, reason string", TOPIC_MESSAGES.keys)
+# The arrival time is part of these keys because two transports may hand out the same position.
+QUARANTINE = TableSpec("quarantine", f"{TOPIC_MESSAGES.schema}, reason string", (*TOPIC_MESSAGES.keys, "arrived_at"))
 MESSAGE_OUTCOMES = TableSpec(
     "message_outcomes",
     "topic string, partition_no bigint, offset_no bigint, arrived_at timestamp_ntz, outcome string",
-    TOPIC_MESSAGES.keys,
+    QUARANTINE.keys,
 )
 FAILED_RESPONSES = TableSpec(
     "failed_responses",

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.operators.keyed import Scope, everything, latest_per_key
 from riskloom.sources.folders import finished_writes, next_write
@@ -23,8 +24,8 @@ def read_parquet(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
 class Table:
     """A table made of one full write and the inserts and upserts after it.
 
-    A write costs as much as the rows it changes, not as much as the table, and repeating it changes
-    nothing. The rows given to one write must have distinct, non-null keys.
+    An insert or upsert stores only the rows that it changes, never the whole table again, and repeating it
+    changes nothing. The rows given to one write must have distinct, non-null keys.
 
     A ``scope`` narrows the stored rows to those that can matter, such as the keys of a micro-batch. It
     must keep every stored version of those keys.
@@ -46,7 +47,18 @@ class Table:
 
     def read(self, scope: Scope = everything) -> DataFrame:
         """The current rows."""
-        return self._resolve(self._live_writes(), scope)
+        keys, writes = list(self.spec.keys), self._live_writes()
+        plain = scope(self._scan([write for write in writes if not write.endswith(_UPSERT)]))
+        upserts = [write for write in writes if write.endswith(_UPSERT)]
+        if not upserts:
+            return plain
+        # An insert never meets a stored key, so an upserted row is always the newer of the two.
+        revised = self._latest_versions(upserts, scope)
+        return plain.join(revised, keys, "left_anti").unionByName(revised).select(*plain.columns)
+
+    def stream_inserts(self) -> DataFrame:
+        """The rows that are inserted after the table's creation, as a stream. A retried write may come twice."""
+        return self.spark.readStream.schema(self.spec.schema).parquet(f"{self.path}/*-{_INSERT}")
 
     def absent(self, rows: DataFrame, scope: Scope = everything) -> DataFrame:
         """Those of ``rows`` whose key isn't stored."""
@@ -87,23 +99,16 @@ class Table:
     def _scan(self, writes: list[str]) -> DataFrame:
         return read_parquet(self.spark, self.spec.schema, *writes)
 
-    def _resolve(self, writes: list[str], scope: Scope = everything) -> DataFrame:
-        keys = list(self.spec.keys)
-        plain = scope(self._scan([write for write in writes if not write.endswith(_UPSERT)]))
-        upserts = [write for write in writes if write.endswith(_UPSERT)]
-        if not upserts:
-            return plain
+    def _latest_versions(self, upserts: list[str], scope: Scope) -> DataFrame:
         if len(upserts) == 1:
-            revised = scope(self._scan(upserts))
-        else:
-            folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
-            write_no = F.substring_index(folder_and_file, "-", 1).cast("long")
-            versions = scope(self._scan(upserts).withColumn("_write", write_no))
-            revised = latest_per_key(versions, keys, "_write").drop("_write")
-        return plain.join(revised, keys, "left_anti").unionByName(revised).select(*plain.columns)
+            return scope(self._scan(upserts))
+        folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
+        write_no = F.substring_index(folder_and_file, "-", 1).cast("long")
+        versions = scope(self._scan(upserts).withColumn("_write", write_no))
+        return latest_per_key(versions, self.spec.keys, "_write").drop("_write")
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         folder = next_write(self.spark, self.path, kind)
-        declared = self._scan([]).schema
-        rows.select(*declared.names).to(declared).write.parquet(folder)
+        declared = StructType.fromDDL(self.spec.schema)
+        rows.selectExpr(*declared.names).to(declared).write.parquet(folder)
         return self._scan([folder])

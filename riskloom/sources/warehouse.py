@@ -45,6 +45,10 @@ class Warehouse:
         # A stream refuses the path of a single file but takes a pattern, which matches a folder too.
         return self.spark.readStream.schema(spec.schema).parquet(f"{self.data_dir}/{{{spec.name}.parquet}}")
 
+    def arrivals(self, spec: TableSpec) -> DataFrame:
+        """An insert-only table as a stream: the input, and what jobs add to it. Rows may come twice."""
+        return self.stream(spec).union(self.table(spec).stream_inserts())
+
     def table(self, spec: TableSpec) -> Table:
         """An output table, which may not exist yet."""
         return Table(self.spark, self.path(spec.name), spec)

@@ -34,8 +34,8 @@ def update_daily_sentiment(warehouse: Warehouse, batch: DataFrame) -> None:
     with cached(batch):
         ids = touched_by(batch, ["news_id"], span="news_id")
         inserts = [
-            partial(articles.insert, batch.where("ticker IS NOT NULL"), ids),
-            partial(scores.insert, batch.where("sentiment_score IS NOT NULL"), ids),
+            partial(articles.insert, batch.where("ticker IS NOT NULL").distinct(), ids),
+            partial(scores.insert, batch.where("sentiment_score IS NOT NULL").distinct(), ids),
         ]
         concurrently(batch.sparkSession, inserts)
         with cached(articles.read(ids).select(*TICKER_DAY).distinct()) as affected:
@@ -50,7 +50,7 @@ def update_latest_indicators(warehouse: Warehouse, batch: DataFrame) -> None:
     """Recompute the newest indicators of the tickers in a batch of clean bars."""
     journal = warehouse.table(schemas.SEEN_BARS)
     with cached(batch):
-        journal.insert(batch, touched_by(batch, ["ticker"], span="date"))
+        journal.insert(batch.distinct(), touched_by(batch, ["ticker"], span="date"))
         tickers = touched_by(batch, ["ticker"])
         warehouse.table(schemas.LIVE_INDICATORS).upsert(indicators.latest_indicators(journal.read(tickers)), tickers)
 

@@ -1,11 +1,11 @@
 """The jobs that span several layers can be rerun, and leave the tables as a single clean run would."""
 
 from riskloom.operators import indicators
-from riskloom.plans import chains, ingestion, layers, prices, upkeep
+from riskloom.plans import chains, ingestion, layers, live, news, prices, upkeep
 from riskloom.sources import schemas
 from riskloom.sources.warehouse import Warehouse
 from tests.helpers import assert_same, day, land, moment, stated, tuples
-from tests.payloads import bar, enveloped
+from tests.payloads import article, bar, enveloped
 
 
 def test_a_late_bar_is_revised_even_after_other_jobs_have_passed(spark, data_dir, out_dir):
@@ -34,8 +34,8 @@ def test_downloads_become_indicators_once(spark, data_dir, out_dir):
     added = chains.prices_to_indicators(spark, data_dir, out_dir)
     assert tuples(added, "ticker", "date", "close", "returns_1d") == [("A", day(1), 3.0, 0.5)]
     assert chains.prices_to_indicators(spark, data_dir, out_dir).isEmpty()
-    warehouse = Warehouse(spark, data_dir, out_dir)
-    assert [warehouse.read(spec).count() for spec in (schemas.BARS, schemas.INDICATORS, schemas.QUARANTINE)] == [2, 2, 1]
+    tables = map(Warehouse(spark, data_dir, out_dir).read, (schemas.BARS, schemas.INDICATORS, schemas.QUARANTINE))
+    assert [table.count() for table in tables] == [2, 2, 1]
 
 
 def test_responses_become_daily_sentiment_once(spark, data_dir, out_dir):
@@ -53,6 +53,21 @@ def test_responses_become_daily_sentiment_once(spark, data_dir, out_dir):
     assert Warehouse(spark, data_dir, out_dir).read(schemas.QUARANTINE).count() == 2
 
 
+def test_separate_jobs_feed_each_other_through_one_warehouse(spark, data_dir, out_dir):
+    folders = spark, data_dir, out_dir
+    land(data_dir, schemas.BARS, [(1, "A", day(0), None, None, None, 2.0)])
+    assert tuples(live.stream_latest_indicators(*folders), "num_bars", "returns_1d") == [(1, None)]
+
+    land(data_dir, schemas.PRICE_DOWNLOADS, [("A", day(2), None, None, None, 6.0, None, 1.0, moment(2))])
+    land(data_dir, schemas.TOPIC_MESSAGES, enveloped([bar(date=str(day(1)), close=4.0), article(title="up")]))
+    land(data_dir, schemas.SENTIMENT_WEIGHTS, [("up", 0.0, 0.0, 5.0)])
+    ingestion.publish_market_events(*folders, tickers=["A"])
+    for job in (ingestion.ingest_bronze, news.score_sentiment_backlog, upkeep.compact_tables):
+        job(*folders)
+    assert tuples(live.stream_latest_indicators(*folders), "num_bars", "returns_1d") == [(3, 0.5)]
+    assert tuples(live.stream_daily_sentiment(*folders), "ticker", "date", "bullish_count") == [("A", day(0), 1)]
+
+
 def test_the_daily_run_fills_every_table_and_a_rerun_changes_none(spark, data_root, out_dir):
     sample = str(data_root / "sf0.001")
     warehouse = Warehouse(spark, sample, out_dir)

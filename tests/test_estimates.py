@@ -62,7 +62,9 @@ def test_distinct_stories(spark, sample):
 
 
 def test_distinct_stories_of_a_busy_ticker_with_odd_sources(spark):
-    events = spark.range(300_000).selectExpr("'A' AS ticker", "string(id DIV 3) AS url", "if(id = 0, '', NULL) AS source")
+    events = spark.sql(
+        "SELECT 'A' AS ticker, string(id DIV 3) AS url, if(id = 0, '', NULL) AS source FROM range(300000)"
+    )
     assert tuple(distinct_stories(events).first()) == ("A", 300_000, pytest.approx(100_000, rel=0.03), 1)
 
 

@@ -54,7 +54,8 @@ def test_the_profile_assumes_nothing_of_the_values(spark):
 
 
 def test_leaking_and_flat_features_are_told_apart(spark):
-    matrix = frame(spark, "leak double, flat double, fair double, y double", [(1, 10, 1, -2), (2, 10, 0, -4), (3, 10, 1, -6)])
+    rows = [(1, 10, 1, -2), (2, 10, 0, -4), (3, 10, 1, -6)]
+    matrix = frame(spark, "leak double, flat double, fair double, y double", rows)
     assert tuples(profiles.label_correlations(matrix, ["leak", "flat", "fair"], "y")) == [
         ("fair", False, pytest.approx(0), False),
         ("flat", True, None, False),

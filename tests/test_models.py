@@ -78,9 +78,11 @@ def test_a_run_registers_metrics_and_importances_that_match_the_saved_model(spar
     (card,) = training.training_run(spark, data_dir, out_dir, version="v7", trees=4).collect()
     scored = training.predict_var(spark, data_dir, out_dir, version="v7").toPandas()
     train, test = (scored[scored.split == side] for side in ("train", "test"))
-    assert (card.num_features, card.num_rows, card.train_rows, card.test_rows) == (3, len(scored), len(train), len(test))
+    assert (card.model_version, card.num_features, card.status) == ("v7", 3, "deployed")
+    assert (card.num_rows, card.train_rows, card.test_rows) == (len(scored), len(train), len(test))
     errors = rmse(test.var_95, test[PREDICTION]), (test.var_95 - test[PREDICTION]).abs().mean()
-    assert (card.train_accuracy, card.test_accuracy, card.rmse, card.mape) == pytest.approx((r2(train), r2(test), *errors))
+    assert (card.rmse, card.mape) == pytest.approx(errors)
+    assert (card.train_accuracy, card.test_accuracy) == pytest.approx((r2(train), r2(test)))
     assert card.test_accuracy > 0.2
 
     printed = Registry(warehouse).load("v7").stages[-1].toDebugString

@@ -86,7 +86,8 @@ def test_price_history_survives_csv_exactly(spark, data_dir, out_dir):
 
 def test_a_backfill_replaces_its_own_history_only(spark, data_dir, out_dir):
     land(data_dir, schemas.WATCHLIST, [("A",)])
-    land(data_dir, schemas.PRICE_DOWNLOADS, [{"ticker": "A", "date": day(n), "fetched_at": moment(9)} for n in range(3)])
+    bars = [{"ticker": "A", "date": day(n), "fetched_at": moment(9)} for n in range(3)]
+    land(data_dir, schemas.PRICE_DOWNLOADS, bars)
     prices.backfill_five_years(spark, data_dir, out_dir)
     prices.backfill_six_months(spark, data_dir, out_dir)
     assert tuples(prices.backfill_six_months(spark, data_dir, out_dir, start=day(1), end=day(2)), "date") == [(day(1),)]
