@@ -83,12 +83,21 @@ def with_daily_moves(bars: DataFrame) -> DataFrame:
     return bars.withColumns(moves).drop("high", "low")
 
 
+def with_window_indicators(bars: DataFrame) -> DataFrame:
+    """Add returns, bands and volatility, and the daily moves."""
+    return with_volatility(with_bollinger_bands(with_daily_moves(with_returns(bars, (1, 5)))))
+
+
+def with_smoothed_indicators(moves: DataFrame) -> DataFrame:
+    """Add relative strength, MACD and average true range. Once warmed up, they are never null again."""
+    return with_steps(moves, recurrences.rsi(), recurrences.macd(), recurrences.atr())
+
+
 def technical_indicators(bars: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The twelve indicators of every bar, after the columns named in ``keep``."""
     needed = bars.select(*dict.fromkeys([*TICKER_DAY, "high", "low", "close", *keep]))
-    windowed = with_volatility(with_bollinger_bands(with_daily_moves(with_returns(needed, (1, 5)))))
-    smoothed = with_steps(windowed, recurrences.rsi(), recurrences.macd(), recurrences.atr())
-    return smoothed.selectExpr(*TICKER_DAY, *keep, *(f"nanvl({name}, NULL) AS {name}" for name in INDICATOR_COLUMNS))
+    computed = with_smoothed_indicators(with_window_indicators(needed))
+    return computed.selectExpr(*TICKER_DAY, *keep, *(f"nanvl({name}, NULL) AS {name}" for name in INDICATOR_COLUMNS))
 
 
 def latest_indicators(bars: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.finance import encode_gamma_signal
 from riskloom.functions.numeric import clamp
 from riskloom.operators.calendar import join_daily
-from riskloom.operators.indicators import technical_indicators
+from riskloom.operators.indicators import with_smoothed_indicators, with_window_indicators
 from riskloom.operators.ordering import fill_forward, fill_in_order
 from riskloom.operators.risk import with_target
 from riskloom.operators.series import by_ticker
@@ -55,55 +55,58 @@ def _join_ticker_days(rows: DataFrame, context: Context) -> DataFrame:
 
 def _join_macro(rows: DataFrame, macro: DataFrame) -> DataFrame:
     market = macro.withColumnRenamed("put_call_ratio", "market_put_call_ratio")
-    return join_daily(rows, market.select("date", *MACRO), "left").selectExpr(*TICKER_DAY, *FEATURES)
+    return join_daily(rows, market.select("date", *MACRO), "left")
 
 
-def feature_panel(bars: DataFrame, context: Context) -> DataFrame:
-    """One unfilled row of all features per bar, matched on its exact ticker and date.
+def _present(rows: DataFrame, columns: Sequence[str]) -> list[str]:
+    return [name for name in rows.columns if name in columns]
 
-    Merged bars and daily sentiment are already partitioned by that key, so they are joined before the
-    shuffle by ticker for the indicators. The macro columns are added last and travel through no shuffle.
-    """
-    indicators = technical_indicators(_join_ticker_days(bars, context), keep=[*SENTIMENT, *OPTIONS])
-    return _join_macro(indicators, context.macro)
 
+def _before_smoothing(bars: DataFrame, context: Context) -> DataFrame:
+    """Every feature but the smoothed indicators, and what those are computed from.
 
-def clamp_columns(rows: DataFrame, columns: Sequence[str], bound: float = CLAMP) -> DataFrame:
-    """Limit the columns to ``[-bound, bound]``."""
-    return rows.withColumns({name: clamp(F.col(name), -bound, bound) for name in columns})
+    Merged bars and daily sentiment are already partitioned by ticker and day, so they are joined before the
+    shuffle by ticker. The macro columns are added after it and travel through no shuffle.
+    """
+    joined = _join_macro(with_window_indicators(_join_ticker_days(bars, context)), context.macro)
+    return joined.selectExpr(*TICKER_DAY, "close", "change", "true_range", *_present(joined, FEATURES))
 
 
-def _present(rows: DataFrame, columns: Sequence[str]) -> list[str]:
-    return [name for name in rows.columns if name in columns]
+def feature_panel(bars: DataFrame, context: Context) -> DataFrame:
+    """One unfilled row of all features per bar, matched on its exact ticker and date."""
+    return with_smoothed_indicators(_before_smoothing(bars, context)).selectExpr(*TICKER_DAY, *FEATURES)
 
 
-def _prepared(panel: DataFrame) -> DataFrame:
-    return clamp_columns(fill_forward(panel, _present(panel, FEATURES)), _present(panel, UNBOUNDED))
+def clamp_columns(rows: DataFrame, columns: Sequence[str], bound: float = CLAMP) -> DataFrame:
+    """Limit the columns to ``[-bound, bound]``."""
+    return rows.withColumns({name: clamp(F.col(name), -bound, bound) for name in columns})
 
 
-def _labelled(prepared: DataFrame) -> DataFrame:
-    return with_target(prepared).where("next_day_return IS NOT NULL").fillna(0.0, _present(prepared, FEATURES))
+def fill_and_label(rows: DataFrame) -> DataFrame:
+    """Fill the features at hand forward within each ticker, clamp the unbounded ones and add the target."""
+    return with_target(clamp_columns(fill_forward(rows, _present(rows, FEATURES)), _present(rows, UNBOUNDED)))
 
 
-def labelled_rows(panel: DataFrame) -> DataFrame:
-    """Complete features with their target. No feature comes from the future or from another ticker.
+def prepared_panel(bars: DataFrame, context: Context) -> DataFrame:
+    """Every bar's features as the model reads them. None comes from the future or from another ticker.
 
-    The panel needs ``returns_1d``; any of the other features may be left out.
+    The target is null where the next return is unknown. ``num_bars`` is set on a ticker's last row only.
+    Filling comes before the smoothed indicators, which have no gaps to fill, because a window after the
+    series pass would shuffle all the features once more.
     """
-    return _labelled(_prepared(panel))
+    length = F.when(F.lead("date").over(by_ticker()).isNull(), F.row_number().over(by_ticker())).cast("long")
+    filled = fill_and_label(_before_smoothing(bars, context)).withColumn("num_bars", length).drop("realized_vol")
+    return with_smoothed_indicators(filled).fillna(0.0, FEATURES)
 
 
-def newest_rows(panel: DataFrame) -> DataFrame:
-    """Each ticker's last row, prepared as for training, with ``num_bars``, its number of rows."""
-    marked = _prepared(panel).withColumns(
-        {"num_bars": F.row_number().over(by_ticker()).cast("long"), "_next": F.lead("date").over(by_ticker())}
-    )
-    return marked.where("_next IS NULL").drop("_next").fillna(0.0, FEATURES)
+def training_matrix(prepared: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Keys, the 26 features, any extra columns and the label of the prepared rows that have one."""
+    return prepared.where(F.isnotnull(LABEL)).selectExpr(*TICKER_DAY, *FEATURES, *extra, LABEL)
 
 
-def training_matrix(panel: DataFrame) -> DataFrame:
-    """Keys, the 26 features and the label."""
-    return labelled_rows(panel).select(*TICKER_DAY, *FEATURES, LABEL)
+def newest_rows(prepared: DataFrame) -> DataFrame:
+    """Each ticker's last prepared row, from which its next day is forecast."""
+    return prepared.where("num_bars IS NOT NULL")
 
 
 def legacy_training_matrix(technical: DataFrame, context: Context) -> DataFrame:
@@ -116,9 +119,9 @@ def legacy_training_matrix(technical: DataFrame, context: Context) -> DataFrame:
     macro = context.macro.withColumns(
         {name: F.when(computed, F.col(name)) for name in ("yield_curve_slope", "market_regime_encoded")}
     )
-    panel = _join_macro(_join_ticker_days(technical, context), macro)
-    prepared = fill_in_order(clamp_columns(panel, FEATURES), TICKER_DAY, FEATURES)
-    return _labelled(prepared).select(*TICKER_DAY, *FEATURES, *LEAKED, LABEL)
+    panel = _join_macro(_join_ticker_days(technical, context), macro).selectExpr(*TICKER_DAY, *FEATURES)
+    filled = fill_in_order(clamp_columns(panel, FEATURES), TICKER_DAY, FEATURES)
+    return training_matrix(with_target(filled).fillna(0.0, FEATURES), extra=LEAKED)
 
 
 def feature_names(matrix: DataFrame) -> list[str]:

@@ -104,7 +104,7 @@ def daily_risk_run(
     from_downloads = [backfill, partial(options_features, *folders), partial(macro_features, *folders)]
     concurrently(spark, [from_messages, *from_downloads])
 
-    features = stage(layers.feature_panel(warehouse, run_date))
+    features = stage(layers.prepared_panel(warehouse, run_date))
     save_training_set(warehouse, panel.training_matrix(features))
     version = run_date.isoformat()
     model = ensure_model(warehouse, version, run_date, trees).load(version)

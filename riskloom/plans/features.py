@@ -27,7 +27,8 @@ def feature_panel(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Join technical, sentiment, macro and option features into one unfilled row per ticker and day."""
-    return layers.feature_panel(Warehouse(spark, data_dir, out_dir), run_date)
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    return panel.feature_panel(layers.merged_bars(warehouse, run_date), layers.feature_context(warehouse))
 
 
 def merge_technical_history(
@@ -68,7 +69,7 @@ def training_set(
     sources = warehouse, run_date, price_csv, macro_csv
     if legacy:
         return save_training_set(warehouse, layers.legacy_matrix(*sources), LEGACY_TRAINING_SET)
-    return save_training_set(warehouse, panel.training_matrix(layers.feature_panel(*sources)))
+    return save_training_set(warehouse, panel.training_matrix(layers.prepared_panel(*sources)))
 
 
 def training_set_compatible(
@@ -151,14 +152,14 @@ def save_training_set(warehouse: Warehouse, matrix: DataFrame, name: str = TRAIN
 def training_rows(warehouse: Warehouse, run_date: date) -> DataFrame:
     """The training set for a single pass: the saved one, or else its plan."""
     saved = load_dataset(warehouse.spark, warehouse.path(TRAINING_SET))
-    return panel.training_matrix(layers.feature_panel(warehouse, run_date)) if saved is None else saved
+    return panel.training_matrix(layers.prepared_panel(warehouse, run_date)) if saved is None else saved
 
 
 def training_labels(warehouse: Warehouse, run_date: date) -> DataFrame:
     """Keys and label of the training set. Until it is saved they are derived from the prices alone."""
     rows = load_dataset(warehouse.spark, warehouse.path(TRAINING_SET))
     if rows is None:
-        rows = panel.labelled_rows(daily_returns(layers.merged_bars(warehouse, run_date)))
+        rows = panel.fill_and_label(daily_returns(layers.merged_bars(warehouse, run_date))).dropna(subset=LABEL)
     return rows.select(*TICKER_DAY, LABEL)
 
 

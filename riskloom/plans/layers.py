@@ -124,11 +124,11 @@ def feature_context(warehouse: Warehouse, macro_csv: str | None = None) -> panel
     return panel.Context(sentiment.daily_features(scored_news(warehouse)), market, option_days)
 
 
-def feature_panel(
+def prepared_panel(
     warehouse: Warehouse, run_date: date, price_csv: str | None = None, macro_csv: str | None = None
 ) -> DataFrame:
-    """The unfilled features of the merged bars."""
-    return panel.feature_panel(merged_bars(warehouse, run_date, price_csv), feature_context(warehouse, macro_csv))
+    """The features of the merged bars as the model reads them."""
+    return panel.prepared_panel(merged_bars(warehouse, run_date, price_csv), feature_context(warehouse, macro_csv))
 
 
 def legacy_matrix(

@@ -119,7 +119,7 @@ def overfitting_check(
     trees: int = DEPLOYED.trees,
     with_curve: bool = False,
 ) -> DataFrame:
-    """Cross-validate over five contiguous folds, beside the saved model's R2, and judge the stability."""
+    """Cross-validate over five contiguous folds, beside the saved model's R2, and rate the stability."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     rows = saved_training_set(warehouse, run_date)
     registry, folds = concurrently(
@@ -227,5 +227,5 @@ def quarter_start(day: date, quarters_back: int = 0) -> date:
 
 def _past_and_current_quarter(warehouse: Warehouse, run_date: date) -> tuple[DataFrame, DataFrame]:
     """Training rows with the signed next-day return, which the saved training set leaves out."""
-    rows = stage(panel.labelled_rows(layers.feature_panel(warehouse, run_date)))
+    rows = stage(panel.training_matrix(layers.prepared_panel(warehouse, run_date), extra=["next_day_return"]))
     return validation.split_at(rows, quarter_start(run_date))

@@ -26,12 +26,21 @@ _DEFAULTS = ADAPTIVE_SETTINGS | {
     # Recording a Python call site per expression makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On one machine most time goes into starting many small jobs, which these settings make cheaper.
+_LOCAL_DEFAULTS = {
+    "spark.broadcast.blockSize": "256k",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xms1g",
+}
 
 
 def build_session(master: str | None = None, overrides: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session. Sizing is left to the cluster; the jobs also run on any other session."""
-    builder = SparkSession.builder.appName("riskloom").config(map=_DEFAULTS | (overrides or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("riskloom").config(map=_DEFAULTS)
+    if master:
+        builder = builder.master(master).config(map=_LOCAL_DEFAULTS if master.startswith("local") else {})
+    return builder.config(map=overrides or {}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

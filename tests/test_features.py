@@ -5,27 +5,31 @@ import math
 import pytest
 
 from riskloom.operators import panel, profiles
-from riskloom.plans import features
+from riskloom.plans import features, layers
+from riskloom.session import stage
 from riskloom.sources.schemas import BARS, NEWS, PRICE_DOWNLOADS, SCORES, WATCHLIST
+from riskloom.sources.warehouse import Warehouse
 from tests.helpers import INF, NAN, day, frame, land, moment, tuples
 
-PANEL = "ticker string, date date, " + ", ".join(f"{name} double" for name in panel.FEATURES)
-
 
 def var_of(daily_return):
     return pytest.approx(-1.645 * abs(daily_return) * math.sqrt(252))
 
 
-def test_features_come_only_from_the_tickers_own_past(spark):
-    days = [("A", 0, None, None), ("A", 1, 40.0, 25.0), ("A", 5, None, None), ("B", 0, None, None), ("B", 1, 9.0, -0.5)]
-    rows = frame(spark, PANEL, [{"ticker": t, "date": day(n), "vix": v, "returns_1d": r} for t, n, v, r in days])
-    assert tuples(panel.training_matrix(rows), "ticker", "date", "vix", "returns_1d", "var_95") == [
+def test_features_come_only_from_the_tickers_own_past(spark, data_dir):
+    closes = [("A", 0, 1.0), ("A", 1, 26.0), ("A", 5, 0.0), ("A", 6, 3.0), ("B", 0, 4.0), ("B", 1, 2.0)]
+    land(data_dir, BARS, [(key, ticker, day(n), None, None, None, c) for key, (ticker, n, c) in enumerate(closes)])
+    land(data_dir, NEWS, [{"id": key, "ticker": ticker, "published_at": moment(1)} for key, ticker in enumerate("AB")])
+    land(data_dir, SCORES, [(0, 0.5, 0, 0, 0, 1), (1, -0.5, 0, 0, 0, 1)])
+    prepared = stage(layers.prepared_panel(Warehouse(spark, data_dir), day(9)))
+    assert tuples(panel.training_matrix(prepared), "ticker", "date", "sentiment_score", "returns_1d", "var_95") == [
         ("A", day(0), 0.0, 0.0, var_of(10)),
-        ("A", day(1), 40.0, 10.0, var_of(10)),
+        ("A", day(1), 0.5, 10.0, var_of(-1)),
+        ("A", day(5), 0.5, -1.0, var_of(-1)),
         ("B", day(0), 0.0, 0.0, var_of(-0.5)),
     ]
-    newest = tuples(panel.newest_rows(rows), "ticker", "date", "num_bars", "vix", "atr")
-    assert newest == [("A", day(5), 3, 40.0, 0.0), ("B", day(1), 2, 9.0, 0.0)]
+    newest = tuples(panel.newest_rows(prepared), "ticker", "date", "num_bars", "sentiment_score", "atr")
+    assert newest == [("A", day(6), 4, 0.5, 0.0), ("B", day(1), 2, -0.5, 0.0)]
 
 
 def test_history_wins_over_stored_bars_unless_its_file_is_missing(spark, data_dir, out_dir):

@@ -6,6 +6,8 @@ from datetime import date
 import pytest
 
 from riskloom.cli import jobs
+from riskloom.plans.features import training_rows
+from riskloom.sources.warehouse import Warehouse
 from tests.helpers import configured
 
 
@@ -38,6 +40,12 @@ def test_no_report_pairs_all_rows_or_calls_python_per_row(plan, job):
     assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan(job))
 
 
+def test_indicators_filling_and_labelling_share_one_shuffle(spark, data_root, capsys):
+    training_rows(Warehouse(spark, data_root / "sf0.001"), date(2025, 6, 30)).explain()
+    after_the_last_shuffle = capsys.readouterr().out.partition("Exchange")[0]
+    assert all(step in after_the_last_shuffle for step in ("stddev_pop", "last(vix", "lead(returns_1d", "MapInArrow"))
+
+
 def test_filters_reach_the_scan(plan):
     assert re.search(r"PushedFilters.*EqualTo\(language,en\).*LessThan\(published_at", plan("ticker_news_search"))
     assert re.search(r"PushedFilters.*GreaterThanOrEqual\(published_at", plan("daily_sentiment", day=date(2025, 6, 2)))
