@@ -16,14 +16,15 @@ from riskloom.session import checkpoint
 
 # A learned model has weights for at most this many words, the most frequent.
 VOCABULARY_SIZE = 2**18
+_MAX_BROADCAST_WORDS = 1_000_000
 
 
 @dataclass(frozen=True)
 class WordWeights:
     """Each occurrence of a word adds its row of ``weights`` to the logits; unlisted words add nothing.
 
-    The words are joined to the weights, so the table may have any size. A small one is broadcast by the
-    planner, and then only one row per article is shuffled.
+    The words are joined to the weights, so the table may have any size. One of a usual size is broadcast, and
+    then only one row per article is shuffled.
     """
 
     weights: DataFrame
@@ -33,7 +34,8 @@ class WordWeights:
         """Replace ``text`` by ``logits``."""
         keys = texts.drop("text").columns
         words = texts.select(*keys, F.explode_outer(tokens(F.col("text"), WORD)).alias("token"))
-        weighted = words.join(self.weights, "token", "left")
+        is_small = self.weights.count() <= _MAX_BROADCAST_WORDS
+        weighted = words.join(F.broadcast(self.weights) if is_small else self.weights, "token", "left")
         sums = (F.coalesce(F.sum(_weight_column(name)), F.lit(0.0)) for name in self.class_order)
         return weighted.groupBy(*keys).agg(F.array(*sums).alias("logits"))
 

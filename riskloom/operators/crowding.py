@@ -1,0 +1,56 @@
+"""Giving keys with very many rows a path of their own, so that the ordinary ones can take the cheap one."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+# A key with more rows than this is too much for one task.
+CROWDED_ROWS = 500_000
+# Bounds the broadcast list of such keys. One that is left off has under a 100,000th of all rows, and takes the
+# ordinary path with the same result.
+_MAX_CROWDED_KEYS = 100_000
+
+
+def split_crowded(
+    rows: DataFrame, keys: Sequence[str], crowded_rows: int = CROWDED_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, each of which may go to one task, and those of crowded keys, which may not.
+
+    Finding out costs a scan of the key columns. When no key is crowded, adaptive execution removes both
+    joins and all that is built on the second part.
+    """
+    sizes = rows.groupBy(*keys).count().where(F.col("count") > crowded_rows)
+    crowded = F.broadcast(sizes.orderBy(F.desc("count"), *keys).limit(_MAX_CROWDED_KEYS))
+    return tuple(rows.join(crowded, list(keys), how).select(*rows.columns) for how in ("left_anti", "left_semi"))
+
+
+def all_latest_per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    *order: Column | str,
+    lookup: DataFrame | None = None,
+    crowded_rows: int = CROWDED_ROWS,
+) -> DataFrame:
+    """Every distinct row that ties for last place by ``order`` in its key. ``order`` must not be null.
+
+    Ordinary keys are ranked, and Spark drops their losers before the only shuffle. The winners of crowded
+    keys are found through a broadcast and made distinct by the whole row, so they never meet in one task.
+
+    ``lookup``, with one row per key, is inner-joined on the way. Joining it afterwards would take another
+    shuffle and gather the crowded keys after all.
+    """
+    keys = list(keys)
+    ordinary, crowded = split_crowded(rows, keys, crowded_rows)
+
+    rank = F.rank().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
+    ordinary = ordinary.withColumn("_rank", rank).where("_rank = 1").drop("_rank").distinct()
+
+    placed = crowded.withColumn("_place", F.struct(*order))
+    last_places = F.broadcast(placed.groupBy(*keys).agg(F.max("_place").alias("_place")))
+    crowded = placed.join(last_places, [*keys, "_place"], "left_semi").drop("_place").distinct()
+
+    if lookup is not None:
+        ordinary = ordinary.join(lookup, keys)
+        crowded = crowded.join(F.broadcast(lookup.join(last_places, keys, "left_semi")), keys)
+    return ordinary.unionByName(crowded)

@@ -5,15 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-Scope = Callable[[DataFrame], DataFrame]
-
 _ID_LANES = 65_536
 
-# A key with more rows than this is too much for one task.
-CROWDED_ROWS = 500_000
-# Bounds the broadcast list of such keys. A key left off it has under a 100,000th of all rows.
-_MAX_CROWDED_KEYS = 100_000
-
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """The whole row that comes first by ``order`` for each key. ``order`` must not be null."""
@@ -36,37 +29,6 @@ def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], c
     return picked.select(*keys, "_row.*").select(*rows.columns)
 
 
-def split_crowded(
-    rows: DataFrame, keys: Sequence[str], crowded_rows: int = CROWDED_ROWS
-) -> tuple[DataFrame, DataFrame]:
-    """The rows of ordinary keys, each of which may go to one task, and those of crowded keys, which may not.
-
-    Finding out costs a scan of the key columns. When no key is crowded, adaptive execution removes both
-    joins and all that is built on the second part.
-    """
-    sizes = rows.groupBy(*keys).count().where(F.col("count") > crowded_rows)
-    crowded = F.broadcast(sizes.orderBy(F.desc("count"), *keys).limit(_MAX_CROWDED_KEYS))
-    return tuple(rows.join(crowded, list(keys), how).select(*rows.columns) for how in ("left_anti", "left_semi"))
-
-
-def all_latest_per_key(
-    rows: DataFrame, keys: Sequence[str], *order: Column | str, crowded_rows: int = CROWDED_ROWS
-) -> DataFrame:
-    """Every distinct row that ties for last place by ``order`` in its key. ``order`` must not be null.
-
-    Ordinary keys are ranked, and Spark drops their losers before the only shuffle. The winners of crowded
-    keys are found through a broadcast and made distinct by the whole row, so they never meet in one task.
-    """
-    ordinary, crowded = split_crowded(rows, keys, crowded_rows)
-    rank = F.rank().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
-    of_ordinary = ordinary.withColumn("_rank", rank).where("_rank = 1")
-
-    placed = crowded.withColumn("_place", F.struct(*order))
-    last_places = placed.groupBy(*keys).agg(F.max("_place").alias("_place"))
-    of_crowded = placed.join(F.broadcast(last_places), [*keys, "_place"], "left_semi")
-    return of_ordinary.select(*rows.columns).distinct().union(of_crowded.select(*rows.columns).distinct())
-
-
 def prefer_history(history: DataFrame, computed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One whole row per key, from ``history`` where it has one. ``origin`` tells which side it is from."""
     both = history.withColumn("_rank", F.lit(0)).unionByName(
@@ -104,23 +66,3 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def listed(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
     """The rows whose ticker is on the watchlist. The list grows, so broadcasting is left to the planner."""
     return rows.join(watchlist.select("ticker"), "ticker", "left_semi")
-
-
-def everything(rows: DataFrame) -> DataFrame:
-    """The scope that leaves nothing out."""
-    return rows
-
-
-def touched_by(batch: DataFrame, keys: Sequence[str], span: str | None = None) -> Scope:
-    """The scope of rows that share ``keys`` with a cached or stored ``batch``.
-
-    The planner knows the size of such a batch and broadcasts a small one, so the large side is scanned but
-    not shuffled. The batch's range in the ``span`` column is pushed into that scan.
-    """
-    in_range = F.lit(True)
-    if span:
-        low, high = batch.selectExpr(f"string(min({span}))", f"string(max({span}))").first()
-        kind = batch.schema[span].dataType
-        in_range = F.col(span).between(F.lit(low).cast(kind), F.lit(high).cast(kind))
-    wanted = batch.select(*keys).distinct()
-    return lambda rows: rows.where(in_range).join(wanted, list(keys), "left_semi").select(*rows.columns)

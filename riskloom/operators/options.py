@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import finance
 from riskloom.functions.aggregates import percentiles
 from riskloom.functions.numeric import finite
-from riskloom.operators.keyed import all_latest_per_key, split_crowded
+from riskloom.operators.crowding import all_latest_per_key, split_crowded
 from riskloom.operators.ordering import with_position
 from riskloom.operators.recurrences import TOLERANCE
 from riskloom.settings import TICKER_DAY
@@ -19,9 +19,9 @@ EXPIRY = [*TICKER_DAY, "fetched_at", "expiration"]
 CONTRACT = [*EXPIRY, "side", "strike"]
 
 
-def latest_snapshot(chains: DataFrame) -> DataFrame:
-    """The distinct contracts of each ticker's latest snapshot of a day."""
-    return all_latest_per_key(chains, TICKER_DAY, "fetched_at")
+def latest_snapshot(chains: DataFrame, daily: DataFrame | None = None) -> DataFrame:
+    """The distinct contracts of each ticker's latest snapshot of a day, joined to its row of ``daily`` if given."""
+    return all_latest_per_key(chains, TICKER_DAY, "fetched_at", lookup=daily)
 
 
 def nearest_expiry(chains: DataFrame) -> DataFrame:
@@ -135,19 +135,16 @@ def greek_exposure(chains: DataFrame, bars: DataFrame) -> DataFrame:
     spots = bars.where("close > 0").select(*TICKER_DAY, F.col("close").alias("spot"))
     spot, days = F.col("spot"), F.datediff("expiration", "date")
     usable = F.col("side").isin("call", "put") & (days >= 0) & (finite("strike") > 0) & (F.col("iv") > 0)
-    contracts = latest_snapshot(_quotes(chains, "open_interest")).where(usable).join(spots, TICKER_DAY)
+    contracts = latest_snapshot(_quotes(chains, "open_interest"), spots).where(usable)
 
     gamma = finance.option_gamma(spot, F.col("strike"), F.col("iv"), days)
     exposures = contracts.withColumn("exposure", gamma * F.col("open_interest") * spot * spot)
-    # Grouping by the join's own columns would tie each day to one task; this way Spark may split a hot one.
-    totals = exposures.groupBy(F.struct(*TICKER_DAY).alias("day")).agg(
+    totals = exposures.groupBy(*TICKER_DAY).agg(
         F.count("*").alias("num_contracts"),
         _side_total("call", F.col("exposure")).alias("call_exposure"),
         _side_total("put", F.col("exposure")).alias("put_exposure"),
     )
-    return totals.selectExpr(
-        "day.*", "num_contracts", "call_exposure", "put_exposure", "call_exposure - put_exposure AS net_exposure"
-    )
+    return totals.withColumn("net_exposure", F.col("call_exposure") - F.col("put_exposure"))
 
 
 def iv_range(chains: DataFrame, rank_error: float = 0.001) -> DataFrame:

@@ -23,6 +23,7 @@ ADAPTIVE_SETTINGS = {
 _DEFAULTS = ADAPTIVE_SETTINGS | {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site per expression makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

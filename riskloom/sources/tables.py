@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.operators.keyed import Scope, everything, latest_per_key
+from riskloom.operators.keyed import latest_per_key
+from riskloom.operators.scopes import Scope, everything
 from riskloom.sources.folders import finished_writes, next_write
 from riskloom.sources.schemas import TableSpec
 

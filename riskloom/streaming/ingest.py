@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from riskloom.operators import messages
-from riskloom.operators.keyed import highest_id, touched_by, with_new_ids
+from riskloom.operators.keyed import highest_id, with_new_ids
 from riskloom.operators.messages import MESSAGE_ID, Route
+from riskloom.operators.scopes import touched_by
 from riskloom.session import cached, concurrently
 from riskloom.sources.schemas import MESSAGE_OUTCOMES, NEWS, QUARANTINE, SCORES
 from riskloom.sources.warehouse import Warehouse

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators import indicators, macro, messages, options, sentiment
-from riskloom.operators.keyed import first_per_key, touched_by
+from riskloom.operators.keyed import first_per_key
 from riskloom.operators.messages import NEWS_ROUTE
+from riskloom.operators.scopes import touched_by
 from riskloom.session import cached, concurrently
 from riskloom.settings import TICKER_DAY
 from riskloom.sources.schemas import MACRO, NEWS, TableSpec

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators.keyed import touched_by
+from riskloom.operators.scopes import touched_by
 from riskloom.plans import ingestion, prices, upkeep
 from riskloom.session import shared_folder, stage
 from riskloom.sources import schemas
@@ -48,6 +48,15 @@ def test_upsert_replaces_with_null_and_writes_only_differences(table, pairs):
     assert tuples(table.read(touched_by(pairs((1, 0.0), (3, 0.0)), ["key"], span="key"))) == [(1, None), (3, 3.0)]
 
 
+def test_a_batch_too_large_to_broadcast_is_scoped_by_its_range(table, pairs):
+    table.create(pairs(*((key, 0.0) for key in range(5))))
+    batch = pairs((1, 1.0), (3, 0.0))
+    scope = touched_by(batch, ["key"], span="key", max_keys=1)
+    assert tuples(table.read(scope), "key") == [(1,), (2,), (3,)]
+    assert tuples(table.upsert(batch, scope)) == [(1, 1.0)]
+    assert table.read(touched_by(pairs(), ["key"], span="key")).isEmpty()
+
+
 def test_an_unfinished_write_is_invisible(table, pairs, out_dir):
     table.create(pairs((1, 1.0)))
     with pytest.raises(Exception, match="lost"):
