@@ -53,7 +53,8 @@ def _option(parameter: inspect.Parameter) -> dict:
         return {"action": "store_true"}
     many = typing.get_origin(kind) is Sequence
     item = typing.get_args(kind)[0] if many else kind
-    option = {"type": date.fromisoformat if item is date else item, "nargs": "+" if many else None}
+    parse = date.fromisoformat if item is date else getattr(item, "parse", item)
+    option = {"type": parse, "nargs": "*" if many else None}
     if parameter.default is parameter.empty:
         return option | {"required": True}
     # The command line is the one place that reads the clock.

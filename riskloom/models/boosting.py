@@ -80,6 +80,12 @@ def laid_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
 
 
+def concurrent_fits(rows: DataFrame) -> int:
+    """How many models to fit on these rows at once: many while fits wait on scheduling, one when it fills memory."""
+    capacity = rows.sparkSession.sparkContext.defaultParallelism * _MOST_ROWS_PER_TASK
+    return max(capacity // max(rows.count(), 1), 1)
+
+
 def fit(rows: DataFrame, features: Sequence[str], learner: Boosting | Estimator, label: str = LABEL) -> PipelineModel:
     """Fit stored rows keyed by ticker and date. The model carries its features' names and order.
 

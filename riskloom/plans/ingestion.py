@@ -1,7 +1,7 @@
 """From landed responses and downloads, through the topics, into the bronze tables.
 
 The jobs take ``kafka``, the brokers to use in place of folders, and ``every``, a number of seconds at which
-to keep polling in place of stopping when the input is drained.
+to keep polling in place of stopping when the input is drained. A rerun handles only what has landed since.
 """
 
 import logging
@@ -35,7 +35,7 @@ def publish_news_events(
     kafka: str | None = None,
     every: int | None = None,
 ) -> DataFrame:
-    """Publish one clean JSON event per article of the landed news responses, and return the events.
+    """Publish one clean JSON event per article of the landed news responses, and return all events so far.
 
     Responses that failed are kept with their message in the ``failed_responses`` table.
     """
@@ -52,7 +52,7 @@ def publish_news_events(
         send = partial(_send, warehouse, kafka, NEWS_TOPIC, events.news_messages(events.news_events(responses)))
         concurrently(spark, [send, partial(record_failures, responses)])
 
-    _once_or_polling(warehouse, schemas.NEWS_RESPONSES, publish, every)
+    _for_new_files(warehouse, schemas.NEWS_RESPONSES, publish, every)
     return events.news_events(warehouse.landed(schemas.NEWS_RESPONSES))
 
 
@@ -65,7 +65,7 @@ def publish_market_events(
     kafka: str | None = None,
     every: int | None = None,
 ) -> DataFrame:
-    """Publish the last 30 days of each landed price download as JSON events, and return the events."""
+    """Publish the last 30 days of each landed price download as JSON events, and return all events so far."""
     warehouse = Warehouse(spark, data_dir, out_dir)
 
     def bar_events(downloads: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def publish_market_events(
     def publish(downloads: DataFrame) -> None:
         _send(warehouse, kafka, MARKET_TOPIC, events.market_messages(bar_events(downloads)))
 
-    _once_or_polling(warehouse, schemas.PRICE_DOWNLOADS, publish, every)
+    _for_new_files(warehouse, schemas.PRICE_DOWNLOADS, publish, every)
     return bar_events(warehouse.landed(schemas.PRICE_DOWNLOADS))
 
 
@@ -147,11 +147,8 @@ def _send(warehouse: Warehouse, kafka: str | None, topic: str, outgoing: DataFra
     log.info("Sent %d events to %s", sent.get["events"], topic)
 
 
-def _once_or_polling(
+def _for_new_files(
     warehouse: Warehouse, spec: schemas.TableSpec, publish: Callable[[DataFrame], None], every: int | None
 ) -> None:
-    if every:
-        checkpoint = warehouse.checkpoint(f"publish_{spec.name}")
-        for_each_batch(warehouse.stream(spec), lambda batch, _: publish(batch), checkpoint, every)
-    else:
-        publish(warehouse.landed(spec))
+    checkpoint = warehouse.checkpoint(f"publish_{spec.name}")
+    for_each_batch(warehouse.stream(spec), lambda batch, _: publish(batch), checkpoint, every)

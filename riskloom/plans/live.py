@@ -20,6 +20,7 @@ from riskloom.plans.news import open_text_model
 from riskloom.plans.training import STUDY, quarter_start
 from riskloom.settings import DEFAULT_RUN_DATE, MARKET_TICKER, NEWS_TOPIC, TICKER_DAY
 from riskloom.sources.schemas import BARS, MACRO, MACRO_OBSERVATIONS, NEWS, OPTION_CHAINS, SCORES, TableSpec
+from riskloom.sources.tables import stream_parquet
 from riskloom.sources.warehouse import Warehouse
 from riskloom.streaming import schemas, views
 from riskloom.streaming.runner import for_each_batch
@@ -111,7 +112,7 @@ def stream_var_predictions(
     registry, version = Registry(warehouse), f"before-{cutoff}"
     registry.register(version, run_date, boosting.with_split(rows, cutoff=cutoff), feature_names(rows), STUDY)
 
-    saved = spark.readStream.schema(rows.schema).parquet(warehouse.path(TRAINING_SET, "*"))
+    saved = stream_parquet(spark, rows.schema.toDDL(), warehouse.path(TRAINING_SET, "*"))
     arriving = saved.where(F.col("date") >= cutoff).withColumn("saved_in", F.col("_metadata.file_path"))
     scored = boosting.predict(registry.load(version), arriving)
     predictions = scored.select(*TICKER_DAY, LABEL, boosting.PREDICTION, "saved_in")

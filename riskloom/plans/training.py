@@ -5,8 +5,8 @@ Jobs that need the training set or a registered model make it first if the wareh
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
-from datetime import date, timedelta
+from dataclasses import dataclass, replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +41,29 @@ FEATURE_SETS = {
 }
 
 
+@dataclass(frozen=True)
+class Release:
+    """A model to register: its version, the name of its feature set, and the date it is recorded under."""
+
+    version: str
+    feature_set: str
+    training_date: date
+
+    @classmethod
+    def parse(cls, text: str) -> "Release":
+        """Read ``VERSION:FEATURE_SET:DATE``."""
+        version, feature_set, day = text.split(":")
+        return cls(version, feature_set, date.fromisoformat(day))
+
+
+# The default history: a technical-only model, a retraining that reused its version, and the successor.
+FIRST_RELEASES = (
+    Release("v1.0", "technical", date(2025, 6, 26)),
+    Release("v1.0", "all", date(2025, 6, 27)),
+    Release("v1.1", "all", date(2025, 6, 30)),
+)
+
+
 def train_test_split(
     spark: SparkSession,
     data_dir: str,
@@ -96,16 +119,21 @@ def feature_importance(
 
 
 def model_registry(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    run_date: date = DEFAULT_RUN_DATE,
+    releases: Sequence[Release] = FIRST_RELEASES,
 ) -> DataFrame:
-    """Release a technical-only model and its successor on all features, and list the registry.
+    """Train and register releases in turn, each given as VERSION:FEATURE_SET:DATE, and list the registry.
 
-    The successor is first offered under the old version, which the registry turns down, and then under its own.
+    A release under a version that is taken changes nothing.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     rows, registry = with_split(saved_training_set(warehouse, run_date)), Registry(warehouse)
-    for version, days_ago, features in (("v1.0", 4, TECHNICAL), ("v1.0", 3, FEATURES), ("v1.1", 0, FEATURES)):
-        registry.register(version, run_date - timedelta(days=days_ago), rows, features, STUDY)
+    for release in releases:
+        registry.register(release.version, release.training_date, rows, FEATURE_SETS[release.feature_set], STUDY)
     return registry.overview()
 
 

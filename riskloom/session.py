@@ -94,9 +94,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]], at_most: int | None = None) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     tasks = list(tasks)
-    with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_most or max(len(tasks), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
         return [task.result() for task in running]

@@ -21,6 +21,12 @@ def read_parquet(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
 
 
+def stream_parquet(spark: SparkSession, schema: str, pattern: str) -> DataFrame:
+    """The Parquet files that match a pattern, present and future, as a stream."""
+    # By default a file is passed over if it is dated a week before the newest, as a restored backfill may be.
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(pattern)
+
+
 @dataclass(frozen=True)
 class Table:
     """A table made of one full write and the inserts and upserts after it.
@@ -59,7 +65,7 @@ class Table:
 
     def stream_inserts(self) -> DataFrame:
         """The rows that are inserted after the table's creation, as a stream. A retried write may come twice."""
-        return self.spark.readStream.schema(self.spec.schema).parquet(f"{self.path}/*-{_INSERT}")
+        return stream_parquet(self.spark, self.spec.schema, f"{self.path}/*-{_INSERT}")
 
     def absent(self, rows: DataFrame, scope: Scope = everything) -> DataFrame:
         """Those of ``rows`` whose key isn't stored."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.sources.schemas import TOPIC_MESSAGES
+from riskloom.sources.tables import stream_parquet
 from riskloom.sources.warehouse import Warehouse
 
 
@@ -26,7 +27,7 @@ class FolderTopics:
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         """The topics as one stream, from the earliest message."""
-        return spark.readStream.schema(TOPIC_MESSAGES.schema).parquet(f"{self.path}/{{{','.join(topics)}}}")
+        return stream_parquet(spark, TOPIC_MESSAGES.schema, f"{self.path}/{{{','.join(topics)}}}")
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.session import scratch_path
 from riskloom.sources.folders import exists
 from riskloom.sources.schemas import TableSpec
-from riskloom.sources.tables import Table, read_parquet
+from riskloom.sources.tables import Table, read_parquet, stream_parquet
 
 
 class Warehouse:
@@ -43,7 +43,7 @@ class Warehouse:
     def stream(self, spec: TableSpec) -> DataFrame:
         """An input table as a stream of its files, present and future."""
         # A stream refuses the path of a single file but takes a pattern, which matches a folder too.
-        return self.spark.readStream.schema(spec.schema).parquet(f"{self.data_dir}/{{{spec.name}.parquet}}")
+        return stream_parquet(self.spark, spec.schema, f"{self.data_dir}/{{{spec.name}.parquet}}")
 
     def arrivals(self, spec: TableSpec) -> DataFrame:
         """An insert-only table as a stream: the input, and what jobs add to it. Rows may come twice."""

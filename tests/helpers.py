@@ -39,14 +39,14 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | tuple]) ->
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
-def land(data_dir: str, spec: TableSpec, rows: Iterable[Mapping | tuple] | pa.Table) -> None:
+def land(data_dir: str, spec: TableSpec, rows: Iterable[Mapping | tuple] | pa.Table) -> Path:
     """Add one more file to an input table."""
     folder = Path(data_dir, f"{spec.name}.parquet")
     folder.mkdir(exist_ok=True)
     name = f"part-{len(list(folder.iterdir())):04d}.parquet"
     # A polling stream must not see the file before it is complete.
     pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(spec.schema, rows), folder / f".{name}")
-    (folder / f".{name}").rename(folder / name)
+    return (folder / f".{name}").rename(folder / name)
 
 
 def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:

@@ -23,6 +23,8 @@ def test_options_take_the_types_of_the_jobs_arguments():
     assert (chosen.job, chosen.depths, chosen.run_date) == (training.tune_var_model, [3, 5], date.today())
     chosen = cli.build_parser().parse_args("training_set --data-dir in --legacy --run-date 2025-01-06".split())
     assert (chosen.legacy, chosen.run_date, chosen.price_csv) == (True, day(0), None)
+    chosen = cli.build_parser().parse_args("model_registry --data-dir in --releases v2:all:2025-01-06".split())
+    assert chosen.releases == [training.Release("v2", "all", day(0))]
 
 
 def test_a_job_runs_and_saves_its_result(spark, data_dir, out_dir):

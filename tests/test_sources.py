@@ -1,7 +1,9 @@
 """Keyed tables, histories, topics and the shared folder."""
 
 import json
-from datetime import UTC, datetime
+import os
+import time
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -147,6 +149,16 @@ def test_market_events_cover_thirty_days_of_the_given_tickers(spark, data_dir):
     assert tuples(events, "date", "volume") == [("2025-01-07", 1), ("2025-02-05", 2)]
 
 
+def test_a_rerun_publishes_only_new_files_however_old_their_date(spark, data_dir, out_dir):
+    for number in range(2):
+        download = {"ticker": "A", "date": day(0), "volume": 1.0, "fetched_at": moment(number)}
+        file = land(data_dir, schemas.PRICE_DOWNLOADS, [download])
+        restored = time.time() - number * timedelta(days=400).total_seconds()
+        os.utime(file, (restored, restored))
+        ingestion.publish_market_events(spark, data_dir, out_dir, tickers=["A"])
+    assert tuples(spark.read.parquet(f"{out_dir}/topics/market-data"), "arrived_at") == [(moment(0),), (moment(1),)]
+
+
 def test_kafka_records_keep_utc_in_any_session_zone(spark):
     layout = "topic string, partition int, offset bigint, timestamp timestamp, value binary"
     records = frame(spark, layout, [("t", 1, 2, datetime(2025, 3, 9, 2, 30, tzinfo=UTC), "é".encode())])
