@@ -20,7 +20,7 @@ from riskloom.settings import SEED, TICKER_DAY
 PREDICTION = "predicted_var_95"
 
 # A fit runs hundreds of jobs over the same rows, so its tasks should be neither tiny nor too big to cache.
-_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 40_000, 1_000_000
+_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 20_000, 1_000_000
 
 
 @dataclass(frozen=True)

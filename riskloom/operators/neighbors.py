@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.aggregates import varies
 from riskloom.functions.numeric import uniform_draw
-from riskloom.operators.calendar import join_daily
+from riskloom.operators.keyed import latest_per_key
 from riskloom.operators.risk import daily_returns
 from riskloom.session import stage
-from riskloom.settings import SEED
+from riskloom.settings import SEED, TICKER_DAY
 
 # A neighbour is good enough within this distance of the last true one, and this share of them must be.
 SLACK = 0.02
@@ -36,14 +36,17 @@ _ROWS_PER_PRODUCT = 256
 
 def return_profiles(bars: DataFrame, calendar_ticker: str, days: int) -> DataFrame:
     """The profile of each ticker that has varying returns on all of another ticker's last ``days`` dates."""
-    period = bars.where(F.col("ticker") == calendar_ticker).select("date").orderBy(F.desc("date")).limit(days)
-    period = period.withColumn("period_days", F.count("*").over(Window.partitionBy()))
-    returns = join_daily(daily_returns(bars).where("returns_1d IS NOT NULL"), period)
+    calendar = bars.where(F.col("ticker") == calendar_ticker).select("date").orderBy(F.desc("date"))
+    period = [row.date for row in calendar.take(days)]
+    closes, is_earlier = bars.select(*TICKER_DAY, "close"), F.col("date") < F.lit(min(period, default=None))
+    # Of everything before the period, the returns need only each ticker's last known close.
+    openings = latest_per_key(closes.where(is_earlier).dropna(), ["ticker"], "date")
+    returns = daily_returns(closes.where(~is_earlier).union(openings)).where(F.col("date").isin(period)).dropna()
     series = returns.groupBy("ticker").agg(
         F.sort_array(F.collect_list(F.struct("date", "returns_1d")))["returns_1d"].alias("returns"),
         F.avg("returns_1d").alias("mean"),
         F.sqrt(F.var_pop("returns_1d") * F.count("*")).alias("length"),
-        ((F.count("*") == F.max("period_days")) & varies("returns_1d")).alias("usable"),
+        ((F.count("*") == len(period)) & varies("returns_1d")).alias("usable"),
     )
     profile = F.transform("returns", lambda value: F.try_divide(value - F.col("mean"), "length"))
     return series.where("usable").select("ticker", profile.alias("profile"))

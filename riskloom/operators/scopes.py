@@ -20,7 +20,7 @@ def everything(rows: DataFrame) -> DataFrame:
 def touched_by(
     batch: DataFrame, keys: Sequence[str], span: str | None = None, max_keys: int = MAX_BROADCAST_KEYS
 ) -> Scope:
-    """The scope of rows that share ``keys`` with a cached batch. Applying it never shuffles.
+    """The scope of rows that share ``keys`` with a cached or staged batch. Applying it never shuffles.
 
     The batch's range in the ``span`` column is pushed into the scan. Its keys are counted and, if they are
     few enough, broadcast as a second filter; a larger batch is narrowed by its range alone.

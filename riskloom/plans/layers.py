@@ -7,7 +7,7 @@ from the landed tables within the caller's plan, so every report can also be run
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators import indicators, macro, options, panel, prices, sentiment
@@ -41,9 +41,10 @@ def scored_news(warehouse: Warehouse) -> DataFrame:
     return sentiment.scored_news(warehouse.read(schemas.NEWS), warehouse.read(schemas.SCORES))
 
 
-def unscored_news(warehouse: Warehouse) -> DataFrame:
-    """The stored articles without a score."""
-    return sentiment.unscored(warehouse.read(schemas.NEWS), warehouse.read(schemas.SCORES, optional=True))
+def unscored_news(warehouse: Warehouse, *columns: Column | str) -> DataFrame:
+    """The ``id`` and the given columns of the stored articles without a score. Only those are shuffled."""
+    articles = warehouse.read(schemas.NEWS).select("id", *columns)
+    return sentiment.unscored(articles, warehouse.read(schemas.SCORES, optional=True))
 
 
 def indicator_rows(warehouse: Warehouse) -> DataFrame:

@@ -14,8 +14,9 @@ from riskloom.models.pretrained import NETWORK_FILE, PretrainedModel
 from riskloom.models.words import WordWeights, learn_weights
 from riskloom.operators import events, news, sentiment
 from riskloom.operators.ordering import top
+from riskloom.operators.scopes import touched_by
 from riskloom.plans import layers
-from riskloom.session import concurrently
+from riskloom.session import concurrently, stage
 from riskloom.settings import DEFAULT_RUN_DATE
 from riskloom.sources import schemas
 from riskloom.sources.folders import exists, next_write
@@ -58,16 +59,17 @@ def unscored_articles(spark: SparkSession, data_dir: str, out_dir: str | None =
     """List the articles that lack a score, with the text that a model will read."""
     parts = F.col("title"), F.col("description")
     truncated = F.coalesce(F.length(article_text(*parts)) > MODEL_TEXT_LENGTH, F.lit(False))
-    return layers.unscored_news(Warehouse(spark, data_dir, out_dir)).select(
-        "id", "ticker", "published_at", model_text(*parts).alias("model_text"), truncated.alias("truncated")
-    )
+    texts = model_text(*parts).alias("model_text"), truncated.alias("truncated")
+    return layers.unscored_news(Warehouse(spark, data_dir, out_dir), "ticker", "published_at", *texts)
 
 
 def newest_unscored(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, count: int = 50) -> DataFrame:
     """Pick the newest articles that lack a score. Those without a time come first."""
-    backlog = layers.unscored_news(Warehouse(spark, data_dir, out_dir))
-    shown = backlog.select("id", "ticker", "title", "description", "published_at")
-    return top(shown, [F.desc_nulls_first("published_at"), "id"], count, "position")
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    backlog = layers.unscored_news(warehouse, "published_at")
+    newest = top(backlog, [F.desc_nulls_first("published_at"), "id"], count, "position").drop("published_at")
+    chosen = warehouse.read(schemas.NEWS).join(F.broadcast(newest), "id")
+    return chosen.select("position", "id", "ticker", "title", "description", "published_at")
 
 
 def score_sentiment_backlog(
@@ -89,8 +91,10 @@ def score_sentiment_backlog(
 def score_backlog(warehouse: Warehouse, model: sentiment.TextModel) -> DataFrame:
     """Work off the backlog with any text model. Articles that fail stay in the backlog."""
     scores = warehouse.adopt(schemas.SCORES)
-    backlog = layers.unscored_news(warehouse).selectExpr("id AS news_id", "title", "description")
-    added = scores.append(sentiment.score_articles(backlog, model))
+    # The backlog is found by id alone, so that the text of the scored majority is never shuffled.
+    backlog = stage(layers.unscored_news(warehouse))
+    articles = touched_by(backlog, ["id"], span="id")(warehouse.read(schemas.NEWS)).join(backlog, "id", "left_semi")
+    added = scores.append(sentiment.score_articles(articles.selectExpr("id AS news_id", "title", "description"), model))
     waiting, processed = concurrently(warehouse.spark, [backlog.count, added.count])
     log.info("Scored %d articles; %d failed", processed, waiting - processed)
     return added.withColumn("label", likeliest_class())

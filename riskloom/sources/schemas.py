@@ -87,12 +87,12 @@ SCORES = TableSpec(
     "negative_prob double, confidence double",
     ("news_id",),
 )
+INDICATOR_VALUES = (
+    "rsi_14 double, macd double, macd_signal double, macd_diff double, bb_high double, bb_mid double, "
+    "bb_low double, bb_position double, atr double, volatility_20d double, returns_1d double, returns_5d double"
+)
 INDICATORS = TableSpec(
-    "silver_technical_indicators",
-    "ticker string, date date, rsi_14 double, macd double, macd_signal double, macd_diff double, "
-    "bb_high double, bb_mid double, bb_low double, bb_position double, atr double, volatility_20d double, "
-    "returns_1d double, returns_5d double",
-    ("ticker", "date"),
+    "silver_technical_indicators", f"ticker string, date date, {INDICATOR_VALUES}", ("ticker", "date")
 )
 # The highest bar id that each revision of the indicators has taken into account.
 INDICATOR_REVISIONS = TableSpec("indicator_revisions", "id bigint", ("id",))

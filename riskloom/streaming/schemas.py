@@ -1,6 +1,13 @@
 """The tables that streams keep current, and the narrow journals that they are recomputed from."""
 
-from riskloom.sources.schemas import INDICATORS, MACRO_OBSERVATIONS, OPTION_CHAINS, OPTIONS, TOPIC_MESSAGES, TableSpec
+from riskloom.sources.schemas import (
+    INDICATOR_VALUES,
+    MACRO_OBSERVATIONS,
+    OPTION_CHAINS,
+    OPTIONS,
+    TOPIC_MESSAGES,
+    TableSpec,
+)
 
 LIVE_SCORES = TableSpec(
     "live_sentiment_scores",
@@ -14,7 +21,7 @@ LIVE_DAILY_SENTIMENT = TableSpec(
     ("ticker", "date"),
 )
 LIVE_INDICATORS = TableSpec(
-    "live_latest_indicators", INDICATORS.schema.replace("date date", "date date, num_bars bigint"), ("ticker",)
+    "live_latest_indicators", f"ticker string, date date, num_bars bigint, {INDICATOR_VALUES}", ("ticker",)
 )
 # The silver options table itself, with one more column that its other readers pass over.
 LIVE_OPTIONS = TableSpec(OPTIONS.name, f"{OPTIONS.schema}, fetched_at timestamp_ntz", OPTIONS.keys)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import neighbors
 from riskloom.operators.news import distinct_stories
 from riskloom.plans import features, news, options, risk
-from tests.helpers import duck, frame, stated
+from tests.helpers import day, duck, frame, stated
 
 
 @pytest.fixture
@@ -98,6 +98,21 @@ def test_correlated_tickers_of_the_sample(spark, sample):
     assert share_of_good_neighbours(risk.approx_correlated_tickers(spark, sample), series) == 1
 
 
+def test_profiles_reach_back_for_a_close_and_need_every_date(spark):
+    closes = {
+        "SPY": {0: 1.0, 5: 2.0, 6: 1.0, 8: 3.0},
+        "STALE": {1: 2.0, 4: None, 5: 4.0, 6: 2.0, 8: 6.0},
+        "GAP": {4: 1.0, 5: 2.0, 8: 1.0},
+        "NEW": {5: 1.0, 6: 2.0, 8: 1.0},
+        "FLAT": dict.fromkeys(range(9), 5.0),
+    }
+    rows = [(ticker, day(n), close) for ticker, series in closes.items() for n, close in series.items()]
+    bars = frame(spark, "ticker string, date date, close double", rows)
+    profiles = dict(neighbors.return_profiles(bars, "SPY", days=3).collect())
+    assert profiles == {"SPY": pytest.approx(profiles["STALE"]), "STALE": pytest.approx(profiles["SPY"])}
+    assert neighbors.return_profiles(bars, "UNLISTED", days=3).isEmpty()
+
+
 def test_correlated_tickers_across_many_cells_when_a_third_are_copies(spark):
     draw = np.random.default_rng(1)
     sectors = draw.normal(size=(12, 60))
