@@ -123,6 +123,8 @@ def _ingest_published(warehouse: Warehouse, route: Route) -> None:
 
 
 def _adopt_indicators(warehouse: Warehouse) -> Table:
-    """The indicator table, created on first use from the landed bars."""
-    landed = indicators.clean_bars(warehouse.landed(BARS, optional=True))
-    return warehouse.table(INDICATORS).create(indicators.technical_indicators(landed))
+    """The indicator table, filled on first use from the landed bars."""
+    table = warehouse.table(INDICATORS)
+    if not table.has_rows():
+        table.append(indicators.technical_indicators(indicators.clean_bars(warehouse.landed(BARS, optional=True))))
+    return table

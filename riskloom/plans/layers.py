@@ -1,6 +1,6 @@
 """The inputs that jobs share.
 
-A silver table or a history is read from the warehouse once a job has written it. Until then it is derived
+A silver table or a history is read from the warehouse once a job has filled it. Until then it is derived
 from the landed tables within the caller's plan, so every report can also be run on its own.
 """
 
@@ -50,13 +50,13 @@ def unscored_news(warehouse: Warehouse, *columns: Column | str) -> DataFrame:
 def indicator_rows(warehouse: Warehouse) -> DataFrame:
     """The silver indicators."""
     table = warehouse.table(schemas.INDICATORS)
-    return table.read() if table.exists() else indicators.technical_indicators(bars(warehouse))
+    return table.read() if table.has_rows() else indicators.technical_indicators(bars(warehouse))
 
 
 def option_rows(warehouse: Warehouse) -> DataFrame:
     """The silver option features."""
     table = warehouse.table(schemas.OPTIONS)
-    if table.exists():
+    if table.has_rows():
         return table.read()
     return options.daily_features(warehouse.landed(schemas.OPTION_CHAINS, optional=True)).drop("fetched_at")
 
@@ -70,7 +70,7 @@ def market_option_rows(warehouse: Warehouse) -> DataFrame:
 def macro_rows(warehouse: Warehouse, market_options: DataFrame | None = None) -> DataFrame:
     """The silver macro features. Only callers that need the put/call ratio have to pass the market's options."""
     table = warehouse.table(schemas.MACRO)
-    return table.read() if table.exists() else derive_macro_rows(warehouse, market_options)
+    return table.read() if table.has_rows() else derive_macro_rows(warehouse, market_options)
 
 
 def derive_macro_rows(warehouse: Warehouse, market_options: DataFrame | None, day: date | None = None) -> DataFrame:
@@ -118,7 +118,7 @@ def macro_history(warehouse: Warehouse, market_options: DataFrame, macro_csv: st
 def feature_context(warehouse: Warehouse, macro_csv: str | None = None) -> panel.Context:
     """The sentiment, macro and option rows that are joined to the bars."""
     option_days = option_rows(warehouse)
-    if not warehouse.table(schemas.OPTIONS).exists():
+    if not warehouse.table(schemas.OPTIONS).has_rows():
         # The macro rows need these too, and the chains are too large to be reduced twice.
         option_days = stage(option_days)
     market = macro_history(warehouse, option_days.where(F.col("ticker") == MARKET_TICKER), macro_csv)

@@ -46,6 +46,10 @@ class Table:
         """Whether anything has been written."""
         return bool(self._live_writes())
 
+    def has_rows(self) -> bool:
+        """Whether the table has been filled, and not merely created."""
+        return self.exists() and not self._scan(self._live_writes()).isEmpty()
+
     def create(self, rows: DataFrame | None = None) -> "Table":
         """Create the table from ``rows``, or empty. An existing table is left as it is."""
         if not self.exists():

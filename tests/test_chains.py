@@ -31,6 +31,7 @@ def test_downloads_become_indicators_once(spark, data_dir, out_dir):
     quotes = [("A", 0, 9.0, 1), ("A", 1, 3.0, 1), ("A", 1, 8.0, 2), ("MUCHTOOLONG", 1, 1.0, 1)]
     rows = [(ticker, day(n), None, None, None, close, None, 1.0, moment(at)) for ticker, n, close, at in quotes]
     land(data_dir, schemas.PRICE_DOWNLOADS, rows)
+    upkeep.create_tables(spark, data_dir, out_dir)
     added = chains.prices_to_indicators(spark, data_dir, out_dir)
     assert tuples(added, "ticker", "date", "close", "returns_1d") == [("A", day(1), 3.0, 0.5)]
     assert chains.prices_to_indicators(spark, data_dir, out_dir).isEmpty()

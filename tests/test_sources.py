@@ -75,6 +75,7 @@ def test_tables_are_created_once_and_compacted_without_change(spark, data_dir, o
     land(data_dir, schemas.BARS, [(1, "A", day(0)), (2, None, None), (3, None, None)])
     counts = dict(tuples(upkeep.create_tables(spark, data_dir, out_dir)))
     assert counts == {spec.name: 3 if spec == schemas.BARS else 0 for spec in schemas.STORED_TABLES}
+    assert tuples(prices.indicator_summary(spark, data_dir, out_dir), "ticker", "num_records") == [("A", 1)]
     macro = Warehouse(spark, data_dir, out_dir).table(schemas.MACRO)
     for vix in (10.0, 20.0):
         macro.upsert(frame(spark, schemas.MACRO.schema, [(day(0), vix)]))
