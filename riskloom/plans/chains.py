@@ -119,7 +119,7 @@ def daily_risk_run(
 
 def _ingest_published(warehouse: Warehouse, route: Route) -> None:
     stream = open_topics(warehouse).subscribe(warehouse.spark, [route.topic])
-    ingest(warehouse, stream, f"published_{route.table.name}", [route])
+    ingest(warehouse, stream, warehouse.checkpoint(f"published_{route.table.name}"), [route])
 
 
 def _adopt_indicators(warehouse: Warehouse) -> Table:

@@ -5,7 +5,7 @@ to keep polling in place of stopping when the input is drained. A rerun handles
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -48,11 +48,12 @@ def publish_news_events(
         if count:
             log.warning("%d news responses failed, with messages such as %r; see %s", count, example, failures.path)
 
-    def publish(responses: DataFrame) -> None:
+    def publish(responses: DataFrame, batch_no: int) -> None:
         send = partial(_send, warehouse, kafka, NEWS_TOPIC, events.news_messages(events.news_events(responses)))
         concurrently(spark, [send, partial(record_failures, responses)])
 
-    _for_new_files(warehouse, schemas.NEWS_RESPONSES, publish, every)
+    checkpoint = warehouse.checkpoint("publish_news", kafka=kafka)
+    for_each_batch(warehouse.stream(schemas.NEWS_RESPONSES), publish, checkpoint, every)
     return events.news_events(warehouse.landed(schemas.NEWS_RESPONSES))
 
 
@@ -71,10 +72,11 @@ def publish_market_events(
     def bar_events(downloads: DataFrame) -> DataFrame:
         return listed(events.market_events(downloads), layers.watchlist(warehouse, tickers))
 
-    def publish(downloads: DataFrame) -> None:
+    def publish(downloads: DataFrame, batch_no: int) -> None:
         _send(warehouse, kafka, MARKET_TOPIC, events.market_messages(bar_events(downloads)))
 
-    _for_new_files(warehouse, schemas.PRICE_DOWNLOADS, publish, every)
+    checkpoint = warehouse.checkpoint("publish_bars", kafka=kafka, tickers=tickers and sorted(tickers))
+    for_each_batch(warehouse.stream(schemas.PRICE_DOWNLOADS), publish, checkpoint, every)
     return bar_events(warehouse.landed(schemas.PRICE_DOWNLOADS))
 
 
@@ -92,7 +94,8 @@ def ingest_bronze(
     null_key, bad_value or too_long.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    ingest(warehouse, unread_messages(warehouse, kafka), "ingest_bronze", keep_outcomes=True, every=every)
+    checkpoint = warehouse.checkpoint("ingest_bronze", kafka=kafka)
+    ingest(warehouse, unread_messages(warehouse, kafka), checkpoint, keep_outcomes=True, every=every)
     return warehouse.table(schemas.MESSAGE_OUTCOMES).read().drop("arrived_at")
 
 
@@ -136,7 +139,7 @@ def unread_messages(warehouse: Warehouse, kafka: str | None, topic: str | None =
 
 def _ingest_route(warehouse: Warehouse, route: Route, kafka: str | None, every: int | None) -> DataFrame:
     stream = unread_messages(warehouse, kafka, route.topic)
-    ingest(warehouse, stream, f"ingest_{route.table.name}", [route], every=every)
+    ingest(warehouse, stream, warehouse.checkpoint(f"ingest_{route.table.name}", kafka=kafka), [route], every=every)
     rows = warehouse.read(route.table).dropna(subset=list(route.table.keys))
     return rows.withColumn("is_new", F.col("id") > highest_id(warehouse.landed(route.table, optional=True)))
 
@@ -145,10 +148,3 @@ def _send(warehouse: Warehouse, kafka: str | None, topic: str, outgoing: DataFra
     sent = Observation()
     open_topics(warehouse, kafka).publish(outgoing.observe(sent, F.count("*").alias("events")), topic)
     log.info("Sent %d events to %s", sent.get["events"], topic)
-
-
-def _for_new_files(
-    warehouse: Warehouse, spec: schemas.TableSpec, publish: Callable[[DataFrame], None], every: int | None
-) -> None:
-    checkpoint = warehouse.checkpoint(f"publish_{spec.name}")
-    for_each_batch(warehouse.stream(spec), lambda batch, _: publish(batch), checkpoint, every)

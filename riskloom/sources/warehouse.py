@@ -1,5 +1,7 @@
 """The two folders that a job works on."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.session import scratch_path
@@ -26,9 +28,11 @@ class Warehouse:
         """A path in the output folder."""
         return "/".join((self.out_dir, *parts))
 
-    def checkpoint(self, name: str) -> str:
-        """Where the stream of this name keeps its progress."""
-        return self.path("checkpoints", name)
+    def checkpoint(self, name: str, **settings: object) -> str:
+        """Where a stream keeps its progress. Settings that change what it reads or sends get their own."""
+        chosen = sorted((key, value) for key, value in settings.items() if value is not None)
+        suffix = f"-{hashlib.sha256(repr(chosen).encode()).hexdigest()[:12]}" if chosen else ""
+        return self.path("checkpoints", name + suffix)
 
     def has_landed(self, spec: TableSpec) -> bool:
         """Whether an input table is there."""

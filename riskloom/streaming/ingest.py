@@ -61,11 +61,10 @@ class BronzeWriter:
 def ingest(
     warehouse: Warehouse,
     stream: DataFrame,
-    name: str,
+    checkpoint: str,
     routes: Sequence[Route] = messages.ROUTES,
     keep_outcomes: bool = False,
     every: int | None = None,
 ) -> None:
-    """Consume a stream of messages into the bronze tables. ``name`` identifies its checkpoint."""
-    writer = BronzeWriter(warehouse, routes, keep_outcomes)
-    for_each_batch(stream, writer, warehouse.checkpoint(name), every)
+    """Consume a stream of messages into the bronze tables."""
+    for_each_batch(stream, BronzeWriter(warehouse, routes, keep_outcomes), checkpoint, every)

@@ -160,6 +160,15 @@ def test_a_rerun_publishes_only_new_files_however_old_their_date(spark, data_dir
     assert tuples(spark.read.parquet(f"{out_dir}/topics/market-data"), "arrived_at") == [(moment(0),), (moment(1),)]
 
 
+def test_publishing_some_tickers_leaves_the_files_for_the_others(spark, data_dir, out_dir):
+    downloads = [{"ticker": ticker, "date": day(0), "volume": 1.0, "fetched_at": moment(0)} for ticker in "AB"]
+    land(data_dir, schemas.PRICE_DOWNLOADS, downloads)
+    for ticker in "ABA":
+        ingestion.publish_market_events(spark, data_dir, out_dir, tickers=[ticker])
+    published = spark.read.parquet(f"{out_dir}/topics/market-data").collect()
+    assert sorted(json.loads(message.value)["ticker"] for message in published) == ["A", "B"]
+
+
 def test_kafka_records_keep_utc_in_any_session_zone(spark):
     layout = "topic string, partition int, offset bigint, timestamp timestamp, value binary"
     records = frame(spark, layout, [("t", 1, 2, datetime(2025, 3, 9, 2, 30, tzinfo=UTC), "é".encode())])
