@@ -13,13 +13,13 @@ from riskloom.operators.keyed import highest_id
 from riskloom.operators.messages import BAR_ROUTE, NEWS_ROUTE, Route
 from riskloom.plans import ingestion, layers
 from riskloom.plans.features import save_training_set
-from riskloom.plans.macro import macro_features
+from riskloom.plans.live import stream_options_features
+from riskloom.plans.macro import upsert_macro_rows
 from riskloom.plans.news import score_sentiment_backlog
-from riskloom.plans.options import options_features
 from riskloom.plans.prices import backfill_five_years, technical_indicators
 from riskloom.plans.training import DEPLOYED, ensure_model
 from riskloom.session import concurrently, stage
-from riskloom.settings import DEFAULT_RUN_DATE, TICKER_DAY
+from riskloom.settings import DEFAULT_RUN_DATE, MARKET_TICKER, TICKER_DAY
 from riskloom.sources.history import save_dataset
 from riskloom.sources.schemas import BARS, INDICATOR_REVISIONS, INDICATORS, NEWS, SCORES
 from riskloom.sources.tables import Table
@@ -100,9 +100,12 @@ def daily_risk_run(
         score = partial(score_sentiment_backlog, *folders, model_dir=model_dir)
         concurrently(spark, [score, partial(technical_indicators, *folders)])
 
-    backfill = partial(backfill_five_years, *folders, run_date=run_date)
-    from_downloads = [backfill, partial(options_features, *folders), partial(macro_features, *folders)]
-    concurrently(spark, [from_messages, *from_downloads])
+    def from_chains() -> None:
+        # The chains are the largest input, and their stream reads only the files that are new since the last run.
+        option_days = stream_options_features(*folders)
+        upsert_macro_rows(warehouse, option_days.where(F.col("ticker") == MARKET_TICKER))
+
+    concurrently(spark, [from_messages, from_chains, partial(backfill_five_years, *folders, run_date=run_date)])
 
     features = stage(layers.prepared_panel(warehouse, run_date))
     save_training_set(warehouse, panel.training_matrix(features))

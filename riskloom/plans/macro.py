@@ -23,8 +23,13 @@ def macro_features(
 ) -> DataFrame:
     """Upsert the market-wide row and regime of one business day or of all, and return the table."""
     warehouse = Warehouse(spark, data_dir, out_dir)
+    return upsert_macro_rows(warehouse, layers.market_option_rows(warehouse), day)
+
+
+def upsert_macro_rows(warehouse: Warehouse, market_options: DataFrame, day: date | None = None) -> DataFrame:
+    """Bring the silver macro table up to date, and warn of an inverted yield curve in the rows that changed."""
     table = warehouse.table(MACRO)
-    written = table.upsert(layers.derive_macro_rows(warehouse, layers.market_option_rows(warehouse), day))
+    written = table.upsert(layers.derive_macro_rows(warehouse, market_options, day))
     inverted = written.where("yield_curve_slope < 0").agg(F.count("*"), F.min("date"), F.max("date")).first()
     if inverted[0]:
         log.warning("The yield curve is inverted on %d days from %s to %s", *inverted)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from riskloom.operators import messages
 from riskloom.operators.keyed import highest_id, with_new_ids
 from riskloom.operators.messages import MESSAGE_ID, Route
-from riskloom.operators.scopes import touched_by
+from riskloom.operators.scopes import Scope, touched_by
 from riskloom.session import cached, concurrently
 from riskloom.sources.schemas import MESSAGE_OUTCOMES, NEWS, QUARANTINE, SCORES
 from riskloom.sources.warehouse import Warehouse
@@ -25,26 +25,32 @@ class BronzeWriter:
         self._keep_outcomes = keep_outcomes
         # Per topic: the highest id known, and the rows that may hold a higher one.
         self._ids: dict[str, tuple[int, DataFrame]] = {}
-        concurrently(warehouse.spark, (partial(warehouse.adopt, route.table) for route in routes))
+        adoptions = [partial(warehouse.adopt, route.table) for route in routes]
+        concurrently(warehouse.spark, [*adoptions, warehouse.table(QUARANTINE).create])
 
     def __call__(self, batch: DataFrame, batch_no: int) -> None:
-        table = self._warehouse.table
         with ExitStack() as caches:
             checked = caches.enter_context(cached(messages.check(batch, self._routes)))
             these_messages = touched_by(checked, MESSAGE_ID, span="arrived_at")
             new_rows = [caches.enter_context(cached(self._new_rows(checked, route))) for route in self._routes]
             if self._keep_outcomes:
                 # Outcomes go first. Were the rows stored before a stop, a replay would call them duplicates.
-                table(MESSAGE_OUTCOMES).insert(messages.outcomes(checked, new_rows), these_messages)
+                self._warehouse.table(MESSAGE_OUTCOMES).insert(messages.outcomes(checked, new_rows), these_messages)
             writes = [partial(self._store, *pair) for pair in zip(self._routes, new_rows, strict=True)]
-            quarantine = partial(table(QUARANTINE).insert, messages.rejected(checked), these_messages)
-            concurrently(batch.sparkSession, [*writes, quarantine])
+            concurrently(batch.sparkSession, [*writes, partial(self._quarantine, checked, these_messages)])
+
+    def _quarantine(self, checked: DataFrame, these_messages: Scope) -> None:
+        rejected = messages.rejected(checked)
+        if not rejected.isEmpty():
+            self._warehouse.table(QUARANTINE).insert(rejected, these_messages)
 
     def _new_rows(self, checked: DataFrame, route: Route) -> DataFrame:
         these_keys = touched_by(messages.valid_rows(checked, route), route.table.keys, route.span)
         return self._warehouse.table(route.table).absent(messages.first_arrivals(checked, route), these_keys)
 
     def _store(self, route: Route, rows: DataFrame) -> None:
+        if rows.isEmpty():
+            return
         highest, unseen = self._ids.pop(route.topic, None) or (0, self._ids_in_use(route))
         highest = max(highest, highest_id(unseen))
         stored = self._warehouse.table(route.table).append(with_new_ids(rows, route.table.keys, highest))

@@ -82,6 +82,8 @@ def test_the_daily_run_fills_every_table_and_a_rerun_changes_none(spark, data_ro
     for spec, table in tables.items():
         assert len(table) > 0
         assert_same(tables_again[spec], table)
+    assert_same(tables[schemas.OPTIONS], stated(sample, "options_features"))
+    assert_same(tables[schemas.MACRO], stated(sample, "macro_features"))
 
     days = {
         (row["ticker"], row["date"])

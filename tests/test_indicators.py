@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from riskloom.cli import jobs
-from riskloom.operators import indicators
+from riskloom.operators import indicators, risk
 from riskloom.plans import prices
 from riskloom.sources.schemas import BARS, WATCHLIST
 from tests.helpers import INF, NAN, assert_same, configured, day, frame, land, stated, tuples
@@ -108,6 +108,15 @@ def test_damaged_series_in_tiny_batches(spark, data_dir, job):
         assert_same(jobs()[job](spark, data_dir), stated(data_dir, job))
 
 
+def test_beta_needs_a_market_that_moves(spark):
+    flat = [("FLAT", day(n), 1.0, 1.0, 1.0) for n in range(40)]
+    bars = frame(spark, LAYOUT, zigzag("A") + zigzag("SHORT", 20) + flat)
+    one = pytest.approx(1)
+    assert tuples(risk.market_beta(bars, "A")) == [("A", 39, one, one), ("FLAT", 39, 0.0, None)]
+    assert tuples(risk.market_beta(bars, "FLAT")) == [("A", 39, None, None), ("FLAT", 39, None, None)]
+    assert risk.market_beta(bars, "ABSENT").isEmpty()
+
+
 def test_stored_indicators_are_extended_but_never_revised(spark, data_dir, out_dir):
     land(data_dir, BARS, [(1, "A", day(0), 1, 1, 1, 1), (2, "A", day(2), 4, 4, 4, 4), (3, "B", day(0), 1, 1, 1, 1)])
     first = prices.technical_indicators(spark, data_dir, out_dir, tickers=["A"])
