@@ -14,7 +14,7 @@ from tests.helpers import configured, frame, tuples
 
 LAYOUT = "key string, step int, value double"
 ROWS = st.lists(
-    st.tuples(st.sampled_from("HHHHabÉ"), st.integers(0, 9), st.sampled_from([None, None, None, 1.0, 2.0, 3.0])),
+    st.tuples(st.sampled_from("HHHHHabÉｚ📈"), st.integers(0, 9), st.sampled_from([None, None, None, 1.0, 2.0, 3.0])),
     min_size=12,
     max_size=60,
 )
