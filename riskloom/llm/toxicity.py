@@ -4,8 +4,8 @@ Abuse often names the group it attacks, so a plain classifier learns that naming
 sentence with an identity term is paired with copies about other groups, and the loss grows with the squared change of
 the logit between them.
 
-The model is a logistic regression on the words that a text contains. No weight is negative, so harmless text cannot
-dilute an insult.
+The model is a logistic regression on the words and word stems that a text contains. No weight is negative, so harmless
+text cannot dilute an insult.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,14 +36,18 @@ IDENTITY_GROUPS = (
     ("blind", "deaf", "disabled", "elderly", "teenage", "young"),
 )
 
+# The first so many letters of a word count as words too, which lets its inflections share what is learned.
+_STEM_LETTERS = (4, 6)
 _DESCENT_STEPS = 400
 # Log-odds against a word being toxic before any label is seen.
 _SCEPTICISM = 7.0
+# A weight whose prior is narrower than this cannot move a score, and is taken to be 0.
+_LEAST_SPREAD = 0.02
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted ``names`` of the words that have a weight. They are fewer than the words of the bounded sample."""
+    """The sorted ``names`` of the words that have a weight. The bounded sample bounds their number."""
 
     names: np.ndarray
     weights: np.ndarray
@@ -108,7 +113,9 @@ def fit_toxicity(
 
 def _word_sets(texts: pa.Array) -> pa.Array:
     words = plain_words(texts)
-    names, counts = distinct_per_text(words.names(), words.counts)
+    stems = (words._replace(distinct=pc.utf8_slice_codeunits(words.distinct, 0, size)) for size in _STEM_LETTERS)
+    forms = np.column_stack([form.names() for form in (words, *stems)])
+    names, counts = distinct_per_text(forms.ravel(), words.counts * forms.shape[1])
     return as_lists(names.view(np.int64), counts)
 
 
@@ -127,7 +134,7 @@ def _suspect_words(occurrences: DataFrame) -> DataFrame:
     lean = F.log((toxic / base + 1) / (clean / (1 - base) + 1))
     evidence = toxic * F.log(toxic / total / base) + F.coalesce(clean * F.log(clean / total / (1 - base)), F.lit(0))
     spread = lean * lean / (1 + F.exp(_SCEPTICISM - evidence))
-    return counts.where((toxic > 1) & (lean > 0)).select("word", spread.alias("spread"))
+    return counts.where((toxic > 1) & (lean > 0) & (spread > _LEAST_SPREAD)).select("word", spread.alias("spread"))
 
 
 def _swaps(sample: DataFrame, groups: Sequence[Sequence[str]]) -> DataFrame:
