@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 
 from riskloom.llm.batches import as_lists, map_texts
 from riskloom.llm.learning import SampleBound, descend, labelled_sample, prior_logit, sigmoid
-from riskloom.llm.random_indexing import POOLED_SIZE, pool, word_vectors
+from riskloom.llm.random_indexing import DIMENSIONS, POOLED_SIZE, pool, word_vectors
 
 _DESCENT_STEPS = 300
+_WEIGHT_DECAY = 0.05
 # One in so many labelled rows is kept from the network, to set the temperature with.
 _CALIBRATION_STRIDE = 5
 _TEMPERATURES = np.geomspace(1 / 8, 8, 121)
@@ -54,13 +55,16 @@ def fit_network(features: np.ndarray, labels: np.ndarray, hidden_units: int, see
     if len(np.unique(labels)) < 2:
         return Network(np.zeros(width), np.ones(width), layers)
     centre, scale = features.mean(axis=0), features.std(axis=0) + 1e-3
+    # The mean vector as a whole varies as much as each of the other measures, so that it doesn't drown them.
+    scale[:DIMENSIONS] *= DIMENSIONS**0.5
     inputs, targets = ((features - centre) / scale).astype(np.float32), labels.astype(np.float32)
 
     def gradients(inner: np.ndarray, inner_bias: np.ndarray, outer: np.ndarray, outer_bias: np.ndarray) -> list:
         hidden = np.maximum(inputs @ inner + inner_bias, 0)
         errors = sigmoid(hidden @ outer + outer_bias) - targets
         blame = np.outer(errors, outer) * (hidden > 0)
-        return [inputs.T @ blame + inner, blame.sum(axis=0), errors @ hidden + outer, errors.sum()]
+        inner_pull, outer_pull = inputs.T @ blame + _WEIGHT_DECAY * inner, errors @ hidden + _WEIGHT_DECAY * outer
+        return [inner_pull, blame.sum(axis=0), outer_pull, errors.sum()]
 
     layers = [layer.astype(np.float32) for layer in layers]
     return Network(centre, scale, descend(gradients, layers, _DESCENT_STEPS, rate=0.03))
