@@ -36,9 +36,10 @@ def parse_clock_time(text: Column) -> Column:
 def parse_json_object(text: Column) -> Column:
     """The fields of exactly one JSON object as a map of texts, which tells an absent field from a null one.
 
-    ``from_json`` ignores whatever follows the first value. Reading the text as the first of two array
-    elements turns trailing content into an error.
+    ``from_json`` ignores whatever follows the first value. So the text is read as the first of two array elements,
+    and the second must be the one added here. It holds the text's own digest, which no text can supply itself.
     """
-    pair = F.concat(F.lit("["), text, F.lit(",null]"))
+    seal = F.md5(text)
+    pair = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
     parsed = F.from_json(pair, "array<map<string,string>>", {"allowSingleQuotes": "false"})
-    return F.transform(F.array(parsed), lambda both: F.when(F.size(both) == 2, both[0]))[0]
+    return F.transform(F.array(parsed), lambda both: F.when(F.get(both, 1)["seal"] == seal, both[0]))[0]
