@@ -29,6 +29,27 @@ def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], c
     return picked.select(*keys, "_row.*").select(*rows.columns)
 
 
+def all_latest_per_key(
+    rows: DataFrame, keys: Sequence[str], *order: Column | str, lookup: DataFrame | None = None
+) -> DataFrame:
+    """Every distinct row that ties for last place by ``order`` in its key. ``order`` must not be null.
+
+    The last places come from a partial aggregate over the key columns alone. Adaptive execution can split the join
+    that picks their rows, and those are made distinct by the whole row, so a hot key never meets in one task.
+
+    ``lookup``, with one row per key, is inner-joined to the last places. Joining it afterwards would take another
+    shuffle of all rows.
+    """
+    keys, placed = list(keys), rows.withColumn("_place", F.struct(*order))
+    # Hash aggregation can't hold a struct's maximum, so it first reduces the rows to their few different places.
+    last_places = placed.groupBy(*keys, "_place").count().groupBy(*keys).agg(F.max(F.struct("_place", "count")))
+    last_places = last_places.toDF(*keys, "_last").select(*keys, "_last._place")
+    if lookup is not None:
+        last_places = last_places.join(lookup, keys)
+    extra = [name for name in last_places.columns if name not in placed.columns]
+    return placed.join(last_places, [*keys, "_place"]).select(*rows.columns, *extra).distinct()
+
+
 def prefer_history(history: DataFrame, computed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One whole row per key, from ``history`` where it has one. ``origin`` tells which side it is from."""
     both = history.withColumn("_rank", F.lit(0)).unionByName(

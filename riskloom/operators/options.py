@@ -1,7 +1,7 @@
 """Measures of option chains. A day is represented by its latest snapshot.
 
 Chains are the largest table and one ticker's day can be huge, so they are narrowed to the contracts that
-count by ``all_latest_per_key``, which handles crowded days, and then summed before anything else is done.
+count by ``all_latest_per_key``, which spreads such a day out, and then summed before anything else is done.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import finance
 from riskloom.functions.aggregates import percentiles
 from riskloom.functions.numeric import finite
-from riskloom.operators.crowding import all_latest_per_key, split_crowded
+from riskloom.operators.keyed import all_latest_per_key
 from riskloom.operators.ordering import with_position
 from riskloom.operators.recurrences import TOLERANCE
 from riskloom.settings import TICKER_DAY
@@ -149,9 +149,7 @@ def greek_exposure(chains: DataFrame, bars: DataFrame) -> DataFrame:
 
 def iv_range(chains: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Quantiles of each ticker's implied volatilities by side, and how many the fixed rank range misses."""
-    ordinary, crowded = split_crowded(_quotes(chains), ["ticker"])
-    # Keeping an ordinary ticker together lets its sketches be finished where its repeats are removed.
-    quotes = ordinary.repartition("ticker").distinct().union(crowded.distinct()).where("iv IS NOT NULL")
+    quotes = _quotes(chains).where("iv IS NOT NULL").distinct()
     return quotes.groupBy("ticker", "side").agg(
         F.count("*").alias("num_quotes"),
         F.count_if(~F.col("iv").between(finance.IV_LOW, finance.IV_HIGH)).alias("outside_range"),

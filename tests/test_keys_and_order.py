@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from riskloom.operators import crowding, keyed, ordering
+from riskloom.operators import keyed, ordering
 from tests.helpers import configured, frame, tuples
 
 LAYOUT = "key string, step int, value double"
@@ -42,14 +42,14 @@ def test_first_and_latest_rows_stay_whole(spark, rows):
 
 @few
 @given(ROWS)
-def test_crowded_and_ordinary_keys_give_the_same_ties(spark, rows):
+def test_hot_and_ordinary_keys_give_all_their_ties(spark, rows):
     expected = {row for group in by_key(rows) for row in group if row[1] // 4 == group[-1][1] // 4}
-    latest = partial(crowding.all_latest_per_key, frame(spark, LAYOUT, rows), ["key"], F.expr("step DIV 4"))
-    assert Counter(tuples(latest(crowded_rows=6))) == Counter(expected)
+    latest = partial(keyed.all_latest_per_key, frame(spark, LAYOUT, rows), ["key"], F.expr("step DIV 4"))
+    assert Counter(tuples(latest())) == Counter(expected)
 
     names = frame(spark, "key string, name string", [("H", "H!"), ("a", "a!")])
     named = Counter((*row, row[0] + "!") for row in expected if row[0] in "Ha")
-    assert Counter(tuples(latest(crowded_rows=6, lookup=names))) == named
+    assert Counter(tuples(latest(lookup=names))) == named
 
 
 @few

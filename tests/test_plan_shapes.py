@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from riskloom.cli import jobs
+from riskloom.operators.options import nearest_expiry
 from riskloom.plans.features import training_rows
 from riskloom.sources.warehouse import Warehouse
 from tests.helpers import configured
@@ -59,3 +60,26 @@ def test_sentiment_reports_never_read_article_text(plan):
 
 def test_the_watchlist_is_not_broadcast_by_force(plan):
     assert "Broadcast" not in plan("price_series") + plan("ticker_news_search")
+
+
+@pytest.mark.parametrize("job", ["nearest_expiry", "options_term_structure", "greek_gamma_exposure", "approx_iv_range"])
+def test_option_reports_scan_the_chains_at_most_twice(plan, job):
+    assert 1 <= plan(job).count("option_chains.parquet") <= 2
+
+
+def test_a_huge_snapshot_is_split_over_several_tasks(spark, capsys):
+    chains = spark.range(0, 30_000, 1, 8).selectExpr(
+        "if(id % 2 = 0, 'SPY', string(id % 999)) AS ticker",
+        *("DATE '2025-01-06' AS date", "id % 2 AS fetched_at", "DATE '2025-02-07' AS expiration", "id AS strike"),
+    )
+    small_tasks = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    }
+    with configured(spark, small_tasks):
+        contracts = nearest_expiry(chains)
+        assert len(contracts.collect()) == 30_000
+        contracts.explain()
+    assert "skew=true" in capsys.readouterr().out
