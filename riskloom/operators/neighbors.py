@@ -1,35 +1,31 @@
 """The tickers whose recent returns correlate most, found without comparing every pair.
 
-Centred and scaled to length 1, two return series have their correlation as their dot product. These
-profiles are clustered into cells, and each ticker is compared with the members of its nearest cells only.
-How many cells that takes depends on the data, so it is measured on a trial sample for which the exact
-answer is computed. Where the data has no structure the search widens to every cell and is exact.
+Centred and scaled to length 1, two return series have their correlation as their dot product. Each such profile belongs
+to the cell of the nearest of some random directions, and each ticker visits the cells from its nearest outward. As the
+directions are random, the chance of meeting another ticker within so many visits depends on their correlation alone.
+After each pass a ticker therefore knows, from the best that it has found, how much further it must go: not far among
+close relatives, and through most cells where nothing is related.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.aggregates import varies
-from riskloom.functions.numeric import uniform_draw
 from riskloom.operators.keyed import latest_per_key
 from riskloom.operators.risk import daily_returns
 from riskloom.session import stage
 from riskloom.settings import SEED, TICKER_DAY
 
-# A neighbour is good enough within this distance of the last true one, and this share of them must be.
-SLACK = 0.02
-TARGET_SHARE = 0.97
+# The chance of meeting a ticker that is exactly as close as the last neighbour found. Closer ones are met more surely.
+RECALL = 0.95
 
-_TRIAL_TICKERS = 400
-_TRAINING_ROWS_PER_CELL = 100
-# Bounds the broadcast centres, at 16 MB for 60 days.
-_MAX_CELLS = 32_768
+# The correlations for which the visits needed are simulated, and the random pairs that each is measured on.
+_CORRELATION_STEPS = np.linspace(-1, 1, 41)
+_SIMULATED_PAIRS = 2000
 # Bounds the matrix of products that a task holds at a time.
 _ROWS_PER_PRODUCT = 256
 
@@ -52,77 +48,89 @@ def return_profiles(bars: DataFrame, calendar_ticker: str, days: int) -> DataFra
     return series.where("usable").select("ticker", profile.alias("profile"))
 
 
-def most_correlated(profiles: DataFrame, count: int = 5, cell_size: int = 4096) -> DataFrame:
-    """For each ticker ``count`` others, ranked, with the exact correlation of each pair."""
+def most_correlated(profiles: DataFrame, count: int = 5, recall: float = RECALL, cell_size: int = 4096) -> DataFrame:
+    """For each ticker ``count`` others, ranked, with the exact correlation of each pair.
+
+    There are twice as many cells as the cube root of the number of tickers: more would spare comparisons but copy each
+    profile more often. ``cell_size`` bounds the tasks and doesn't affect the result.
+    """
+    return search(profiles, count, recall, cell_size).drop("compared")
+
+
+def search(profiles: DataFrame, count: int, recall: float, cell_size: int) -> DataFrame:
+    """The rows of ``most_correlated``, whose first for a ticker tells how many profiles it was ``compared`` with."""
     profiles = stage(profiles)
-    centres = _cell_centres(profiles, cell_size)
+    total, days = profiles.agg(F.count("*"), F.max(F.size("profile"))).first()
+    random = np.random.default_rng(SEED)
+    directions = _random_directions(random, 2 * math.ceil(math.cbrt(total + 1)), days or 2)
+    visits_needed = F.lit(_visits_needed(directions, recall, random).tolist())
+    askers = _with_cell_order(profiles, directions)
 
     # Of tickers with the very same profile only the first few by name can be anyone's neighbour.
     among_copies = F.row_number().over(Window.partitionBy("profile").orderBy("ticker"))
-    members = profiles.withColumn("_copy", among_copies).where(F.col("_copy") <= count + 1).drop("_copy")
-    members = _with_nearest_cells(members, centres, 1)
+    members = askers.select("ticker", "profile", F.col("cells")[0].alias("cell"), among_copies.alias("_copy"))
+    members = stage(members.where(F.col("_copy") <= count + 1).drop("_copy"))
 
-    width = 1
-    if len(centres) > 1:
-        trial = profiles.orderBy(uniform_draw(["ticker"], SEED), "ticker").limit(_TRIAL_TICKERS)
-        exhaustive = _compare(_with_nearest_cells(trial, centres, len(centres)), members, count, cell_size)
-        width = _cells_needed(exhaustive, count)
-    candidates = _compare(_with_nearest_cells(profiles, centres, width), members, count, cell_size)
-    return _ranked(candidates).where(F.col("rank") <= count).select("ticker", "rank", "neighbor", "correlation")
+    def best_so_far(candidates: DataFrame) -> DataFrame:
+        own = Window.partitionBy("ticker")
+        rank = F.row_number().over(own.orderBy(F.desc("correlation"), "neighbor"))
+        compared = F.when(rank == 1, F.sum("compared").over(own)).otherwise(0)
+        return stage(candidates.withColumns({"rank": rank, "compared": compared}).where(F.col("rank") <= count))
 
+    def visit(tickers: DataFrame, done: int, further: Column) -> DataFrame:
+        return _compare(tickers.withColumn("cells", F.slice("cells", done + 1, further)), members, count, cell_size)
 
-def _ranked(candidates: DataFrame) -> DataFrame:
-    best_first = Window.partitionBy("ticker").orderBy(F.desc("correlation"), "neighbor")
-    return candidates.withColumn("rank", F.row_number().over(best_first))
+    found, done = best_so_far(visit(askers, 0, F.lit(1))), 1
+    for limit in (len(directions) // 4 + 1, len(directions)):
+        last = F.when(F.count("*") == count, F.min("correlation"))
+        step = F.floor((F.coalesce("last", F.lit(-1.0)) + 1) / 2 * (len(_CORRELATION_STEPS) - 1)).cast("int")
+        further = F.greatest(F.least(visits_needed[step], F.lit(limit)) - done, F.lit(0))
+        going_on = askers.join(found.groupBy("ticker").agg(last.alias("last")), "ticker", "left")
+        found, done = best_so_far(visit(going_on, done, further).unionByName(found.drop("rank"))), limit
+    return found.select("ticker", "rank", "neighbor", "correlation", "compared")
 
 
-def _cells_needed(exhaustive: DataFrame, count: int) -> int:
-    """How many nearest cells the trial tickers had to visit to get enough good neighbours."""
-    own = Window.partitionBy("ticker")
-    last_true = F.min(F.when(F.col("rank") <= count, F.col("correlation"))).over(own)
-    good = _ranked(exhaustive).withColumn("_bar", last_true - SLACK).where("correlation >= _bar")
-    found = good.withColumn("_nth", F.row_number().over(own.orderBy("visit"))).where(F.col("_nth") <= count)
-    return (found.agg(F.percentile_approx("visit", TARGET_SHARE)).first()[0] or 0) + 1
+def _random_directions(random: np.random.Generator, count: int, days: int) -> np.ndarray:
+    directions = random.normal(size=(count, days))
+    return directions / np.linalg.norm(directions, axis=1, keepdims=True)
 
 
-def _cell_centres(profiles: DataFrame, cell_size: int) -> np.ndarray:
-    total = profiles.count()
-    cells = min(math.ceil(total / cell_size), math.isqrt(total), _MAX_CELLS)
-    if cells < 2:
-        return np.empty((1, 0))
-    sample = profiles.where(uniform_draw(["ticker"], SEED + 1) < cells * _TRAINING_ROWS_PER_CELL / total)
-    clustering = KMeans(k=cells, initMode="random", maxIter=5, distanceMeasure="cosine", seed=SEED)
-    return np.array(clustering.fit(sample.select(array_to_vector("profile").alias("features"))).clusterCenters())
+def _visits_needed(directions: np.ndarray, recall: float, random: np.random.Generator) -> np.ndarray:
+    """For each correlation step, the visits within which a share ``recall`` of such pairs meet. They never rise."""
+    own, aside = (_random_directions(random, _SIMULATED_PAIRS, directions.shape[1]) for _ in range(2))
+    aside -= own * (own * aside).sum(axis=1, keepdims=True)
+    own, aside = own @ directions.T, aside / np.linalg.norm(aside, axis=1, keepdims=True) @ directions.T
+
+    def visits(correlation: float) -> int:
+        others_cell = (correlation * own + math.sqrt(1 - correlation**2) * aside).argmax(axis=1, keepdims=True)
+        return np.quantile((own >= np.take_along_axis(own, others_cell, 1)).sum(axis=1), recall, method="higher")
+
+    needed = [len(directions), *map(visits, _CORRELATION_STEPS[1:])]
+    return np.maximum.accumulate(needed[::-1])[::-1]
 
 
 def _matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     return np.stack(rows["profile"].to_numpy(zero_copy_only=False))
 
 
-def _with_nearest_cells(profiles: DataFrame, centres: np.ndarray, width: int) -> DataFrame:
-    """Add ``cells``, the ``width`` cells nearest to each profile, nearest first."""
-    if len(centres) == 1:
-        return profiles.withColumn("cells", F.lit([0]))
-    shared = profiles.sparkSession.sparkContext.broadcast(centres)
+def _with_cell_order(profiles: DataFrame, directions: np.ndarray) -> DataFrame:
+    """Add ``cells``, all cells from the nearest to the farthest."""
 
-    def assign(batches):
-        for batch in batches:
-            for start in range(0, len(batch), _ROWS_PER_PRODUCT):
-                rows = batch.slice(start, _ROWS_PER_PRODUCT)
-                nearest = np.argsort(-_matrix(rows) @ shared.value.T, axis=1)[:, :width]
-                yield rows.append_column("cells", pa.array(list(nearest.astype(np.int32))))
+    def order(batches):
+        for batch in filter(len, batches):
+            nearest = np.argsort(-_matrix(batch) @ directions.T, axis=1)
+            yield batch.append_column("cells", pa.array(list(nearest.astype(np.int32))))
 
-    return stage(profiles.mapInArrow(assign, "ticker string, profile array<double>, cells array<int>"))
+    return stage(profiles.mapInArrow(order, "ticker string, profile array<double>, cells array<int>"))
 
 
 def _compare(askers: DataFrame, members: DataFrame, count: int, cell_size: int) -> DataFrame:
-    """Each asker's best members in every cell that it visits.
+    """Each asker's best members in every one of its ``cells``.
 
     Both sides of a cell are cut into parts of bounded size and a task takes one part of each, so a crowded
     cell becomes many tasks.
     """
     askers = askers.select("ticker", "profile", F.posexplode("cells").alias("visit", "cell"))
-    members = members.select("ticker", "profile", F.explode("cells").alias("cell"))
 
     def parts(side: DataFrame, size: int, name: str) -> DataFrame:
         return side.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(f"{name}s"))
@@ -138,7 +146,7 @@ def _compare(askers: DataFrame, members: DataFrame, count: int, cell_size: int)
         tiled(members, "member_part", "asker_part"), allowMissingColumns=True
     )
     return tiles.groupBy("cell", "asker_part", "member_part").applyInArrow(
-        lambda tile: _best_in_tile(tile, count), "ticker string, visit int, neighbor string, correlation double"
+        lambda tile: _best_in_tile(tile, count), "ticker string, neighbor string, correlation double, compared long"
     )
 
 
@@ -161,6 +169,12 @@ def _best_in_tile(tile: pa.Table, count: int) -> pa.Table:
                 picks[cut, nth], correlations[cut, nth] = best, products[rows, best]
                 products[rows, best] = -np.inf
     found = np.isfinite(correlations)
-    pairs = askers.select(["ticker", "visit"]).take(np.nonzero(found)[0])
-    pairs = pairs.append_column("neighbor", members["ticker"].take(picks[found]))
-    return pairs.append_column("correlation", pa.array(correlations[found].clip(-1, 1)))
+    asker, nth = np.nonzero(found)
+    return pa.table(
+        {
+            "ticker": askers["ticker"].take(asker),
+            "neighbor": members["ticker"].take(picks[found]),
+            "correlation": correlations[found].clip(-1, 1),
+            "compared": np.where(nth == 0, len(members), 0),
+        }
+    )

@@ -80,7 +80,7 @@ def share_of_good_neighbours(found, series):
         assert list(own["rank"]) == list(range(1, min(len(names), 6))) and own.neighbor.is_unique
         assert list(own.correlation) == pytest.approx([truth[name] for name in own.neighbor], abs=1e-12)
         assert own.correlation.is_monotonic_decreasing
-        good.extend(own.correlation >= sorted(truth.values())[-len(own)] - neighbors.SLACK)
+        good.extend(own.correlation >= sorted(truth.values())[-len(own)] - 0.02)
     return np.mean(good)
 
 
@@ -90,12 +90,21 @@ def profiles_of(spark, series):
     return frame(spark, "ticker string, profile array<double>", rows)
 
 
-def test_correlated_tickers_of_the_sample(spark, sample):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_correlated_tickers_of_the_sample(spark, data_root, scale):
+    sample = str(data_root / scale)
     returns = stated(sample, "daily_returns").to_pandas()
     period = sorted(returns.date[returns.ticker == "SPY"])[-60:]
     wide = returns.pivot(index="date", columns="ticker", values="day_return").loc[period].dropna(axis=1)
     series = {name: values for name, values in wide.items() if values.nunique() > 1}
-    assert share_of_good_neighbours(risk.approx_correlated_tickers(spark, sample), series) == 1
+    assert share_of_good_neighbours(risk.approx_correlated_tickers(spark, sample), series) > 0.95
+
+
+def test_unrelated_series_reach_the_recall_without_comparing_all_pairs(spark):
+    series = {f"T{n}": values for n, values in enumerate(np.random.default_rng(2).normal(size=(2000, 60)))}
+    found = neighbors.search(profiles_of(spark, series), 5, neighbors.RECALL, cell_size=4096)
+    assert share_of_good_neighbours(found, series) > 0.95
+    assert found.agg(F.sum("compared")).first()[0] < 0.85 * len(series) ** 2
 
 
 def test_profiles_reach_back_for_a_close_and_need_every_date(spark):
