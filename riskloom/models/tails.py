@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.finance import ANNUALISE
 from riskloom.models.boosting import PREDICTION, Boosting, fit, predict
 
-# The scale is fitted to moves capped at this quantile, so that a few bad prices don't steer the trees.
-_TYPICAL_MOVES = 0.995
-_SMALLEST_SCALE = 1e-4
+_SMALLEST_ROOT = 1e-2
 
 
 @dataclass(frozen=True)
@@ -20,7 +18,8 @@ class QuantileModel:
     """A quantile of the next day's return as ``multiple`` times the move that the features let one expect.
 
     MLlib's trees have no quantile loss. They learn the size of the next move instead, and the multiple is
-    the observed quantile of returns in units of that size, as in filtered historical simulation.
+    the observed quantile of returns in units of that size, as in filtered historical simulation. They are
+    fitted to the size's square root, so that every label counts and yet a few bad prices don't steer them.
     """
 
     scale: PipelineModel
@@ -29,15 +28,13 @@ class QuantileModel:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], learner: Boosting, level: float) -> "QuantileModel":
         """Learn the ``level`` quantile of ``next_day_return``."""
-        size = F.abs("next_day_return")
-        cap = rows.agg(F.percentile_approx(size, _TYPICAL_MOVES)).first()[0]
-        scale = fit(rows.withColumn("_size", F.least(size, F.lit(cap))), features, learner, "_size")
+        scale = fit(rows.withColumn("_root", F.sqrt(F.abs("next_day_return"))), features, learner, "_root")
         in_units = cls(scale, 1.0).predict(rows).selectExpr("next_day_return / predicted_quantile AS units")
         return cls(scale, in_units.agg(F.percentile_approx("units", level)).first()[0])
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_quantile``."""
-        expected = F.greatest("_scale", F.lit(_SMALLEST_SCALE))
+        expected = F.greatest("_scale", F.lit(_SMALLEST_ROOT)) ** 2
         scaled = predict(self.scale, rows, "_scale")
         return scaled.withColumn("predicted_quantile", expected * self.multiple).drop("_scale")
 
