@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import aggregates
@@ -20,7 +20,7 @@ from riskloom.settings import SEED, TICKER_DAY
 PREDICTION = "predicted_var_95"
 
 # A fit runs hundreds of jobs over the same rows, so its tasks should be neither tiny nor too big to cache.
-_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 20_000, 1_000_000
+_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 10_000, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -49,16 +49,21 @@ class Boosting:
         )
 
 
-def with_split(
-    rows: DataFrame,
-    test_share: float = 0.2,
-    seed: int = SEED,
-    cutoff: date | None = None,
-    keys: Sequence[str] = TICKER_DAY,
-) -> DataFrame:
-    """Add ``split``, 'train' or 'test': by a seeded draw on the keys, or by date if a cutoff is given."""
-    is_test = F.col("date") >= cutoff if cutoff else uniform_draw(keys, seed) < test_share
-    return rows.withColumn("split", F.when(is_test, "test").otherwise("train"))
+@dataclass(frozen=True)
+class Split:
+    """Which rows are kept from a fit: those from a ``cutoff`` date on, or else a share drawn by a seeded hash."""
+
+    test_share: float = 0.2
+    seed: int = SEED
+    cutoff: date | None = None
+
+    def is_test(self, keys: Sequence[str] = TICKER_DAY) -> Column:
+        """Whether a row is kept from the fit."""
+        return F.col("date") >= self.cutoff if self.cutoff else uniform_draw(keys, self.seed) < self.test_share
+
+    def of(self, rows: DataFrame, keys: Sequence[str] = TICKER_DAY) -> DataFrame:
+        """Add ``split``, which is 'train' or 'test'."""
+        return rows.withColumn("split", F.when(self.is_test(keys), "test").otherwise("train"))
 
 
 def as_examples(rows: DataFrame, features: Sequence[str], label: str = LABEL) -> DataFrame:
@@ -71,13 +76,17 @@ def _assembler(features: Sequence[str]) -> VectorAssembler:
 
 
 def laid_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition and sort rows for a fit. Sampling goes by position, so a fixed layout makes it repeatable."""
+    """Partition, sort and checkpoint rows for one or several fits.
+
+    Sampling goes by position, so the layout depends on the rows alone and never on the cluster. The number of tasks and
+    their size grow alike, until the size reaches its bound. The checkpoints, here and inside MLlib, keep a lost
+    executor from replaying everything before it.
+    """
     count = rows.count()
     if count == 0:
         raise ValueError("There are no rows to fit a model on")
-    busy = min(math.ceil(count / _FEWEST_ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
-    tasks = max(busy, math.ceil(count / _MOST_ROWS_PER_TASK))
-    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
+    tasks = math.ceil(max(math.sqrt(count / _FEWEST_ROWS_PER_TASK), count / _MOST_ROWS_PER_TASK))
+    return checkpoint(rows.repartition(tasks, *keys).sortWithinPartitions(*keys))
 
 
 def concurrent_fits(rows: DataFrame) -> int:
@@ -89,12 +98,17 @@ def concurrent_fits(rows: DataFrame) -> int:
 def fit(rows: DataFrame, features: Sequence[str], learner: Boosting | Estimator, label: str = LABEL) -> PipelineModel:
     """Fit stored rows keyed by ticker and date. The model carries its features' names and order.
 
-    Any MLlib-style estimator can take the place of the boosted trees. The checkpoints, here and inside MLlib,
-    keep a lost executor from replaying everything before it.
+    Any MLlib-style estimator can take the place of the boosted trees.
     """
-    examples = checkpoint(as_examples(laid_out(rows, TICKER_DAY), features, label))
+    return fit_laid_out(laid_out(rows.select(*TICKER_DAY, *features, label), TICKER_DAY), features, learner, label)
+
+
+def fit_laid_out(
+    rows: DataFrame, features: Sequence[str], learner: Boosting | Estimator, label: str = LABEL
+) -> PipelineModel:
+    """Fit rows that are laid out already, or any filtered part of them."""
     estimator = learner.estimator() if isinstance(learner, Boosting) else learner
-    return PipelineModel([_assembler(features), estimator.fit(examples)])
+    return PipelineModel([_assembler(features), estimator.fit(as_examples(rows, features, label))])
 
 
 def features_of(model: PipelineModel) -> list[str]:

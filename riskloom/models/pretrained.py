@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyarrow import fs
+from pyspark import Broadcast
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
@@ -17,11 +17,15 @@ from riskloom.functions.numeric import finite
 from riskloom.operators.keyed import spread
 
 MAX_TOKENS = 512
+# The files are broadcast. A base-sized BERT takes about half of this.
+MAX_MODEL_BYTES = 1_000_000_000
 
 # The files of an exported model.
 NETWORK_FILE, TOKENIZER_FILE, CONFIG_FILE = "model.onnx", "tokenizer.json", "config.json"
 # The usual input names of such a network, and the part of an encoding that each one takes.
 _INPUT_PARTS = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
+# A text that any working model can score.
+_PROBE = "Results are out"
 
 Predictor = Callable[[Sequence[str]], np.ndarray]
 
@@ -35,16 +39,22 @@ class PretrainedModel:
     batch_size: int = 32
 
     @classmethod
-    def from_folder(cls, folder: str, class_order: Sequence[str] | None = None) -> "PretrainedModel":
-        """An exported model in a folder that all executors can read.
+    def from_folder(
+        cls, spark: SparkSession, folder: str, class_order: Sequence[str] | None = None
+    ) -> "PretrainedModel":
+        """An exported model in a folder that Spark can read.
 
         Models differ in the order of their classes, so it is read from the model's configuration unless
         it is given.
         """
+        found = spark.read.load(f"{folder}/{{{NETWORK_FILE},{TOKENIZER_FILE},{CONFIG_FILE}}}", "binaryFile")
+        if found.agg(F.sum("length")).first()[0] > MAX_MODEL_BYTES:
+            raise ValueError(f"The model in {folder} is larger than {MAX_MODEL_BYTES} bytes")
+        files = {name: bytes(content) for name, content in found.select("_metadata.file_name", "content").collect()}
         if class_order is None:
-            labels = json.loads(_read(f"{folder}/{CONFIG_FILE}"))["id2label"]
+            labels = json.loads(files[CONFIG_FILE])["id2label"]
             class_order = [labels[index] for index in sorted(labels, key=int)]
-        return cls(partial(_load_network, folder), class_order)
+        return cls(partial(_load_network, spark.sparkContext.broadcast(files)), class_order)
 
     def logits(self, texts: DataFrame) -> DataFrame:
         """Replace ``text`` by ``logits``, which is null for a text that the network fails on."""
@@ -61,13 +71,17 @@ class PretrainedModel:
 
 
 def _isolating_failures(predict: Predictor) -> Predictor:
-    """Halve a failing batch until the texts at fault stand alone; those get NaN."""
+    """Halve a failing batch until the texts at fault stand alone; those get NaN.
+
+    If the model then fails on a harmless text too, it is the model that is broken, and the error stops the job.
+    """
 
     def guarded(texts: Sequence[str]) -> np.ndarray:
         try:
             return np.asarray(predict(list(texts)), float)
         except Exception:
             if len(texts) == 1:
+                predict([_PROBE])
                 return np.full((1, len(CLASSES)), np.nan)
             middle = len(texts) // 2
             return np.concatenate([guarded(texts[:middle]), guarded(texts[middle:])])
@@ -75,24 +89,18 @@ def _isolating_failures(predict: Predictor) -> Predictor:
     return guarded
 
 
-def _read(path: str) -> bytes:
-    file_system, location = fs.FileSystem.from_uri(path) if ":/" in path else (fs.LocalFileSystem(), path)
-    with file_system.open_input_stream(location) as stream:
-        return stream.read()
-
-
-def _load_network(folder: str) -> Predictor:
+def _load_network(files: Broadcast) -> Predictor:
     import onnxruntime
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_buffer(_read(f"{folder}/{TOKENIZER_FILE}"))
+    tokenizer = Tokenizer.from_buffer(files.value[TOKENIZER_FILE])
     tokenizer.enable_truncation(MAX_TOKENS)
     tokenizer.enable_padding(**((tokenizer.padding or {}) | {"length": None}))
     options = onnxruntime.SessionOptions()
     # Spark already runs one task per core.
     options.intra_op_num_threads = 1
     session = onnxruntime.InferenceSession(
-        _read(f"{folder}/{NETWORK_FILE}"), options, providers=onnxruntime.get_available_providers()
+        files.value[NETWORK_FILE], options, providers=onnxruntime.get_available_providers()
     )
     inputs = {node.name: _INPUT_PARTS[node.name] for node in session.get_inputs()}
 
@@ -101,7 +109,6 @@ def _load_network(folder: str) -> Predictor:
         feed = {name: np.array([getattr(one, part) for one in encodings], np.int64) for name, part in inputs.items()}
         return session.run(None, feed)[0]
 
-    # A model that can't score anything must stop the job, not be mistaken for failing articles.
-    if predict(["Results are out"]).shape != (1, len(CLASSES)):
-        raise ValueError(f"The model in {folder} doesn't give {len(CLASSES)} logits per text")
+    if predict([_PROBE]).shape != (1, len(CLASSES)):
+        raise ValueError(f"The model doesn't give {len(CLASSES)} logits per text")
     return predict

@@ -2,15 +2,17 @@
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions import aggregates
 from riskloom.models import boosting
 from riskloom.operators.ordering import top
+from riskloom.operators.panel import LABEL
 from riskloom.sources.folders import glob, latest_write, next_write
 from riskloom.sources.schemas import FEATURE_IMPORTANCE, MODEL_METADATA
 from riskloom.sources.tables import read_parquet
@@ -20,8 +22,13 @@ log = logging.getLogger(__name__)
 
 MODEL_NAME = "boosted_var_predictor"
 STORED_IMPORTANCES = 20
+# A model is put to use, loses to the one in use, or serves only the job that fitted it.
+IN_SERVICE, REJECTED, STUDIED = "deployed", "rejected", "study"
 
-_CARD = f"{MODEL_METADATA.schema}, train_rmse double, train_mae double, features array<string>"
+_CARD = (
+    f"{MODEL_METADATA.schema}, train_rmse double, train_mae double, baseline_rmse double, features array<string>, "
+    "test_share double, split_seed int, cutoff_date date, last_train_date date, earlier_versions bigint"
+)
 # The part of MLlib's saved tree nodes that tells which feature a node splits on.
 _TREE_NODES = "nodeData struct<leftChild: int, split: struct<featureIndex: int>>"
 
@@ -47,8 +54,13 @@ class Registry:
         rows: DataFrame,
         features: Sequence[str],
         learner: boosting.Boosting | Estimator,
+        split: boosting.Split = boosting.Split(),
+        judge: Callable[[PipelineModel], str] = lambda model: IN_SERVICE,
     ) -> None:
-        """Fit the rows whose ``split`` is 'train' and register the model, unless the version is taken."""
+        """Fit the rows that ``split`` has marked 'train' and register the model, unless the version is taken.
+
+        ``judge`` gives the fitted model its status.
+        """
         if self.has(version):
             log.info("Version %s is registered already and stays as it is", version)
             return
@@ -56,13 +68,39 @@ class Registry:
             model = boosting.fit(rows.where("split = 'train'"), features, learner)
             folder = next_write(self._spark, self._path(version))
             model.save(f"{folder}/model")
-            _card(model, rows, version, training_date).write.parquet(f"{folder}/card")
+            facts = {
+                "model_version": F.lit(version),
+                "training_date": F.lit(training_date),
+                "status": F.lit(judge(model)),
+                "earlier_versions": F.lit(self.metadata().count()).cast("long"),
+            }
+            _card(model, rows, split).withColumns(facts).write.parquet(f"{folder}/card")
         self._publish(version)
 
     def has(self, version: str) -> bool:
         """Whether the version is registered."""
         return self._metadata.exists() and not self.metadata(version).isEmpty()
 
+    def in_use(self) -> str | None:
+        """The deployed version that was registered last, if there is one."""
+        deployed = self.cards().where(F.col("status") == IN_SERVICE)
+        newest = deployed.orderBy(F.desc("earlier_versions"), F.desc("training_date")).first()
+        return newest and newest.model_version
+
+    def cards(self) -> DataFrame:
+        """All that is recorded of each registered version: its metadata, further errors, features and split."""
+        folders = (f"{self._folder(row.model_version)}/card" for row in self.metadata().collect())
+        return read_parquet(self._spark, _CARD, *folders)
+
+    def is_unseen(self, version: str) -> Column:
+        """Whether a row of the training set took no part in a version's fit."""
+        card = read_parquet(self._spark, _CARD, f"{self._folder(version)}/card").first()
+        if card.test_share is None:
+            # Cards from before splits were recorded belong to the default one.
+            return boosting.Split().is_test()
+        split = boosting.Split(card.test_share, card.split_seed, card.cutoff_date)
+        return split.is_test() | (F.col("date") > card.last_train_date)
+
     def load(self, version: str) -> PipelineModel:
         """A saved model, with its feature order."""
         folder = self._folder(version)
@@ -116,25 +154,26 @@ def most_used_features(nodes: DataFrame, features: Sequence[str], count: int) ->
     return top(splits, [F.desc("importance_score"), "feature_name"], count, "rank")
 
 
-def _card(model: PipelineModel, rows: DataFrame, version: str, training_date: date) -> DataFrame:
-    def measured(split: str, metric: str) -> Column:
-        return F.max(F.when(F.col("split") == split, F.col(metric)))
-
+def _card(model: PipelineModel, rows: DataFrame, split: boosting.Split) -> DataFrame:
+    in_train, in_test = (F.col("split") == side for side in ("train", "test"))
+    train, test = ((F.when(side, F.col(LABEL)), F.col(boosting.PREDICTION)) for side in (in_train, in_test))
     features = boosting.features_of(model)
-    return boosting.regression_metrics(boosting.predict(model, rows), "split").agg(
+    return boosting.predict(model, rows).agg(
         F.lit(MODEL_NAME).alias("model_name"),
-        F.lit(version).alias("model_version"),
-        F.lit(training_date).alias("training_date"),
-        measured("train", "r2").alias("train_accuracy"),
-        measured("test", "r2").alias("test_accuracy"),
-        measured("test", "rmse").alias("rmse"),
-        measured("test", "mae").alias("mape"),
+        aggregates.r2(*train).alias("train_accuracy"),
+        aggregates.r2(*test).alias("test_accuracy"),
+        aggregates.rmse(*test).alias("rmse"),
+        aggregates.mae(*test).alias("mape"),
         F.lit(len(features)).alias("num_features"),
-        F.lit("deployed").alias("status"),
-        F.sum("rows").alias("num_rows"),
-        measured("train", "rows").alias("train_rows"),
-        F.zeroifnull(measured("test", "rows")).alias("test_rows"),
-        measured("train", "rmse").alias("train_rmse"),
-        measured("train", "mae").alias("train_mae"),
+        F.count("*").alias("num_rows"),
+        F.count_if(in_train).alias("train_rows"),
+        F.count_if(in_test).alias("test_rows"),
+        aggregates.rmse(*train).alias("train_rmse"),
+        aggregates.mae(*train).alias("train_mae"),
+        F.hypot(F.stddev_pop(test[0]), F.avg(test[0]) - F.avg(train[0])).alias("baseline_rmse"),
         F.lit(features).alias("features"),
+        F.lit(float(split.test_share)).alias("test_share"),
+        F.lit(split.seed).alias("split_seed"),
+        F.lit(split.cutoff).cast("date").alias("cutoff_date"),
+        F.max(F.when(in_train, F.col("date"))).alias("last_train_date"),
     )

@@ -5,17 +5,14 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, StringIndexerModel
+from pyspark.ml.feature import HashingTF, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.classes import CLASSES
 from riskloom.functions.text import WORD, tokens
 from riskloom.models.boosting import laid_out
-from riskloom.session import checkpoint
 
-# A learned model has weights for at most this many words, the most frequent.
-VOCABULARY_SIZE = 2**18
 _MAX_BROADCAST_WORDS = 1_000_000
 
 
@@ -40,21 +37,30 @@ class WordWeights:
         return weighted.groupBy(*keys).agg(F.array(*sums).alias("logits"))
 
 
-def learn_weights(examples: DataFrame) -> DataFrame:
+def learn_weights(examples: DataFrame, buckets: int = 2**18) -> DataFrame:
     """Fit word weights to rows of ``news_id``, ``text`` and ``stored_label`` by multinomial logistic regression.
 
-    The columns are named after the classes, so the table carries its class order with it.
+    Words are hashed into ``buckets``, so every word counts and the fit has a fixed size however many there are; words
+    that share a bucket share their weights. The columns are named after the classes, so the table carries its class
+    order with it.
     """
     indexer = StringIndexerModel.from_labels(list(CLASSES), "stored_label", "label")
-    labelled = indexer.transform(laid_out(examples, ["news_id"]))
-    words = checkpoint(labelled.select("label", tokens(F.col("text"), WORD).alias("words")))
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE).fit(words)
+    texts = laid_out(indexer.transform(examples).select("news_id", "label", "text"), ["news_id"])
+    words = tokens(F.col("text"), WORD)
+    hashed = texts.withColumn("hashes", F.transform(words, lambda word: F.xxhash64(word)))
     learner = LogisticRegression(
         family="multinomial", fitIntercept=False, standardization=False, regParam=0.01, maxIter=30
     )
-    coefficients = learner.fit(counter.transform(words)).coefficientMatrix.toArray()
-    weights = {_weight_column(name): row for name, row in zip(CLASSES, coefficients, strict=True)}
-    return examples.sparkSession.createDataFrame(pa.table({"token": counter.vocabulary} | weights))
+    counts = HashingTF(inputCol="hashes", outputCol="features", numFeatures=buckets).transform(hashed)
+    coefficients = learner.fit(counts).coefficientMatrix.toArray()
+    (used,) = coefficients.any(axis=0).nonzero()
+    weights = {_weight_column(name): row[used] for name, row in zip(CLASSES, coefficients, strict=True)}
+    by_bucket = examples.sparkSession.createDataFrame(pa.table({"bucket": used} | weights))
+
+    # For a number, though not for a text, MLlib and Spark SQL use the same hash.
+    bucket = F.pmod(F.hash(F.xxhash64("token")), F.lit(buckets))
+    vocabulary = texts.select(F.explode(words).alias("token")).distinct().withColumn("bucket", bucket)
+    return vocabulary.join(by_bucket, "bucket").drop("bucket")
 
 
 def _weight_column(class_name: str) -> str:

@@ -16,6 +16,8 @@ NEWS_FIELDS = ("ticker", "title", "description", "url", "published_at", "source"
 BAR_FIELDS = ("ticker", "date", *PRICE_COLUMNS, "volume", "ingested_at")
 UNKNOWN_AUTHOR = "Unknown"
 
+_JSON_LAYOUT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def news_events(responses: DataFrame) -> DataFrame:
     """One event per article with a title and a url in each successful response."""
@@ -64,11 +66,21 @@ def market_messages(events: DataFrame) -> DataFrame:
     return _messages(events, BAR_FIELDS, F.xxhash64("ticker"), F.xxhash64("ingested_at", "date", "ticker"))
 
 
+def decoded(messages: DataFrame, like: DataFrame) -> DataFrame:
+    """The distinct events in the messages of a folder topic, with the columns of the events that were sent."""
+    fields = like.drop("response_id", "position").schema
+    events = messages.select(
+        F.col("partition_no").alias("response_id"),
+        F.col("offset_no").try_cast("int").alias("position"),
+        F.inline(F.array(F.from_json("value", fields, _JSON_LAYOUT))),
+    )
+    return events.select(*like.columns).distinct()
+
+
 def _messages(events: DataFrame, fields: Sequence[str], partition: Column, offset: Column) -> DataFrame:
-    layout = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
     return events.select(
         partition.alias("partition_no"),
         offset.cast("long").alias("offset_no"),
         F.col("ingested_at").alias("arrived_at"),
-        F.to_json(F.struct(*fields), layout).alias("value"),
+        F.to_json(F.struct(*fields), _JSON_LAYOUT).alias("value"),
     )

@@ -88,27 +88,21 @@ def with_window_indicators(bars: DataFrame) -> DataFrame:
     return with_volatility(with_bollinger_bands(with_daily_moves(with_returns(bars, (1, 5)))))
 
 
-def with_smoothed_indicators(moves: DataFrame) -> DataFrame:
+def with_smoothed_indicators(moves: DataFrame, with_state: bool = False) -> DataFrame:
     """Add relative strength, MACD and average true range. Once warmed up, they are never null again."""
-    return with_steps(moves, recurrences.rsi(), recurrences.macd(), recurrences.atr())
+    return with_steps(moves, recurrences.rsi(), recurrences.macd(), recurrences.atr(), with_state=with_state)
+
+
+def with_indicators(bars: DataFrame, with_state: bool = False) -> DataFrame:
+    """Replace ``high`` and ``low`` by the twelve indicators and the daily moves."""
+    computed = with_smoothed_indicators(with_window_indicators(bars), with_state)
+    return computed.withColumns({name: F.expr(f"nanvl({name}, NULL)") for name in INDICATOR_COLUMNS})
 
 
 def technical_indicators(bars: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The twelve indicators of every bar, after the columns named in ``keep``."""
     needed = bars.select(*dict.fromkeys([*TICKER_DAY, "high", "low", "close", *keep]))
-    computed = with_smoothed_indicators(with_window_indicators(needed))
-    return computed.selectExpr(*TICKER_DAY, *keep, *(f"nanvl({name}, NULL) AS {name}" for name in INDICATOR_COLUMNS))
-
-
-def latest_indicators(bars: DataFrame) -> DataFrame:
-    """Each ticker's newest indicator row, with ``num_bars``, the length of its series."""
-    marked = bars.withColumns(
-        {
-            "num_bars": F.row_number().over(by_ticker()).cast("long"),
-            "_newest": F.lead("date").over(by_ticker()).isNull(),
-        }
-    )
-    return technical_indicators(marked, keep=["num_bars", "_newest"]).where("_newest").drop("_newest")
+    return with_indicators(needed).selectExpr(*TICKER_DAY, *keep, *INDICATOR_COLUMNS)
 
 
 def stale_indicators(bars: DataFrame, atr_period: int = 14) -> DataFrame:

@@ -1,5 +1,7 @@
 """Market-wide daily features. Every table here has a bounded number of rows per date."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,6 +72,14 @@ def daily_features(days: DataFrame, observations: DataFrame, market_volumes: Dat
     )
 
 
+def recent_vix(observations: DataFrame, last_day: date, days: int) -> DataFrame:
+    """The observed days of a period with their close, null where it is unreadable, and the period's range."""
+    closes = revised_values(observations.where(F.datediff(F.lit(last_day), "date").between(0, days - 1)), [VIX])
+    return closes.selectExpr(
+        "date", "value AS vix", "min(value) OVER () AS period_low", "max(value) OVER () AS period_high"
+    )
+
+
 def vix_calendar(days: DataFrame, observations: DataFrame, default: float = DEFAULT_VIX) -> DataFrame:
     """Each day's own volatility index close, or the default. Nothing is carried over from other days."""
     closes = join_daily(days, revised_values(observations, [VIX]), "left")

@@ -36,12 +36,12 @@ _NOT_A_NUMBER = ("NaN", '"NaN"')
 class Route:
     """Where a topic's messages go. They must carry every column but ``id`` and those with a default.
 
-    ``span`` names a key column whose range in a batch is worth pushing into the scan of the table.
+    ``event_time`` names the field that tells when the message's subject happened.
     """
 
     topic: str
     table: TableSpec
-    span: str | None = None
+    event_time: str
     defaults: Mapping[str, str] = field(default_factory=dict)
 
     def field_types(self) -> dict[str, str]:
@@ -50,8 +50,8 @@ class Route:
         return {column.name: column.dataType.simpleString() for column in columns if column.name != "id"}
 
 
-NEWS_ROUTE = Route(NEWS_TOPIC, NEWS, defaults={"author": UNKNOWN_AUTHOR})
-BAR_ROUTE = Route(MARKET_TOPIC, BARS, span="date")
+NEWS_ROUTE = Route(NEWS_TOPIC, NEWS, "published_at", defaults={"author": UNKNOWN_AUTHOR})
+BAR_ROUTE = Route(MARKET_TOPIC, BARS, "date")
 ROUTES = (NEWS_ROUTE, BAR_ROUTE)
 
 
@@ -125,11 +125,16 @@ def outcomes(checked: DataFrame, stored: Sequence[DataFrame]) -> DataFrame:
     return claims.groupBy(*message, "reason").agg(F.coalesce("reason", valid_outcome).alias("outcome")).drop("reason")
 
 
+def arrival_hour() -> Column:
+    """The start of the clock hour of ``arrived_at``, as ``hour_start``."""
+    # Unlike date_trunc, this doesn't pass through the session's time zone.
+    parts = "year(arrived_at), month(arrived_at), day(arrived_at), hour(arrived_at), 0, 0"
+    return F.expr(f"make_timestamp_ntz({parts})").alias("hour_start")
+
+
 def deliveries(messages: DataFrame) -> DataFrame:
     """Each distinct message with its hour of arrival, its size, and how often it was delivered."""
-    # Unlike date_trunc, this doesn't pass through the session's time zone.
-    hour = F.expr("make_timestamp_ntz(year(arrived_at), month(arrived_at), day(arrived_at), hour(arrived_at), 0, 0)")
-    described = messages.groupBy(*MESSAGE_ID, hour.alias("hour_start"), F.octet_length("value").alias("bytes"))
+    described = messages.groupBy(*MESSAGE_ID, arrival_hour(), F.octet_length("value").alias("bytes"))
     return described.agg(F.count("*").alias("deliveries"))
 
 

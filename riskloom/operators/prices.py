@@ -19,10 +19,20 @@ def newest_downloads(downloads: DataFrame) -> DataFrame:
     return clean_bars(newest).withColumn("volume", whole_number(F.col("volume")))
 
 
-def price_history(downloads: DataFrame, watchlist: DataFrame, start: date, end: date) -> DataFrame:
-    """The listed tickers' bars from ``start`` up to but not including ``end``."""
-    in_period = downloads.where((F.col("date") >= start) & (F.col("date") < end))
-    return listed(newest_downloads(in_period), watchlist).drop("fetched_at")
+def downloads_between(downloads: DataFrame, watchlist: DataFrame, start: date, end: date) -> DataFrame:
+    """The listed tickers' downloads of the bars from ``start`` up to but not including ``end``."""
+    return listed(downloads.where((F.col("date") >= start) & (F.col("date") < end)), watchlist)
+
+
+def merge_bars(history: DataFrame, downloads: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each day's range and close from the history, else from the latest download, else from the stored bar.
+
+    All three are settled in one shuffle.
+    """
+    fetched = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', fetched_at)")
+    sources = (history, F.lit(2**62)), (downloads, fetched), (stored, F.lit(-(2**62)))
+    ranked = [rows.select(*TICKER_DAY, "high", "low", "close", rank.alias("_rank")) for rows, rank in sources]
+    return clean_bars(latest_per_key(ranked[0].union(ranked[1]).union(ranked[2]), TICKER_DAY, "_rank").drop("_rank"))
 
 
 def restatements(bars: DataFrame, downloads: DataFrame) -> DataFrame:

@@ -24,41 +24,54 @@ def _linear_scan(keep: np.ndarray, add: np.ndarray, position: np.ndarray) -> np.
     return total
 
 
-def _exponential_average(values: np.ndarray, position: np.ndarray, weight: float, warm_up: int) -> np.ndarray:
-    """Starts at the first known value, rests at missing ones and is NaN until ``warm_up`` are known."""
-    known = ~np.isnan(values)
-    count = np.cumsum(known)
-    seen = count - (count - known)[np.arange(len(values)) - position]
+def _resumed_scan(keep: np.ndarray, add: np.ndarray, series: SeriesBatch, seed: np.ndarray) -> np.ndarray:
+    """The scan, set to ``seed`` on the rows where that isn't NaN."""
+    seeded = ~np.isnan(seed)
+    return _linear_scan(np.where(seeded, 0.0, keep), np.where(seeded, seed, add), series.position)
+
+
+def _exponential_average(
+    values: np.ndarray, series: SeriesBatch, weight: float, warm_up: int, name: str
+) -> np.ndarray:
+    """Starts at the first known value, rests at missing ones and is NaN until ``warm_up`` are known.
+
+    A row with a seed for ``name`` takes that value and ends the warm-up.
+    """
+    known, seed = ~np.isnan(values), series.seed(name)
+    credit = known + warm_up * ~np.isnan(seed)
+    count = np.cumsum(credit)
+    seen = count - (count - credit)[np.arange(len(values)) - series.position]
     share = np.where(known, np.where(seen == 1, 1.0, weight), 0.0)
-    average = _linear_scan(1 - share, np.where(known, share * values, 0.0), position)
+    average = _resumed_scan(1 - share, np.where(known, share * values, 0.0), series, seed)
     return np.where(seen >= warm_up, average, np.nan)
 
 
 def rsi(period: int = 14) -> Step:
     """Wilder's relative strength index of ``change``, as ``rsi_<period>``; 100 while there is no fall."""
 
-    def compute(series: SeriesBatch) -> tuple[np.ndarray]:
+    def compute(series: SeriesBatch) -> tuple[np.ndarray, ...]:
         rise, fall = (
-            _exponential_average(np.maximum(move, 0.0), series.position, 1 / period, period)
-            for move in (series["change"], -series["change"])
+            _exponential_average(np.maximum(move, 0.0), series, 1 / period, period, name)
+            for name, move in (("mean_rise", series["change"]), ("mean_fall", -series["change"]))
         )
-        return (np.divide(100 * rise, rise + fall, out=np.full(len(rise), 100.0), where=fall != 0),)
+        return np.divide(100 * rise, rise + fall, out=np.full(len(rise), 100.0), where=fall != 0), rise, fall
 
-    return Step(f"rsi_{period} double", compute)
+    return Step(f"rsi_{period} double", compute, "mean_rise double, mean_fall double")
 
 
 def macd(fast: int = 12, slow: int = 26, signal: int = 9) -> Step:
     """Fast minus slow average of ``close``, its own average, and the distance between the two."""
 
     def compute(series: SeriesBatch) -> tuple[np.ndarray, ...]:
-        def average(values: np.ndarray, span: int) -> np.ndarray:
-            return _exponential_average(values, series.position, 2 / (span + 1), span)
+        def average(values: np.ndarray, span: int, name: str) -> np.ndarray:
+            return _exponential_average(values, series, 2 / (span + 1), span, name)
 
-        line = average(series["close"], fast) - average(series["close"], slow)
-        trigger = average(line, signal)
-        return line, trigger, line - trigger
+        means = average(series["close"], fast, "fast_mean"), average(series["close"], slow, "slow_mean")
+        line = np.subtract(*means)
+        trigger = average(line, signal, "macd_signal")
+        return line, trigger, line - trigger, *means
 
-    return Step("macd double, macd_signal double, macd_diff double", compute)
+    return Step("macd double, macd_signal double, macd_diff double", compute, "fast_mean double, slow_mean double")
 
 
 def atr(period: int = 14, name: str = "atr") -> Step:
@@ -67,7 +80,7 @@ def atr(period: int = 14, name: str = "atr") -> Step:
     def compute(series: SeriesBatch) -> tuple[np.ndarray]:
         # Keeping everything over the first period makes the scan start from the plain mean.
         keep = np.where(series.position < period, 1.0, (period - 1) / period)
-        average = _linear_scan(keep, series["true_range"] / period, series.position)
+        average = _resumed_scan(keep, series["true_range"] / period, series, series.seed(name))
         average[series.position < period - 1] = 0.0
         average[series.length < period] = np.nan
         return (average,)

@@ -13,6 +13,8 @@ from riskloom.settings import TICKER_DAY
 
 # The 95% point of the chi-squared distribution with one degree of freedom.
 _CRITICAL_RATIO = 3.841
+# A portfolio whose volatility is no more than rounding noise has no risk to share out.
+_LEAST_VOLATILITY = 1e-12
 
 
 def daily_returns(bars: DataFrame) -> DataFrame:
@@ -86,6 +88,34 @@ def portfolio_var(bars: DataFrame, period: int = 20) -> DataFrame:
     return days.withColumns({f"volatility_{period}d": volatility, "var_95": value_at_risk(volatility)})
 
 
+def risk_contributions(bars: DataFrame, period: int = 20) -> DataFrame:
+    """Each ticker's share of the portfolio's variance over the last ``period`` dates, and of its value-at-risk.
+
+    The share is the covariance of the ticker's part of the return with the whole, over the variance of the whole. A
+    ticker has a row on every date whose window holds one of its returns, so a date's shares add up to 1.
+    """
+    # One row per date, so the calendar bounds these windows.
+    in_order = Window.orderBy("date")
+    mean = F.avg("portfolio_return").over(in_order.rowsBetween(1 - period, 0))
+    days = portfolio_var(bars, period).withColumns({"day_no": F.row_number().over(in_order), "mean_return": mean})
+    volatility, day_no = F.col(f"volatility_{period}d"), F.col("day_no")
+
+    returns = join_daily(daily_returns(bars).where("returns_1d IS NOT NULL"), days)
+    last_reached = F.least(F.lead(day_no).over(by_ticker()), day_no + period) - 1
+    move = F.struct((F.col("returns_1d") / F.col("num_tickers")).alias("part"), "portfolio_return")
+    reached = returns.withColumn("days", F.sequence(day_no, last_reached)).withColumn("day", F.explode("days"))
+    reached = reached.select("ticker", F.when(F.col("day") == day_no, move).alias("move"), F.col("day").alias("day_no"))
+
+    frame = Window.partitionBy("ticker").orderBy(day_no).rangeBetween(1 - period, 0)
+    framed = reached.withColumn("moves", F.collect_list("move").over(frame))
+    framed = join_daily(framed, days.where(volatility > _LEAST_VOLATILITY), on="day_no")
+    products = F.expr("aggregate(moves, 0D, (total, day) -> total + day.part * (day.portfolio_return - mean_return))")
+    shares = framed.withColumn("risk_share", products / (period - 1) / (volatility * volatility))
+    return shares.selectExpr(
+        "date", "ticker", "size(moves) AS num_returns", "risk_share", "risk_share * var_95 AS component_var_95"
+    )
+
+
 def market_beta(bars: DataFrame, market_ticker: str, min_days: int = 20) -> DataFrame:
     """Each ticker's least-squares slope on the market's return, and their correlation."""
     market = daily_returns(bars.where(F.col("ticker") == market_ticker)).selectExpr("date", "returns_1d AS market")

@@ -1,20 +1,37 @@
 """Narrowing a large stored table to the rows that a batch can affect."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Keeps at least the rows that matter, and of any key either all rows or none.
-Scope = Callable[[DataFrame], DataFrame]
-
 # Keys are broadcast as 8-byte hashes, so this many take some tens of megabytes.
 MAX_BROADCAST_KEYS = 2_000_000
 
 
-def everything(rows: DataFrame) -> DataFrame:
-    """The scope that leaves nothing out."""
-    return rows
+@dataclass(frozen=True)
+class Scope:
+    """Keeps at least the rows that matter, and of any key either all rows or none.
+
+    If ``dated_by`` names a column, all those rows have it in one of the ``quarters``, so a table that is partitioned by
+    it need not open the others.
+    """
+
+    narrow: Callable[[DataFrame], DataFrame]
+    dated_by: str | None = None
+    quarters: Sequence[str] = ()
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return self.narrow(rows)
+
+
+everything = Scope(lambda rows: rows)
+
+
+def quarter_of(column: str) -> Column:
+    """The calendar quarter of a date or time, such as ``2025Q2``."""
+    return F.concat(F.year(column).cast("string"), F.lit("Q"), F.quarter(column).cast("string"))
 
 
 def touched_by(
@@ -22,14 +39,17 @@ def touched_by(
 ) -> Scope:
     """The scope of rows that share ``keys`` with a cached or staged batch. Applying it never shuffles.
 
-    The batch's range in the ``span`` column is pushed into the scan. Its keys are counted and, if they are
-    few enough, broadcast as a second filter; a larger batch is narrowed by its range alone.
+    The batch's range in the ``span`` column is pushed into the scan, and if that is a date or time its quarters choose
+    the partitions. Its keys are counted and, if they are few enough, broadcast as a second filter; a larger batch is
+    narrowed by its span alone.
     """
     types = dict(batch.dtypes)
+    dated_by = span if types.get(span) in ("date", "timestamp_ntz") else None
     # Equal values of different types hash differently, so both sides are hashed in the batch's types.
     key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
     bounds = [end(span).cast("string") for end in (F.min, F.max)] if span else []
-    key_count, *ends = batch.agg(F.approx_count_distinct(key_hash), *bounds).first()
+    touched = F.collect_set(quarter_of(dated_by)) if dated_by else F.array()
+    key_count, quarters, *ends = batch.agg(F.approx_count_distinct(key_hash), touched, *bounds).first()
 
     def narrow(rows: DataFrame) -> DataFrame:
         if span:
@@ -39,4 +59,4 @@ def touched_by(
         wanted = F.broadcast(batch.select(key_hash.alias("_wanted")).distinct())
         return rows.join(wanted, key_hash == F.col("_wanted"), "left_semi")
 
-    return narrow
+    return Scope(narrow, dated_by, quarters)

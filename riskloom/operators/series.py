@@ -37,25 +37,34 @@ class SeriesBatch:
         """A double column, with NaN for null."""
         return self.table[column].to_numpy()
 
+    def seed(self, name: str) -> np.ndarray:
+        """The column ``seed_<name>``, which sets a running average on the row where a series is resumed; else NaN."""
+        return self[f"seed_{name}"] if f"seed_{name}" in self.table.column_names else np.full(len(self.table), np.nan)
+
 
 @dataclass(frozen=True)
 class Step:
-    """New ``columns``, as Spark DDL, and the function that gives one array for each. NaN becomes null."""
+    """New ``columns``, as Spark DDL, and the function that gives one array for each. NaN becomes null.
+
+    After those it gives one for each column of its ``state``: the running averages that it doesn't otherwise show.
+    """
 
     columns: str
     compute: Callable[[SeriesBatch], tuple[np.ndarray, ...]]
+    state: str = ""
 
 
-def with_steps(rows: DataFrame, *steps: Step) -> DataFrame:
+def with_steps(rows: DataFrame, *steps: Step, with_state: bool = False) -> DataFrame:
     """Add the steps' columns to rows keyed by ticker and date. A step can read those before it."""
-    added = [StructType.fromDDL(step.columns) for step in steps]
+    shown = (f"{step.columns}, {step.state}" if with_state and step.state else step.columns for step in steps)
+    added = [StructType.fromDDL(columns) for columns in shown]
     plan = [(step.compute, to_arrow_schema(fields)) for step, fields in zip(steps, added, strict=True)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_series(batches):
             series = SeriesBatch(table)
             for compute, fields in plan:
-                for field, values in zip(fields, compute(series), strict=True):
+                for field, values in zip(fields, compute(series)[: len(fields)], strict=True):
                     column = pa.array(values, field.type, from_pandas=True)
                     series.table = series.table.append_column(field, column)
             yield from series.table.drop_columns(_ROW_NO).to_batches()

@@ -1,27 +1,30 @@
 """Jobs that carry data through several layers. Every stage can be repeated, so a rerun resumes."""
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models import boosting
-from riskloom.operators import indicators, panel, sentiment
+from riskloom.operators import indicators, options, panel, sentiment
 from riskloom.operators.indicators import INDICATOR_COLUMNS
-from riskloom.operators.keyed import highest_id
+from riskloom.operators.keyed import highest_id, listed
 from riskloom.operators.messages import BAR_ROUTE, NEWS_ROUTE, Route
-from riskloom.plans import ingestion, layers
+from riskloom.operators.scopes import touched_by
+from riskloom.plans import ingestion, layers, silver
 from riskloom.plans.features import save_training_set
 from riskloom.plans.live import stream_options_features
 from riskloom.plans.macro import upsert_macro_rows
 from riskloom.plans.news import score_sentiment_backlog
+from riskloom.plans.options import upsert_option_rows
 from riskloom.plans.prices import backfill_five_years, technical_indicators
 from riskloom.plans.training import DEPLOYED, ensure_model
 from riskloom.session import concurrently, stage
 from riskloom.settings import DEFAULT_RUN_DATE, MARKET_TICKER, TICKER_DAY
-from riskloom.sources.history import save_dataset
-from riskloom.sources.schemas import BARS, INDICATOR_REVISIONS, INDICATORS, NEWS, SCORES
+from riskloom.sources.history import LONG_PRICE_HISTORY, SHORT_PRICE_HISTORY, CsvHistory, save_dataset
+from riskloom.sources.schemas import BARS, INDICATOR_REVISIONS, INDICATORS, NEWS, OPTION_CHAINS, OPTIONS, SCORES
 from riskloom.sources.tables import Table
 from riskloom.sources.topics import open_topics
 from riskloom.sources.warehouse import Warehouse
@@ -50,9 +53,7 @@ def prices_to_indicators(spark: SparkSession, data_dir: str, out_dir: str | None
         _ingest_published(warehouse, BAR_ROUTE)
 
     table, _ = concurrently(spark, [partial(_adopt_indicators, warehouse), store_new_bars])
-    covered = table.read().select(*TICKER_DAY, F.lit(False).alias("is_new"))
-    bars = layers.bars(warehouse).join(covered, TICKER_DAY, "left").fillna({"is_new": True})
-    added = stage(indicators.technical_indicators(bars, keep=["close", "is_new"]).where("is_new").drop("is_new"))
+    added = stage(_lacking_indicators(table, layers.bars(warehouse)))
     table.append(added)
     return added
 
@@ -72,12 +73,60 @@ def revise_indicators(
     if progress.exists():
         bars = bars.withColumn("is_new", F.col("id") > highest_id(progress.read()))
     revised = stage(indicators.stale_indicators(bars))
-    table.upsert(revised)
+    table.upsert(revised, touched_by(revised, ["ticker"], span="date"))
     progress.insert(bars.selectExpr("max(id) AS id").dropna())
     action = F.when(F.col("is_new"), "inserted").otherwise("replaced")
     return revised.select(*TICKER_DAY, action.alias("action"), *INDICATOR_COLUMNS)
 
 
+def onboard_tickers(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    tickers: Sequence[str] | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+) -> DataFrame:
+    """Add some tickers to both price histories and the option features, and report what those hold of the watchlist.
+
+    The stored rows of other tickers stay as they are. Without ``tickers`` it takes those on the watchlist that have no
+    stored bar, and also fills in whatever the stores have never had of the others.
+    """
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    watchlist = layers.watchlist(warehouse).select("ticker")
+    known = layers.bars(warehouse).select("ticker").distinct().withColumn("is_new", F.lit(False))
+    report = stage(watchlist.join(known, "ticker", "left").fillna({"is_new": True}))
+    chosen = report.where("is_new").select("ticker") if tickers is None else layers.watchlist(warehouse, tickers)
+
+    def add_history(history: CsvHistory, length: timedelta) -> None:
+        due = chosen.union(history.uncovered(warehouse, watchlist)).distinct() if tickers is None else chosen
+        history.write(warehouse, layers.downloaded_history(warehouse, due, run_date - length, run_date), due)
+
+    def add_options() -> None:
+        chains = warehouse.landed(OPTION_CHAINS, optional=True)
+        features = listed(options.daily_features(touched_by(chosen, ["ticker"])(chains)), chosen)
+        upsert_option_rows(warehouse, features)
+        if tickers is None:
+            warehouse.table(OPTIONS).append(silver.lacking_option_rows(warehouse, chains))
+
+    histories = (LONG_PRICE_HISTORY, layers.LONG_HISTORY), (SHORT_PRICE_HISTORY, layers.SHORT_HISTORY)
+    concurrently(spark, [add_options, *(partial(add_history, *history) for history in histories)])
+
+    def per_ticker(rows: DataFrame, count: str, *measures: str) -> DataFrame:
+        return rows.groupBy("ticker").agg(F.count("*").alias(count), *map(F.expr, measures))
+
+    ends = "min(date) AS first_date", "max(date) AS last_date", "max_by(close, date) AS last_close"
+    newest = "max(date) AS options_date", "max_by(gamma_exposure, date) AS gamma_exposure"
+    counts = ["history_rows", "short_history_rows", "option_days"]
+    for part in (
+        per_ticker(LONG_PRICE_HISTORY.stored(warehouse), counts[0], *ends),
+        per_ticker(SHORT_PRICE_HISTORY.stored(warehouse), counts[1]),
+        per_ticker(warehouse.table(OPTIONS).read(), counts[2], *newest),
+    ):
+        report = report.join(part, "ticker", "left")
+    return report.fillna(0, counts).select(*dict.fromkeys(["ticker", "is_new", *counts, *report.columns]))
+
+
 def daily_risk_run(
     spark: SparkSession,
     data_dir: str,
@@ -126,8 +175,14 @@ def _ingest_published(warehouse: Warehouse, route: Route) -> None:
 
 
 def _adopt_indicators(warehouse: Warehouse) -> Table:
-    """The indicator table, filled on first use from the landed bars."""
-    table = warehouse.table(INDICATORS)
-    if not table.has_rows():
-        table.append(indicators.technical_indicators(indicators.clean_bars(warehouse.landed(BARS, optional=True))))
+    """The indicator table, with a row for every landed bar, however little of it other jobs have filled."""
+    table, landed = warehouse.table(INDICATORS), indicators.clean_bars(warehouse.landed(BARS, optional=True))
+    table.append(_lacking_indicators(table, landed) if table.exists() else indicators.technical_indicators(landed))
     return table
+
+
+def _lacking_indicators(table: Table, bars: DataFrame) -> DataFrame:
+    """The close and the indicators of the bars that have no row in the table. Only their tickers are computed."""
+    lacking = stage(table.absent(bars.select(*TICKER_DAY)))
+    series = touched_by(lacking, ["ticker"])(bars)
+    return indicators.technical_indicators(series, keep=["close"]).join(lacking, TICKER_DAY, "left_semi")

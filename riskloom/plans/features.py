@@ -4,7 +4,7 @@ import logging
 from collections import Counter
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import panel, profiles
@@ -45,7 +45,7 @@ def merge_technical_history(
     no history, the indicators stand alone.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    if not price_csv and not LONG_PRICE_HISTORY.folder(warehouse) and warehouse.has_landed(PRICE_DOWNLOADS):
+    if not price_csv and not LONG_PRICE_HISTORY.is_whole(warehouse) and warehouse.has_landed(PRICE_DOWNLOADS):
         backfill_five_years(spark, data_dir, warehouse.out_dir, run_date=run_date)
     return layers.technical_history(warehouse, run_date, price_csv)
 
@@ -143,9 +143,10 @@ def approx_feature_quantiles(
 
 def save_training_set(warehouse: Warehouse, matrix: DataFrame, name: str = TRAINING_SET) -> DataFrame:
     """Replace the saved training set, whose column order is the feature order, and report on it."""
-    saved = save_dataset(matrix, warehouse.path(name))
-    summary = saved.agg(F.count("*"), F.avg(LABEL), F.stddev_samp(LABEL)).first()
-    log.info("Saved %d features of %d rows; label mean %s, deviation %s", len(feature_names(saved)), *summary)
+    report, measures = Observation(), (F.count(LABEL), F.avg(LABEL), F.stddev_samp(LABEL))
+    saved = save_dataset(matrix.observe(report, *measures), warehouse.path(name))
+    summary = len(feature_names(saved)), *report.get.values()
+    log.info("Saved %d features of %d rows; label mean %s, deviation %s", *summary)
     return saved
 
 

@@ -11,12 +11,12 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import events, messages
+from riskloom.operators import events, lags, messages
 from riskloom.operators.indicators import clean_bars
 from riskloom.operators.keyed import highest_id, listed
-from riskloom.operators.messages import BAR_ROUTE, NEWS_ROUTE, Route
+from riskloom.operators.messages import BAR_ROUTE, NEWS_ROUTE, ROUTES, Route
 from riskloom.plans import layers
-from riskloom.session import concurrently
+from riskloom.session import cached, concurrently
 from riskloom.settings import MARKET_TOPIC, NEWS_TOPIC
 from riskloom.sources import schemas
 from riskloom.sources.topics import open_topics
@@ -49,12 +49,13 @@ def publish_news_events(
             log.warning("%d news responses failed, with messages such as %r; see %s", count, example, failures.path)
 
     def publish(responses: DataFrame, batch_no: int) -> None:
-        send = partial(_send, warehouse, kafka, NEWS_TOPIC, events.news_messages(events.news_events(responses)))
-        concurrently(spark, [send, partial(record_failures, responses)])
+        with cached(responses):
+            send = partial(_send, warehouse, kafka, NEWS_TOPIC, events.news_messages(events.news_events(responses)))
+            concurrently(spark, [send, partial(record_failures, responses)])
 
     checkpoint = warehouse.checkpoint("publish_news", kafka=kafka)
     for_each_batch(warehouse.stream(schemas.NEWS_RESPONSES), publish, checkpoint, every)
-    return events.news_events(warehouse.landed(schemas.NEWS_RESPONSES))
+    return _sent(warehouse, kafka, NEWS_TOPIC, events.news_events(warehouse.landed(schemas.NEWS_RESPONSES)))
 
 
 def publish_market_events(
@@ -77,7 +78,8 @@ def publish_market_events(
 
     checkpoint = warehouse.checkpoint("publish_bars", kafka=kafka, tickers=tickers and sorted(tickers))
     for_each_batch(warehouse.stream(schemas.PRICE_DOWNLOADS), publish, checkpoint, every)
-    return bar_events(warehouse.landed(schemas.PRICE_DOWNLOADS))
+    sent = _sent(warehouse, kafka, MARKET_TOPIC, events.market_events(warehouse.landed(schemas.PRICE_DOWNLOADS)))
+    return listed(sent, layers.watchlist(warehouse, tickers))
 
 
 def ingest_bronze(
@@ -123,18 +125,41 @@ def ingest_bronze_market_data(
     return clean_bars(_ingest_route(Warehouse(spark, data_dir, out_dir), BAR_ROUTE, kafka, every))
 
 
-def rejected_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """List the unread messages that ingestion would quarantine, with the reason, without storing anything."""
-    return messages.rejected(messages.check(Warehouse(spark, data_dir, out_dir).landed(schemas.TOPIC_MESSAGES)))
+def rejected_messages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, kafka: str | None = None
+) -> DataFrame:
+    """List the messages that ingestion would quarantine, with the reason, without storing anything."""
+    waiting = unread_messages(Warehouse(spark, data_dir, out_dir), kafka, streaming=False)
+    return messages.rejected(messages.check(waiting))
+
+
+def ingestion_lag(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, kafka: str | None = None
+) -> DataFrame:
+    """Measure per topic and hour how long articles and bars took to arrive first, to size polling intervals."""
+    warehouse = Warehouse(spark, data_dir, out_dir)
+
+    def measure(route: Route) -> tuple[DataFrame, DataFrame]:
+        waiting = unread_messages(warehouse, kafka, route.topic, streaming=False)
+        timed = lags.timed_messages(messages.check(waiting, [route]), route)
+        firsts = lags.first_arrivals(timed, route, warehouse.starting_rows(route.table))
+        return timed.drop(*route.table.keys), firsts.drop(*route.table.keys)
 
+    (news, first_news), (bars, first_bars) = concurrently(spark, (partial(measure, route) for route in ROUTES))
+    return lags.hourly_lags(news.union(bars), first_news.union(first_bars))
 
-def unread_messages(warehouse: Warehouse, kafka: str | None, topic: str | None = None) -> DataFrame:
-    """One topic or all as a stream: from Kafka if brokers are named, else the landed and the published messages."""
-    stream = open_topics(warehouse, kafka).subscribe(warehouse.spark, [topic] if topic else [NEWS_TOPIC, MARKET_TOPIC])
+
+def unread_messages(
+    warehouse: Warehouse, kafka: str | None, topic: str | None = None, streaming: bool = True
+) -> DataFrame:
+    """One topic or all: from Kafka if brokers are named, else the landed and the published messages."""
+    transport, topics = open_topics(warehouse, kafka), [topic] if topic else [NEWS_TOPIC, MARKET_TOPIC]
+    published = (transport.subscribe if streaming else transport.read)(warehouse.spark, topics)
     if kafka:
-        return stream
-    landed = warehouse.stream(schemas.TOPIC_MESSAGES)
-    return stream.union(landed.where(F.col("topic") == topic) if topic else landed)
+        return published
+    spec = schemas.TOPIC_MESSAGES
+    landed = warehouse.stream(spec) if streaming else warehouse.landed(spec, optional=True)
+    return published.union(landed.where(F.col("topic") == topic) if topic else landed)
 
 
 def _ingest_route(warehouse: Warehouse, route: Route, kafka: str | None, every: int | None) -> DataFrame:
@@ -148,3 +173,10 @@ def _send(warehouse: Warehouse, kafka: str | None, topic: str, outgoing: DataFra
     sent = Observation()
     open_topics(warehouse, kafka).publish(outgoing.observe(sent, F.count("*").alias("events")), topic)
     log.info("Sent %d events to %s", sent.get["events"], topic)
+
+
+def _sent(warehouse: Warehouse, kafka: str | None, topic: str, landed_events: DataFrame) -> DataFrame:
+    """The events read back from a folder topic. Kafka forgets old messages, so there they are those of the input."""
+    if kafka:
+        return landed_events
+    return events.decoded(open_topics(warehouse).read(warehouse.spark, [topic]), landed_events)

@@ -1,7 +1,7 @@
 """The inputs that jobs share.
 
-A silver table or a history is read from the warehouse once a job has filled it. Until then it is derived
-from the landed tables within the caller's plan, so every report can also be run on its own.
+A history is read from the warehouse as far as jobs have written it. The rest is derived from the landed tables within
+the caller's plan, so every report can also be run on its own.
 """
 
 from collections.abc import Sequence
@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators import indicators, macro, options, panel, prices, sentiment
-from riskloom.operators.calendar import business_days_between
 from riskloom.operators.keyed import prefer_history
+from riskloom.plans.silver import indicator_rows, macro_rows, option_rows
 from riskloom.session import stage
 from riskloom.settings import MARKET_TICKER, TICKER_DAY
 from riskloom.sources import schemas
@@ -47,50 +47,33 @@ def unscored_news(warehouse: Warehouse, *columns: Column | str) -> DataFrame:
     return sentiment.unscored(articles, warehouse.read(schemas.SCORES, optional=True))
 
 
-def indicator_rows(warehouse: Warehouse) -> DataFrame:
-    """The silver indicators."""
-    table = warehouse.table(schemas.INDICATORS)
-    return table.read() if table.has_rows() else indicators.technical_indicators(bars(warehouse))
-
-
-def option_rows(warehouse: Warehouse) -> DataFrame:
-    """The silver option features."""
-    table = warehouse.table(schemas.OPTIONS)
-    if table.has_rows():
-        return table.read()
-    return options.daily_features(warehouse.landed(schemas.OPTION_CHAINS, optional=True)).drop("fetched_at")
-
-
 def market_option_rows(warehouse: Warehouse) -> DataFrame:
     """The market fund's option features from the landed chains, if there are any."""
     chains = warehouse.landed(schemas.OPTION_CHAINS, optional=True)
     return options.daily_features(chains.where(F.col("ticker") == MARKET_TICKER))
 
 
-def macro_rows(warehouse: Warehouse, market_options: DataFrame | None = None) -> DataFrame:
-    """The silver macro features. Only callers that need the put/call ratio have to pass the market's options."""
-    table = warehouse.table(schemas.MACRO)
-    return table.read() if table.has_rows() else derive_macro_rows(warehouse, market_options)
-
-
-def derive_macro_rows(warehouse: Warehouse, market_options: DataFrame | None, day: date | None = None) -> DataFrame:
-    """Macro features from the landed observations, for one day or all. A missing source leaves nulls."""
-    observations = warehouse.landed(schemas.MACRO_OBSERVATIONS, optional=True)
-    days = business_days_between(warehouse.spark, day, day) if day else macro.observed_days(observations)
-    return macro.daily_features(days, observations, market_options)
+def downloaded_history(warehouse: Warehouse, tickers: DataFrame, start: date, end: date) -> DataFrame:
+    """Some tickers' bars in a period, from the landed downloads."""
+    downloads = prices.downloads_between(warehouse.landed(schemas.PRICE_DOWNLOADS), tickers, start, end)
+    return prices.newest_downloads(downloads).drop("fetched_at")
 
 
-def downloaded_history(warehouse: Warehouse, start: date, end: date) -> DataFrame:
-    """The watchlist's bars in a period, from the landed downloads."""
-    return prices.price_history(warehouse.landed(schemas.PRICE_DOWNLOADS), watchlist(warehouse), start, end)
+def _price_sources(warehouse: Warehouse, run_date: date, price_csv: str | None) -> tuple[DataFrame, DataFrame]:
+    """The long price history, the given CSV or else the backfilled one, and the downloads for what that lacks."""
+    downloads = warehouse.landed(schemas.PRICE_DOWNLOADS, optional=True)
+    if price_csv:
+        return LONG_PRICE_HISTORY.read(warehouse.spark, price_csv), downloads.limit(0)
+    if warehouse.has_landed(schemas.PRICE_DOWNLOADS):
+        lacking = LONG_PRICE_HISTORY.uncovered(warehouse, watchlist(warehouse))
+        downloads = prices.downloads_between(downloads, lacking, run_date - LONG_HISTORY, run_date)
+    return LONG_PRICE_HISTORY.stored(warehouse), downloads
 
 
 def price_history(warehouse: Warehouse, run_date: date, price_csv: str | None = None) -> DataFrame:
-    """The long price history: the given CSV, else the backfilled one, else the downloads. It may be missing."""
-    path = price_csv or LONG_PRICE_HISTORY.folder(warehouse)
-    if path is None and warehouse.has_landed(schemas.PRICE_DOWNLOADS):
-        return downloaded_history(warehouse, run_date - LONG_HISTORY, run_date)
-    return indicators.clean_bars(LONG_PRICE_HISTORY.read(warehouse.spark, path))
+    """The long price history of the watchlist. It may be missing."""
+    history, downloads = _price_sources(warehouse, run_date, price_csv)
+    return indicators.clean_bars(history).union(prices.newest_downloads(downloads).select(*history.columns))
 
 
 def technical_history(warehouse: Warehouse, run_date: date, price_csv: str | None = None) -> DataFrame:
@@ -101,9 +84,7 @@ def technical_history(warehouse: Warehouse, run_date: date, price_csv: str | Non
 
 def merged_bars(warehouse: Warehouse, run_date: date, price_csv: str | None = None) -> DataFrame:
     """The price history, and the stored bars that it lacks."""
-    used = [*TICKER_DAY, "high", "low", "close"]
-    history = price_history(warehouse, run_date, price_csv)
-    return prefer_history(history.select(*used), bars(warehouse).select(*used), TICKER_DAY)
+    return prices.merge_bars(*_price_sources(warehouse, run_date, price_csv), bars(warehouse))
 
 
 def macro_history(warehouse: Warehouse, market_options: DataFrame, macro_csv: str | None = None) -> DataFrame:
@@ -118,7 +99,7 @@ def macro_history(warehouse: Warehouse, market_options: DataFrame, macro_csv: st
 def feature_context(warehouse: Warehouse, macro_csv: str | None = None) -> panel.Context:
     """The sentiment, macro and option rows that are joined to the bars."""
     option_days = option_rows(warehouse)
-    if not warehouse.table(schemas.OPTIONS).has_rows():
+    if not warehouse.table(schemas.OPTIONS).exists():
         # The macro rows need these too, and the chains are too large to be reduced twice.
         option_days = stage(option_days)
     market = macro_history(warehouse, option_days.where(F.col("ticker") == MARKET_TICKER), macro_csv)

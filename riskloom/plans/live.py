@@ -11,18 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models import boosting
-from riskloom.models.registry import Registry
+from riskloom.models.registry import STUDIED, Registry
 from riskloom.operators import indicators, sentiment
+from riskloom.operators.messages import ARRIVAL_ORDER
 from riskloom.operators.panel import LABEL, feature_names
+from riskloom.operators.scopes import touched_by
 from riskloom.plans.features import TRAINING_SET, saved_training_set
 from riskloom.plans.ingestion import unread_messages
 from riskloom.plans.news import open_text_model
 from riskloom.plans.training import STUDY, quarter_start
+from riskloom.session import cached
 from riskloom.settings import DEFAULT_RUN_DATE, MARKET_TICKER, NEWS_TOPIC, TICKER_DAY
+from riskloom.sources.feeds import follow
+from riskloom.sources.folders import latest_write, write_number
 from riskloom.sources.schemas import BARS, MACRO, MACRO_OBSERVATIONS, NEWS, OPTION_CHAINS, SCORES, TableSpec
-from riskloom.sources.tables import stream_parquet
+from riskloom.sources.tables import Table
 from riskloom.sources.warehouse import Warehouse
 from riskloom.streaming import schemas, views
+from riskloom.streaming.arrivals import Arrivals, read_listed
 from riskloom.streaming.runner import for_each_batch
 
 
@@ -35,10 +41,11 @@ def stream_sentiment_scores(
     kafka: str | None = None,
     every: int | None = None,
 ) -> DataFrame:
-    """Score news as it arrives on the topic, once per new url."""
+    """Score news as it arrives on the topic: one row per new url, from its earliest message in any batch."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     update = partial(views.update_scores, model=open_text_model(warehouse, model_dir))
-    return _maintain(warehouse, schemas.LIVE_SCORES, unread_messages(warehouse, kafka, NEWS_TOPIC), update, every)
+    urls = _maintain(warehouse, schemas.LIVE_SCORES, unread_messages(warehouse, kafka, NEWS_TOPIC), update, every)
+    return urls.where("label IS NOT NULL").drop(*ARRIVAL_ORDER)
 
 
 def stream_daily_sentiment(
@@ -46,9 +53,11 @@ def stream_daily_sentiment(
 ) -> DataFrame:
     """Keep each ticker's daily sentiment current while articles and scores arrive on separate streams."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    scores = warehouse.arrivals(SCORES).select("news_id", "sentiment_score", "confidence")
-    both = sentiment.dated_articles(warehouse.arrivals(NEWS)).unionByName(scores, allowMissingColumns=True)
-    return _maintain(warehouse, schemas.LIVE_DAILY_SENTIMENT, both, views.update_daily_sentiment, every)
+    narrow = {
+        NEWS: sentiment.dated_articles,
+        SCORES: lambda scores: scores.select("news_id", "sentiment_score", "confidence"),
+    }
+    return _follow(Arrivals(warehouse, narrow), schemas.LIVE_DAILY_SENTIMENT, views.update_daily_sentiment, every)
 
 
 def stream_latest_indicators(
@@ -56,8 +65,9 @@ def stream_latest_indicators(
 ) -> DataFrame:
     """Keep every ticker's newest indicators current as bars arrive, late ones included."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    bars = indicators.clean_bars(warehouse.arrivals(BARS).select(*TICKER_DAY, "high", "low", "close"))
-    return _maintain(warehouse, schemas.LIVE_INDICATORS, bars, views.update_latest_indicators, every)
+    narrow = {BARS: lambda bars: indicators.clean_bars(bars.select(*TICKER_DAY, "high", "low", "close"))}
+    states = _follow(Arrivals(warehouse, narrow), schemas.LIVE_INDICATORS, views.update_latest_indicators, every)
+    return states.select(*TICKER_DAY, "num_bars", *indicators.INDICATOR_COLUMNS)
 
 
 def stream_options_features(
@@ -105,18 +115,37 @@ def stream_var_predictions(
 ) -> DataFrame:
     """Score the current quarter's feature rows as they are saved, with a model of the time before it.
 
-    The model is registered on the first run, so a restart goes on with the same one.
+    The model is registered on the first run, so a restart goes on with the same one. Only the newest finished
+    version of the training set counts, and each version gets predictions of its own.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     rows, cutoff = saved_training_set(warehouse, run_date), quarter_start(run_date)
     registry, version = Registry(warehouse), f"before-{cutoff}"
-    registry.register(version, run_date, boosting.with_split(rows, cutoff=cutoff), feature_names(rows), STUDY)
+    split = boosting.Split(cutoff=cutoff)
+    registry.register(version, run_date, split.of(rows), feature_names(rows), STUDY, split, lambda _: STUDIED)
+    model, path, spec = registry.load(version), warehouse.path(TRAINING_SET), schemas.LIVE_PREDICTIONS
 
-    saved = stream_parquet(spark, rows.schema.toDDL(), warehouse.path(TRAINING_SET, "*"))
-    arriving = saved.where(F.col("date") >= cutoff).withColumn("saved_in", F.col("_metadata.file_path"))
-    scored = boosting.predict(registry.load(version), arriving)
-    predictions = scored.select(*TICKER_DAY, LABEL, boosting.PREDICTION, "saved_in")
-    return _maintain(warehouse, schemas.LIVE_PREDICTIONS, predictions, views.update_predictions, every)
+    def current() -> tuple[int, Table]:
+        number = write_number(latest_write(spark, path))
+        return number, Table(spark, warehouse.path(spec.name, f"of-set-{number:06d}"), spec)
+
+    def score(notices: DataFrame, batch_no: int) -> None:
+        number, table = current()
+        arriving = read_listed(notices, rows.schema.toDDL(), [number]).where(F.col("date") >= cutoff)
+        table.insert(boosting.predict(model, arriving), touched_by(arriving, TICKER_DAY))
+
+    for_each_batch(follow(spark, path), score, warehouse.checkpoint(spec.name), every)
+    return current()[1].read()
+
+
+def _follow(
+    arrivals: Arrivals, target: TableSpec, update: Callable[[Warehouse, DataFrame], None], every: int | None
+) -> DataFrame:
+    def update_from_notices(warehouse: Warehouse, batch: DataFrame) -> None:
+        with cached(batch):
+            update(warehouse, arrivals.rows(batch))
+
+    return _maintain(arrivals.warehouse, target, arrivals.stream(), update_from_notices, every)
 
 
 def _maintain(

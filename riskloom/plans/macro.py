@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import macro
 from riskloom.operators.calendar import business_days_between
 from riskloom.operators.ordering import top
-from riskloom.plans import layers
+from riskloom.plans import layers, silver
 from riskloom.settings import DEFAULT_RUN_DATE
 from riskloom.sources.history import VIX_HISTORY
 from riskloom.sources.schemas import MACRO, MACRO_OBSERVATIONS
@@ -29,7 +29,7 @@ def macro_features(
 def upsert_macro_rows(warehouse: Warehouse, market_options: DataFrame, day: date | None = None) -> DataFrame:
     """Bring the silver macro table up to date, and warn of an inverted yield curve in the rows that changed."""
     table = warehouse.table(MACRO)
-    written = table.upsert(layers.derive_macro_rows(warehouse, market_options, day))
+    written = table.upsert(silver.derive_macro_rows(warehouse, market_options, day))
     inverted = written.where("yield_curve_slope < 0").agg(F.count("*"), F.min("date"), F.max("date")).first()
     if inverted[0]:
         log.warning("The yield curve is inverted on %d days from %s to %s", *inverted)
@@ -39,13 +39,16 @@ def upsert_macro_rows(warehouse: Warehouse, market_options: DataFrame, day: date
 def latest_macro(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, count: int = 5) -> DataFrame:
     """Show the most recent market-wide rows with their regime."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    return top(layers.macro_rows(warehouse, layers.market_option_rows(warehouse)), [F.desc("date")], count, "position")
+    return top(silver.macro_rows(warehouse, layers.market_option_rows(warehouse)), [F.desc("date")], count, "position")
 
 
-def vix_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read the daily closes of the volatility index as last revised; null where one is unreadable."""
-    observations = Warehouse(spark, data_dir, out_dir).landed(MACRO_OBSERVATIONS)
-    return macro.revised_values(observations, [macro.VIX]).selectExpr("date", "value AS vix")
+def vix_series(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run_date: date = DEFAULT_RUN_DATE, days: int = 30
+) -> DataFrame:
+    """Read the volatility index closes of the last ``days`` as last revised, with their lowest and highest."""
+    closes = macro.recent_vix(Warehouse(spark, data_dir, out_dir).landed(MACRO_OBSERVATIONS), run_date, days)
+    log.info("Found %d closes of the volatility index in the %d days up to %s", closes.count(), days, run_date)
+    return closes
 
 
 def backfill_vix_calendar(

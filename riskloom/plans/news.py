@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.classes import CLASSES, PROBABILITIES, likeliest_class
 from riskloom.functions.text import MODEL_TEXT_LENGTH, article_text, model_text
-from riskloom.models.boosting import with_split
+from riskloom.models.boosting import Split
 from riskloom.models.pretrained import NETWORK_FILE, PretrainedModel
 from riskloom.models.words import WordWeights, learn_weights
 from riskloom.operators import events, news, sentiment
@@ -88,6 +88,19 @@ def score_sentiment_backlog(
     return score_backlog(warehouse, open_text_model(warehouse, model_dir, class_order))
 
 
+def pretrained_sentiment_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    model_dir: str,
+    class_order: Sequence[str] | None = None,
+) -> DataFrame:
+    """Score every article that lacks a score with your own exported network, and return the scores added."""
+    model = PretrainedModel.from_folder(spark, model_dir, class_order)
+    return score_backlog(Warehouse(spark, data_dir, out_dir), model)
+
+
 def score_backlog(warehouse: Warehouse, model: sentiment.TextModel) -> DataFrame:
     """Work off the backlog with any text model. Articles that fail stay in the backlog."""
     scores = warehouse.adopt(schemas.SCORES)
@@ -106,7 +119,7 @@ def open_text_model(
     """The exported network or learned word weights in a folder, or else the landed weights."""
     spec = schemas.SENTIMENT_WEIGHTS
     if model_dir and exists(warehouse.spark, f"{model_dir}/{NETWORK_FILE}"):
-        return PretrainedModel.from_folder(model_dir, class_order)
+        return PretrainedModel.from_folder(warehouse.spark, model_dir, class_order)
     weights = read_parquet(warehouse.spark, spec.schema, model_dir) if model_dir else warehouse.landed(spec)
     return WordWeights(weights, class_order or CLASSES)
 
@@ -116,7 +129,7 @@ def train_sentiment_model(spark: SparkSession, data_dir: str, out_dir: str | Non
     warehouse = Warehouse(spark, data_dir, out_dir)
     labels = warehouse.read(schemas.SCORES).select("news_id", likeliest_class().alias("stored_label"))
     texts = warehouse.read(schemas.NEWS).where("title IS NOT NULL").selectExpr("id AS news_id", "title", "description")
-    articles = texts.join(with_split(labels, keys=["news_id"]), "news_id", "left")
+    articles = texts.join(Split().of(labels, ["news_id"]), "news_id", "left")
 
     examples = articles.where("split = 'train'").withColumn("text", model_text(F.col("title"), F.col("description")))
     folder = next_write(spark, warehouse.path("sentiment_models"))

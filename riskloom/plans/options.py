@@ -1,27 +1,48 @@
 """Option chains: the silver features and deeper looks at the chains."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import options
-from riskloom.plans import layers
+from riskloom.operators.scopes import touched_by
+from riskloom.plans import layers, silver
+from riskloom.session import cached
 from riskloom.sources.schemas import OPTION_CHAINS, OPTIONS
 from riskloom.sources.warehouse import Warehouse
 
 
 def options_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, day: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    day: date | None = None,
+    tickers: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Upsert volume, skew, volatility rank and gamma signals for one day or all, and return the table."""
+    """Upsert volume, skew, volatility rank and gamma signals, and return the table.
+
+    ``day`` and ``tickers`` narrow the work; the rows of other days and tickers stay as they are.
+    """
     warehouse = Warehouse(spark, data_dir, out_dir)
+    chains = warehouse.landed(OPTION_CHAINS)
+    if day is not None:
+        chains = chains.where(F.col("date") == day)
+    if tickers is not None:
+        chains = chains.where(F.col("ticker").isin(*tickers))
+    return upsert_option_rows(warehouse, options.daily_features(chains))
 
-    def chosen_days(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("date") == day) if day else rows
 
+def upsert_option_rows(warehouse: Warehouse, features: DataFrame) -> DataFrame:
+    """Bring some rows of the silver options table up to date, and return the table."""
     table = warehouse.table(OPTIONS)
-    table.upsert(options.daily_features(chosen_days(warehouse.landed(OPTION_CHAINS))), chosen_days)
+    if table.exists():
+        with cached(features):
+            table.upsert(features, touched_by(features, ["ticker"], span="date"))
+    else:
+        table.upsert(features)
     return table.read()
 
 
@@ -32,7 +53,7 @@ def nearest_expiry(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def gamma_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report every ticker's daily gamma level, volatility rank, put/call ratio and signal, newest first."""
-    return options.gamma_summary(layers.option_rows(Warehouse(spark, data_dir, out_dir)))
+    return options.gamma_summary(silver.option_rows(Warehouse(spark, data_dir, out_dir)))
 
 
 def options_term_structure(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import indicators, prices
 from riskloom.operators.keyed import listed
-from riskloom.plans import layers
+from riskloom.operators.scopes import Scope
+from riskloom.plans import layers, silver
 from riskloom.settings import DEFAULT_RUN_DATE
 from riskloom.sources import schemas
 from riskloom.sources.history import LONG_PRICE_HISTORY, SHORT_PRICE_HISTORY, CsvHistory
@@ -18,13 +19,18 @@ from riskloom.sources.warehouse import Warehouse
 def technical_indicators(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, tickers: Sequence[str] | None = None
 ) -> DataFrame:
-    """Add twelve indicators per stored bar to the silver table, revising no row, and return the table."""
+    """Add twelve indicators per stored bar to the silver table, revising no row, and return the table.
+
+    A run over all tickers reads only the bars that are new since the last one, and the history of those tickers whose
+    new bars are late.
+    """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    bars = layers.bars(warehouse)
-    if tickers is not None:
-        bars = bars.where(F.col("ticker").isin(*tickers))
     table = warehouse.table(schemas.INDICATORS)
-    table.insert(indicators.technical_indicators(bars))
+    if tickers is None:
+        silver.extend_indicators(warehouse)
+    else:
+        chosen = Scope(lambda rows: rows.where(F.col("ticker").isin(*tickers)))
+        table.insert(indicators.technical_indicators(chosen(layers.bars(warehouse))), chosen)
     return table.read()
 
 
@@ -38,7 +44,7 @@ def price_series(
 
 def indicator_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report each ticker's row count and mean strength, volatility, true range and return."""
-    return indicators.summary(layers.indicator_rows(Warehouse(spark, data_dir, out_dir)))
+    return indicators.summary(silver.indicator_rows(Warehouse(spark, data_dir, out_dir)))
 
 
 def indicator_run_stats(
@@ -51,7 +57,7 @@ def indicator_run_stats(
 
 def indicator_signals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the days on which a ticker turns overbought or oversold, changes trend or leaves its bands."""
-    return indicators.signals(layers.indicator_rows(Warehouse(spark, data_dir, out_dir)))
+    return indicators.signals(silver.indicator_rows(Warehouse(spark, data_dir, out_dir)))
 
 
 def indicator_period_sweep(
@@ -69,11 +75,19 @@ def atr_trailing_stop(
 
 
 def backfill_five_years(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    run_date: date = DEFAULT_RUN_DATE,
+    tickers: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Write five years of the watchlist's bars as the CSV history of the training set, and read it back."""
+    """Write five years of the watchlist's bars as the CSV history of the training set, and read it back.
+
+    With ``tickers`` only their rows are replaced.
+    """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    return _backfill(warehouse, LONG_PRICE_HISTORY, run_date - layers.LONG_HISTORY, run_date)
+    return _backfill(warehouse, LONG_PRICE_HISTORY, run_date - layers.LONG_HISTORY, run_date, tickers)
 
 
 def backfill_six_months(
@@ -83,10 +97,14 @@ def backfill_six_months(
     *,
     start: date | None = None,
     end: date = DEFAULT_RUN_DATE,
+    tickers: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Write a short CSV history without opening prices, by default of 180 days, and read it back."""
+    """Write a short CSV history without opening prices, by default of 180 days, and read it back.
+
+    With ``tickers`` only their rows are replaced.
+    """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    return _backfill(warehouse, SHORT_PRICE_HISTORY, start or end - layers.SHORT_HISTORY, end)
+    return _backfill(warehouse, SHORT_PRICE_HISTORY, start or end - layers.SHORT_HISTORY, end, tickers)
 
 
 def bar_gaps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -105,6 +123,10 @@ def price_restatements(spark: SparkSession, data_dir: str, out_dir: str | None =
     return prices.restatements(layers.bars(warehouse), warehouse.landed(schemas.PRICE_DOWNLOADS))
 
 
-def _backfill(warehouse: Warehouse, history: CsvHistory, start: date, end: date) -> DataFrame:
-    history.write(warehouse, layers.downloaded_history(warehouse, start, end))
-    return history.read(warehouse.spark, history.folder(warehouse))
+def _backfill(
+    warehouse: Warehouse, history: CsvHistory, start: date, end: date, tickers: Sequence[str] | None
+) -> DataFrame:
+    chosen = layers.watchlist(warehouse, tickers)
+    rows = layers.downloaded_history(warehouse, chosen, start, end)
+    history.write(warehouse, rows, None if tickers is None else chosen)
+    return history.stored(warehouse)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import neighbors, risk, sentiment
 from riskloom.operators.keyed import latest_per_key, listed
-from riskloom.plans import layers
+from riskloom.plans import layers, silver
 from riskloom.settings import DEFAULT_RUN_DATE, MARKET_TICKER
 from riskloom.sources.warehouse import Warehouse
 
@@ -31,12 +31,12 @@ def risk_snapshot(
 
     lines = layers.watchlist(warehouse).select("ticker")
     for part in (
-        newest(layers.indicator_rows(warehouse), "bar_date", "rsi_14", "volatility_20d", "atr"),
+        newest(silver.indicator_rows(warehouse), "bar_date", "rsi_14", "volatility_20d", "atr"),
         newest(sentiment.daily_report(layers.scored_news(warehouse)), "news_date", "daily_sentiment", "num_articles"),
-        newest(layers.option_rows(warehouse), "options_date", "iv_rank", "gamma_signal"),
+        newest(silver.option_rows(warehouse), "options_date", "iv_rank", "gamma_signal"),
     ):
         lines = lines.join(part, "ticker", "left")
-    regime = layers.macro_rows(warehouse).where(known).agg(F.max_by("market_regime", "date"))
+    regime = silver.macro_rows(warehouse).where(known).agg(F.max_by("market_regime", "date"))
     return lines.withColumn("market_regime", regime.scalar())
 
 
@@ -58,6 +58,14 @@ def portfolio_var(
     return risk.portfolio_var(listed(layers.bars(warehouse), layers.watchlist(warehouse, tickers)))
 
 
+def risk_contributions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, tickers: Sequence[str] | None = None
+) -> DataFrame:
+    """Split each day's value-at-risk of the watchlist portfolio among its tickers: which drive it, which hedge it."""
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    return risk.risk_contributions(listed(layers.bars(warehouse), layers.watchlist(warehouse, tickers)))
+
+
 def market_beta(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Measure every ticker's sensitivity to the market fund and its correlation with it."""
     return risk.market_beta(layers.bars(Warehouse(spark, data_dir, out_dir)), MARKET_TICKER)
@@ -74,11 +82,17 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def approx_correlated_tickers(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, days: int = 60, count: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    days: int = 60,
+    count: int = 5,
+    recall: float = neighbors.RECALL,
 ) -> DataFrame:
-    """Find for every ticker the others whose recent returns move most like its own."""
+    """Find for every ticker the others whose recent returns move most like its own, each with chance ``recall``."""
     bars = layers.bars(Warehouse(spark, data_dir, out_dir))
-    return neighbors.most_correlated(neighbors.return_profiles(bars, MARKET_TICKER, days), count)
+    return neighbors.most_correlated(neighbors.return_profiles(bars, MARKET_TICKER, days), count, recall)
 
 
 def sentiment_return_correlation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -91,10 +105,10 @@ def sentiment_return_correlation(spark: SparkSession, data_dir: str, out_dir: st
 def gamma_signal_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare next-day returns and risk across the option gamma levels and signals."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    return risk.by_gamma_signal(risk.var_target(layers.bars(warehouse)), layers.option_rows(warehouse))
+    return risk.by_gamma_signal(risk.var_target(layers.bars(warehouse)), silver.option_rows(warehouse))
 
 
 def regime_risk_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare next-day returns and risk of all tickers across the market regimes."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    return risk.by_regime(risk.var_target(layers.bars(warehouse)), layers.macro_rows(warehouse))
+    return risk.by_regime(risk.var_target(layers.bars(warehouse)), silver.macro_rows(warehouse))

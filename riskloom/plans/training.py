@@ -9,11 +9,13 @@ from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskloom.models import boosting, tails, validation
-from riskloom.models.boosting import PREDICTION, Boosting, with_split
-from riskloom.models.registry import Registry
+from riskloom.models import boosting, stress, tails, validation
+from riskloom.models.boosting import PREDICTION, Boosting, Split
+from riskloom.models.registry import IN_SERVICE, REJECTED, Registry
 from riskloom.operators import panel
 from riskloom.operators.panel import FEATURES, LABEL, TECHNICAL, feature_names
 from riskloom.plans import layers
@@ -75,7 +77,7 @@ def train_test_split(
     cutoff: date | None = None,
 ) -> DataFrame:
     """Split the training set into train and test rows: at random but repeatably, or at a cutoff date."""
-    return with_split(training_labels(Warehouse(spark, data_dir, out_dir), run_date), test_share, seed, cutoff)
+    return Split(test_share, seed, cutoff).of(training_labels(Warehouse(spark, data_dir, out_dir), run_date))
 
 
 def training_run(
@@ -86,9 +88,62 @@ def training_run(
     version: str = VERSION,
     run_date: date = DEFAULT_RUN_DATE,
     trees: int = DEPLOYED.trees,
+    test_share: float = 0.2,
+    seed: int = SEED,
+    cutoff: date | None = None,
+) -> DataFrame:
+    """Fit, evaluate, save and register the model, and return its metadata. A taken version stays as it is.
+
+    The rows are split as by ``train_test_split``.
+    """
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    return ensure_model(warehouse, version, run_date, trees, Split(test_share, seed, cutoff)).metadata(version)
+
+
+def retrain_and_promote(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    version: str = "v1.1",
+    run_date: date = DEFAULT_RUN_DATE,
+    trees: int = DEPLOYED.trees,
+    test_share: float | None = None,
+    seed: int = SEED,
+    cutoff: date | None = None,
 ) -> DataFrame:
-    """Fit, evaluate, save and register the model, and return its metadata. A taken version stays as it is."""
-    return ensure_model(Warehouse(spark, data_dir, out_dir), version, run_date, trees).metadata(version)
+    """Fit a new version, deploy it only if it beats the one in use on rows neither has seen, and list all versions.
+
+    It is tested on the rows from ``cutoff`` on, by default the current quarter, or else on a random ``test_share``. If
+    no version is in use, a first one is fitted on the time before the previous quarter. Without rows to fit or to test
+    on, nothing is registered.
+    """
+    warehouse, learner = Warehouse(spark, data_dir, out_dir), replace(DEPLOYED, trees=trees)
+    split = Split(cutoff=cutoff or quarter_start(run_date)) if test_share is None else Split(test_share, seed, cutoff)
+    matrix, registry = saved_training_set(warehouse, run_date), Registry(warehouse)
+    rows, features = split.of(matrix), feature_names(matrix)
+
+    def judge(challenger: PipelineModel) -> str:
+        rival = registry.in_use()
+        fair = rows.where(split.is_test() & registry.is_unseen(rival))
+        models = challenger, registry.load(rival)
+        own, other = (boosting.regression_metrics(boosting.predict(model, fair)).first().rmse for model in models)
+        log.info("On rows that neither has seen, %s has an rmse of %s and %s of %s", version, own, rival, other)
+        return IN_SERVICE if own is not None and own < other else REJECTED
+
+    def has_both_sides(marked: DataFrame) -> bool:
+        return marked.select("split").distinct().count() == 2
+
+    if not registry.in_use():
+        older = Split(cutoff=quarter_start(split.cutoff or run_date, 1))
+        first_rows = older.of(matrix.where(~older.is_test() | split.is_test()))
+        if has_both_sides(first_rows):
+            registry.register(VERSION, run_date, first_rows, features, learner, older)
+    if registry.in_use() and has_both_sides(rows):
+        registry.register(version, run_date, rows, features, learner, split, judge)
+
+    shown = "model_version", "cutoff_date", "train_rows", "test_rows", "baseline_rmse", "rmse", "mape AS mae", "status"
+    return registry.cards().selectExpr(*shown).withColumn("in_use", F.col("model_version") == registry.in_use())
 
 
 def predict_var(
@@ -96,14 +151,15 @@ def predict_var(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    version: str = VERSION,
+    version: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
-    """Load a saved model and score every row of the training set with it."""
+    """Load a saved model, by default the one in use, and score every row of the training set with it."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    model = ensure_model(warehouse, version, run_date).load(version)
-    scored = boosting.predict(model, with_split(saved_training_set(warehouse, run_date)))
-    return scored.select(*TICKER_DAY, LABEL, "split", PREDICTION)
+    registry, version = _chosen_model(warehouse, version, run_date)
+    side = F.when(registry.is_unseen(version), "test").otherwise("train").alias("split")
+    scored = boosting.predict(registry.load(version), saved_training_set(warehouse, run_date))
+    return scored.select(*TICKER_DAY, LABEL, side, PREDICTION)
 
 
 def feature_importance(
@@ -111,11 +167,29 @@ def feature_importance(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    version: str = VERSION,
+    version: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+) -> DataFrame:
+    """Show the twenty features that a saved model, by default the one in use, splits on most often."""
+    registry, version = _chosen_model(Warehouse(spark, data_dir, out_dir), version, run_date)
+    return registry.importances(version)
+
+
+def macro_stress_test(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    version: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    scenario_dates: Sequence[date] | None = None,
 ) -> DataFrame:
-    """Show the twenty features that a saved model splits on most often."""
-    return ensure_model(Warehouse(spark, data_dir, out_dir), version, run_date).importances(version)
+    """Forecast every ticker's risk under the macro conditions of some days, by default the most extreme on record."""
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    registry, version = _chosen_model(warehouse, version, run_date)
+    context = layers.feature_context(warehouse)
+    newest = panel.newest_rows(panel.prepared_panel(layers.merged_bars(warehouse, run_date), context))
+    return stress.stress_test(registry.load(version), newest, stress.scenarios(context.macro, scenario_dates or None))
 
 
 def model_registry(
@@ -131,7 +205,7 @@ def model_registry(
     A release under a version that is taken changes nothing.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    rows, registry = with_split(saved_training_set(warehouse, run_date)), Registry(warehouse)
+    rows, registry = Split().of(saved_training_set(warehouse, run_date)), Registry(warehouse)
     for release in releases:
         registry.register(release.version, release.training_date, rows, FEATURE_SETS[release.feature_set], STUDY)
     return registry.overview()
@@ -154,8 +228,9 @@ def overfitting_check(
         spark,
         [
             partial(ensure_model, warehouse, version, run_date, trees),
-            partial(validation.cross_validate, rows, feature_names(rows), replace(DEPLOYED, trees=trees)),
+            partial(validation.cross_validate, rows, feature_names(rows), replace(DEPLOYED, trees=trees), other_fits=1),
         ],
+        at_most=boosting.concurrent_fits(rows),
     )
     if with_curve:
         for point in learning_curve(spark, data_dir, warehouse.out_dir).orderBy("sample_size").collect():
@@ -238,15 +313,23 @@ def quantile_var_model(
     )
 
 
-def ensure_model(warehouse: Warehouse, version: str, run_date: date, trees: int = DEPLOYED.trees) -> Registry:
+def ensure_model(
+    warehouse: Warehouse, version: str, run_date: date, trees: int = DEPLOYED.trees, split: Split = Split()
+) -> Registry:
     """The registry, in which the version is trained on the saved training set if it isn't there."""
     registry = Registry(warehouse)
     if not registry.has(version):
         rows = saved_training_set(warehouse, run_date)
-        registry.register(version, run_date, with_split(rows), feature_names(rows), replace(DEPLOYED, trees=trees))
+        registry.register(version, run_date, split.of(rows), feature_names(rows), replace(DEPLOYED, trees=trees), split)
     return registry
 
 
+def _chosen_model(warehouse: Warehouse, version: str | None, run_date: date) -> tuple[Registry, str]:
+    """The registry and the named version, else the one in use, else a first one."""
+    version = version or Registry(warehouse).in_use() or VERSION
+    return ensure_model(warehouse, version, run_date), version
+
+
 def quarter_start(day: date, quarters_back: int = 0) -> date:
     """The first day of the calendar quarter of ``day``, or of an earlier one."""
     year, quarter = divmod(day.year * 4 + (day.month - 1) // 3 - quarters_back, 4)

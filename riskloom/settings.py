@@ -15,3 +15,7 @@ SEED = 42
 
 # The grain of nearly every table.
 TICKER_DAY = ["ticker", "date"]
+
+# The session settings that bound a micro-batch of files and of Kafka messages, with their defaults.
+BATCH_BYTES = ("spark.riskloom.batchBytes", str(32 << 30))
+BATCH_MESSAGES = ("spark.riskloom.batchMessages", str(100_000_000))

@@ -27,14 +27,15 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
-def _number(folder: str) -> int:
+def write_number(folder: str) -> int:
+    """The number of a folder, which orders the writes under one path."""
     return int(folder.rpartition("/")[2].partition("-")[0])
 
 
 def finished_writes(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> list[str]:
     """The complete folders under ``path``, oldest first."""
     markers = glob(spark, f"{path}/[0-9]*-*/{marker}")
-    return sorted((found.removesuffix(f"/{marker}") for found in markers), key=_number)
+    return sorted((found.removesuffix(f"/{marker}") for found in markers), key=write_number)
 
 
 def latest_write(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> str | None:
@@ -45,5 +46,11 @@ def latest_write(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> st
 
 def next_write(spark: SparkSession, path: str, kind: str = "full") -> str:
     """A new folder under ``path``, numbered after all others, finished or not."""
-    last = max(map(_number, glob(spark, f"{path}/[0-9]*-*")), default=0)
+    last = max(map(write_number, glob(spark, f"{path}/[0-9]*-*")), default=0)
     return f"{path}/{last + 1:06d}-{kind}"
+
+
+def mark(spark: SparkSession, path: str, kind: str) -> None:
+    """Add a finished folder without data, which records that a step has been reached."""
+    file_system, marker = locate(spark, f"{next_write(spark, path, kind)}/_SUCCESS")
+    file_system.create(marker, False).close()

@@ -1,11 +1,13 @@
-"""CSV histories and the saved training set. Each is replaced whole by its next write."""
+"""CSV histories and the saved training set."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.sources.folders import exists, latest_write, next_write
+from riskloom.sources.feeds import announce
+from riskloom.sources.folders import exists, finished_writes, latest_write, next_write, write_number
 from riskloom.sources.schemas import MACRO_HISTORY
 from riskloom.sources.tables import read_parquet
 from riskloom.sources.warehouse import Warehouse
@@ -16,32 +18,75 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Line breaks in a text are percent-encoded, so that every line is a record and a file can be read in many parts.
+_LINE_ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
 
 
 @dataclass(frozen=True)
 class CsvHistory:
-    """A CSV export. ``schema`` spells the header; DataFrames use the same names in lower case."""
+    """A CSV export: its last whole write, and later writes that each replace the rows of some tickers.
+
+    ``schema`` spells the header; DataFrames use the same names in lower case.
+    """
 
     name: str
     schema: str
 
-    def write(self, warehouse: Warehouse, rows: DataFrame) -> None:
-        """Replace the history."""
+    def write(self, warehouse: Warehouse, rows: DataFrame, tickers: DataFrame | None = None) -> None:
+        """Replace the whole history, or only the rows of some tickers, even with none."""
         header = read_parquet(warehouse.spark, self.schema).columns
-        folder = next_write(warehouse.spark, warehouse.path("history", self.name))
-        rows.select(*map(str.lower, header)).toDF(*header).write.csv(folder, **_CSV_DIALECT)
-
-    def folder(self, warehouse: Warehouse) -> str | None:
-        """Where the current files are, if the history has been written."""
-        return latest_write(warehouse.spark, warehouse.path("history", self.name))
+        lines = _replace_in_texts(rows.select(*map(str.lower, header)), _LINE_ESCAPES).toDF(*header)
+        if tickers is None:
+            lines.write.csv(next_write(warehouse.spark, self._path(warehouse)), **_CSV_DIALECT)
+        else:
+            folder = next_write(warehouse.spark, self._path(warehouse), "tickers")
+            lines.write.csv(f"{folder}/rows", **_CSV_DIALECT)
+            tickers.select("ticker").write.parquet(f"{folder}/tickers")
+
+    def is_whole(self, warehouse: Warehouse) -> bool:
+        """Whether the history has ever been written for all tickers."""
+        return latest_write(warehouse.spark, self._path(warehouse)) is not None
+
+    def stored(self, warehouse: Warehouse) -> DataFrame:
+        """The rows written so far."""
+        rows = self.read(warehouse.spark, latest_write(warehouse.spark, self._path(warehouse)))
+        for folder, tickers in self._revisions(warehouse):
+            rows = rows.join(tickers, "ticker", "left_anti").unionByName(self.read(warehouse.spark, f"{folder}/rows"))
+        return rows
+
+    def uncovered(self, warehouse: Warehouse, tickers: DataFrame) -> DataFrame:
+        """Those of some tickers for which the history has never been written."""
+        for _, written in self._revisions(warehouse):
+            tickers = tickers.join(written, "ticker", "left_anti")
+        return tickers.limit(0) if self.is_whole(warehouse) else tickers
 
     def read(self, spark: SparkSession, path: str | None) -> DataFrame:
         """Read a file or folder in this layout. A missing one is an empty history."""
         if path is None or not exists(spark, path):
             return read_parquet(spark, self.schema.lower())
-        rows = spark.read.csv(path, self.schema, multiLine=True, **_CSV_DIALECT)
+        rows = spark.read.csv(path, self.schema, **_CSV_DIALECT)
         # The only text is the ticker, which is never null: an empty field is the empty ticker.
-        return rows.toDF(*map(str.lower, rows.columns)).fillna("")
+        rows = rows.toDF(*map(str.lower, rows.columns)).fillna("")
+        return _replace_in_texts(rows, tuple(pair[::-1] for pair in reversed(_LINE_ESCAPES)))
+
+    def _path(self, warehouse: Warehouse) -> str:
+        return warehouse.path("history", self.name)
+
+    def _revisions(self, warehouse: Warehouse) -> list[tuple[str, DataFrame]]:
+        """The folder and the tickers of each write since the last whole one."""
+        whole = latest_write(warehouse.spark, self._path(warehouse))
+        return [
+            (folder, read_parquet(warehouse.spark, "ticker string", f"{folder}/tickers"))
+            for folder in finished_writes(warehouse.spark, self._path(warehouse), "tickers/_SUCCESS")
+            if whole is None or write_number(folder) > write_number(whole)
+        ]
+
+
+def _replace_in_texts(rows: DataFrame, pairs: tuple[tuple[str, str], ...]) -> DataFrame:
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.withColumns(
+        {name: reduce(lambda text, pair: F.replace(text, *map(F.lit, pair)), pairs, F.col(name)) for name in texts}
+    )
 
 
 LONG_PRICE_HISTORY = CsvHistory(
@@ -66,6 +111,7 @@ def save_dataset(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet dataset under ``path`` and read it back. Column order is kept."""
     folder = next_write(rows.sparkSession, path)
     rows.write.parquet(folder)
+    announce(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

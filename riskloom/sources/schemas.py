@@ -5,11 +5,12 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its columns as Spark DDL, and the key under which it is written."""
+    """A table's name, its columns as Spark DDL, its key, and the column by whose quarter it is partitioned."""
 
     name: str
     schema: str
     keys: tuple[str, ...] = ()
+    dated_by: str | None = None
 
 
 # What the collectors land.
@@ -65,13 +66,17 @@ BARS = TableSpec(
     "id bigint, ticker string, date date, open double, high double, low double, close double, volume bigint, "
     "ingested_at timestamp_ntz",
     ("ticker", "date"),
+    "date",
 )
 # The arrival time is part of these keys because two transports may hand out the same position.
-QUARANTINE = TableSpec("quarantine", f"{TOPIC_MESSAGES.schema}, reason string", (*TOPIC_MESSAGES.keys, "arrived_at"))
+QUARANTINE = TableSpec(
+    "quarantine", f"{TOPIC_MESSAGES.schema}, reason string", (*TOPIC_MESSAGES.keys, "arrived_at"), "arrived_at"
+)
 MESSAGE_OUTCOMES = TableSpec(
     "message_outcomes",
     "topic string, partition_no bigint, offset_no bigint, arrived_at timestamp_ntz, outcome string",
     QUARANTINE.keys,
+    "arrived_at",
 )
 FAILED_RESPONSES = TableSpec(
     "failed_responses",
@@ -92,8 +97,17 @@ INDICATOR_VALUES = (
     "bb_low double, bb_position double, atr double, volatility_20d double, returns_1d double, returns_5d double"
 )
 INDICATORS = TableSpec(
-    "silver_technical_indicators", f"ticker string, date date, {INDICATOR_VALUES}", ("ticker", "date")
+    "silver_technical_indicators", f"ticker string, date date, {INDICATOR_VALUES}", ("ticker", "date"), "date"
+)
+# Each ticker's newest indicators, with the running averages and the last bars from which the next ones follow.
+INDICATOR_STATES = TableSpec(
+    "indicator_states",
+    f"ticker string, date date, num_bars bigint, {INDICATOR_VALUES}, mean_rise double, mean_fall double, "
+    "fast_mean double, slow_mean double, recent array<struct<date: date, high: double, low: double, close: double>>",
+    ("ticker",),
 )
+# The highest id and the number of the stored bars each time that all of them had their indicators.
+INDICATOR_COVERAGE = TableSpec("indicator_coverage", "id bigint, num_rows bigint", ("id", "num_rows"))
 # The highest bar id that each revision of the indicators has taken into account.
 INDICATOR_REVISIONS = TableSpec("indicator_revisions", "id bigint", ("id",))
 MACRO = TableSpec(
@@ -108,6 +122,7 @@ OPTIONS = TableSpec(
     "iv_percentile double, puts_volume bigint, calls_volume bigint, put_call_ratio double, put_skew double, "
     "gamma_signal string",
     ("ticker", "date"),
+    "date",
 )
 
 # Gold: the model registry. A version's first rows stay.

@@ -7,29 +7,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.operators.keyed import latest_per_key
-from riskloom.operators.scopes import Scope, everything
-from riskloom.sources.folders import finished_writes, next_write
+from riskloom.operators.scopes import Scope, everything, quarter_of
+from riskloom.settings import BATCH_BYTES
+from riskloom.sources.feeds import announce, file_stream
+from riskloom.sources.folders import finished_writes, glob, next_write, write_number
 from riskloom.sources.schemas import TableSpec
 
-_FULL, _INSERT, _UPSERT = "full", "insert", "upsert"
+_FULL, _ADOPTED, _INSERT, _UPSERT = "full", "landed-full", "insert", "upsert"
 
 
-def read_parquet(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
+def read_parquet(spark: SparkSession, schema: str, *paths: str, **options: object) -> DataFrame:
     """Read Parquet with a declared schema. Without paths the result is empty, and the planner knows it."""
     if paths:
-        return spark.read.schema(schema).parquet(*paths)
+        return spark.read.schema(schema).parquet(*paths, **options)
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
 
 
 def stream_parquet(spark: SparkSession, schema: str, pattern: str) -> DataFrame:
-    """The Parquet files that match a pattern, present and future, as a stream."""
-    # By default a file is passed over if it is dated a week before the newest, as a restored backfill may be.
-    return spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(pattern)
+    """The Parquet files that match a pattern, present and future, as a stream of batches of bounded size."""
+    return file_stream(spark, schema).option("maxBytesPerTrigger", spark.conf.get(*BATCH_BYTES)).parquet(pattern)
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table made of one full write and the inserts and upserts after it.
+    """A table made of one full write and the inserts and upserts after it, each partitioned by quarter if it is dated.
 
     An insert or upsert stores only the rows that it changes, never the whole table again, and repeating it
     changes nothing. The rows given to one write must have distinct, non-null keys.
@@ -46,30 +47,32 @@ class Table:
         """Whether anything has been written."""
         return bool(self._live_writes())
 
-    def has_rows(self) -> bool:
-        """Whether the table has been filled, and not merely created."""
-        return self.exists() and not self._scan(self._live_writes()).isEmpty()
-
-    def create(self, rows: DataFrame | None = None) -> "Table":
-        """Create the table from ``rows``, or empty. An existing table is left as it is."""
+    def create(self, rows: DataFrame | None = None, landed: bool = False) -> "Table":
+        """Create the table empty or from ``rows``, which may be a ``landed`` input. An existing one stays as it is."""
         if not self.exists():
-            self._write(self._scan([]) if rows is None else rows, _FULL)
+            self._write(self._scan([]) if rows is None else rows, _ADOPTED if landed else _FULL)
         return self
 
     def read(self, scope: Scope = everything) -> DataFrame:
         """The current rows."""
         keys, writes = list(self.spec.keys), self._live_writes()
-        plain = scope(self._scan([write for write in writes if not write.endswith(_UPSERT)]))
-        upserts = [write for write in writes if write.endswith(_UPSERT)]
+        plain = scope(self._scan(self._folders([write for write in writes if not write.endswith(_UPSERT)], scope)))
+        upserts = [own for write in writes if write.endswith(_UPSERT) and (own := self._folders([write], scope))]
         if not upserts:
             return plain
         # An insert never meets a stored key, so an upserted row is always the newer of the two.
         revised = self._latest_versions(upserts, scope)
         return plain.join(revised, keys, "left_anti").unionByName(revised).select(*plain.columns)
 
-    def stream_inserts(self) -> DataFrame:
-        """The rows that are inserted after the table's creation, as a stream. A retried write may come twice."""
-        return stream_parquet(self.spark, self.spec.schema, f"{self.path}/*-{_INSERT}")
+    def starting_rows(self) -> DataFrame:
+        """The rows that the table was created with."""
+        return self._scan([write for write in finished_writes(self.spark, self.path)[:1] if write.endswith(_FULL)])
+
+    def additions(self) -> list[int]:
+        """The numbers of the writes with rows that are in no landed input and in no earlier write."""
+        writes = finished_writes(self.spark, self.path)
+        own_start = [write for write in writes[:1] if not write.endswith(_ADOPTED)]
+        return [write_number(write) for write in writes if write.endswith(_INSERT) or write in own_start]
 
     def absent(self, rows: DataFrame, scope: Scope = everything) -> DataFrame:
         """Those of ``rows`` whose key isn't stored."""
@@ -86,40 +89,51 @@ class Table:
     def upsert(self, rows: DataFrame, scope: Scope = everything) -> DataFrame:
         """Replace or add whole rows, nulls included, and return those that differ from what was stored."""
         if self.exists():
-            stored = self.read(scope)
-            whole_row = F.struct(*stored.columns).alias("_row")
-            rows = rows.select(whole_row).join(stored.select(whole_row), "_row", "left_anti").select("_row.*")
+            rows, stored = self._declared(rows), self.read(scope)
+            # A hash passes over nulls, so it is also told where they are.
+            content = F.xxhash64(*stored.columns, *map(F.isnull, stored.columns)).alias("_content")
+            known = stored.select(*self.spec.keys, content)
+            rows = rows.select("*", content).join(known, known.columns, "left_anti")
         return self._write(rows, _UPSERT)
 
     def compact(self) -> DataFrame:
-        """Rewrite the table as one folder, after which the earlier ones are no longer read.
-
-        Rows are ordered by the month of their first time column, if any, and then by key, so that filters on
-        either let Parquet skip most of the table.
-        """
-        rows = self.read()
-        months = [F.trunc(name, "month") for name, kind in rows.dtypes if kind in ("date", "timestamp_ntz")]
-        order = [*months[:1], *self.spec.keys]
-        return self._write(rows.repartitionByRange(*order).sortWithinPartitions(*order), _FULL)
+        """Rewrite the table as one folder in key order, after which the earlier ones are no longer read."""
+        rows, keys = self.read(), self.spec.keys
+        return self._write(rows if self.spec.dated_by else rows.repartitionByRange(*keys).sortWithinPartitions(*keys))
 
     def _live_writes(self) -> list[str]:
         writes = finished_writes(self.spark, self.path)
         start = max((index for index, write in enumerate(writes) if write.endswith(_FULL)), default=0)
         return writes[start:]
 
-    def _scan(self, writes: list[str]) -> DataFrame:
-        return read_parquet(self.spark, self.spec.schema, *writes)
+    def _folders(self, writes: list[str], scope: Scope) -> list[str]:
+        """The writes, or only those of their partitions that a scope touches."""
+        if self.spec.dated_by is None or scope.dated_by != self.spec.dated_by:
+            return writes
+        wanted = f"quarter={{{','.join(scope.quarters)}}}"
+        return [folder for write in writes for folder in glob(self.spark, f"{write}/{wanted}")]
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return read_parquet(self.spark, self.spec.schema, *folders, recursiveFileLookup=True)
 
-    def _latest_versions(self, upserts: list[str], scope: Scope) -> DataFrame:
+    def _latest_versions(self, upserts: list[list[str]], scope: Scope) -> DataFrame:
+        versions = self._scan([folder for folders in upserts for folder in folders])
         if len(upserts) == 1:
-            return scope(self._scan(upserts))
-        folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
-        write_no = F.substring_index(folder_and_file, "-", 1).cast("long")
-        versions = scope(self._scan(upserts).withColumn("_write", write_no))
-        return latest_per_key(versions, self.spec.keys, "_write").drop("_write")
-
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        folder = next_write(self.spark, self.path, kind)
+            return scope(versions)
+        write_no = F.regexp_extract("_metadata.file_path", rf".*/(\d+)-{_UPSERT}/", 1).cast("long")
+        return latest_per_key(scope(versions.withColumn("_write", write_no)), self.spec.keys, "_write").drop("_write")
+
+    def _declared(self, rows: DataFrame) -> DataFrame:
         declared = StructType.fromDDL(self.spec.schema)
-        rows.selectExpr(*declared.names).to(declared).write.parquet(folder)
+        return rows.selectExpr(*declared.names).to(declared)
+
+    def _write(self, rows: DataFrame, kind: str = _FULL) -> DataFrame:
+        folder, rows = next_write(self.spark, self.path, kind), self._declared(rows)
+        if self.spec.dated_by:
+            # Rebalancing gathers each quarter into few files, and splits one that is too large for a task.
+            dated = rows.withColumn("quarter", quarter_of(self.spec.dated_by)).hint("rebalance", "quarter")
+            dated.sortWithinPartitions("quarter", *self.spec.keys).write.parquet(folder, partitionBy="quarter")
+        else:
+            rows.write.parquet(folder)
+        announce(self.spark, self.path)
         return self._scan([folder])

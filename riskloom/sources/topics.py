@@ -9,8 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.settings import BATCH_MESSAGES
+from riskloom.sources.folders import glob
 from riskloom.sources.schemas import TOPIC_MESSAGES
-from riskloom.sources.tables import stream_parquet
+from riskloom.sources.tables import read_parquet, stream_parquet
 from riskloom.sources.warehouse import Warehouse
 
 
@@ -27,7 +29,14 @@ class FolderTopics:
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         """The topics as one stream, from the earliest message."""
-        return stream_parquet(spark, TOPIC_MESSAGES.schema, f"{self.path}/{{{','.join(topics)}}}")
+        return stream_parquet(spark, TOPIC_MESSAGES.schema, self._pattern(topics))
+
+    def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
+        """All messages that the topics hold now."""
+        return read_parquet(spark, TOPIC_MESSAGES.schema, *glob(spark, self._pattern(topics)))
+
+    def _pattern(self, topics: Sequence[str]) -> str:
+        return f"{self.path}/{{{','.join(topics)}}}"
 
 
 @dataclass(frozen=True)
@@ -43,8 +52,15 @@ class KafkaTopics:
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         """The topics as one stream, from the earliest message."""
-        reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
-        return from_kafka_records(reader.load(subscribe=",".join(topics), startingOffsets="earliest"))
+        reader = spark.readStream.option("maxOffsetsPerTrigger", spark.conf.get(*BATCH_MESSAGES))
+        return from_kafka_records(reader.load(format="kafka", **self._options(topics)))
+
+    def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
+        """All messages that the topics hold now."""
+        return from_kafka_records(spark.read.load(format="kafka", **self._options(topics)))
+
+    def _options(self, topics: Sequence[str]) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, "subscribe": ",".join(topics), "startingOffsets": "earliest"}
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

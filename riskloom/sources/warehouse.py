@@ -49,19 +49,20 @@ class Warehouse:
         # A stream refuses the path of a single file but takes a pattern, which matches a folder too.
         return stream_parquet(self.spark, spec.schema, f"{self.data_dir}/{{{spec.name}.parquet}}")
 
-    def arrivals(self, spec: TableSpec) -> DataFrame:
-        """An insert-only table as a stream: the input, and what jobs add to it. Rows may come twice."""
-        return self.stream(spec).union(self.table(spec).stream_inserts())
-
     def table(self, spec: TableSpec) -> Table:
         """An output table, which may not exist yet."""
         return Table(self.spark, self.path(spec.name), spec)
 
     def adopt(self, spec: TableSpec) -> Table:
         """An output table, created on first use from the input of the same name."""
-        return self.table(spec).create(self.landed(spec, optional=True))
+        return self.table(spec).create(self.landed(spec, optional=True), landed=True)
 
     def read(self, spec: TableSpec, optional: bool = False) -> DataFrame:
         """The newest state of a table: the output if a job has written it, else the input."""
         table = self.table(spec)
         return table.read() if table.exists() else self.landed(spec, optional)
+
+    def starting_rows(self, spec: TableSpec) -> DataFrame:
+        """A table as it was before any job added to it: as adopted or imported, or else the input, if there is one."""
+        table = self.table(spec)
+        return table.starting_rows() if table.exists() else self.landed(spec, optional=True)

@@ -3,41 +3,74 @@
 from collections.abc import Sequence
 from contextlib import ExitStack
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.operators import messages
 from riskloom.operators.keyed import highest_id, with_new_ids
-from riskloom.operators.messages import MESSAGE_ID, Route
+from riskloom.operators.messages import IGNORED, MESSAGE_ID, Route
 from riskloom.operators.scopes import Scope, touched_by
 from riskloom.session import cached, concurrently
+from riskloom.sources.folders import finished_writes, mark, next_write
 from riskloom.sources.schemas import MESSAGE_OUTCOMES, NEWS, QUARANTINE, SCORES
 from riskloom.sources.warehouse import Warehouse
 from riskloom.streaming.runner import for_each_batch
 
+_BATCH, _CLOSED, _SETTLED = "batch", "closed", "settled"
+
 
 class BronzeWriter:
-    """Handles micro-batches: the first valid message per key is stored and invalid ones are quarantined."""
+    """Stores the first valid message per key of a whole run, and quarantines invalid ones.
+
+    Micro-batches are only checked and put in an ``inbox``. Winners are chosen once, when the run is settled, so neither
+    the cuts nor the order of its batches matter. A row that an earlier run has stored never changes.
+    """
 
-    def __init__(self, warehouse: Warehouse, routes: Sequence[Route], keep_outcomes: bool = False):
+    def __init__(self, warehouse: Warehouse, inbox: str, routes: Sequence[Route], keep_outcomes: bool = False):
         self._warehouse = warehouse
+        self._inbox = inbox
         self._routes = routes
         self._keep_outcomes = keep_outcomes
         # Per topic: the highest id known, and the rows that may hold a higher one.
         self._ids: dict[str, tuple[int, DataFrame]] = {}
-        adoptions = [partial(warehouse.adopt, route.table) for route in routes]
-        concurrently(warehouse.spark, [*adoptions, warehouse.table(QUARANTINE).create])
 
-    def __call__(self, batch: DataFrame, batch_no: int) -> None:
+    def create_tables(self) -> None:
+        """Create the tables that are absent, from the inputs of the same name."""
+        adoptions = [partial(self._warehouse.adopt, route.table) for route in self._routes]
+        concurrently(self._warehouse.spark, [*adoptions, self._warehouse.table(QUARANTINE).create])
+
+    def receive(self, batch: DataFrame, batch_no: int) -> None:
+        """Put a micro-batch in the inbox: typed if valid, and with its raw value only if not."""
+        if any(write.endswith(_CLOSED) for write in self._unsettled()):
+            # A settlement that was stopped is finished with exactly the messages that it began with.
+            self.settle()
+        checked = messages.check(batch, self._routes)
+        checked = checked.withColumn("value", F.when(F.col("reason") != IGNORED, F.col("value")))
+        checked.write.parquet(next_write(batch.sparkSession, self._inbox, _BATCH))
+
+    def settle(self) -> None:
+        """Store or quarantine everything in the inbox."""
+        spark, batches = self._warehouse.spark, [write for write in self._unsettled() if write.endswith(_BATCH)]
+        if not batches:
+            return
+        mark(spark, self._inbox, _CLOSED)
+        checked = spark.read.parquet(*batches)
         with ExitStack() as caches:
-            checked = caches.enter_context(cached(messages.check(batch, self._routes)))
-            these_messages = touched_by(checked, MESSAGE_ID, span="arrived_at")
-            new_rows = [caches.enter_context(cached(self._new_rows(checked, route))) for route in self._routes]
+            choices = (partial(self._new_rows, checked, route) for route in self._routes)
+            scope, *chosen = concurrently(spark, [partial(touched_by, checked, MESSAGE_ID, "arrived_at"), *choices])
+            new_rows = [caches.enter_context(cached(rows)) for rows in chosen]
             if self._keep_outcomes:
                 # Outcomes go first. Were the rows stored before a stop, a replay would call them duplicates.
-                self._warehouse.table(MESSAGE_OUTCOMES).insert(messages.outcomes(checked, new_rows), these_messages)
+                self._warehouse.table(MESSAGE_OUTCOMES).insert(messages.outcomes(checked, new_rows), scope)
             writes = [partial(self._store, *pair) for pair in zip(self._routes, new_rows, strict=True)]
-            concurrently(batch.sparkSession, [*writes, partial(self._quarantine, checked, these_messages)])
+            concurrently(spark, [*writes, partial(self._quarantine, checked, scope)])
+        mark(spark, self._inbox, _SETTLED)
+
+    def _unsettled(self) -> list[str]:
+        newest_first = reversed(finished_writes(self._warehouse.spark, self._inbox))
+        return list(takewhile(lambda write: not write.endswith(_SETTLED), newest_first))
 
     def _quarantine(self, checked: DataFrame, these_messages: Scope) -> None:
         rejected = messages.rejected(checked)
@@ -45,7 +78,7 @@ class BronzeWriter:
             self._warehouse.table(QUARANTINE).insert(rejected, these_messages)
 
     def _new_rows(self, checked: DataFrame, route: Route) -> DataFrame:
-        these_keys = touched_by(messages.valid_rows(checked, route), route.table.keys, route.span)
+        these_keys = touched_by(messages.valid_rows(checked, route), route.table.keys, route.table.dated_by)
         return self._warehouse.table(route.table).absent(messages.first_arrivals(checked, route), these_keys)
 
     def _store(self, route: Route, rows: DataFrame) -> None:
@@ -72,5 +105,17 @@ def ingest(
     keep_outcomes: bool = False,
     every: int | None = None,
 ) -> None:
-    """Consume a stream of messages into the bronze tables."""
-    for_each_batch(stream, BronzeWriter(warehouse, routes, keep_outcomes), checkpoint, every)
+    """Consume a stream of messages into the bronze tables.
+
+    All waiting messages make one run, which is resumed after a stop. With ``every``, each later poll is a run too.
+    """
+    writer = BronzeWriter(warehouse, f"{checkpoint}-inbox", routes, keep_outcomes)
+    concurrently(warehouse.spark, [writer.create_tables, partial(for_each_batch, stream, writer.receive, checkpoint)])
+    writer.settle()
+
+    def poll(batch: DataFrame, batch_no: int) -> None:
+        writer.receive(batch, batch_no)
+        writer.settle()
+
+    if every:
+        for_each_batch(stream, poll, checkpoint, every)

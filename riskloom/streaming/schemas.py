@@ -1,7 +1,7 @@
 """The tables that streams keep current, and the narrow journals that they are recomputed from."""
 
 from riskloom.sources.schemas import (
-    INDICATOR_VALUES,
+    INDICATOR_STATES,
     MACRO_OBSERVATIONS,
     OPTION_CHAINS,
     OPTIONS,
@@ -9,9 +9,11 @@ from riskloom.sources.schemas import (
     TableSpec,
 )
 
+# Each url with the place of its earliest message so far. The label is null if that message can't be scored.
 LIVE_SCORES = TableSpec(
     "live_sentiment_scores",
-    "url string, ticker string, published_at timestamp_ntz, sentiment_score double, confidence double, label string",
+    "url string, ticker string, published_at timestamp_ntz, sentiment_score double, confidence double, label string, "
+    "arrived_at timestamp_ntz, partition_no bigint, offset_no bigint",
     ("url",),
 )
 LIVE_DAILY_SENTIMENT = TableSpec(
@@ -19,39 +21,36 @@ LIVE_DAILY_SENTIMENT = TableSpec(
     "ticker string, date date, num_articles bigint, daily_sentiment double, avg_confidence double, "
     "bullish_count bigint, bearish_count bigint, neutral_count bigint",
     ("ticker", "date"),
+    "date",
 )
-LIVE_INDICATORS = TableSpec(
-    "live_latest_indicators", f"ticker string, date date, num_bars bigint, {INDICATOR_VALUES}", ("ticker",)
-)
+LIVE_INDICATORS = TableSpec("live_latest_indicators", INDICATOR_STATES.schema, INDICATOR_STATES.keys)
 # The silver options table itself, with one more column that its other readers pass over.
-LIVE_OPTIONS = TableSpec(OPTIONS.name, f"{OPTIONS.schema}, fetched_at timestamp_ntz", OPTIONS.keys)
+LIVE_OPTIONS = TableSpec(OPTIONS.name, f"{OPTIONS.schema}, fetched_at timestamp_ntz", OPTIONS.keys, OPTIONS.dated_by)
 LIVE_TOPIC_ACTIVITY = TableSpec(
     "live_topic_activity",
     "topic string, partition_no bigint, hour_start timestamp_ntz, messages bigint, redeliveries bigint, "
     "payload_bytes bigint, first_offset bigint, last_offset bigint",
     ("topic", "partition_no", "hour_start"),
+    "hour_start",
 )
+# There is one such table for each saved version of the training set.
 LIVE_PREDICTIONS = TableSpec(
     "live_var_predictions", "ticker string, date date, var_95 double, predicted_var_95 double", ("ticker", "date")
 )
 
-SEEN_TEXTS = TableSpec(
-    "journals/texts",
-    "url string, ticker string, published_at timestamp_ntz, title string, description string",
-    ("url",),
-)
-SEEN_ARTICLES = TableSpec("journals/articles", "news_id bigint, ticker string, date date", ("news_id",))
+SEEN_ARTICLES = TableSpec("journals/articles", "news_id bigint, ticker string, date date", ("news_id",), "date")
 SEEN_SCORES = TableSpec("journals/scores", "news_id bigint, sentiment_score double, confidence double", ("news_id",))
 SEEN_BARS = TableSpec(
-    "journals/bars", "ticker string, date date, high double, low double, close double", ("ticker", "date")
+    "journals/bars", "ticker string, date date, high double, low double, close double", ("ticker", "date"), "date"
 )
 SEEN_CONTRACTS = TableSpec(
     "journals/contracts",
     "ticker string, date date, fetched_at timestamp_ntz, expiration date, side string, strike double, "
     "volume bigint, implied_volatility double",
     OPTION_CHAINS.keys,
+    "date",
 )
-SEEN_MARKET_CONTRACTS = TableSpec("journals/market_contracts", SEEN_CONTRACTS.schema, SEEN_CONTRACTS.keys)
+SEEN_MARKET_CONTRACTS = TableSpec("journals/market_contracts", SEEN_CONTRACTS.schema, SEEN_CONTRACTS.keys, "date")
 MARKET_VOLUMES = TableSpec(
     "journals/market_volumes", "ticker string, date date, puts_volume bigint, calls_volume bigint", OPTIONS.keys
 )
@@ -61,10 +60,10 @@ SEEN_DELIVERIES = TableSpec(
     "topic string, partition_no bigint, offset_no bigint, hour_start timestamp_ntz, bytes bigint, "
     "batch_no bigint, deliveries bigint",
     (*TOPIC_MESSAGES.keys, "batch_no"),
+    "hour_start",
 )
 
 STREAM_TABLES = (
-    LIVE_SCORES, LIVE_DAILY_SENTIMENT, LIVE_INDICATORS, LIVE_OPTIONS, LIVE_TOPIC_ACTIVITY, LIVE_PREDICTIONS,
-    SEEN_TEXTS, SEEN_ARTICLES, SEEN_SCORES, SEEN_BARS, SEEN_CONTRACTS, SEEN_MARKET_CONTRACTS, MARKET_VOLUMES,
-    SEEN_OBSERVATIONS, SEEN_DELIVERIES,
+    LIVE_SCORES, LIVE_DAILY_SENTIMENT, LIVE_INDICATORS, LIVE_OPTIONS, LIVE_TOPIC_ACTIVITY, SEEN_ARTICLES, SEEN_SCORES,
+    SEEN_BARS, SEEN_CONTRACTS, SEEN_MARKET_CONTRACTS, MARKET_VOLUMES, SEEN_OBSERVATIONS, SEEN_DELIVERIES,
 )

@@ -1,7 +1,7 @@
 """Tables that stay current as rows arrive, in any order and any number of times.
 
-Each update does the same three things. It adds what is new in the micro-batch to a narrow journal, recomputes
-the keys that the batch touches from that journal with the ordinary batch operator, and upserts them.
+Most updates do the same three things. They add what is new in the micro-batch to a narrow journal, recompute
+the keys that the batch touches from that journal with the ordinary batch operator, and upsert them.
 """
 
 from functools import partial
@@ -9,9 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators import indicators, macro, messages, options, sentiment
-from riskloom.operators.keyed import first_per_key
-from riskloom.operators.messages import NEWS_ROUTE
+from riskloom.operators import macro, messages, options, resuming, sentiment
+from riskloom.operators.messages import ARRIVAL_ORDER, NEWS_ROUTE
 from riskloom.operators.scopes import touched_by
 from riskloom.session import cached, concurrently
 from riskloom.settings import TICKER_DAY
@@ -21,12 +20,15 @@ from riskloom.streaming import schemas
 
 
 def update_scores(warehouse: Warehouse, batch: DataFrame, model: sentiment.TextModel) -> None:
-    """Score the first valid message of each url that isn't landed news. Later messages never stand in."""
-    journal, scores = warehouse.table(schemas.SEEN_TEXTS), warehouse.table(schemas.LIVE_SCORES)
+    """Score the earliest valid message of each url that isn't landed news. An earlier one replaces a later one."""
+    scores, arrival = warehouse.table(schemas.LIVE_SCORES), F.struct(*ARRIVAL_ORDER)
     with cached(messages.first_arrivals(messages.check(batch, [NEWS_ROUTE]), NEWS_ROUTE)) as articles:
         urls = touched_by(articles, ["url"])
-        journal.insert(articles.join(urls(warehouse.landed(NEWS, optional=True)), "url", "left_anti"), urls)
-        scores.append(sentiment.score_articles(scores.absent(journal.read(urls), urls), model))
+        rivals = scores.read(urls).select("url", arrival.alias("rival"))
+        contested = articles.join(urls(warehouse.starting_rows(NEWS)), "url", "left_anti").join(rivals, "url", "left")
+        with cached(contested.where(F.isnull("rival") | (arrival < F.col("rival")))) as winners:
+            verdicts = sentiment.score_articles(winners.select("url", "title", "description"), model)
+            scores.upsert(winners.join(verdicts, "url", "left"), urls)
 
 
 def update_daily_sentiment(warehouse: Warehouse, batch: DataFrame) -> None:
@@ -48,12 +50,14 @@ def update_daily_sentiment(warehouse: Warehouse, batch: DataFrame) -> None:
 
 
 def update_latest_indicators(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Recompute the newest indicators of the tickers in a batch of clean bars."""
-    journal = warehouse.table(schemas.SEEN_BARS)
-    with cached(batch):
-        journal.insert(batch.distinct(), touched_by(batch, ["ticker"], span="date"))
-        tickers = touched_by(batch, ["ticker"])
-        warehouse.table(schemas.LIVE_INDICATORS).upsert(indicators.latest_indicators(journal.read(tickers)), tickers)
+    """Advance the tickers in a batch of clean bars from their states. The journal is replayed only for late bars."""
+    journal, states = warehouse.table(schemas.SEEN_BARS), warehouse.table(schemas.LIVE_INDICATORS)
+    with cached(batch.distinct()) as bars:
+        journal.insert(bars, touched_by(bars, ["ticker"], span="date"))
+        series = bars
+        if states.exists():
+            series = resuming.resumed_series(bars, states.read(touched_by(bars, ["ticker"])), journal.read)
+        states.upsert(resuming.states_of(resuming.advance(series)))
 
 
 def update_options(
@@ -105,10 +109,3 @@ def update_topic_activity(warehouse: Warehouse, batch: DataFrame, batch_no: int)
         hours = touched_by(deliveries, activity.spec.keys, span="hour_start")
         journal.insert(deliveries, hours)
         activity.upsert(messages.hourly_activity(journal.read(hours)), hours)
-
-
-def update_predictions(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Keep the first prediction per ticker and day. Each rebuild of the training set brings old rows again."""
-    with cached(first_per_key(batch, TICKER_DAY, "saved_in")) as predictions:
-        days = touched_by(predictions, TICKER_DAY, span="date")
-        warehouse.table(schemas.LIVE_PREDICTIONS).insert(predictions, days)

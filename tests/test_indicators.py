@@ -4,10 +4,12 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.cli import jobs
-from riskloom.operators import indicators, risk
+from riskloom.operators import indicators, resuming, risk
 from riskloom.plans import prices
+from riskloom.session import stage
 from riskloom.sources.schemas import BARS, WATCHLIST
 from tests.helpers import INF, NAN, assert_same, configured, day, frame, land, stated, tuples
 
@@ -124,3 +126,38 @@ def test_stored_indicators_are_extended_but_never_revised(spark, data_dir, out_d
     land(data_dir, BARS, [(4, "A", day(1), 2, 2, 2, 2)])
     second = prices.technical_indicators(spark, data_dir, out_dir)
     assert [row[2] for row in tuples(second, "ticker", "date", "returns_1d")] == [None, 1.0, 3.0, None]
+
+
+@pytest.mark.parametrize("cut", [10, 45, 75])
+def test_later_bars_are_computed_from_the_state_alone(spark, cut):
+    silent = [(0, *bar[:2], None, *(() if 40 < n < 80 else bar[2:])) for n, bar in enumerate(zigzag("SILENT", 99))]
+    bars = stage(indicators.clean_bars(frame(spark, BARS.schema, damaged_bars() + silent)))
+    states = resuming.states_of(resuming.advance(bars.where(F.col("date") < day(cut))))
+    for start, end in ((cut, cut + 1), (cut + 1, 999)):
+        is_new = (F.col("date") >= day(start)) & (F.col("date") < day(end))
+        rows = stage(resuming.advance(resuming.resumed_series(bars.where(is_new), states, history=pytest.fail)))
+        expected = resuming.advance(bars.where(F.col("date") < day(end))).where(is_new)
+        assert_same(rows, expected)
+        states = states.join(rows, "ticker", "left_anti").union(resuming.states_of(rows))
+
+
+def test_a_run_reads_only_new_bars_and_replays_only_a_late_ticker(spark, data_dir, out_dir, monkeypatch):
+    bars = [bar for ticker in "AB" for bar in zigzag(ticker, 60)]
+    new = [bars.pop(119), bars.pop(58)]
+    rows = [(key, *bar[:2], None, *bar[2:]) for key, bar in enumerate(bars + new)]
+    land(data_dir, BARS, rows[:-2])
+    prices.technical_indicators(spark, data_dir, out_dir)
+    land(data_dir, BARS, rows[-2:])
+
+    advance, sizes = resuming.advance, []
+
+    def advance_and_count(series):
+        sizes.extend(tuples(series.groupBy("ticker").count()))
+        return advance(series)
+
+    monkeypatch.setattr(resuming, "advance", advance_and_count)
+    table = prices.technical_indicators(spark, data_dir, out_dir)
+    assert sizes == [("A", 60), ("B", 22)]
+    # The stored row after the late bar is not revised.
+    settled = (F.col("ticker") == "B") | (F.col("date") < day(59))
+    assert_same(table.where(settled), indicators.technical_indicators(frame(spark, BARS.schema, rows)).where(settled))

@@ -1,5 +1,7 @@
 """Fitting, registering and validating models, on rows with a planted signal and with few trees."""
 
+import subprocess
+import sys
 from dataclasses import replace
 from datetime import date
 
@@ -9,9 +11,10 @@ import pytest
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from riskloom.models import boosting, tails, validation
-from riskloom.models.boosting import PREDICTION, Boosting
+from riskloom.models import boosting, stress, tails, validation
+from riskloom.models.boosting import PREDICTION, Boosting, Split
 from riskloom.models.registry import Registry
+from riskloom.operators import panel
 from riskloom.plans import live, training
 from riskloom.plans.features import TRAINING_SET
 from riskloom.session import stage
@@ -66,7 +69,7 @@ def test_the_deployed_settings_reach_the_learner(spark):
 
 def test_the_split_is_even_and_ignores_order(spark, warehouse, rows, data_dir, out_dir):
     split = training.train_test_split(spark, data_dir, out_dir)
-    assert_same(split, boosting.with_split(rows.repartition(3)).select(*split.columns))
+    assert_same(split, Split().of(rows.repartition(3)).select(*split.columns))
     table = split.toPandas()
     for groups in (table.ticker, table.date.map(lambda on: on.month), np.zeros(len(table))):
         for _, side in table.split.groupby(groups):
@@ -101,8 +104,77 @@ def test_a_fit_ignores_row_order_and_prediction_ignores_column_order(rows):
         boosting.fit(rows.limit(0), FEATURES, SMALL)
 
 
+FIT_ON_SOME_CORES = """
+from riskloom.models.boosting import Boosting, fit
+from riskloom.session import build_session
+columns = "string(id DIV 99) AS ticker", "id AS date", "sin(id) AS x", "sin(id) + cos(id * id) AS var_95"
+rows = build_session("local[1]").range(50_000).selectExpr(*columns)
+print(fit(rows, ["x"], Boosting(trees=2, depth=2)).stages[-1].toDebugString.partition("Tree 0")[2])
+"""
+
+
+def test_the_trees_do_not_depend_on_the_number_of_cores(spark, capsys, pytestconfig):
+    command = [sys.executable, "-c", FIT_ON_SOME_CORES]
+    on_one_core = subprocess.run(command, cwd=pytestconfig.rootpath, capture_output=True, text=True, timeout=300).stdout
+    exec(FIT_ON_SOME_CORES.replace('build_session("local[1]")', "spark"), {"spark": spark})
+    assert "Predict" in on_one_core and capsys.readouterr().out == on_one_core
+
+
+def test_the_chosen_split_reaches_the_fit_and_the_predictions(spark, warehouse, planted, data_dir, out_dir):
+    (card,) = training.training_run(spark, data_dir, out_dir, version="dated", trees=1, cutoff=CUTOFF).collect()
+    tested = training.predict_var(spark, data_dir, out_dir).where("split = 'test'")
+    assert card.test_rows == tested.where(F.col("date") >= CUTOFF).count() == (planted.date >= CUTOFF).sum()
+    assert tested.count() == card.test_rows
+
+
+def test_a_challenger_is_deployed_only_if_it_beats_the_version_in_use(spark, warehouse, planted, data_dir, out_dir):
+    def retrain(**options):
+        return sorted(training.retrain_and_promote(spark, data_dir, out_dir, **options).collect())
+
+    assert retrain(trees=1, cutoff=date(2030, 1, 1)) == []
+    first, second = retrain(trees=1)
+    tested = planted.var_95[planted.date >= CUTOFF]
+    for row, cutoff in ((first, date(2025, 1, 1)), (second, CUTOFF)):
+        past = planted.var_95[planted.date < cutoff]
+        assert row[1:5] == (cutoff, len(past), len(tested), pytest.approx(rmse(tested, past.mean())))
+    wins = second.rmse < first.rmse
+    assert (first.status, first.in_use) == ("deployed", not wins)
+    assert (second.status, second.in_use) == ("deployed" if wins else "rejected", wins)
+    assert retrain(trees=2) == [first, second]
+
+    # Labels of another size, first only in the past and then throughout, make a worse model and then a better one.
+    for version, shifted in (("v2", planted.date < CUTOFF), ("v3", True)):
+        changed = planted.assign(var_95=planted.var_95 + 9 * shifted).drop(columns="next_day_return")
+        save_dataset(spark.createDataFrame(changed), warehouse.path(TRAINING_SET))
+        versions = retrain(trees=1, version=version)
+    assert [(row.status, row.in_use) for row in versions[2:]] == [("rejected", False), ("deployed", True)]
+    assert training.predict_var(spark, data_dir, out_dir).agg(F.avg(PREDICTION)).first()[0] > 8
+
+
+def test_stress_replaces_only_the_macro_features(spark):
+    names = [name.removeprefix("market_") if "put_call" in name else name for name in panel.MACRO]
+    days = [(0, 40, 1, 90, 99), (1, 40, 0, 90, 1), (2, 10, 0, 120, 1), (3, 80, None, 200, 1)]
+    macro = frame(
+        spark,
+        "date date, " + ", ".join(f"{name} double" for name in names),
+        [(day(n), vix, 0, 0, slope, dollar, ratio, 0) for n, vix, slope, dollar, ratio in days],
+    )
+    features = ["volatility_20d", "vix", "market_put_call_ratio"]
+    layout = "ticker string, date date, " + ", ".join(f"{name} double" for name in [*features, "var_95"])
+    known = frame(spark, layout, [(str(n), day(n), *x, sum(x)) for n, x in enumerate(np.tri(4, 3, -1).tolist())])
+    model, base = boosting.fit(known, features, LinearRegression(regParam=1e-12)), known.where("ticker = '3'")
+
+    stressed = stress.stress_test(model, base, stress.scenarios(macro))
+    picks = [("highest_dollar", 2, 12), ("highest_vix", 1, 42), ("lowest_slope", 2, 12), ("lowest_vix", 2, 12)]
+    assert tuples(stressed, "scenario", "scenario_date", "stressed_var_95", "var_change") == [
+        (name, day(n), pytest.approx(total), pytest.approx(total - 3)) for name, n, total in picks
+    ]
+    chosen = stress.stress_test(model, base, stress.scenarios(macro, [day(0), day(3)]))
+    assert tuples(chosen, "scenario", "stressed_var_95") == [("2025-01-06", pytest.approx(1 + 40 + 10))]
+
+
 def test_another_estimator_can_be_registered_and_never_sees_the_test_rows(warehouse, rows):
-    split = boosting.with_split(rows).withColumn("var_95", F.expr("if(split = 'test', 1000, 2 * noise)"))
+    split = Split().of(rows).withColumn("var_95", F.expr("if(split = 'test', 1000, 2 * noise)"))
     registry = Registry(warehouse)
     registry.register("linear", day(0), split, ["noise"], LinearRegression(regParam=1e-9))
     assert list(registry.load("linear").stages[-1].coefficients) == pytest.approx([2])
@@ -110,7 +182,7 @@ def test_another_estimator_can_be_registered_and_never_sees_the_test_rows(wareho
 
 
 def test_a_stopped_registration_is_invisible_and_is_completed_from_the_first_model(warehouse, rows, monkeypatch):
-    registry, split, insert = Registry(warehouse), boosting.with_split(rows), Table.insert
+    registry, split, insert = Registry(warehouse), Split().of(rows), Table.insert
 
     def insert_all_but_metadata(table, new_rows):
         if table.spec == MODEL_METADATA:
@@ -211,3 +283,11 @@ def test_streamed_predictions_equal_batch_ones_and_keep_their_model(spark, wareh
     save_dataset(grown, warehouse.path(TRAINING_SET))
     streamed = live.stream_var_predictions(spark, data_dir, out_dir)
     assert_same(streamed, boosting.predict(model, validation.split_at(grown, CUTOFF)[1]).select(*streamed.columns))
+
+
+def test_only_the_newest_training_set_is_streamed(spark, warehouse, rows, data_dir, out_dir):
+    rebuilt = rows.drop("next_day_return").where("ticker != 'Z'").withColumn("var_95", F.col("var_95") - 1)
+    save_dataset(rebuilt, warehouse.path(TRAINING_SET))
+    streamed = live.stream_var_predictions(spark, data_dir, out_dir).drop(PREDICTION)
+    assert_same(streamed, validation.split_at(rebuilt, CUTOFF)[1].select(*streamed.columns))
+    assert Registry(warehouse).in_use() is None

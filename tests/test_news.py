@@ -60,7 +60,7 @@ def test_an_exported_network_brings_its_class_order_and_reads_512_tokens(spark,
     assert scored == [(1, "Positive", pytest.approx(0.5)), (2, "Negative", pytest.approx(1 / (1 + 2 / math.e**3)))]
 
     long_text = frame(spark, "key int, text string", [(1, "down " * 600)])
-    assert PretrainedModel.from_folder(folder).logits(long_text).first().logits == [0, 512, 0]
+    assert PretrainedModel.from_folder(spark, folder).logits(long_text).first().logits == [0, 512, 0]
 
 
 def test_a_text_that_breaks_the_network_fails_alone(spark):
@@ -76,6 +76,22 @@ def test_a_text_that_breaks_the_network_fails_alone(spark):
     assert tuples(scored, "key", "label") == [(key, "Positive") for key in range(100) if key not in titles]
 
 
+def test_a_runtime_that_breaks_after_loading_stops_the_job(spark):
+    def predict(texts):
+        raise RuntimeError("the device is lost")
+
+    articles = frame(spark, "key int, title string, description string", [(1, "fine")])
+    with pytest.raises(Exception, match="the device is lost"):
+        score_articles(articles, PretrainedModel(lambda: predict, CLASSES)).collect()
+
+
+def test_every_word_is_learned_even_if_there_are_more_words_than_buckets(spark):
+    words = [first + second for first in "abcde" for second in "abcde"]
+    rows = [(key, word, CLASSES[key % 3]) for key, word in enumerate(words)]
+    weights = learn_weights(frame(spark, "news_id int, text string, stored_label string", rows), buckets=4)
+    assert tuples(weights, "token") == [(word,) for word in words]
+
+
 def test_a_learned_model_is_accurate_on_held_out_articles_and_serves_the_scoring_job(spark, data_root, out_dir):
     sample = str(data_root / "sf0.01")
     labelled = news.train_sentiment_model(spark, sample, out_dir)

@@ -59,6 +59,19 @@ def test_a_batch_too_large_to_broadcast_is_scoped_by_its_range(table, pairs):
     assert table.read(touched_by(pairs(), ["key"], span="key")).isEmpty()
 
 
+def test_a_batch_with_one_old_bar_opens_only_its_own_quarters(spark, out_dir):
+    def bars(*days, close=1.0):
+        return frame(spark, schemas.BARS.schema, [(n, "A", day(n), None, None, None, close) for n in days])
+
+    table = Table(spark, out_dir, schemas.BARS).create(bars(-1000, -500, -200, 0))
+    for close in (2.0, 3.0):
+        table.upsert(bars(-500, 0, close=close))
+    stored = table.read(touched_by(bars(-1000, 1), ["ticker"], span="date"))
+    assert tuples(stored, "date", "close") == [(day(-1000), 1.0), (day(0), 3.0)]
+    assert {Path(file).parent.name for file in stored.inputFiles()} == {"quarter=2022Q2", "quarter=2025Q1"}
+    assert table.read(touched_by(bars(), ["ticker"], span="date")).isEmpty()
+
+
 def test_an_unfinished_write_is_invisible(table, pairs, out_dir):
     table.create(pairs((1, 1.0)))
     with pytest.raises(Exception, match="lost"):
@@ -86,7 +99,7 @@ def test_tables_are_created_once_and_compacted_without_change(spark, data_dir, o
 
 
 def test_price_history_survives_csv_exactly(spark, data_dir, out_dir):
-    tickers = ["", " pad ", 'say "x"', "a,b", "two\nlines", "#hash", "back\\slash", "Ünï"]
+    tickers = ["", " pad ", 'say "x"', "a,b", "two\nlines", "#hash", "back\\slash", "Ünï", "\r%0A%"]
     land(data_dir, schemas.WATCHLIST, [(ticker,) for ticker in tickers])
     bars = [(ticker, day(0), 1e-300, NAN, None, 0.1 + 0.2, 9.0, 7.9, moment(1)) for ticker in tickers]
     land(data_dir, schemas.PRICE_DOWNLOADS, bars)
@@ -96,6 +109,15 @@ def test_price_history_survives_csv_exactly(spark, data_dir, out_dir):
     assert written.read_text().startswith("ticker,date,Close,High,Low,Volume,Open\n")
 
 
+def test_one_csv_file_is_read_in_many_parts(spark, tmp_path):
+    lines = [f"T{number},2025-01-06,1.5,2,1,7" for number in range(2000)]
+    (tmp_path / "prices.csv").write_text("\n".join(["ticker,date,Close,High,Low,Volume", *lines]))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
+        rows = SHORT_PRICE_HISTORY.read(spark, str(tmp_path / "prices.csv")).withColumn("part", F.spark_partition_id())
+        tickers, parts = rows.agg(F.count_distinct("ticker"), F.count_distinct("part")).first()
+    assert tickers == 2000 and parts > 8
+
+
 def test_a_backfill_replaces_its_own_history_only(spark, data_dir, out_dir):
     land(data_dir, schemas.WATCHLIST, [("A",)])
     bars = [{"ticker": "A", "date": day(n), "fetched_at": moment(9)} for n in range(3)]
@@ -104,7 +126,7 @@ def test_a_backfill_replaces_its_own_history_only(spark, data_dir, out_dir):
     prices.backfill_six_months(spark, data_dir, out_dir)
     assert tuples(prices.backfill_six_months(spark, data_dir, out_dir, start=day(1), end=day(2)), "date") == [(day(1),)]
     warehouse = Warehouse(spark, data_dir, out_dir)
-    assert LONG_PRICE_HISTORY.read(spark, LONG_PRICE_HISTORY.folder(warehouse)).count() == 3
+    assert LONG_PRICE_HISTORY.stored(warehouse).count() == 3
     assert SHORT_PRICE_HISTORY.read(spark, f"{out_dir}/missing.csv").isEmpty()
 
 

@@ -8,7 +8,8 @@ from pyspark.errors import StreamingQueryException
 from riskloom.plans import live
 from riskloom.sources import schemas
 from riskloom.sources.tables import Table
-from tests.helpers import assert_same, land, stated, tuples
+from riskloom.sources.warehouse import Warehouse
+from tests.helpers import assert_same, day, frame, land, stated, tuples
 from tests.payloads import article, enveloped
 
 STREAMS = [
@@ -54,3 +55,23 @@ def test_each_url_is_scored_from_its_first_message_or_not_at_all(spark, data_dir
     land(data_dir, schemas.TOPIC_MESSAGES, enveloped(first + later))
     scores = live.stream_sentiment_scores(spark, data_dir, out_dir)
     assert tuples(scores, "url", "label") == [("a", "Positive"), ("b", "Negative")]
+
+
+def test_an_earlier_message_in_a_later_batch_takes_over_its_url(spark, data_dir, out_dir):
+    land(data_dir, schemas.SENTIMENT_WEIGHTS, [("up", 0.0, 0.0, 1.0), ("down", 1.0, 0.0, 0.0)])
+    land(data_dir, schemas.TOPIC_MESSAGES, enveloped([article(url=url, title="down") for url in "ab"], first=5))
+    assert live.stream_sentiment_scores(spark, data_dir, out_dir).count() == 2
+    land(data_dir, schemas.TOPIC_MESSAGES, enveloped([article(url="a", title="up"), article(url="b", title=None)]))
+    assert tuples(live.stream_sentiment_scores(spark, data_dir, out_dir), "url", "label") == [("a", "Positive")]
+
+
+def test_a_stream_reads_an_imported_table_but_no_unfinished_write(spark, data_dir, out_dir):
+    def bars(ticker, on):
+        return frame(spark, schemas.BARS.schema, [(on, ticker, day(on))])
+
+    table = Warehouse(spark, data_dir, out_dir).table(schemas.BARS).create(bars("A", 0))
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    bars("GHOST", 1).write.options(**unmarked).parquet(f"{table.path}/000002-insert")
+    assert tuples(live.stream_latest_indicators(spark, data_dir, out_dir), "ticker", "num_bars") == [("A", 1)]
+    table.insert(bars("A", 2))
+    assert tuples(live.stream_latest_indicators(spark, data_dir, out_dir), "ticker", "num_bars") == [("A", 2)]

@@ -5,7 +5,10 @@ from datetime import date
 import numpy as np
 import pytest
 
-from riskloom.plans import features, training
+from riskloom.models.boosting import regression_metrics
+from riskloom.models.registry import Registry
+from riskloom.plans import chains, features, training
+from riskloom.sources.warehouse import Warehouse
 from tests.helpers import assert_same, stated, tuples
 
 CUTOFF = date(2025, 4, 1)
@@ -86,3 +89,23 @@ def test_the_learned_quantile_is_calibrated_and_beats_one_limit_for_all(folders,
 
     assert len(limits) == (labelled.date >= CUTOFF).sum() and 0.03 < limits.breached.mean() < 0.07
     assert loss(limits.predicted_quantile) < loss(labelled.next_day_return[labelled.date < CUTOFF].quantile(0.05))
+
+
+def test_the_deployed_model_at_its_full_size(spark, data_root, out_dir):
+    folders = spark, str(data_root / "sf0.1"), out_dir
+    forecasts = chains.daily_risk_run(*folders).toPandas()
+    assert len(forecasts) >= 100 and forecasts.predicted_var_95.corr(forecasts.volatility_20d) < 0
+
+    (card,) = training.training_run(*folders, version="2025-06-30").collect()
+    assert Registry(Warehouse(*folders)).load(card.model_version).stages[-1].getNumTrees == 200
+    assert card.num_rows >= 100_000 and min(card.train_accuracy, card.test_accuracy) > 0.1 and card.mape < card.rmse
+    scored = dict(tuples(regression_metrics(training.predict_var(*folders), "split"), "split", "r2"))
+    assert scored == pytest.approx({"train": card.train_accuracy, "test": card.test_accuracy})
+    uses = dict(tuples(training.feature_importance(*folders), "feature_name", "importance_score"))
+    assert len(uses) == 20 and "volatility_20d" in uses and sum(uses.values()) <= 3000
+
+    stressed = training.macro_stress_test(*folders).toPandas()
+    means = stressed.groupby("scenario").stressed_var_95.mean()
+    assert len(stressed) == 4 * len(forecasts) and means["highest_vix"] < means["lowest_vix"]
+    base = stressed.merge(forecasts, on="ticker")
+    assert np.allclose(base.base_var_95, base.predicted_var_95)
