@@ -2,8 +2,8 @@
 
 Each tree is the order of the documents by their own sequence of MinHash digits. Documents that agree in the first
 digits form a region; a crowded region is split by longer prefixes until its leaves are small. A document's candidates
-are the neighbours with which it has the longest common prefix in any tree, and the head of its largest region. They
-are confirmed on full shingle sets, which joins even a huge group of near copies with a few comparisons each.
+are the neighbours with which it has the longest common prefix in any tree, and the most typical member of its largest
+region. They are confirmed on full shingle sets, which joins even a huge group with three comparisons per member.
 
 No link is lost to that economy: the documents of any region that still spans several groups are searched exactly.
 """
@@ -128,10 +128,14 @@ def _sign(rows: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
 
 
 def _shared_regions(signed: DataFrame) -> DataFrame:
-    """One row for each document and tree in which it isn't alone, with the ``population`` of its region."""
-    entries = signed.select("doc_id", "n_shingles", F.inline("labels"))
+    """One row for each document and tree in which it isn't alone, with the ``population`` of its region.
+
+    A document's ``company`` is that of all its regions, so the original of many near copies has the most.
+    """
+    entries = signed.select("doc_id", F.inline("labels"))
     regions = entries.groupBy("region").agg(F.count("*").alias("population"))
-    return entries.join(regions.where(F.col("population") > 1), "region")
+    shared = entries.join(regions.where(F.col("population") > 1), "region")
+    return shared.withColumn("company", F.sum("population").over(Window.partitionBy("doc_id")))
 
 
 def _leaves(entries: DataFrame, forest: Forest) -> DataFrame:
@@ -153,8 +157,7 @@ def _candidates(entries: DataFrame, forest: Forest) -> DataFrame:
     closeness = F.struct(forest.common_depth(F.col("path"), F.col("next.path")), F.col("next.doc_id").alias("other"))
     neighbors = beside.groupBy("doc_id", "side").agg(F.max(closeness)["other"].alias("other")).drop("side")
 
-    # The smallest set of a region has the least besides what the region has in common, so it is like the most others.
-    heads = entries.groupBy("region").agg(F.min(F.struct("n_shingles", "doc_id"))["doc_id"].alias("head"))
+    heads = entries.groupBy("region").agg(F.max(F.struct("company", "doc_id"))["doc_id"].alias("head"))
     own_heads = entries.join(heads, "region").groupBy("doc_id").agg(F.max(F.struct("population", "head"))["head"])
     return unordered_pairs(neighbors.union(own_heads), "doc_id", "other")
 

@@ -12,6 +12,9 @@ from riskloom.llm.batches import as_bytes, as_lists, map_rows, offsets_of, range
 from riskloom.llm.words import distinct_per_text, sequence_names, split_words
 from riskloom.session import stage
 
+# Each shingle flips one of this many bits, so two sets differ in at least as many shingles as their bits do.
+_PARITY_BITS = 512
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -66,7 +69,8 @@ def possible_pairs(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     With all sets ordered rarest shingle first, two that are alike must share a shingle near the front of both
     (prefix and position filters; Xiao et al., 2008). Boilerplate comes last, so it pairs only texts that have little
-    else. Components are paired before their members, so that a large group of copies is never paired with itself.
+    else. Components are paired before their members, so that a large group of copies is never paired with itself, and
+    parity bits rule out its members for a text that is close to the group but outside it (Sandes et al., 2020).
     """
     percent = similarity.percent
     fronts = stage(_ordered_shingles(texts, similarity).where(100 * F.col("rest") >= percent * F.col("size")))
@@ -83,8 +87,9 @@ def possible_pairs(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
     probes = fronts.join(rivals, "shingle").where(F.col("component") != F.col("other_component"))
     pairs = probes.where(within_reach("least_size", "most_rest")).join(smaller, ["shingle", "other_component"])
-    pairs = pairs.where(within_reach("other_size", "other_rest"))
-    return unordered_pairs(pairs, "doc_id", "other_doc_id")
+    flipped = (F.col("parity")[word].bitwiseXOR(F.col("other_parity")[word]) for word in range(_PARITY_BITS // 64))
+    close = (100 + percent) * sum(map(F.bit_count, flipped)) <= (100 - percent) * (F.col("size") + F.col("other_size"))
+    return unordered_pairs(pairs.where(within_reach("other_size", "other_rest") & close), "doc_id", "other_doc_id")
 
 
 def unordered_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
@@ -98,13 +103,22 @@ def _ordered_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     def name_sets(batch: pa.RecordBatch) -> dict:
         names, sizes = similarity.named_sets(batch["text"])
-        shingles = as_lists(names.view(np.int64), sizes)
-        return {"doc_id": batch["doc_id"], "component": batch["component"], "size": sizes, "shingles": shingles}
-
-    sets = stage(map_rows(texts, name_sets, "doc_id long, component long, size long, shingles array<long>"))
+        bits = np.zeros((len(sizes), _PARITY_BITS), np.uint8)
+        np.bitwise_xor.at(bits, (np.repeat(np.arange(len(sizes)), sizes), names.view(np.int64) % _PARITY_BITS), 1)
+        return {
+            "doc_id": batch["doc_id"],
+            "component": batch["component"],
+            "size": sizes,
+            "parity": as_lists(np.packbits(bits).view(np.int64), np.full(len(sizes), _PARITY_BITS // 64)),
+            "shingles": as_lists(names.view(np.int64), sizes),
+        }
+
+    layout = "doc_id long, component long, size long, parity array<long>, shingles array<long>"
     # The hash tells apart different texts under one id.
-    rows = sets.withColumn("variant", F.xxhash64("shingles")).withColumn("shingle", F.explode("shingles"))
+    sets = stage(map_rows(texts, name_sets, layout).withColumn("variant", F.xxhash64("shingles")))
+    one_set = ["doc_id", "variant"]
+    rows = sets.select(*one_set, F.explode("shingles").alias("shingle"))
     shared = rows.groupBy("shingle").count().where(F.col("count") > 1)
-    commonest_first = Window.partitionBy("doc_id", "variant").orderBy(F.desc("count"), "shingle")
-    rest = F.row_number().over(commonest_first).cast("long").alias("rest")
-    return rows.drop("shingles").join(shared, "shingle").select("shingle", "doc_id", "component", "size", rest)
+    rest = F.row_number().over(Window.partitionBy(*one_set).orderBy(F.desc("count"), "shingle")).cast("long")
+    ordered = rows.join(shared, "shingle").select(*one_set, "shingle", rest.alias("rest"))
+    return ordered.join(sets.drop("shingles"), one_set).drop("variant")
