@@ -7,7 +7,7 @@ a hub are never gathered.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.session import stage
+from riskloom.llm.shuffles import per_key, step
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,9 +16,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Roots themselves get no row.
     """
     edges = links.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root"))
-    edges = stage(edges.where(F.col("node") != F.col("root")).distinct())
+    edges = step(edges.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(edges):
-        edges = stage(_small_star(_large_star(edges)))
+        edges = step(_small_star(_large_star(edges)))
     return edges
 
 
@@ -26,17 +26,17 @@ def _are_stars(edges: DataFrame) -> bool:
     """Whether every node has one edge, and is nobody's root."""
     ends = edges.select(F.stack(F.lit(2), "node", F.lit(True), "root", F.lit(False)).alias("end", "is_node"))
     unsettled = F.bool_or("is_node") & (F.count("*") > 1)
-    return ends.groupBy("end").agg(unsettled.alias("unsettled")).where("unsettled").count() == 0
+    return ends.groupBy("end").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point the larger neighbours of each id at its smallest neighbour."""
-    lowest = edges.groupBy("node").agg(F.min("root").alias("lowest")).withColumnRenamed("node", "root")
+    lowest = per_key(edges, ["node"], F.min("root").alias("lowest")).withColumnRenamed("node", "root")
     return edges.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each id and its smaller neighbours at the smallest of them."""
-    edges = edges.join(edges.groupBy("node").agg(F.min("root").alias("lowest")), "node")
+    edges = edges.join(per_key(edges, ["node"], F.min("root").alias("lowest")), "node")
     node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return edges.select(node.alias("node"), F.col("lowest").alias("root")).distinct()

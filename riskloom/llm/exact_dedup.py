@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.session import stage
+from riskloom.llm.shuffles import step
 
 # Ids that are stored together share a salt, so that their copies can be combined locally.
 _IDS_PER_SALT_BLOCK = 4096
@@ -44,7 +44,7 @@ def exact_duplicates(
     rows = rows.withColumns({"digest": digest(F.col("content")), "salt": salt})
 
     local = rows.mapInArrow(_combine_batches, "digest string, salt long, content binary, ids array<long>")
-    salted = stage(_combine_salted(local, _spread_digests(rows)))
+    salted = step(_combine_salted(local, _spread_digests(rows)))
 
     same_text = Window.partitionBy("group.digest", "content")
     winners = salted.where(F.col("content").isNotNull()).select(

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from riskloom.llm.batches import as_bytes, as_lists, id_and_text, map_rows, offsets_of
 from riskloom.llm.components import connected_components
 from riskloom.llm.shingles import Similarity, confirm, possible_pairs, unordered_pairs
+from riskloom.llm.shuffles import per_key, step
 from riskloom.llm.words import pair_names, scramble
-from riskloom.session import stage
 
 # The digits below a region's prefix are cut to this many bits and packed into one sortable number.
 _DIGIT_BITS = 12
@@ -86,13 +86,13 @@ def near_duplicates(
     Long texts count whole, an empty table gives no rows, and other columns are ignored.
     """
     rows = id_and_text(docs, id_col, text_col)
-    signed = stage(_sign(rows, similarity, forest))
+    signed = step(_sign(rows, similarity, forest))
 
     # Of equal texts only the first enters the forest.
     linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    firsts = stage(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-    entries = stage(_shared_regions(linkable.join(firsts, ["digest", "doc_id"]).dropDuplicates(["digest", "doc_id"])))
-    texts = stage(rows.join(entries.select("doc_id").distinct(), "doc_id", "left_semi").distinct())
+    firsts = step(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
+    entries = step(_shared_regions(linkable.join(firsts, ["digest", "doc_id"]).dropDuplicates(["digest", "doc_id"])))
+    texts = step(rows.join(entries.select("doc_id").distinct(), "doc_id", "left_semi").distinct())
 
     copies = linkable.select("digest", F.col("doc_id").alias("one")).join(firsts, "digest")
     copies = copies.select("one", F.col("doc_id").alias("other"))
@@ -133,7 +133,7 @@ def _shared_regions(signed: DataFrame) -> DataFrame:
     A document's ``company`` is that of all its regions, so the original of many near copies has the most.
     """
     entries = signed.select("doc_id", F.inline("labels"))
-    regions = entries.groupBy("region").agg(F.count("*").alias("population"))
+    regions = per_key(entries, ["region"], F.count("*").alias("population"))
     shared = entries.join(regions.where(F.col("population") > 1), "region")
     return shared.withColumn("company", F.sum("population").over(Window.partitionBy("doc_id")))
 
@@ -144,7 +144,7 @@ def _leaves(entries: DataFrame, forest: Forest) -> DataFrame:
     for depth in forest.depths[1:]:
         deeper = F.xxhash64("leaf", forest.prefix(F.col("path"), depth))
         entries = entries.withColumn("leaf", F.when(F.col("count") > forest.leaf_size, deeper).otherwise(F.col("leaf")))
-        entries = entries.drop("count").join(entries.groupBy("leaf").count(), "leaf")
+        entries = entries.drop("count").join(per_key(entries, ["leaf"], F.count("*").alias("count")), "leaf")
     share = F.pmod(F.xxhash64("leaf", "doc_id"), F.ceil(F.col("count") / forest.leaf_size))
     return entries.withColumn("leaf", F.xxhash64("leaf", share))
 
@@ -157,7 +157,7 @@ def _candidates(entries: DataFrame, forest: Forest) -> DataFrame:
     closeness = F.struct(forest.common_depth(F.col("path"), F.col("next.path")), F.col("next.doc_id").alias("other"))
     neighbors = beside.groupBy("doc_id", "side").agg(F.max(closeness)["other"].alias("other")).drop("side")
 
-    heads = entries.groupBy("region").agg(F.max(F.struct("company", "doc_id"))["doc_id"].alias("head"))
+    heads = per_key(entries, ["region"], F.max(F.struct("company", "doc_id"))["doc_id"].alias("head"))
     own_heads = entries.join(heads, "region").groupBy("doc_id").agg(F.max(F.struct("population", "head"))["head"])
     return unordered_pairs(neighbors.union(own_heads), "doc_id", "other")
 
@@ -165,7 +165,7 @@ def _candidates(entries: DataFrame, forest: Forest) -> DataFrame:
 def _in_divided_regions(entries: DataFrame, groups: DataFrame) -> DataFrame:
     """The ``doc_id`` and ``component`` of the documents that share a region with another component."""
     entries = _to_root(entries.select("region", "doc_id", F.col("doc_id").alias("component")), "component", groups)
-    divided = entries.groupBy("region").agg((F.min("component") < F.max("component")).alias("divided"))
+    divided = per_key(entries, ["region"], (F.min("component") < F.max("component")).alias("divided"))
     return entries.join(divided.where("divided"), "region", "left_semi").select("doc_id", "component").distinct()
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import as_bytes, as_lists, map_rows, offsets_of, ranges
+from riskloom.llm.shuffles import per_key, step
 from riskloom.llm.words import distinct_per_text, sequence_names, split_words
-from riskloom.session import stage
 
 # Each shingle flips one of this many bits, so two sets differ in at least as many shingles as their bits do.
 _PARITY_BITS = 512
@@ -73,7 +73,7 @@ def possible_pairs(texts: DataFrame, similarity: Similarity) -> DataFrame:
     parity bits rule out its members for a text that is close to the group but outside it (Sandes et al., 2020).
     """
     percent = similarity.percent
-    fronts = stage(_ordered_shingles(texts, similarity).where(100 * F.col("rest") >= percent * F.col("size")))
+    fronts = step(_ordered_shingles(texts, similarity).where(100 * F.col("rest") >= percent * F.col("size")))
     # The smaller set of a pair must give a larger share of itself, so its front is shorter.
     smaller = fronts.where((100 + percent) * F.col("rest") >= 2 * percent * F.col("size"))
     smaller = smaller.toDF(*(name if name == "shingle" else f"other_{name}" for name in smaller.columns))
@@ -82,9 +82,8 @@ def possible_pairs(texts: DataFrame, similarity: Similarity) -> DataFrame:
         enough = (100 + percent) * F.least("rest", other_rest) >= percent * (F.col("size") + F.col(other_size))
         return enough & (F.col(other_size) <= F.col("size"))
 
-    rivals = smaller.groupBy("shingle", "other_component").agg(
-        F.min("other_size").alias("least_size"), F.max("other_rest").alias("most_rest")
-    )
+    best_case = F.min("other_size").alias("least_size"), F.max("other_rest").alias("most_rest")
+    rivals = per_key(smaller, ["shingle", "other_component"], *best_case)
     probes = fronts.join(rivals, "shingle").where(F.col("component") != F.col("other_component"))
     pairs = probes.where(within_reach("least_size", "most_rest")).join(smaller, ["shingle", "other_component"])
     flipped = (F.col("parity")[word].bitwiseXOR(F.col("other_parity")[word]) for word in range(_PARITY_BITS // 64))
@@ -115,10 +114,10 @@ def _ordered_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     layout = "doc_id long, component long, size long, parity array<long>, shingles array<long>"
     # The hash tells apart different texts under one id.
-    sets = stage(map_rows(texts, name_sets, layout).withColumn("variant", F.xxhash64("shingles")))
+    sets = step(map_rows(texts, name_sets, layout).withColumn("variant", F.xxhash64("shingles")))
     one_set = ["doc_id", "variant"]
     rows = sets.select(*one_set, F.explode("shingles").alias("shingle"))
-    shared = rows.groupBy("shingle").count().where(F.col("count") > 1)
+    shared = per_key(rows, ["shingle"], F.count("*").alias("count")).where(F.col("count") > 1)
     rest = F.row_number().over(Window.partitionBy(*one_set).orderBy(F.desc("count"), "shingle")).cast("long")
     ordered = rows.join(shared, "shingle").select(*one_set, "shingle", rest.alias("rest"))
     return ordered.join(sets.drop("shingles"), one_set).drop("variant")

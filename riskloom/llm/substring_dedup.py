@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.batches import as_lists, id_and_text, map_rows, ranges, sum_groups
 from riskloom.llm.recompression import window_anchors
+from riskloom.llm.shuffles import per_key, step
 from riskloom.llm.words import Words, changes, pair_names, sequence_names, split_words
-from riskloom.session import stage
 
 # The variant, a hash of the text, tells apart different texts under one id.
 _TEXT_KEY = ["doc_id", "variant"]
@@ -47,25 +47,25 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("A window needs at least one word")
     texts = id_and_text(docs, id_col, text_col).withColumn("variant", F.hash("text"))
-    stretches = stage(map_rows(texts.dropna(subset="doc_id"), partial(_stretches, window, rounds), _PASSAGES))
-    shared = stage(stretches.join(_anchors_with_several(stretches, "doc_id"), "anchor", "left_semi"))
-    shared = stage(_with_repeated(shared))
+    stretches = step(map_rows(texts.dropna(subset="doc_id"), partial(_stretches, window, rounds), _PASSAGES))
+    shared = step(stretches.join(_anchors_with_several(stretches, "doc_id"), "anchor", "left_semi"))
+    shared = step(_with_repeated(shared))
 
     ends = shared.where(~F.col("repeated")).join(_anchors_with_several(shared, "name"), "anchor", "left_semi")
     ends = texts.join(_per_text(ends, "start", "windows", "anchor"), _TEXT_KEY)
-    windows = _with_repeated(stage(map_rows(ends, partial(_single_windows, window), _PASSAGES)))
+    windows = _with_repeated(step(map_rows(ends, partial(_single_windows, window), _PASSAGES)))
 
-    repeats = stage(_per_text(shared.unionByName(windows).where("repeated"), "start", "windows"))
+    repeats = step(_per_text(shared.unionByName(windows).where("repeated"), "start", "windows"))
     return map_rows(texts.join(repeats, _TEXT_KEY, "left"), partial(_remove, window), _RESULT)
 
 
 def _anchors_with_several(stretches: DataFrame, column: str) -> DataFrame:
-    return stretches.groupBy("anchor").agg((F.min(column) < F.max(column)).alias("several")).where("several")
+    return per_key(stretches, ["anchor"], (F.min(column) < F.max(column)).alias("several")).where("several")
 
 
 def _with_repeated(passages: DataFrame) -> DataFrame:
     """Add whether a document with a smaller id has the same passage."""
-    firsts = passages.groupBy("anchor", "name").agg(F.min("doc_id").alias("first_id"))
+    firsts = per_key(passages, ["anchor", "name"], F.min("doc_id").alias("first_id"))
     passages = passages.join(firsts, ["anchor", "name"])
     return passages.withColumn("repeated", F.col("first_id") < F.col("doc_id")).drop("first_id")
 
