@@ -14,7 +14,7 @@ from riskloom.models import boosting
 from riskloom.models.registry import STUDIED, Registry
 from riskloom.operators import indicators, sentiment
 from riskloom.operators.messages import ARRIVAL_ORDER
-from riskloom.operators.panel import LABEL, feature_names
+from riskloom.operators.panel import feature_names
 from riskloom.operators.scopes import touched_by
 from riskloom.plans.features import TRAINING_SET, saved_training_set
 from riskloom.plans.ingestion import unread_messages

@@ -36,8 +36,9 @@ def extend_indicators(warehouse: Warehouse) -> None:
     table, bars = warehouse.table(schemas.INDICATORS), warehouse.read(schemas.BARS)
     with cached(resuming.advance(_uncovered_series(warehouse, bars))) as rows:
         scope = touched_by(rows, ["ticker"], span="date") if table.exists() else everything
-        _, extent = concurrently(warehouse.spark, [partial(table.insert, rows, scope), partial(_extent, bars)])
-        warehouse.table(schemas.INDICATOR_STATES).upsert(resuming.states_of(rows))
+        save_states = partial(warehouse.table(schemas.INDICATOR_STATES).upsert, resuming.states_of(rows))
+        tasks = partial(_extent, bars), partial(table.insert, rows, scope), save_states
+        extent, *_ = concurrently(warehouse.spark, tasks)
     if extent.num_rows:
         covered = warehouse.spark.sql("SELECT :id AS id, :num_rows AS num_rows", extent.asDict())
         warehouse.table(schemas.INDICATOR_COVERAGE).insert(covered)

@@ -53,11 +53,17 @@ def update_latest_indicators(warehouse: Warehouse, batch: DataFrame) -> None:
     """Advance the tickers in a batch of clean bars from their states. The journal is replayed only for late bars."""
     journal, states = warehouse.table(schemas.SEEN_BARS), warehouse.table(schemas.LIVE_INDICATORS)
     with cached(batch.distinct()) as bars:
-        journal.insert(bars, touched_by(bars, ["ticker"], span="date"))
         series = bars
         if states.exists():
-            series = resuming.resumed_series(bars, states.read(touched_by(bars, ["ticker"])), journal.read)
-        states.upsert(resuming.states_of(resuming.advance(series)))
+            # After a stop either write may have been made. Bars that a state holds already look late, and are replayed.
+            series = resuming.resumed_series(
+                bars, states.read(touched_by(bars, ["ticker"])), lambda late: journal.read(late).union(bars).distinct()
+            )
+        writes = [
+            partial(journal.insert, bars, touched_by(bars, ["ticker"], span="date")),
+            partial(states.upsert, resuming.states_of(resuming.advance(series))),
+        ]
+        concurrently(batch.sparkSession, writes)
 
 
 def update_options(
