@@ -7,7 +7,7 @@ a hub are never gathered.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.shuffles import per_key, step
+from riskloom.llm.shuffles import joinable, per_key, step
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,9 +17,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root"))
     edges = step(edges.where(F.col("node") != F.col("root")).distinct())
+    # Neither step adds an edge.
+    at_most = edges.count()
     while not _are_stars(edges):
-        edges = step(_small_star(_large_star(edges)))
-    return edges
+        edges = step(_small_star(_large_star(edges, at_most), at_most))
+    return joinable(edges, at_most)
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -29,14 +31,18 @@ def _are_stars(edges: DataFrame) -> bool:
     return ends.groupBy("end").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _lowest(edges: DataFrame, at_most: int) -> DataFrame:
+    return joinable(per_key(edges, ["node"], F.min("root").alias("lowest")), at_most)
+
+
+def _large_star(edges: DataFrame, at_most: int) -> DataFrame:
     """Point the larger neighbours of each id at its smallest neighbour."""
-    lowest = per_key(edges, ["node"], F.min("root").alias("lowest")).withColumnRenamed("node", "root")
+    lowest = _lowest(edges, at_most).withColumnRenamed("node", "root")
     return edges.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, at_most: int) -> DataFrame:
     """Point each id and its smaller neighbours at the smallest of them."""
-    edges = edges.join(per_key(edges, ["node"], F.min("root").alias("lowest")), "node")
+    edges = edges.join(_lowest(edges, at_most), "node")
     node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return edges.select(node.alias("node"), F.col("lowest").alias("root")).distinct()

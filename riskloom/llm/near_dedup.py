@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.batches import as_bytes, as_lists, id_and_text, map_rows, offsets_of
 from riskloom.llm.components import connected_components
 from riskloom.llm.shingles import Similarity, confirm, possible_pairs, unordered_pairs
-from riskloom.llm.shuffles import per_key, step
+from riskloom.llm.shuffles import counted, joinable, per_key, step
 from riskloom.llm.words import pair_names, scramble
 
 # The digits below a region's prefix are cut to this many bits and packed into one sortable number.
@@ -90,15 +90,17 @@ def near_duplicates(
 
     # Of equal texts only the first enters the forest.
     linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    firsts = step(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-    entries = step(_shared_regions(linkable.join(firsts, ["digest", "doc_id"]).dropDuplicates(["digest", "doc_id"])))
-    texts = step(rows.join(entries.select("doc_id").distinct(), "doc_id", "left_semi").distinct())
+    firsts = step(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("labels").alias("labels")))
+    entries = step(_shared_regions(firsts))
+    # No table with a row per document, region or leaf of the entries is longer than they are.
+    size = entries.count()
+    texts = step(rows.join(joinable(entries.select("doc_id").distinct(), size), "doc_id", "left_semi").distinct())
 
-    copies = linkable.select("digest", F.col("doc_id").alias("one")).join(firsts, "digest")
-    copies = copies.select("one", F.col("doc_id").alias("other"))
-    groups = connected_components(confirm(_candidates(entries, forest), texts, similarity).union(copies))
+    copies = linkable.selectExpr("digest", "doc_id AS one")
+    copies = copies.join(counted(firsts.selectExpr("digest", "doc_id AS other")), "digest").drop("digest")
+    groups = connected_components(confirm(_candidates(entries, size, forest), texts, similarity).union(copies))
 
-    unsettled = texts.join(_in_divided_regions(entries, groups), "doc_id")
+    unsettled = texts.join(joinable(_in_divided_regions(entries, size, groups), size), "doc_id")
     late_links = confirm(possible_pairs(unsettled, similarity), texts, similarity)
     mergers = connected_components(_to_root(_to_root(late_links, "one", groups), "other", groups))
 
@@ -113,7 +115,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``near_duplicates`` keeps: the smallest id of each group."""
     losers = near_duplicates(docs, id_col, text_col, similarity=similarity).where(~F.col("kept"))
-    return docs.join(losers.select(F.col("doc_id").alias(id_col)), id_col, "left_anti").select(docs["*"])
+    losers = counted(step(losers.select(F.col("doc_id").alias(id_col))))
+    return docs.join(losers, id_col, "left_anti").select(docs["*"])
 
 
 def _sign(rows: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
@@ -133,40 +136,44 @@ def _shared_regions(signed: DataFrame) -> DataFrame:
     A document's ``company`` is that of all its regions, so the original of many near copies has the most.
     """
     entries = signed.select("doc_id", F.inline("labels"))
-    regions = per_key(entries, ["region"], F.count("*").alias("population"))
-    shared = entries.join(regions.where(F.col("population") > 1), "region")
+    regions = entries.groupBy("region").agg(F.count("*").alias("population"))
+    shared = entries.join(counted(step(regions.where(F.col("population") > 1))), "region")
     return shared.withColumn("company", F.sum("population").over(Window.partitionBy("doc_id")))
 
 
-def _leaves(entries: DataFrame, forest: Forest) -> DataFrame:
+def _leaves(entries: DataFrame, size: int, forest: Forest) -> DataFrame:
     """Give each entry the ``leaf`` of its shortest uncrowded prefix. A crowd of equal labels is dealt out by id."""
     entries = entries.select("doc_id", "path", F.col("region").alias("leaf"), F.col("population").alias("count"))
     for depth in forest.depths[1:]:
         deeper = F.xxhash64("leaf", forest.prefix(F.col("path"), depth))
         entries = entries.withColumn("leaf", F.when(F.col("count") > forest.leaf_size, deeper).otherwise(F.col("leaf")))
-        entries = entries.drop("count").join(per_key(entries, ["leaf"], F.count("*").alias("count")), "leaf")
+        counts = per_key(entries, ["leaf"], F.count("*").alias("count"))
+        entries = entries.drop("count").join(joinable(counts, size), "leaf")
     share = F.pmod(F.xxhash64("leaf", "doc_id"), F.ceil(F.col("count") / forest.leaf_size))
     return entries.withColumn("leaf", F.xxhash64("leaf", share))
 
 
-def _candidates(entries: DataFrame, forest: Forest) -> DataFrame:
+def _candidates(entries: DataFrame, size: int, forest: Forest) -> DataFrame:
     """At most three pairs per document: its closest neighbour on either side, and the head of its largest region."""
     order, label = Window.partitionBy("leaf").orderBy("path", "doc_id"), F.struct("doc_id", "path")
-    beside = _leaves(entries, forest).withColumn("beside", F.array(F.lag(label).over(order), F.lead(label).over(order)))
+    sides = F.array(F.lag(label).over(order), F.lead(label).over(order))
+    beside = _leaves(entries, size, forest).withColumn("beside", sides)
     beside = beside.select("doc_id", "path", F.posexplode("beside").alias("side", "next")).dropna(subset="next")
     closeness = F.struct(forest.common_depth(F.col("path"), F.col("next.path")), F.col("next.doc_id").alias("other"))
     neighbors = beside.groupBy("doc_id", "side").agg(F.max(closeness)["other"].alias("other")).drop("side")
 
     heads = per_key(entries, ["region"], F.max(F.struct("company", "doc_id"))["doc_id"].alias("head"))
-    own_heads = entries.join(heads, "region").groupBy("doc_id").agg(F.max(F.struct("population", "head"))["head"])
+    of_largest = F.max(F.struct("population", "head"))["head"]
+    own_heads = entries.join(joinable(heads, size), "region").groupBy("doc_id").agg(of_largest)
     return unordered_pairs(neighbors.union(own_heads), "doc_id", "other")
 
 
-def _in_divided_regions(entries: DataFrame, groups: DataFrame) -> DataFrame:
+def _in_divided_regions(entries: DataFrame, size: int, groups: DataFrame) -> DataFrame:
     """The ``doc_id`` and ``component`` of the documents that share a region with another component."""
     entries = _to_root(entries.select("region", "doc_id", F.col("doc_id").alias("component")), "component", groups)
     divided = per_key(entries, ["region"], (F.min("component") < F.max("component")).alias("divided"))
-    return entries.join(divided.where("divided"), "region", "left_semi").select("doc_id", "component").distinct()
+    entries = entries.join(joinable(divided.where("divided"), size), "region", "left_semi")
+    return entries.select("doc_id", "component").distinct()
 
 
 def _to_root(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import as_bytes, as_lists, map_rows, offsets_of, ranges
-from riskloom.llm.shuffles import per_key, step
+from riskloom.llm.shuffles import counted, joinable, per_key, step
 from riskloom.llm.words import distinct_per_text, sequence_names, split_words
 
 # Each shingle flips one of this many bits, so two sets differ in at least as many shingles as their bits do.
@@ -83,7 +83,7 @@ def possible_pairs(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return enough & (F.col(other_size) <= F.col("size"))
 
     best_case = F.min("other_size").alias("least_size"), F.max("other_rest").alias("most_rest")
-    rivals = per_key(smaller, ["shingle", "other_component"], *best_case)
+    rivals = joinable(per_key(smaller, ["shingle", "other_component"], *best_case), fronts.count())
     probes = fronts.join(rivals, "shingle").where(F.col("component") != F.col("other_component"))
     pairs = probes.where(within_reach("least_size", "most_rest")).join(smaller, ["shingle", "other_component"])
     flipped = (F.col("parity")[word].bitwiseXOR(F.col("other_parity")[word]) for word in range(_PARITY_BITS // 64))
@@ -117,7 +117,7 @@ def _ordered_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     sets = step(map_rows(texts, name_sets, layout).withColumn("variant", F.xxhash64("shingles")))
     one_set = ["doc_id", "variant"]
     rows = sets.select(*one_set, F.explode("shingles").alias("shingle"))
-    shared = per_key(rows, ["shingle"], F.count("*").alias("count")).where(F.col("count") > 1)
+    shared = counted(step(rows.groupBy("shingle").count().where(F.col("count") > 1)))
     rest = F.row_number().over(Window.partitionBy(*one_set).orderBy(F.desc("count"), "shingle")).cast("long")
     ordered = rows.join(shared, "shingle").select(*one_set, "shingle", rest.alias("rest"))
     return ordered.join(sets.drop("shingles"), one_set).drop("variant")

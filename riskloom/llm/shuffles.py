@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from riskloom.session import stage
 
+# Rows of a few numbers or a digest each. This many take some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
+
 _STEP_SETTINGS = {
     # Split a skewed join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -35,3 +38,13 @@ def per_key(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFram
     follows from the keys, makes Spark shuffle the small result again instead of joining it where it lies.
     """
     return rows.groupBy(*keys, (F.hash(*keys) > 0).alias("_half")).agg(*measures).drop("_half")
+
+
+def joinable(rows: DataFrame, at_most: int) -> DataFrame:
+    """Narrow rows, known to number ``at_most`` so many: broadcast if that is few, and else left to a shuffle join."""
+    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
+
+
+def counted(rows: DataFrame) -> DataFrame:
+    """The narrow result of a ``step``, made ``joinable`` by its count, which Parquet knows without a scan."""
+    return joinable(rows, rows.count())

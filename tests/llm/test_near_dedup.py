@@ -48,8 +48,9 @@ def awkward_corpus():
     return rows + rows[:2] + [(None, texts[0]), (5000, "left"), (5001, "left"), (5001, "right"), (5002, "right")]
 
 
-@pytest.mark.parametrize("width", [2, 5])
-def test_groups_equal_those_of_all_pairs(spark, width):
+@pytest.mark.parametrize("width, broadcast_rows", [(2, 0), (2, 10**6), (5, 10**6)])
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, broadcast_rows):
+    monkeypatch.setattr("riskloom.llm.shuffles.MAX_BROADCAST_ROWS", broadcast_rows)
     rows = awkward_corpus()
     roots = roots_of(all_links(rows, width))
     expected = [(key, len(shingles(text, width)), root := roots.get(key, key), root == key) for key, text in rows]
