@@ -79,7 +79,7 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 class Memo(dict):
     """Remembers a function's results for short keys, and starts afresh when it is full."""
 
-    def __init__(self, compute: Callable, capacity: int = 400_000, longest_key: int = 64):
+    def __init__(self, compute: Callable, capacity: int = 1_000_000, longest_key: int = 64):
         super().__init__()
         self.compute, self.capacity, self.longest_key = compute, capacity, longest_key
 

@@ -4,9 +4,9 @@ Merges are chosen from a segment tree, so a piece of n bytes takes O(n log n) ti
 """
 
 import base64
-import sys
 from array import array
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +23,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The vocabulary is broadcast. The largest public ones have a quarter of this many tokens.
 MAX_TOKENS = 1 << 20
 
-_NO_MERGE = sys.maxsize
+_NO_RANK = MAX_TOKENS + 1
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -33,42 +33,34 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one piece: neighbouring tokens are merged, lowest rank first and leftmost on ties.
+    """The ids of one non-empty piece: neighbouring tokens are merged, lowest rank first and leftmost on ties.
 
     Leaf ``size + i`` of the tree holds ``rank * size + i`` for the pair whose left token starts at byte ``i``, and
     every inner node the lesser of its children, so the root names the next merge.
     """
     if piece in ranks:
         return [ranks[piece]]
-    size = len(piece)
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
-
-    def leaf(start: int) -> int:
-        middle = following[start]
-        rank = ranks.get(piece[start : following[middle]]) if middle < size else None
-        return _NO_MERGE if rank is None else rank * size + start
-
-    def update(start: int, value: int) -> None:
-        node = size + start
-        while node and tree[node] != value:
-            tree[node] = value
-            if tree[node ^ 1] < value:
-                value = tree[node ^ 1]
-            node >>= 1
-
-    tree = [_NO_MERGE] * size + [leaf(start) for start in range(size)]
-    for node in range(size - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    while size and tree[1] != _NO_MERGE:
+    size, rank_of = len(piece), ranks.get
+    no_merge = _NO_RANK * size
+    tree = [no_merge] * (2 * size)
+    tree[size:-1] = [rank_of(piece[start : start + 2], _NO_RANK) * size + start for start in range(size - 1)]
+    for node in range(2 * size - 2, 0, -2):
+        left, right = tree[node], tree[node + 1]
+        tree[node >> 1] = left if left < right else right
+
+    following, preceding = [*range(1, size + 1)], [*range(-1, size)]
+    while tree[1] < no_merge:
         start = tree[1] % size
-        absorbed = following[start]
-        following[start] = following[absorbed]
-        preceding[following[start]] = start
-        update(absorbed, _NO_MERGE)
-        if start:
-            update(preceding[start], leaf(preceding[start]))
-        update(start, leaf(start))
+        before, absorbed = preceding[start], following[start]
+        end = following[start] = following[absorbed]
+        preceding[end] = start
+        if before >= 0:
+            _set_leaf(tree, size + before, rank_of(piece[before:end], _NO_RANK) * size + before)
+        if end < size:
+            _set_leaf(tree, size + absorbed, no_merge)
+            _set_leaf(tree, size + start, rank_of(piece[start : following[end]], _NO_RANK) * size + start)
+        else:
+            _set_leaf(tree, size + start, no_merge)
 
     ids, start = [], 0
     while start < size:
@@ -77,6 +69,15 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+def _set_leaf(tree: list[int], node: int, value: int) -> None:
+    """Change a leaf, and its ancestors for as long as their minimum changes."""
+    while node and tree[node] != value:
+        tree[node] = value
+        if (sibling := tree[node ^ 1]) < value:
+            value = sibling
+        node >>= 1
+
+
 class BytePairCodec:
     """Column functions that encode and decode with one vocabulary, without special tokens.
 
@@ -118,11 +119,11 @@ class BytePairCodec:
         return map_texts(text, there_and_back, "struct<ids: array<int>, decoded: binary>")
 
     def _encoder(self) -> Callable[[pa.Array], pa.Array]:
-        ranks, splitter = self._ranks, regex.compile(self._pattern)
+        ranks, split = self._ranks, partial(regex.findall, self._pattern, concurrent=False)
         packed_ids = Memo(lambda piece: array("i", merge_bytes(piece.encode(), ranks.value)).tobytes())
 
         def encode(texts: pa.Array) -> pa.Array:
-            packed = [b"".join(map(packed_ids.__getitem__, splitter.findall(text))) for text in texts.to_pylist()]
+            packed = [b"".join(map(packed_ids.__getitem__, split(text))) for text in texts.to_pylist()]
             ids = np.frombuffer(b"".join(packed), np.int32)
             return as_lists(ids, np.fromiter(map(len, packed), np.int64) // ids.itemsize)
 
