@@ -66,9 +66,9 @@ class Split:
         return rows.withColumn("split", F.when(self.is_test(keys), "test").otherwise("train"))
 
 
-def as_examples(rows: DataFrame, features: Sequence[str], label: str = LABEL) -> DataFrame:
-    """The ``features`` vector and ``label`` that MLlib reads."""
-    return _assembler(features).transform(rows).select("features", F.col(label).alias("label"))
+def as_examples(rows: DataFrame, features: Sequence[str], label: str = LABEL, keep: Sequence[str] = ()) -> DataFrame:
+    """The ``features`` vector and ``label`` that MLlib reads, and the columns named in ``keep``."""
+    return _assembler(features).transform(rows).select("features", F.col(label).alias("label"), *keep)
 
 
 def _assembler(features: Sequence[str]) -> VectorAssembler:
@@ -100,15 +100,20 @@ def fit(rows: DataFrame, features: Sequence[str], learner: Boosting | Estimator,
 
     Any MLlib-style estimator can take the place of the boosted trees.
     """
-    return fit_laid_out(laid_out(rows.select(*TICKER_DAY, *features, label), TICKER_DAY), features, learner, label)
+    return fit_examples(laid_out_examples(rows, features, label), features, learner)
 
 
-def fit_laid_out(
-    rows: DataFrame, features: Sequence[str], learner: Boosting | Estimator, label: str = LABEL
-) -> PipelineModel:
-    """Fit rows that are laid out already, or any filtered part of them."""
+def laid_out_examples(
+    rows: DataFrame, features: Sequence[str], label: str = LABEL, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Examples for one or several fits. They are assembled first, or every job of a fit would carry that plan."""
+    return laid_out(as_examples(rows, features, label, [*TICKER_DAY, *keep]), TICKER_DAY)
+
+
+def fit_examples(examples: DataFrame, features: Sequence[str], learner: Boosting | Estimator) -> PipelineModel:
+    """Fit laid-out examples of the named features, or any filtered part of them."""
     estimator = learner.estimator() if isinstance(learner, Boosting) else learner
-    return PipelineModel([_assembler(features), estimator.fit(as_examples(rows, features, label))])
+    return PipelineModel([_assembler(features), estimator.fit(examples)])
 
 
 def features_of(model: PipelineModel) -> list[str]:
