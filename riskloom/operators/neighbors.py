@@ -21,7 +21,7 @@ from riskloom.session import stage
 from riskloom.settings import SEED, TICKER_DAY
 
 # The chance of meeting a ticker that is exactly as close as the last neighbour found. Closer ones are met more surely.
-RECALL = 0.95
+RECALL = 0.9
 
 # The correlations for which the visits needed are simulated, and the random pairs that each is measured on.
 _CORRELATION_STEPS = np.linspace(-1, 1, 41)
