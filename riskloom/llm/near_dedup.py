@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.batches import as_bytes, as_lists, id_and_text, map_rows, offsets_of
 from riskloom.llm.components import connected_components
 from riskloom.llm.shingles import Similarity, confirm, possible_pairs, unordered_pairs
-from riskloom.llm.shuffles import counted, joinable, per_key, step
+from riskloom.llm.shuffles import joinable, per_key, step
 from riskloom.llm.words import pair_names, scramble
 
 # The digits below a region's prefix are cut to this many bits and packed into one sortable number.
@@ -94,13 +94,13 @@ def near_duplicates(
     entries = step(_shared_regions(firsts))
     # No table with a row per document, region or leaf of the entries is longer than they are.
     size = entries.count()
-    texts = step(rows.join(joinable(entries.select("doc_id").distinct(), size), "doc_id", "left_semi").distinct())
+    texts = step(rows.join(entries.select("doc_id").distinct(), "doc_id", "left_semi").distinct())
 
     copies = linkable.selectExpr("digest", "doc_id AS one")
-    copies = copies.join(counted(firsts.selectExpr("digest", "doc_id AS other")), "digest").drop("digest")
+    copies = copies.join(firsts.selectExpr("digest", "doc_id AS other"), "digest").drop("digest")
     groups = connected_components(confirm(_candidates(entries, size, forest), texts, similarity).union(copies))
 
-    unsettled = texts.join(joinable(_in_divided_regions(entries, size, groups), size), "doc_id")
+    unsettled = texts.join(_in_divided_regions(entries, size, groups), "doc_id")
     late_links = confirm(possible_pairs(unsettled, similarity), texts, similarity)
     mergers = connected_components(_to_root(_to_root(late_links, "one", groups), "other", groups))
 
@@ -115,8 +115,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``near_duplicates`` keeps: the smallest id of each group."""
     losers = near_duplicates(docs, id_col, text_col, similarity=similarity).where(~F.col("kept"))
-    losers = counted(step(losers.select(F.col("doc_id").alias(id_col))))
-    return docs.join(losers, id_col, "left_anti").select(docs["*"])
+    return docs.join(losers.select(F.col("doc_id").alias(id_col)), id_col, "left_anti").select(docs["*"])
 
 
 def _sign(rows: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
@@ -137,7 +136,7 @@ def _shared_regions(signed: DataFrame) -> DataFrame:
     """
     entries = signed.select("doc_id", F.inline("labels"))
     regions = entries.groupBy("region").agg(F.count("*").alias("population"))
-    shared = entries.join(counted(step(regions.where(F.col("population") > 1))), "region")
+    shared = entries.join(step(regions.where(F.col("population") > 1)), "region")
     return shared.withColumn("company", F.sum("population").over(Window.partitionBy("doc_id")))
 
 

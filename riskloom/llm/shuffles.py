@@ -43,8 +43,3 @@ def per_key(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFram
 def joinable(rows: DataFrame, at_most: int) -> DataFrame:
     """Narrow rows, known to number ``at_most`` so many: broadcast if that is few, and else left to a shuffle join."""
     return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
-
-
-def counted(rows: DataFrame) -> DataFrame:
-    """The narrow result of a ``step``, made ``joinable`` by its count, which Parquet knows without a scan."""
-    return joinable(rows, rows.count())
