@@ -25,9 +25,13 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def pieces(texts: pa.Array) -> Iterator[slice]:
     """Ranges of consecutive rows with about ``PIECE_BYTES`` of text. A text is never cut."""
-    piece_no = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // PIECE_BYTES
-    starts = np.flatnonzero(np.diff(piece_no, prepend=-1)).tolist()
-    return map(slice, starts, [*starts[1:], len(texts)])
+    return portions(pc.binary_length(texts).to_numpy(), PIECE_BYTES)
+
+
+def portions(sizes: np.ndarray, total: int) -> Iterator[slice]:
+    """Ranges of consecutive entries whose sizes, but for the first, add up to less than ``total``."""
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // total, prepend=-1)).tolist()
+    return map(slice, starts, [*starts[1:], len(sizes)])
 
 
 def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:

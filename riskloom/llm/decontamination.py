@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import map_texts, offsets_of, text_of
-from riskloom.llm.edit_search import Index, Tolerance, build_index, closest_match
+from riskloom.llm.edit_search import Index, Tolerance, Witnesses, build_index, closest_match
 from riskloom.llm.words import plain_words
 from riskloom.session import stage
 
@@ -86,24 +86,27 @@ def _indexed_blocks(benchmark: DataFrame, tolerance: Tolerance, block_bytes: int
         block = block.filter(plain_words(block["text"].combine_chunks()).counts >= tolerance.least_words)
         if block.num_rows:
             words = plain_words(block["text"].combine_chunks())
-            index = tuple(build_index(words.names(), words.counts, tolerance))
-            content = index, block["item_id"].to_pylist(), words.names(), offsets_of(words.counts)
+            names, sizes = words.names(), words.counts
+            index, witnesses = build_index(names, sizes, tolerance), Witnesses.of(names, sizes, tolerance)
+            content = tuple(index), tuple(witnesses), block["item_id"].to_pylist(), names, offsets_of(sizes)
             yield benchmark.sparkSession.sparkContext.broadcast(content)
 
 
 def _search(block: Broadcast, tolerance: Tolerance, texts: pa.Array) -> pa.Array:
-    index, item_ids, item_words, item_bounds = block.value
+    index, witnesses, item_ids, item_words, item_bounds = block.value
     words = plain_words(texts)
     names, bounds = words.names(), offsets_of(words.counts)
     candidates = set()
-    for items, places, starts in Index(*index).hits(names):
-        owners = np.searchsorted(bounds, places, "right") - 1
-        candidates.update(zip(owners.tolist(), items.tolist(), starts.tolist(), strict=True))
+    for rows in Witnesses(*witnesses).screen(names, words.owners(), Index(*index).hits(names)):
+        candidates.update(map(tuple, rows.tolist()))
 
     best: list[dict[int, tuple[int, int]]] = [{} for _ in range(len(texts))]
-    for owner, item, start in candidates:
+    for owner, item, start in sorted(candidates):
+        # Nothing further on can beat a verbatim copy.
+        if item in best[owner] and best[owner][item][0] == 0:
+            continue
         wanted = item_words[item_bounds[item] : item_bounds[item + 1]].tolist()
-        edits = len(wanted) * tolerance.edit_percent // 100
+        edits = tolerance.edits(len(wanted))
         first = max(start - edits, bounds[owner])
         window = names[first : min(start + len(wanted) + edits, bounds[owner + 1])].tolist()
         if sum(map(set(wanted).__contains__, window)) >= len(wanted) - edits:

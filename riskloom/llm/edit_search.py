@@ -9,14 +9,14 @@ A walk starts at every word of a text. The embedding of a shorter window is a pr
 walk serves items of all sizes, each with the bands that lie inside it. Walks that meet stay together and go on as one.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from riskloom.llm.batches import offsets_of, ranges
-from riskloom.llm.words import changes
+from riskloom.llm.batches import offsets_of, portions, ranges, sum_groups
+from riskloom.llm.words import changes, pair_names
 
 _BAND_STEPS = 10
 _SAMPLED_STEPS = 5
@@ -25,6 +25,8 @@ _LEAST_KEY_WORDS = 3
 _TRIALS_PER_SIZE = 1000
 _MOST_TRIAL_WORDS = 500_000
 _MOST_REPETITIONS = 200
+# Hits, and the words that screen them, are all handled, but only so many at a time.
+_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -44,6 +46,10 @@ class Tolerance:
         if self.least_words <= _LEAST_KEY_WORDS or not 0 <= self.edit_percent < 50:
             raise ValueError(f"Items need more than {_LEAST_KEY_WORDS} words, and edits in less than half of them")
 
+    def edits(self, size: int | np.ndarray) -> int | np.ndarray:
+        """The most edits allowed in an item of so many words."""
+        return size * self.edit_percent // 100
+
 
 class Band(NamedTuple):
     """For each of some consecutive steps: the factor that makes its coin, and its weight in the key, or 0."""
@@ -99,12 +105,49 @@ class Index(NamedTuple):
                 keys, reached, _ = Band(*band).walk(words, places)
                 likely = np.flatnonzero(self.occupied.take((keys >> shift).view(np.int64)))
                 first, end = (np.searchsorted(self.keys, keys[likely], side) for side in ("left", "right"))
-                if (end > first).any():
-                    entries, found = ranges(first, end - first), np.repeat(places[likely], end - first)
+                hit, first, counts = (column[end > first] for column in (places[likely], first, end - first))
+                for some in portions(counts, _AT_ONCE):
+                    entries, found = ranges(first[some], counts[some]), np.repeat(hit[some], counts[some])
                     yield self.items[entries], found, found - self.offsets[entries]
                 places = reached[changes(reached) & (reached < len(words))]
 
 
+class Witnesses(NamedTuple):
+    """The rarest ``words`` of each item, one more than twice its allowed edits, so that any copy keeps most of them.
+
+    Items made from one template share keys, and a text with that boilerplate hits them all. Their witnesses tell such
+    hits from copies in bulk, and never rule out a copy.
+    """
+
+    words: np.ndarray
+    starts: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, words: np.ndarray, sizes: np.ndarray, tolerance: Tolerance) -> "Witnesses":
+        """The witnesses of items, given as their words in a row."""
+        _, codes, frequencies = np.unique(words, return_inverse=True, return_counts=True)
+        rarest_first = np.lexsort((frequencies[codes], np.repeat(np.arange(len(sizes)), sizes)))
+        counts = 2 * tolerance.edits(sizes) + 1
+        return cls(words[rarest_first[ranges(offsets_of(sizes)[:-1], counts)]], offsets_of(counts)[:-1], counts)
+
+    def screen(self, words: np.ndarray, owners: np.ndarray, hits: Iterable[tuple]) -> Iterator[np.ndarray]:
+        """Rows of text, item and start for those ``hits`` whose text may hold most of the item's witnesses."""
+        bits = len(words).bit_length() + 4
+
+        def slots(names: np.ndarray, texts: np.ndarray) -> np.ndarray:
+            return (pair_names(names, texts) >> (64 - bits)).view(np.int64)
+
+        held = np.zeros(1 << bits, bool)
+        held[slots(words, owners)] = True
+        for items, places, starts in hits:
+            for some in portions(self.counts[items], _AT_ONCE):
+                texts, counts = owners[places[some]], self.counts[items[some]]
+                wanted = self.words[ranges(self.starts[items[some]], counts)]
+                present = sum_groups(held[slots(wanted, np.repeat(texts, counts))].astype(np.int64), counts)
+                yield np.column_stack([texts, items[some], starts[some]])[2 * present > counts]
+
+
 def build_index(words: np.ndarray, sizes: np.ndarray, tolerance: Tolerance) -> Index:
     """Index items, given as their words in a row, with as many independent walks as the target recall takes.
 
@@ -112,7 +155,7 @@ def build_index(words: np.ndarray, sizes: np.ndarray, tolerance: Tolerance) -> I
     walks; each walk serves only the sizes that still need it.
     """
     random, starts = np.random.default_rng(tolerance.seed), offsets_of(sizes)[:-1]
-    edits = sizes * tolerance.edit_percent // 100
+    edits = tolerance.edits(sizes)
     size_class = np.unique(np.log2(sizes).astype(int), return_inverse=True)[1]
     classes = (np.flatnonzero(size_class == number) for number in range(size_class.max() + 1))
     tried = np.concatenate([_choose_trials(items, sizes, random) for items in classes])

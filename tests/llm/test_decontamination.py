@@ -2,11 +2,14 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from riskloom.llm.decontamination import drop_contaminated, find_benchmark_items
-from riskloom.llm.edit_search import closest_match
+from riskloom.llm.edit_search import Tolerance, Witnesses, build_index, closest_match
+from riskloom.llm.words import plain_words
 from tests.helpers import frame, tuples
 from tests.llm.corpus import BLANK_TEXTS, documents, edited, prose, words
 
@@ -48,6 +51,30 @@ def test_edited_copies_reach_the_target_recall_and_no_match_is_false(spark):
     assert len(expected - found) < 0.02 * sum(distance > 0 for _, _, distance, _ in expected)
 
 
+def test_a_template_of_many_items_is_screened_out_in_bounded_portions_and_no_copy_with_it():
+    draw = random.Random(15)
+    template = words(draw, 30)
+    items = [template + words(draw, 20) for _ in range(1500)]
+    copies = [edited(draw, items[number], 5) for number in range(100)]
+    texts = copies + [words(draw, 40) + template + words(draw, 40) for _ in range(100)]
+    wanted, seen = (plain_words(pa.array(map(" ".join, side))) for side in (items, texts))
+
+    hits = list(build_index(wanted.names(), wanted.counts, Tolerance()).hits(seen.names()))
+    sizes = [len(places) for _, places, _ in hits]
+    assert sum(sizes) > len(items) * len(texts) > 4 * max(sizes)
+    hit_pairs = {pair for found, places, _ in hits for pair in zip(seen.owners()[places].tolist(), found.tolist())}
+    passed = Witnesses.of(wanted.names(), wanted.counts, Tolerance()).screen(seen.names(), seen.owners(), hits)
+    pairs = {(text, item) for text, item, _ in np.concatenate(list(passed)).tolist()}
+    assert hit_pairs & {(number, number) for number in range(len(copies))} <= pairs
+    assert 0.95 * len(copies) < len(pairs) < 1.2 * len(copies)
+
+
+def test_of_many_copies_in_a_text_the_first_of_the_closest_is_reported(spark):
+    text = " ".join([QUESTION.replace("larger", "wider"), *[QUESTION] * 5000])
+    found = find_benchmark_items(documents(spark, [(1, text)]), frame(spark, ITEMS, [(9, QUESTION)]))
+    assert tuples(found) == [(1, True, [(9, 0, 2 * len(QUESTION.split()))])]
+
+
 def test_odd_documents_and_items(spark):
     first_half, second_half = QUESTION.split(",")
     clean = [*enumerate(BLANK_TEXTS), (3, "yes it is"), (4, first_half), (5, second_half), (None, "harmless")]
