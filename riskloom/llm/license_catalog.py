@@ -1,4 +1,4 @@
-"""Known licence wordings, as tables of ``license`` (an SPDX identifier) and ``text``."""
+"""Known licence wordings, as tables of ``license`` (an SPDX identifier) and ``text`` or its ``canonical_sha256``."""
 
 from collections.abc import Iterator
 from importlib import resources
@@ -44,11 +44,36 @@ _NOTICES = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
+# The canonical digests of the long licences, as ``scan_licenses`` reports them for the texts that Debian distributes.
+# A second digest is that of the text without its appendix, which follows "END OF TERMS AND CONDITIONS".
+_DIGESTS = (
+    ("Apache-2.0", "465c0b1710f277ed651a3b35aacd3e49cb686e679f396dd77faef754769697c8"),
+    ("Apache-2.0", "108472c690cd6c30d0f89b9d8902ac6eae5a43c1cf01710dc5389b04dada733a"),
+    ("Artistic-1.0-Perl", "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c"),
+    ("CC0-1.0", "982e930b05041091f8768f9064644a6f44c73c335d341fef43dacb909b81004a"),
+    ("GFDL-1.2", "a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9"),
+    ("GFDL-1.3", "45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103"),
+    ("GPL-1.0", "415e1cbe182c8e01d8eef529a7989e725e12684f9996e71989919c2c294624d8"),
+    ("GPL-1.0", "a55397f8727ae7acc389584246534d95bed1ac7c8d39baeafa4eccdb4c20637b"),
+    ("GPL-2.0", "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae"),
+    ("GPL-2.0", "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017"),
+    ("GPL-3.0", "641b2023c60a052ec3762c30d16f4e5f507e697afdb8891519fab474289672d6"),
+    ("GPL-3.0", "577fbeaa5dac15b3d2f639357a087558475ef8b565b6461cbecbcf96d1d8c8e0"),
+    ("LGPL-2.0", "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4"),
+    ("LGPL-2.0", "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674"),
+    ("LGPL-2.1", "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce"),
+    ("LGPL-2.1", "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9"),
+    ("LGPL-3.0", "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"),
+    ("MPL-1.1", "05473efb1d4b0d464200a7cc735a72d8cee99d3e146f1152d2b9007e1343b8cf"),
+    ("MPL-2.0", "86def89f6c27e0d338c450dcb879a9cb010f8115eadfcaf3b374f338af6f9723"),
+)
+
 
 def built_in_catalog(spark: SparkSession) -> DataFrame:
-    """The full texts of the short permissive licences, and the standard notices of the common licences."""
-    licenses, texts = zip(*_full_texts(), *_NOTICES.items(), *_one_line_notices(), strict=True)
-    return spark.createDataFrame(pa.table({"license": licenses, "text": texts}))
+    """The texts of the short permissive licences, the digests of the long ones, and the standard notices."""
+    rows = [(name, text, None) for name, text in (*_full_texts(), *_NOTICES.items(), *_one_line_notices())]
+    rows += [(name, None, digest) for name, digest in _DIGESTS]
+    return spark.createDataFrame(pa.table(list(zip(*rows, strict=True)), ["license", "text", "canonical_sha256"]))
 
 
 def read_catalog(spark: SparkSession, folder: str) -> DataFrame:

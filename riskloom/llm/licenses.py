@@ -51,11 +51,12 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame, id_col: str = "doc_id", t
 
     Returns ``doc_id``, ``canonical_sha256`` of the entire text, ``text_license`` if the entire text is a known one,
     the sorted ``licenses`` found anywhere, and ``has_license``. A licence that a sentence only mentions isn't found.
+    A catalog row without a text may state its ``canonical_sha256`` instead.
 
     A null or empty text matches nothing, and a long one is scanned whole. If licences share a wording, all are listed
     and the first by name is the ``text_license``. Rows that are equal in id, even a null one, and in canonical text
-    give one row. Catalog rows with a null or without letters and digits are ignored, as are other columns. An empty
-    table gives no rows, and an empty catalog no matches.
+    give one row. Catalog rows without a name, or with neither a digest nor letters or digits, are ignored, as are other
+    columns. An empty table gives no rows, and an empty catalog no matches.
     """
     texts = _canonical_lines(id_and_text(docs, id_col, text_col))
     texts = texts.withColumn("canonical_sha256", _digest(F.col("text")))
@@ -78,8 +79,10 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame, id_col: str = "doc_id", t
 
 
 def _known_digests(catalog: DataFrame) -> DataFrame:
-    wordings = _canonical_lines(catalog.select("license", "text").dropna())
-    digests = stage(wordings.select("license", _digest(F.col("text")).alias("digest")).distinct())
+    stated = F.col("canonical_sha256") if "canonical_sha256" in catalog.columns else F.lit(None).cast("string")
+    wordings = _canonical_lines(catalog.select("license", "text", stated.alias("stated")))
+    digests = wordings.select("license", F.coalesce(_digest(F.col("text")), "stated").alias("digest"))
+    digests = stage(digests.dropna().distinct())
     digests = digests.where(F.col("digest") != _digest(F.lit("")))
     return F.broadcast(digests) if digests.count() <= MAX_BROADCAST_DIGESTS else digests
 

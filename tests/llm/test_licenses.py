@@ -3,6 +3,9 @@
 import re
 import textwrap
 from importlib.resources import files
+from pathlib import Path
+
+import pytest
 
 from riskloom.llm.license_catalog import built_in_catalog, read_catalog
 from riskloom.llm.licenses import scan_licenses
@@ -10,6 +13,7 @@ from tests.helpers import frame, tuples
 from tests.llm.corpus import BLANK_TEXTS, documents
 
 CATALOG = "license string, text string"
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
 MIT, BSD = (files("riskloom.llm").joinpath(f"license_texts/{name}.txt").read_text() for name in ("MIT", "BSD-3-Clause"))
 
 
@@ -37,6 +41,27 @@ def test_only_differences_that_do_not_matter_are_forgiven(spark, capsys):
     assert not re.search("Python|Arrow|Pandas|RDD", capsys.readouterr().out)
 
 
+@pytest.mark.skipif(not SYSTEM_TEXTS.is_dir(), reason="needs the licence texts of a Debian system")
+def test_long_licences_are_known_by_their_digests(spark):
+    file_names = {"Apache-2.0": "Apache-2.0", "GPL-3.0": "GPL-3", "LGPL-3.0": "LGPL-3", "MPL-2.0": "MPL-2.0"}
+    cases = []
+    for name, file_name in file_names.items():
+        text = (SYSTEM_TEXTS / file_name).read_text()
+        filled_in = text.replace("[yyyy] [name of copyright owner]", "2024 Example Ltd.").replace("icense", "icence")
+        terms_alone = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        cases += [(text, name), (f"Copyright (c) 2020 A. Person\n{textwrap.indent(filled_in, '# ')}", name)]
+        cases += [(terms_alone, name), (text.replace(" not ", " ", 1), None)]
+    found = scan_licenses(documents(spark, enumerate(text for text, _ in cases)), built_in_catalog(spark))
+    assert tuples(found, "doc_id", "text_license") == [(key, name) for key, (_, name) in enumerate(cases)]
+
+
+def test_a_reported_digest_can_stand_for_its_text_in_a_catalog(spark):
+    docs = documents(spark, [(1, "Own terms."), (2, "OWN\nTERMS"), (3, "other terms")])
+    digest = scan_licenses(docs, frame(spark, CATALOG, [])).where("doc_id = 1").first().canonical_sha256
+    catalog = frame(spark, f"{CATALOG}, canonical_sha256 string", [("Own", None, digest), ("Blank", None, None)])
+    assert tuples(scan_licenses(docs, catalog), "doc_id", "text_license") == [(1, "Own"), (2, "Own"), (3, None)]
+
+
 def test_ties_repeats_and_nulls(spark):
     catalog = frame(spark, CATALOG, [("B", "Own terms"), ("A", "own terms!"), (None, "other"), ("C", None), ("D", "-")])
     docs = documents(spark, [(1, "own terms"), (1, "own terms"), (1, "other"), (None, "OWN TERMS"), (2, "")])
