@@ -1,5 +1,6 @@
 """Keyed tables on plain Parquet, which has no ``MERGE INTO``."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from riskloom.sources.folders import finished_writes, glob, next_write, write_nu
 from riskloom.sources.schemas import TableSpec
 
 _FULL, _ADOPTED, _INSERT, _UPSERT = "full", "landed-full", "insert", "upsert"
+# So many inserts, or upserts, of one tier are merged into one folder of the next.
+WRITES_PER_TIER = 16
 
 
 def read_parquet(spark: SparkSession, schema: str, *paths: str, **options: object) -> DataFrame:
@@ -28,12 +31,19 @@ def stream_parquet(spark: SparkSession, schema: str, pattern: str) -> DataFrame:
     return file_stream(spark, schema).option("maxBytesPerTrigger", spark.conf.get(*BATCH_BYTES)).parquet(pattern)
 
 
+def _tier(write: str) -> int:
+    """How often the rows of a write have been merged."""
+    merged = re.search(r"-tier(\d+)-\w+$", write)
+    return int(merged[1]) if merged else 0
+
+
 @dataclass(frozen=True)
 class Table:
     """A table made of one full write and the inserts and upserts after it, each partitioned by quarter if it is dated.
 
     An insert or upsert stores only the rows that it changes, never the whole table again, and repeating it
-    changes nothing. The rows given to one write must have distinct, non-null keys.
+    changes nothing. The rows given to one write must have distinct, non-null keys. Writes are merged in tiers as they
+    pile up, so the folders that a read opens, and the times that a row is copied, grow with their logarithm.
 
     A ``scope`` narrows the stored rows to those that can matter, such as the keys of a micro-batch. It
     must keep every stored version of those keys.
@@ -72,7 +82,8 @@ class Table:
         """The numbers of the writes with rows that are in no landed input and in no earlier write."""
         writes = finished_writes(self.spark, self.path)
         own_start = [write for write in writes[:1] if not write.endswith(_ADOPTED)]
-        return [write_number(write) for write in writes if write.endswith(_INSERT) or write in own_start]
+        inserts = [write for write in writes[1:] if write.endswith(_INSERT) and not _tier(write)]
+        return [write_number(write) for write in own_start + inserts]
 
     def absent(self, rows: DataFrame, scope: Scope = everything) -> DataFrame:
         """Those of ``rows`` whose key isn't stored."""
@@ -80,6 +91,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows that the caller knows to be absent, and return them as stored."""
+        self._merge(_INSERT)
         return self._write(rows, _INSERT)
 
     def insert(self, rows: DataFrame, scope: Scope = everything) -> DataFrame:
@@ -89,6 +101,7 @@ class Table:
     def upsert(self, rows: DataFrame, scope: Scope = everything) -> DataFrame:
         """Replace or add whole rows, nulls included, and return those that differ from what was stored."""
         if self.exists():
+            self._merge(_UPSERT)
             rows, stored = self._declared(rows), self.read(scope)
             # A hash passes over nulls, so it is also told where they are.
             content = F.xxhash64(*stored.columns, *map(F.isnull, stored.columns)).alias("_content")
@@ -102,9 +115,24 @@ class Table:
         return self._write(rows if self.spec.dated_by else rows.repartitionByRange(*keys).sortWithinPartitions(*keys))
 
     def _live_writes(self) -> list[str]:
-        writes = finished_writes(self.spark, self.path)
-        start = max((index for index, write in enumerate(writes) if write.endswith(_FULL)), default=0)
-        return writes[start:]
+        """Oldest first. A full write replaces all before it, and a merged one those of its kind in lower tiers."""
+        live, tiers = [], {}
+        for write in reversed(finished_writes(self.spark, self.path)):
+            kind = write.rpartition("-")[2]
+            if _tier(write) >= tiers.get(kind, 0):
+                live.append(write)
+                tiers[kind] = _tier(write)
+            if kind == _FULL:
+                break
+        return live[::-1]
+
+    def _merge(self, kind: str, tier: int = 0) -> None:
+        writes = [write for write in self._live_writes() if write.endswith(kind) and _tier(write) <= tier]
+        if len(writes) >= WRITES_PER_TIER:
+            versions = [[write] for write in writes]
+            rows = self._latest_versions(versions, everything) if kind == _UPSERT else self._scan(writes)
+            self._write(rows, f"tier{tier + 1}-{kind}")
+            self._merge(kind, tier + 1)
 
     def _folders(self, writes: list[str], scope: Scope) -> list[str]:
         """The writes, or only those of their partitions that a scope touches."""
@@ -120,7 +148,7 @@ class Table:
         versions = self._scan([folder for folders in upserts for folder in folders])
         if len(upserts) == 1:
             return scope(versions)
-        write_no = F.regexp_extract("_metadata.file_path", rf".*/(\d+)-{_UPSERT}/", 1).cast("long")
+        write_no = F.regexp_extract("_metadata.file_path", rf".*/(\d+)-(?:tier\d+-)?{_UPSERT}/", 1).cast("long")
         return latest_per_key(scope(versions.withColumn("_write", write_no)), self.spec.keys, "_write").drop("_write")
 
     def _declared(self, rows: DataFrame) -> DataFrame:

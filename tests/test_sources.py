@@ -15,6 +15,7 @@ from riskloom.plans import ingestion, prices, upkeep
 from riskloom.session import shared_folder, stage
 from riskloom.sources import schemas
 from riskloom.sources.database import read_database_table
+from riskloom.sources.folders import write_number
 from riskloom.sources.history import LONG_PRICE_HISTORY, SHORT_PRICE_HISTORY, load_dataset, save_dataset
 from riskloom.sources.tables import Table
 from riskloom.sources.topics import from_kafka_records
@@ -72,6 +73,26 @@ def test_a_batch_with_one_old_bar_opens_only_its_own_quarters(spark, out_dir):
     assert table.read(touched_by(bars(), ["ticker"], span="date")).isEmpty()
 
 
+def test_writes_are_merged_as_they_pile_up(spark, out_dir, monkeypatch):
+    monkeypatch.setattr("riskloom.sources.tables.WRITES_PER_TIER", 2)
+
+    def bar(offset, close):
+        return frame(spark, schemas.BARS.schema, [(0, "A", day(offset), None, None, None, close)])
+
+    table, closes, inserts = Table(spark, out_dir, schemas.BARS), {}, []
+    for turn in range(6):
+        new, revised = 50 * turn, 50 * (turn // 3)
+        (file,) = table.insert(bar(new, -1.0)).inputFiles()
+        inserts.append(write_number(Path(file).parents[1].name))
+        table.upsert(bar(revised, float(turn)))
+        closes |= {day(new): -1.0} | {day(revised): turn}
+        assert dict(tuples(table.read(), "date", "close")) == closes
+    opened = sorted(Path(file).parents[1].name.partition("-")[2] for file in table.read().inputFiles())
+    assert set(opened) == {"insert", "upsert", "tier2-insert", "tier2-upsert"} and opened.count("upsert") == 2
+    assert table.read().count() == len(closes) and table.additions() == inserts
+    assert tuples(table.read(touched_by(bar(0, 0.0), ["ticker"], span="date")), "close") == [(2.0,)]
+
+
 def test_an_unfinished_write_is_invisible(table, pairs, out_dir):
     table.create(pairs((1, 1.0)))
     with pytest.raises(Exception, match="lost"):
