@@ -4,8 +4,9 @@ Abuse often names the group it attacks, so a plain classifier learns that naming
 sentence with an identity term is paired with copies about other groups, and the loss grows with the squared change of
 the logit between them.
 
-The model is a logistic regression on the words and word stems that a text contains. No weight is negative, so harmless
-text cannot dilute an insult.
+The model is a logistic regression on words and word stems. Each counts by how far its number in a text exceeds what
+clean text of that length would hold, so a long text isn't condemned for the ambiguous words that it meets by chance. No
+weight is negative, so harmless text cannot dilute an insult that clean texts never use.
 """
 
 from collections.abc import Sequence
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.batches import as_lists, map_texts, sum_groups
 from riskloom.llm.learning import SampleBound, descend, labelled_sample, prior_logit, sigmoid
-from riskloom.llm.words import distinct_per_text, look_up, plain_words
+from riskloom.llm.words import look_up, plain_words, tally_per_text
 from riskloom.session import stage
 
 # Lower-case identity terms. Those of one group can stand in for each other in a sentence.
@@ -43,13 +44,18 @@ _DESCENT_STEPS = 400
 _SCEPTICISM = 7.0
 # A weight whose prior is narrower than this cannot move a score, and is taken to be 0.
 _LEAST_SPREAD = 0.02
+_BAG = "array<struct<word: long, count: long>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted ``names`` of the words that have a weight. The bounded sample bounds their number."""
+    """The sorted ``names`` of the words that have a weight, and the ``rates`` at which clean text uses them.
+
+    The bounded sample bounds their number.
+    """
 
     names: np.ndarray
+    rates: np.ndarray
     weights: np.ndarray
     bias: float
 
@@ -62,7 +68,9 @@ class ToxicityModel:
         return map_texts(text, self._probabilities, "double")
 
     def _probabilities(self, texts: pa.Array) -> pa.Array:
-        return pa.array(sigmoid(self.bias + _Incidence(_word_sets(texts), self.names).times(self.weights)))
+        bags = _bags(texts)
+        lengths = sum_groups(bags.flatten().field("count").to_numpy(), bags.value_lengths().to_numpy())
+        return pa.array(sigmoid(self.bias + _Excess(bags, lengths, self.names, self.rates).times(self.weights)))
 
 
 def fit_toxicity(
@@ -83,20 +91,24 @@ def fit_toxicity(
     the smoothed share of toxic labels, which is 0.5 if there are none at all.
     """
     sample = labelled_sample(docs, labels, label_col, id_col, text_col, bound)
-    examples = stage(sample.select("draw", "label", _word_set_of("text").alias("words")))
-    occurrences = examples.select("draw", "label", F.explode("words").alias("word"))
+    examples = stage(sample.select("draw", "label", _bag_of("text").alias("bag")))
+    occurrences = examples.select("draw", "label", F.inline("bag"))
     suspects = stage(_suspect_words(occurrences))
     vocabulary = suspects.toArrow()
     names = vocabulary["word"].to_numpy().view(np.uint64)
     order = np.argsort(names)
-    names, spread = names[order], vocabulary["spread"].to_numpy()[order]
-
-    present = occurrences.join(suspects, "word")
-    present = present.groupBy("draw").agg(F.sort_array(F.collect_list("word")).alias("words"))
-    table = examples.drop("words").join(present, "draw", "left").toArrow().sort_by("draw")
-    documents, toxic = _Incidence(table["words"].combine_chunks(), names), table["label"].to_numpy()
+    names, spread, rates = names[order], vocabulary["spread"].to_numpy()[order], vocabulary["rate"].to_numpy()[order]
+
+    present = occurrences.join(suspects, "word", "left_semi")
+    present = present.groupBy("draw").agg(F.sort_array(F.collect_list(F.struct("word", "count"))).alias("bag"))
+    length = F.aggregate("bag.count", F.lit(0).cast("long"), lambda total, count: total + count).alias("length")
+    table = examples.select("draw", "label", length).join(present, "draw", "left").toArrow().sort_by("draw")
+    documents = _Excess(table["bag"].combine_chunks(), table["length"].to_numpy(), names, rates)
+    toxic = table["label"].to_numpy()
     swaps = _swaps(sample, identity_groups).orderBy("lost", "gained").toArrow()
-    lost, gained = (_Incidence(swaps[side].combine_chunks(), names) for side in ("lost", "gained"))
+    # A sentence is too short for any of these words to be expected in it.
+    no_lengths = np.zeros(len(swaps))
+    lost, gained = (_Excess(swaps[side].combine_chunks(), no_lengths, names, rates) for side in ("lost", "gained"))
     swap_costs = 2 * pairing_strength * swaps["share"].to_numpy()
 
     def gradients(scaled: np.ndarray, bias: np.ndarray) -> list[np.ndarray]:
@@ -108,33 +120,40 @@ def fit_toxicity(
 
     start = [np.zeros(len(names)), np.array([prior_logit(toxic)])]
     scaled, bias = descend(gradients, start, _DESCENT_STEPS, rate=0.1, non_negative=(0,))
-    return ToxicityModel(names[scaled > 0], (scaled * spread)[scaled > 0], float(bias[0]))
+    used = scaled > 0
+    return ToxicityModel(names[used], rates[used], (scaled * spread)[used], float(bias[0]))
 
 
-def _word_sets(texts: pa.Array) -> pa.Array:
+def _bags(texts: pa.Array) -> pa.Array:
+    """Each text's different words and stems, with their counts. A short word isn't its own stem."""
     words = plain_words(texts)
     stems = (words._replace(distinct=pc.utf8_slice_codeunits(words.distinct, 0, size)) for size in _STEM_LETTERS)
     forms = np.column_stack([form.names() for form in (words, *stems)])
-    names, counts = distinct_per_text(forms.ravel(), words.counts * forms.shape[1])
-    return as_lists(names.view(np.int64), counts)
+    proper = (pc.utf8_length(words.distinct).to_numpy()[:, None] > (0, *_STEM_LETTERS))[words.codes]
+    names, counts, sizes = tally_per_text(forms[proper], sum_groups(proper.sum(axis=1), words.counts))
+    return as_lists(pa.StructArray.from_arrays([names.view(np.int64), counts], ["word", "count"]), sizes)
 
 
-def _word_set_of(text: Column | str) -> Column:
-    return map_texts(text, _word_sets, "array<long>")
+def _bag_of(text: Column | str) -> Column:
+    return map_texts(text, _bags, _BAG)
 
 
 def _suspect_words(occurrences: DataFrame) -> DataFrame:
-    """The words that lean toxic, each with the prior ``spread`` of its weight.
+    """The words that lean toxic, each with the prior ``spread`` of its weight and its ``rate`` in clean text.
 
     The spread is the word's smoothed odds ratio on a log scale, discounted by the chance that the lean is an accident.
     """
-    base = occurrences.agg((F.sum("label") + 0.5) / (F.count("*") + 1)).first()[0] or 0.5
-    counts = occurrences.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+    clean_uses = F.sum((1 - F.col("label")) * F.col("count"))
+    base, clean_length = occurrences.agg((F.sum("label") + 0.5) / (F.count("*") + 1), clean_uses).first()
+    base, rate = base or 0.5, (clean_uses / (clean_length or 1)).alias("rate")
+    texts_by_label = F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")
+    counts = occurrences.groupBy("word").agg(*texts_by_label, rate)
     toxic, clean, total = F.col("toxic"), F.col("clean"), F.col("toxic") + F.col("clean")
     lean = F.log((toxic / base + 1) / (clean / (1 - base) + 1))
     evidence = toxic * F.log(toxic / total / base) + F.coalesce(clean * F.log(clean / total / (1 - base)), F.lit(0))
     spread = lean * lean / (1 + F.exp(_SCEPTICISM - evidence))
-    return counts.where((toxic > 1) & (lean > 0) & (spread > _LEAST_SPREAD)).select("word", spread.alias("spread"))
+    leaning = counts.where((toxic > 1) & (lean > 0) & (spread > _LEAST_SPREAD))
+    return leaning.select("word", spread.alias("spread"), "rate")
 
 
 def _swaps(sample: DataFrame, groups: Sequence[Sequence[str]]) -> DataFrame:
@@ -160,21 +179,25 @@ def _swaps(sample: DataFrame, groups: Sequence[Sequence[str]]) -> DataFrame:
     sentences = sample.select(F.explode(F.split("text", r"[.!?\n]")).alias("sentence"))
     mentions = F.exists(F.split(F.lower("sentence"), r"\P{L}+"), lambda word: word.isin(list(stand_ins)))
     pairs = sentences.where(mentions).withColumn("swapped", F.explode(map_texts("sentence", rewrite, "array<string>")))
-    pairs = pairs.select(_word_set_of("sentence").alias("before"), _word_set_of("swapped").alias("after"))
+    pairs = pairs.select(_bag_of("sentence").alias("before"), _bag_of("swapped").alias("after"))
     change = F.array_except("before", "after").alias("lost"), F.array_except("after", "before").alias("gained")
     return pairs.groupBy(*change).agg((F.count("*") / max(turns, 1)).alias("share"))
 
 
-class _Incidence:
-    """The sparse 0/1 matrix that tells which words of a vocabulary each of some word sets holds."""
+class _Excess:
+    """The sparse matrix of how many doublings each word of a vocabulary lies above its expected count in each bag."""
 
-    def __init__(self, word_sets: pa.Array, vocabulary: np.ndarray):
-        columns = look_up(vocabulary, word_sets.flatten().to_numpy().view(np.uint64))
-        self.counts = sum_groups((columns >= 0).astype(np.int64), word_sets.value_lengths().fill_null(0).to_numpy())
-        self.columns, self.width = columns[columns >= 0], len(vocabulary)
+    def __init__(self, bags: pa.Array, lengths: np.ndarray, vocabulary: np.ndarray, rates: np.ndarray):
+        entries = bags.flatten()
+        columns = look_up(vocabulary, entries.field("word").to_numpy().view(np.uint64))
+        known = columns >= 0
+        self.sizes = sum_groups(known.astype(np.int64), bags.value_lengths().fill_null(0).to_numpy())
+        self.columns, self.width = columns[known], len(vocabulary)
+        expected = rates[self.columns] * np.repeat(lengths, self.sizes)
+        self.values = np.log2((1 + entries.field("count").to_numpy()[known]) / (1 + expected)).clip(min=0)
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return sum_groups(weights[self.columns], self.counts)
+        return sum_groups(self.values * weights[self.columns], self.sizes)
 
-    def spread_back(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, np.repeat(values, self.counts), self.width)
+    def spread_back(self, errors: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, self.values * np.repeat(errors, self.sizes), self.width)

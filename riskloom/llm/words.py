@@ -85,12 +85,24 @@ def sequence_names(names: np.ndarray, width: int) -> np.ndarray:
 
 def distinct_per_text(names: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's different names in ascending order, and how many each text has."""
+    names, fresh = _sorted_per_text(names, counts)
+    return names[fresh], sum_groups(fresh.astype(np.int64), counts)
+
+
+def tally_per_text(names: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's different names in ascending order, how often each is in its text, and how many each text has."""
+    names, fresh = _sorted_per_text(names, counts)
+    return names[fresh], np.diff(np.flatnonzero(fresh), append=len(names)), sum_groups(fresh.astype(np.int64), counts)
+
+
+def _sorted_per_text(names: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The names sorted within each text, and marks on those that are the first of their kind there."""
     names, offsets = names.copy(), offsets_of(counts)
     for own in np.split(names, offsets[1:-1]):
         own.sort()
     fresh = changes(names)
     fresh[offsets[:-1][counts > 0]] = True
-    return names[fresh], sum_groups(fresh.astype(np.int64), counts)
+    return names, fresh
 
 
 def changes(values: np.ndarray) -> np.ndarray:

@@ -42,6 +42,19 @@ def test_pairing_stops_group_names_from_counting_as_abuse(spark):
     assert min(paired[2:4]) > 0.9 and paired[4:] == [min(paired)] * 3
 
 
+def test_an_ambiguous_word_counts_by_its_excess_over_clean_text(spark):
+    draw = random.Random(16)
+
+    def text(length, uses):
+        return prose(draw, length, 200) + " rat" * uses
+
+    examples = [(text(100, int(number % 20 == 0)), 0) for number in range(600)]
+    examples += [(text(100, draw.randrange(4, 8)), 1) for _ in range(80)]
+    probes = [text(100, 1), text(100, 5), text(100_000, 50), text(100_000, 500)]
+    once, often, by_chance, in_excess = scores(spark, fit_toxicity(*labelled(spark, examples)), probes)
+    assert max(once, by_chance) < 0.3 and min(often, in_excess) > 0.9
+
+
 def test_quality_tells_prose_from_junk(spark):
     draw = random.Random(12)
 
