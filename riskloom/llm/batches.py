@@ -23,9 +23,9 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
 
 
-def pieces(texts: pa.Array) -> Iterator[slice]:
-    """Ranges of consecutive rows with about ``PIECE_BYTES`` of text. A text is never cut."""
-    return portions(pc.binary_length(texts).to_numpy(), PIECE_BYTES)
+def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[slice]:
+    """Ranges of consecutive rows with about ``piece_bytes`` of text. A text is never cut."""
+    return portions(pc.binary_length(texts).to_numpy(), piece_bytes)
 
 
 def portions(sizes: np.ndarray, total: int) -> Iterator[slice]:
@@ -34,11 +34,13 @@ def portions(sizes: np.ndarray, total: int) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(sizes)])
 
 
-def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+def map_texts(
+    text: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str, piece_bytes: int = PIECE_BYTES
+) -> Column:
     """One value per text, computed piece by piece."""
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (compute(texts[piece]) for texts in batches for piece in pieces(texts))
+        return (compute(texts[piece]) for texts in batches for piece in pieces(texts, piece_bytes))
 
     return F.arrow_udf(over_texts, result_type)(text_of(text))
 

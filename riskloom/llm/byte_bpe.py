@@ -1,22 +1,24 @@
 """Byte-level BPE encoding and decoding with the rank files of tiktoken.
 
-Merges are chosen from a segment tree, so a piece of n bytes takes O(n log n) time, however long it is.
+Merges are chosen from a segment tree, so a piece of n bytes takes O(n log n) time, however long it is. Words are
+short and many, so their trees lie side by side in arrays and make one merge each per step.
 """
 
 import base64
-from array import array
 from collections.abc import Callable
 from functools import partial
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import Memo, as_lists, map_texts
+from riskloom.llm.batches import as_bytes, as_lists, map_texts, portions, ranges, sum_groups
 
 # How the public GPT-2 family of tokenizers cuts a text into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -24,6 +26,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MAX_TOKENS = 1 << 20
 
 _NO_RANK = MAX_TOKENS + 1
+# Longer pieces are too few to share the cost of an array operation, and are merged one at a time.
+_WIDEST_SHARED_TREE = 64
+_LEAVES_AT_ONCE = 1 << 15
+# Within this much text, each different piece is merged only once.
+_TEXT_BYTES_AT_ONCE = 8 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -78,6 +85,82 @@ def _set_leaf(tree: list[int], node: int, value: int) -> None:
         node >>= 1
 
 
+class Vocabulary(NamedTuple):
+    """The ``ranks`` by bytes and as arrays: the id of each byte, and each pair of ids with the rank that it makes."""
+
+    ranks: dict[bytes, int]
+    byte_ids: np.ndarray
+    pairs: pd.Index
+    pair_ranks: np.ndarray
+
+    @classmethod
+    def of(cls, ranks: dict[bytes, int]) -> "Vocabulary":
+        """List every way to cut a token into two others."""
+        made = {
+            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
+        byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+        # An unknown pair is found at -1, the last place.
+        return cls(ranks, byte_ids, pd.Index(list(made), np.int64), np.array([*made.values(), _NO_RANK]))
+
+    def encode(self, pieces: np.ndarray) -> pa.ListArray:
+        """The ids of each of some byte strings, as ``merge_bytes`` gives them."""
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        whole = np.array([self.ranks.get(piece, _NO_RANK) for piece in pieces], np.int64)
+        # Each id is noted at the first byte of its token.
+        starts, known = np.cumsum(sizes) - sizes, whole < _NO_RANK
+        ids = np.full(sizes.sum(), _NO_RANK, np.int32)
+        ids[starts[known]] = whole[known]
+
+        widths = 1 << np.frexp(sizes)[1].astype(np.int64)
+        for number in np.flatnonzero(~known & (widths > _WIDEST_SHARED_TREE)):
+            own = merge_bytes(pieces[number], self.ranks)
+            ids[starts[number] : starts[number] + len(own)] = own
+        for width in np.unique(widths[widths <= _WIDEST_SHARED_TREE]):
+            alike = np.flatnonzero(~known & (widths == width))
+            for some in map(alike.__getitem__, portions(widths[alike], _LEAVES_AT_ONCE)):
+                tokens, filled = np.full(len(some) * width, _NO_RANK), ranges(np.arange(len(some)) * width, sizes[some])
+                tokens[filled] = self.byte_ids[np.frombuffer(b"".join(pieces[some]), np.uint8)]
+                self._merge_side_by_side(tokens, width)
+                ids[ranges(starts[some], sizes[some])] = tokens[filled]
+        return as_lists(ids[ids < _NO_RANK], sum_groups((ids < _NO_RANK).astype(np.int32), sizes))
+
+    def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return self.pair_ranks[self.pairs.get_indexer(left << 32 | right)]
+
+    def _merge_side_by_side(self, tokens: np.ndarray, width: int) -> None:
+        """Merge, in place, pieces that are each padded to ``width``, a power of two above their length.
+
+        Each level holds the minima of the pairs in the one below, so the top level has the root of every piece.
+        """
+        places = np.arange(len(tokens))
+        levels = [self._rank_of(tokens, np.roll(tokens, -1)) << 32 | places]
+        while len(levels[-1]) * width > len(tokens):
+            levels.append(np.minimum(levels[-1][::2], levels[-1][1::2]))
+        roots = levels.pop()
+
+        def set_leaves(nodes: np.ndarray, ranks: np.ndarray | int) -> None:
+            values = ranks << 32 | nodes
+            for level in levels:
+                level[nodes] = values
+                values, nodes = np.minimum(values, level[nodes ^ 1]), nodes >> 1
+            roots[nodes] = values
+
+        following, preceding = places + 1, places - 1
+        while len(chosen := roots[roots < _NO_RANK << 32]):
+            merged, start = chosen >> 32, chosen & 0xFFFFFFFF
+            absorbed, inner = following[start], start % width > 0
+            end = following[start] = following[absorbed]
+            preceding[end], before = start, preceding[start[inner]]
+            tokens[start], tokens[absorbed] = merged, _NO_RANK
+            set_leaves(absorbed, _NO_RANK)
+            set_leaves(start, self._rank_of(merged, tokens[end]))
+            set_leaves(before, self._rank_of(tokens[before], merged[inner]))
+
+
 class BytePairCodec:
     """Column functions that encode and decode with one vocabulary, without special tokens.
 
@@ -92,12 +175,12 @@ class BytePairCodec:
             raise ValueError(f"A vocabulary may hold at most {MAX_TOKENS} tokens")
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = spark.sparkContext.broadcast(pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary()))
-        self._ranks = spark.sparkContext.broadcast(ranks)
+        self._vocabulary = spark.sparkContext.broadcast(tuple(Vocabulary.of(ranks)))
         self._pattern = pattern
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a text."""
-        return map_texts(text, self._encoder(), "array<int>")
+        return map_texts(text, self._encoder(), "array<int>", _TEXT_BYTES_AT_ONCE)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that token ids stand for. They are null if the list is null or has a null or unknown id."""
@@ -116,16 +199,17 @@ class BytePairCodec:
             ids = encode(texts)
             return pa.StructArray.from_arrays([ids, _decode(ids, tokens.value)], ["ids", "decoded"])
 
-        return map_texts(text, there_and_back, "struct<ids: array<int>, decoded: binary>")
+        return map_texts(text, there_and_back, "struct<ids: array<int>, decoded: binary>", _TEXT_BYTES_AT_ONCE)
 
     def _encoder(self) -> Callable[[pa.Array], pa.Array]:
-        ranks, split = self._ranks, partial(regex.findall, self._pattern, concurrent=False)
-        packed_ids = Memo(lambda piece: array("i", merge_bytes(piece.encode(), ranks.value)).tobytes())
+        vocabulary, split = self._vocabulary, partial(regex.findall, self._pattern, concurrent=False)
 
         def encode(texts: pa.Array) -> pa.Array:
-            packed = [b"".join(map(packed_ids.__getitem__, split(text))) for text in texts.to_pylist()]
-            ids = np.frombuffer(b"".join(packed), np.int32)
-            return as_lists(ids, np.fromiter(map(len, packed), np.int64) // ids.itemsize)
+            per_text = pa.concat_arrays([pa.array([split(text)], pa.list_(pa.string())) for text in texts.to_pylist()])
+            pieces = per_text.flatten().dictionary_encode()
+            ids = Vocabulary(*vocabulary.value).encode(as_bytes(pieces.dictionary)).take(pieces.indices)
+            counts = sum_groups(ids.value_lengths().to_numpy(), per_text.value_lengths().to_numpy())
+            return as_lists(ids.flatten(), counts)
 
         return encode
 
