@@ -66,11 +66,14 @@ def _with_matches(
     docs: DataFrame, text_col: str, benchmark: DataFrame, tolerance: Tolerance, block_bytes: int
 ) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), F.array().cast(_MATCHES).alias("matches"))
-    for number, block in enumerate(_indexed_blocks(benchmark, tolerance, block_bytes)):
-        # One pass per block, so that no task holds several.
-        rows = stage(rows) if number else rows
+    searched = None
+    for block in _indexed_blocks(benchmark, tolerance, block_bytes):
+        if searched:
+            # One pass per block, which is then released, so memory doesn't grow with the benchmark.
+            rows = stage(rows)
+            searched.destroy()
         found = map_texts(F.col("row")[text_col], partial(_search, block, tolerance), _MATCHES)
-        rows = rows.withColumn("matches", F.concat("matches", found))
+        rows, searched = rows.withColumn("matches", F.concat("matches", found)), block
     return rows
 
 
