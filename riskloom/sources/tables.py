@@ -78,6 +78,11 @@ class Table:
         """The rows that the table was created with."""
         return self._scan([write for write in finished_writes(self.spark, self.path)[:1] if write.endswith(_FULL)])
 
+    def last_insert(self) -> DataFrame:
+        """The rows that the newest insert added, also if they have been merged or compacted since."""
+        inserts = [write for write in finished_writes(self.spark, self.path) if write.endswith(_INSERT)]
+        return self._scan([write for write in inserts if not _tier(write)][-1:])
+
     def additions(self) -> list[int]:
         """The numbers of the writes with rows that are in no landed input and in no earlier write."""
         writes = finished_writes(self.spark, self.path)

@@ -84,17 +84,19 @@ class BronzeWriter:
     def _store(self, route: Route, rows: DataFrame) -> None:
         if rows.isEmpty():
             return
-        highest, unseen = self._ids.pop(route.topic, None) or (0, self._ids_in_use(route))
+        highest, unseen = self._ids.pop(route.topic, None) or self._ids_in_use(route)
         highest = max(highest, highest_id(unseen))
         stored = self._warehouse.table(route.table).append(with_new_ids(rows, route.table.keys, highest))
         self._ids[route.topic] = highest, stored
 
-    def _ids_in_use(self, route: Route) -> DataFrame:
+    def _ids_in_use(self, route: Route) -> tuple[int, DataFrame]:
+        """The highest id of the last insert, and any ids above it. Parquet's statistics skip all the others."""
+        known = highest_id(self._warehouse.table(route.table).last_insert())
         ids = self._warehouse.read(route.table).select("id")
         if route.table == NEWS:
             # A score may have outlived its article, and a new article must not inherit it.
             ids = ids.union(self._warehouse.read(SCORES, optional=True).select("news_id"))
-        return ids
+        return known, ids.where(F.col("id") > known)
 
 
 def ingest(
