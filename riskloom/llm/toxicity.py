@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import as_lists, map_texts, sum_groups
+from riskloom.llm.batches import PIECE_BYTES, as_lists, map_texts, sum_groups
 from riskloom.llm.learning import SampleBound, descend, labelled_sample, prior_logit, sigmoid
 from riskloom.llm.words import look_up, plain_words, tally_per_text
 from riskloom.session import stage
@@ -91,7 +91,7 @@ def fit_toxicity(
     the smoothed share of toxic labels, which is 0.5 if there are none at all.
     """
     sample = labelled_sample(docs, labels, label_col, id_col, text_col, bound)
-    examples = stage(sample.select("draw", "label", _bag_of("text").alias("bag")))
+    examples = stage(sample.select("draw", "label", map_texts("text", _bags, _BAG).alias("bag")))
     occurrences = examples.select("draw", "label", F.inline("bag"))
     suspects = stage(_suspect_words(occurrences))
     vocabulary = suspects.toArrow()
@@ -134,10 +134,6 @@ def _bags(texts: pa.Array) -> pa.Array:
     return as_lists(pa.StructArray.from_arrays([names.view(np.int64), counts], ["word", "count"]), sizes)
 
 
-def _bag_of(text: Column | str) -> Column:
-    return map_texts(text, _bags, _BAG)
-
-
 def _suspect_words(occurrences: DataFrame) -> DataFrame:
     """The words that lean toxic, each with the prior ``spread`` of its weight and its ``rate`` in clean text.
 
@@ -163,23 +159,26 @@ def _swaps(sample: DataFrame, groups: Sequence[Sequence[str]]) -> DataFrame:
     """
     turns = max(map(len, groups), default=2) - 1
     stand_ins = {
-        term: [group[(place + 1 + turn % max(len(group) - 1, 1)) % len(group)] for turn in range(turns)]
+        term: [term, *(group[(place + 1 + turn % max(len(group) - 1, 1)) % len(group)] for turn in range(turns))]
         for group in groups
         for place, term in enumerate(group)
     }
 
-    def rewrite(sentences: pa.Array) -> pa.Array:
+    def versions(sentences: pa.Array) -> pa.Array:
         words = plain_words(sentences)
         rewritten = [
-            [" ".join(stand_ins[word][turn] if word in stand_ins else word for word in own) for turn in range(turns)]
+            " ".join(stand_ins[word][turn] if word in stand_ins else word for word in own)
             for own in as_lists(words.distinct.take(words.codes), words.counts).to_pylist()
+            for turn in range(turns + 1)
         ]
-        return pa.array(rewritten, pa.list_(pa.string()))
+        return as_lists(_bags(pa.array(rewritten, pa.string())), np.full(len(sentences), turns + 1))
 
     sentences = sample.select(F.explode(F.split("text", r"[.!?\n]")).alias("sentence"))
     mentions = F.exists(F.split(F.lower("sentence"), r"\P{L}+"), lambda word: word.isin(list(stand_ins)))
-    pairs = sentences.where(mentions).withColumn("swapped", F.explode(map_texts("sentence", rewrite, "array<string>")))
-    pairs = pairs.select(_bag_of("sentence").alias("before"), _bag_of("swapped").alias("after"))
+    # The first version is the sentence itself.
+    bags = map_texts("sentence", versions, f"array<{_BAG}>", PIECE_BYTES // (turns + 1)).alias("bags")
+    pairs = sentences.where(mentions).select(bags)
+    pairs = pairs.select(F.col("bags")[0].alias("before"), F.explode(F.slice("bags", 2, turns)).alias("after"))
     change = F.array_except("before", "after").alias("lost"), F.array_except("after", "before").alias("gained")
     return pairs.groupBy(*change).agg((F.count("*") / max(turns, 1)).alias("share"))
 
