@@ -1,4 +1,4 @@
-"""The operators applied to the tables of a data folder: ``documents``, ``labels`` and ``benchmark``.
+"""The operators applied to the tables of a data folder: ``documents``, ``pages``, ``labels`` and ``benchmark``.
 
 Long results such as texts and token ids are reduced to digests here, so that two runs can be compared cheaply.
 """
@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.byte_bpe import BytePairCodec, read_ranks
+from riskloom.llm.collocations import collocations, strongest
 from riskloom.llm.decontamination import find_benchmark_items
 from riskloom.llm.exact_dedup import exact_duplicates, sha256
+from riskloom.llm.infilling import fill_in_middle, restore
 from riskloom.llm.license_catalog import built_in_catalog
 from riskloom.llm.licenses import scan_licenses
 from riskloom.llm.near_dedup import near_duplicates
@@ -20,10 +22,15 @@ from riskloom.llm.shingles import Similarity
 from riskloom.llm.substring_dedup import remove_repeated_passages
 from riskloom.llm.token_counts import read_word_pieces, token_counts
 from riskloom.llm.toxicity import fit_toxicity
+from riskloom.llm.url_filter import ALLOW, BLOCK, judge_urls, url_list
+from riskloom.llm.url_rules import mine_rules, path_of
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 WORD_PIECE_FILE = "piece_bpe_32k.model"
 
+# The hosts and paths whose verdict is fixed, whatever the labels suggest.
+URL_LIST = {"com/": ALLOW, "example.com/en/": BLOCK, "www.example.com/en/": ALLOW, "net/es/": BLOCK, "net/fr/": BLOCK}
+
 
 class Judging(NamedTuple):
     """One of ``folds`` folds of the ids is ``held_out`` from training, and a score from ``threshold`` means label 1."""
@@ -127,3 +134,36 @@ def word_piece_counts(spark: SparkSession, data_dir: str, *, tokenizer_dir: str
     """Each document's number of words, of greedy word pieces and of unknown words."""
     counts = token_counts(spark, "text", read_word_pieces(tokenizer_file(WORD_PIECE_FILE, tokenizer_dir)))
     return table(spark, data_dir, "documents").select("doc_id", counts.alias("counts")).select("doc_id", "counts.*")
+
+
+def top_collocations(spark: SparkSession, data_dir: str, *, per_language: int = 2000) -> DataFrame:
+    """Each language's strongest collocations, with the counts of the phrase (a), its parts (l, r) and all words (n)."""
+    best = strongest(collocations(table(spark, data_dir, "documents")), per_language)
+    return best.withColumnsRenamed({"count": "a", "head_count": "l", "tail_count": "r", "n_words": "n"})
+
+
+def infilling_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut between its lines, with digests of the training text and of the restored one."""
+    return fill_in_middle(table(spark, data_dir, "documents")).select(
+        *("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars"),
+        sha256(F.col("text")).alias("output_sha256"),
+        sha256(restore(F.col("text"), F.col("form"))).alias("restored_sha256"),
+    )
+
+
+def labelled_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The URLs of the pages that show a labelled document, ``blocked`` if that is toxic or of poor quality.
+
+    A page names its document by the number with which its path ends. Pages that name none have no label.
+    """
+    shown = F.regexp_extract(path_of(F.col("url")), r"/([0-9]+)(?:/|\.html)?$", 1).try_cast("long").alias("doc_id")
+    pages = table(spark, data_dir, "pages").select("url", shown).distinct()
+    labelled = pages.join(table(spark, data_dir, "labels"), "doc_id")
+    return labelled.selectExpr("url", "toxic = 1 OR quality = 0 AS blocked")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by the list entry named as ``rule`` or else by mined rules."""
+    rules = mine_rules(labelled_urls(spark, data_dir))
+    verdicts = judge_urls(table(spark, data_dir, "pages"), url_list(spark, URL_LIST), rules)
+    return verdicts.withColumnRenamed("entry", "rule")

@@ -9,6 +9,8 @@ from riskloom.session import stage
 
 # Rows of a few numbers or a digest each. This many take some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
+# The bound for rows with texts of any length, measured as JSON.
+MAX_BROADCAST_BYTES = 32 << 20
 
 _STEP_SETTINGS = {
     # Split a skewed join even where that costs another shuffle.
@@ -43,3 +45,9 @@ def per_key(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFram
 def joinable(rows: DataFrame, at_most: int) -> DataFrame:
     """Narrow rows, known to number ``at_most`` so many: broadcast if that is few, and else left to a shuffle join."""
     return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
+
+
+def joinable_texts(rows: DataFrame) -> DataFrame:
+    """Rows of any width: broadcast if they are measured to be small, and else left to a shuffle join."""
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows

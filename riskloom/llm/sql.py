@@ -1,4 +1,4 @@
-"""The results of the deduplication queries, restated by brute force in DuckDB's SQL."""
+"""The results of the queries that involve no model, restated by brute force in DuckDB's SQL."""
 
 EXACT_DUPLICATE_GROUPS = """
 SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
@@ -58,3 +58,67 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
 FROM documents LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
+
+TOP_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+    )) AS piece
+    FROM documents
+), split AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words, unnest(range(1, 6)) AS size FROM pieces
+), occurrences AS (
+    SELECT lang, unnest([words[i : i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS words FROM split
+), counts AS MATERIALIZED (
+    SELECT lang, words, count(*) AS f FROM occurrences GROUP BY ALL
+), totals AS (
+    SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang
+), candidates AS MATERIALIZED (
+    SELECT lang, words, array_to_string(words, ' ') AS phrase, f AS a FROM counts WHERE len(words) > 1 AND f >= 100
+), cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k
+    FROM candidates own
+    WHERE NOT EXISTS (
+        FROM candidates longer
+        WHERE longer.lang = own.lang AND len(longer.words) > len(own.words) AND longer.a >= own.a
+          AND contains(' ' || longer.phrase || ' ', ' ' || own.phrase || ' ')
+    )
+), weakest AS (
+    SELECT cuts.lang, phrase, a, head.f AS l, tail.f AS r, n,
+           (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+    FROM cuts
+    JOIN totals USING (lang)
+    JOIN counts head ON head.lang = cuts.lang AND head.words = cuts.words[: k]
+    JOIN counts tail ON tail.lang = cuts.lang AND tail.words = cuts.words[k + 1 :]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, * EXCLUDE (lang)
+FROM weakest
+QUALIFY rank <= 2000
+"""
+
+INFILLING_DIGESTS = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+           [('0x' || sha256('7:' || doc_id)[8 * i + 1 : 8 * i + 8])::BIGINT FOR i IN range(4)] AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+           coalesce(array_to_string(lines[1 : low], ''), '') AS prefix,
+           coalesce(array_to_string(lines[low + 1 : high], ''), '') AS middle,
+           coalesce(array_to_string(lines[high + 1 :], ''), '') AS suffix,
+           CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') THEN 'plain' WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END
+               AS form
+    FROM drawn
+)
+SELECT doc_id, n, form,
+       if(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form
+           WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+           WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+           ELSE whole
+       END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""

@@ -1,6 +1,7 @@
 """The queries on the sample tables: against SQL, libraries and held-out labels."""
 
 import hashlib
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -23,10 +24,12 @@ def sample(data_root):
         (queries.exact_duplicate_groups, sql.EXACT_DUPLICATE_GROUPS),
         (queries.near_duplicate_groups, sql.NEAR_DUPLICATE_GROUPS),
         (queries.repeated_passages, sql.REPEATED_PASSAGES),
+        (queries.top_collocations, sql.TOP_COLLOCATIONS),
+        (queries.infilling_round_trip, sql.INFILLING_DIGESTS),
     ],
-    ids=["exact", "near", "passages"],
+    ids=["exact", "near", "passages", "collocations", "infilling"],
 )
-def test_deduplication_equals_its_sql(spark, sample, query, statement):
+def test_a_query_equals_its_sql(spark, sample, query, statement):
     assert_same(query(spark, sample), duck(sample).sql(statement).to_arrow_table())
 
 
@@ -74,3 +77,21 @@ def test_every_licence_line_is_found_and_every_document_is_counted(spark, sample
     assert tuples(licensed, "doc_id") == duck(sample).sql(mentions).fetchall() != []
     counted = queries.word_piece_counts(spark, sample).where("n_tokens >= n_words AND n_words > n_unknown")
     assert counted.count() == queries.table(spark, sample, "documents").count()
+
+
+def test_pages_follow_the_list_and_else_the_labels_of_their_documents(spark, data_root, data_dir):
+    pages = pq.read_table(data_root / "sf0.1" / "pages.parquet", columns=["page_id", "url"])
+    # A made-up site, all of whose labelled documents are toxic.
+    keys = range(10**6, 10**6 + 40)
+    added = pa.table({"page_id": keys, "url": [f"http://abuse.example.org/en/{key}.html" for key in keys]}, pages.schema)
+    labels = pq.read_table(data_root / "sf0.1" / "labels.parquet")
+    toxic = pa.table({"doc_id": keys[:20], "quality": [1] * 20, "toxic": [1] * 20}, labels.schema)
+    pq.write_table(pa.concat_tables([pages, added]), f"{data_dir}/pages.parquet")
+    pq.write_table(pa.concat_tables([labels, toxic]), f"{data_dir}/labels.parquet")
+
+    expected = []
+    for key, url in duck(data_dir).sql("FROM pages ORDER BY page_id").fetchall():
+        _, host, path, *_ = urlsplit(url)
+        entry = max((entry for entry in queries.URL_LIST if f".{entry}" in f".{host}{path}"), key=len, default=None)
+        expected.append((key, host, path, entry, queries.URL_LIST.get(entry, "block" if key in keys else "allow")))
+    assert tuples(queries.page_verdicts(spark, data_dir), "page_id", "host", "path", "rule", "verdict") == expected
