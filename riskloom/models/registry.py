@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import aggregates
-from riskloom.models import boosting
+from riskloom.models import boosting, explanations
 from riskloom.operators.ordering import top
 from riskloom.operators.panel import LABEL
+from riskloom.settings import TICKER_DAY
 from riskloom.sources.folders import glob, latest_write, next_write
 from riskloom.sources.schemas import FEATURE_IMPORTANCE, MODEL_METADATA
 from riskloom.sources.tables import read_parquet
@@ -29,8 +30,11 @@ _CARD = (
     f"{MODEL_METADATA.schema}, train_rmse double, train_mae double, baseline_rmse double, features array<string>, "
     "test_share double, split_seed int, cutoff_date date, last_train_date date, earlier_versions bigint"
 )
-# The part of MLlib's saved tree nodes that tells which feature a node splits on.
-_TREE_NODES = "nodeData struct<leftChild: int, split: struct<featureIndex: int>>"
+# The part of MLlib's saved tree nodes that tells how a node splits, what it predicts and how many rows it has seen.
+_TREE_NODES = (
+    "treeID int, nodeData struct<id: int, prediction: double, rawCount: bigint, leftChild: int, rightChild: int, "
+    "split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"
+)
 
 
 class Registry:
@@ -108,6 +112,15 @@ class Registry:
             raise KeyError(f"No model is saved as version {version!r}")
         return PipelineModel.load(f"{folder}/model")
 
+    def explain(self, version: str, rows: DataFrame, keys: Sequence[str] = TICKER_DAY) -> DataFrame:
+        """Split a saved model's prediction for each of any prepared feature rows among its features."""
+        return explanations.explain(self.load(version), self.tree_nodes(version), rows, keys)
+
+    def tree_nodes(self, version: str) -> DataFrame:
+        """The nodes of a saved model's trees."""
+        saved = glob(self._spark, f"{self._folder(version)}/model/stages/*/data")
+        return read_parquet(self._spark, _TREE_NODES, *saved)
+
     def metadata(self, version: str | None = None) -> DataFrame:
         """The metadata of one version, or of all."""
         rows = self._metadata.read()
@@ -137,8 +150,7 @@ class Registry:
         card = cards.first()
         log.info("%s train: rmse %s, mae %s, r2 %s", version, card.train_rmse, card.train_mae, card.train_accuracy)
         log.info("%s test: rmse %s, mae %s, r2 %s", version, card.rmse, card.mape, card.test_accuracy)
-        nodes = read_parquet(self._spark, _TREE_NODES, *glob(self._spark, f"{folder}/model/stages/*/data"))
-        ranked = most_used_features(nodes, card.features, STORED_IMPORTANCES)
+        ranked = most_used_features(self.tree_nodes(version), card.features, STORED_IMPORTANCES)
         self._importances.insert(ranked.withColumn("model_version", F.lit(version)))
         self._metadata.insert(cards)
 

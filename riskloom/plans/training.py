@@ -17,6 +17,7 @@ from riskloom.models import boosting, stress, tails, validation
 from riskloom.models.boosting import PREDICTION, Boosting, Split
 from riskloom.models.registry import IN_SERVICE, REJECTED, Registry
 from riskloom.operators import panel
+from riskloom.operators.keyed import spread
 from riskloom.operators.panel import FEATURES, LABEL, TECHNICAL, feature_names
 from riskloom.plans import layers
 from riskloom.plans.features import saved_training_set, training_labels, training_rows
@@ -175,6 +176,29 @@ def feature_importance(
     return registry.importances(version)
 
 
+def explain_var_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    version: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    features_path: str | None = None,
+) -> DataFrame:
+    """Split every ticker's current forecast among the features by Shapley values, to show why it is risky or safe.
+
+    With ``features_path`` the prepared rows of that Parquet table are explained instead, such as a training set.
+    """
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    registry, version = _chosen_model(warehouse, version, run_date)
+    if features_path:
+        rows = spark.read.parquet(features_path)
+    else:
+        rows = panel.newest_rows(layers.prepared_panel(warehouse, run_date))
+    shown = "ticker", "feature_name", "date", "feature_value", "contribution", "base_value", PREDICTION
+    return registry.explain(version, spread(rows, TICKER_DAY)).select(*shown)
+
+
 def macro_stress_test(
     spark: SparkSession,
     data_dir: str,
