@@ -1,11 +1,21 @@
 """Business days, and tables that have one row per day."""
 
-from collections.abc import Sequence
+from bisect import bisect_right
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
+from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# A filter on days has at most this many ranges, and takes in the shortest gaps between any more.
+_MOST_RANGES = 32
+# How many days a search for the last date looks back in turn. The last reach is beyond any calendar.
+_REACHES = (0, 7, 56, 448, 4_000_000)
+
 
 def business_days(bounds: DataFrame) -> DataFrame:
     """Monday to Friday from ``first_day`` to ``last_day`` of a one-row table. Holidays are kept."""
@@ -19,6 +29,60 @@ def business_days_between(spark: SparkSession, first_day: date, last_day: date)
     return business_days(bounds)
 
 
+def distinct_days(rows: DataFrame) -> list[int]:
+    """The different dates of some rows in order, as days since 1970. The calendar bounds their number."""
+    return sorted(day for (day,) in rows.select(F.unix_date("date")).dropna().distinct().collect())
+
+
+def day_number(day: date) -> int:
+    """A date as days since 1970."""
+    return (day - date(1970, 1, 1)).days
+
+
+def on_days(expression: str, days: Iterable[int]) -> Column:
+    """Whether a date is one of some days since 1970."""
+    dates = ", ".join(f"date_from_unix_date({day})" for day in sorted(days))
+    return F.expr(f"{expression} IN ({dates})" if dates else "false")
+
+
+def covering(spans: Iterable[tuple[int, int]]) -> Column:
+    """A filter on ``date`` for at least the given spans of days since 1970, both ends included."""
+    spans = sorted(spans)
+    if not spans:
+        return F.lit(False)
+    gaps, end = [], spans[0][0]
+    for first, last in spans:
+        if first > end:
+            gaps.append((end, first))
+        end = max(end, last + 1)
+    edges = sorted(day for gap in nlargest(_MOST_RANGES - 1, gaps, lambda gap: gap[1] - gap[0]) for day in gap)
+    bounds = [F.date_from_unix_date(F.lit(day)) for day in (spans[0][0], *edges, end)]
+    ranges = zip(bounds[::2], bounds[1::2], strict=True)
+    return reduce(or_, ((F.col("date") >= start) & (F.col("date") < stop) for start, stop in ranges))
+
+
+def last_days_up_to(rows: DataFrame, days: Collection[int]) -> set[int]:
+    """For each of some days since 1970, the last ``date`` of ``rows`` on or before it, if there is one.
+
+    The dates are probed backward in growing windows that are pushed into the scan. A week is usually all that is read,
+    and yet a date is found after a gap of any length.
+    """
+    found, waiting = set(), set(days)
+    for near, far in pairwise(_REACHES):
+        if not waiting:
+            break
+        seen = distinct_days(rows.where(covering((day - far + 1, day - near) for day in waiting)))
+        last = {day: seen[place - 1] for day in waiting if (place := bisect_right(seen, day))}
+        settled = {day for day in last if day - last[day] < far}
+        found, waiting = found | set(map(last.get, settled)), waiting - settled
+    return found
+
+
+def in_force_on(rows: DataFrame, days: Collection[int]) -> DataFrame:
+    """Only the rows of those dates that a backward as-of join to some days would use."""
+    return rows.where(on_days("date", last_days_up_to(rows, days)))
+
+
 def join_daily(rows: DataFrame, daily: DataFrame, how: str = "inner", on: str = "date") -> DataFrame:
     """Join a table that has at most one row per date.
 

@@ -51,6 +51,14 @@ def observed_days(observations: DataFrame) -> DataFrame:
     return business_days(observations.selectExpr("min(date) AS first_day", "max(date) AS last_day"))
 
 
+def with_last_observed_day(rows: DataFrame, observations: DataFrame, name: str) -> DataFrame:
+    """Add the last of the observed days on or before each row's ``date``, or null if there is none."""
+    first, last = (observations.agg(end("date")).scalar() for end in (F.min, F.max))
+    capped = rows.withColumn(name, F.when(F.col("date") > last, last).otherwise(F.col("date")))
+    weekday = F.date_sub(name, F.greatest(F.weekday(name) - 4, F.lit(0)))
+    return capped.withColumn(name, F.when(weekday >= first, weekday))
+
+
 def daily_features(days: DataFrame, observations: DataFrame, market_volumes: DataFrame | None = None) -> DataFrame:
     """One macro row for each of ``days``, from what was dated up to that day.
 

@@ -18,6 +18,7 @@ from riskloom.sources.schemas import BARS, NEWS, TOPIC_MESSAGES, TableSpec
 MESSAGE_ID = list(TOPIC_MESSAGES.keys)
 ARRIVAL_ORDER = ("arrived_at", "partition_no", "offset_no")
 IGNORED = "ignored"
+REJECTIONS = ("malformed", "missing_field", "null_key", "bad_value", "too_long")
 
 # The longest texts that the bronze tables take, in code points.
 MAX_LENGTHS = {"ticker": 10, "url": 500, "source": 100, "author": 200}

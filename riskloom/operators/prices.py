@@ -24,6 +24,21 @@ def downloads_between(downloads: DataFrame, watchlist: DataFrame, start: date, e
     return listed(downloads.where((F.col("date") >= start) & (F.col("date") < end)), watchlist)
 
 
+def stale_periods(written: DataFrame, watchlist: DataFrame, delivered: DataFrame, start: date, end: date) -> DataFrame:
+    """The tickers whose history of a period is out of date, each with the day that it is ``stale_from``.
+
+    ``written`` has the ``start`` and ``end`` for which each ticker's history was written, and ``delivered`` the bars
+    that have landed since. A history that only has to lose days is stale from the period's end.
+    """
+    in_period = delivered.where((F.col("date") >= start) & (F.col("date") < end))
+    news = in_period.groupBy("ticker").agg(F.min("date").alias("first_delivered"))
+    tickers = written.join(watchlist.select("ticker"), "ticker", "full").distinct().join(news, "ticker", "left")
+    first_unwritten = F.when(F.isnull("start") | (F.col("start") > start), F.lit(start)).when(
+        (F.col("start") < start) | (F.col("end") != end), F.greatest(F.least("end", F.lit(end)), F.lit(start))
+    )
+    return tickers.select("ticker", F.least("first_delivered", first_unwritten).alias("stale_from")).dropna()
+
+
 def merge_bars(history: DataFrame, downloads: DataFrame, stored: DataFrame) -> DataFrame:
     """Each day's range and close from the history, else from the latest download, else from the stored bar.
 

@@ -1,6 +1,6 @@
 """Narrowing a large stored table to the rows that a batch can affect."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # Keys are broadcast as 8-byte hashes, so this many take some tens of megabytes.
 MAX_BROADCAST_KEYS = 2_000_000
+# So many keys of up to so many bytes may become a filter of the scan, which Parquet holds against each row group.
+MAX_PUSHED_KEYS, _LONGEST_PUSHED_KEY = 5_000, 2_000
 
 
 @dataclass(frozen=True)
@@ -15,12 +17,13 @@ class Scope:
     """Keeps at least the rows that matter, and of any key either all rows or none.
 
     If ``dated_by`` names a column, all those rows have it in one of the ``quarters``, so a table that is partitioned by
-    it need not open the others.
+    it need not open the others. If ``days`` since 1970 are given, a table that is timed by a column can skip the rest.
     """
 
     narrow: Callable[[DataFrame], DataFrame]
     dated_by: str | None = None
     quarters: Sequence[str] = ()
+    days: Sequence[int] | None = None
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         return self.narrow(rows)
@@ -34,17 +37,37 @@ def quarter_of(column: str) -> Column:
     return F.concat(F.year(column).cast("string"), F.lit("Q"), F.quarter(column).cast("string"))
 
 
+def among(column: str, values: Iterable[object], kind: str = "string") -> Column:
+    """``isin`` without a call to the JVM per value. Values are given as bytes, or print as Spark reads them."""
+    spelled = sorted({value if isinstance(value, bytes) else str(value).encode() for value in values})
+    literals = ", ".join(f"CAST(CAST(X'{text.hex()}' AS string) AS {kind})" for text in spelled)
+    return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
+
+
+def pushed_keys(batch: DataFrame, key: str, at_most: int = MAX_PUSHED_KEYS) -> Column | None:
+    """A filter for the values of ``key`` in a small batch, or nothing for a larger one, of which little is read."""
+    spelled = F.col(key).cast("string").cast("binary")
+    short = F.when(F.length(spelled) <= _LONGEST_PUSHED_KEY, spelled)
+    values = [value for (value,) in batch.where(F.isnotnull(key)).select(short).take(at_most + 1)]
+    return None if len(values) > at_most or None in values else among(key, map(bytes, values), dict(batch.dtypes)[key])
+
+
 def touched_by(
     batch: DataFrame, keys: Sequence[str], span: str | None = None, max_keys: int = MAX_BROADCAST_KEYS
 ) -> Scope:
     """The scope of rows that share ``keys`` with a cached or staged batch. Applying it never shuffles.
 
-    The batch's range in the ``span`` column is pushed into the scan, and if that is a date or time its quarters choose
-    the partitions. Its keys are counted and, if they are few enough, broadcast as a second filter; a larger batch is
-    narrowed by its span alone.
+    A small batch with a key of one column has those very keys pushed into the scan, where Parquet's Bloom filters and
+    ranges skip the rest. Otherwise the batch's range in the ``span`` column is pushed, and if that is a date or time
+    its quarters choose the partitions. Its keys are counted and, if they are few enough, broadcast as a second filter;
+    a larger batch is narrowed by its span alone.
     """
     types = dict(batch.dtypes)
     dated_by = span if types.get(span) in ("date", "timestamp_ntz") else None
+    if len(keys) == 1 and not dated_by:
+        if (is_wanted := pushed_keys(batch, keys[0], min(max_keys, MAX_PUSHED_KEYS))) is not None:
+            return Scope(lambda rows: rows.where(is_wanted))
+
     # Equal values of different types hash differently, so both sides are hashed in the batch's types.
     key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
     bounds = [end(span).cast("string") for end in (F.min, F.max)] if span else []

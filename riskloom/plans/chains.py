@@ -15,15 +15,13 @@ from riskloom.operators.messages import BAR_ROUTE, NEWS_ROUTE, Route
 from riskloom.operators.scopes import touched_by
 from riskloom.plans import ingestion, layers, silver
 from riskloom.plans.features import save_training_set
-from riskloom.plans.live import stream_options_features
 from riskloom.plans.macro import upsert_macro_rows
 from riskloom.plans.news import score_sentiment_backlog
-from riskloom.plans.options import upsert_option_rows
 from riskloom.plans.prices import backfill_five_years, technical_indicators
 from riskloom.plans.training import DEPLOYED, ensure_model
 from riskloom.session import concurrently, stage
 from riskloom.settings import DEFAULT_RUN_DATE, MARKET_TICKER, TICKER_DAY
-from riskloom.sources.history import LONG_PRICE_HISTORY, SHORT_PRICE_HISTORY, CsvHistory, save_dataset
+from riskloom.sources.history import LONG_PRICE_HISTORY, SHORT_PRICE_HISTORY, TickerHistory, save_dataset
 from riskloom.sources.schemas import BARS, INDICATOR_REVISIONS, INDICATORS, NEWS, OPTION_CHAINS, OPTIONS, SCORES
 from riskloom.sources.tables import Table
 from riskloom.sources.topics import open_topics
@@ -98,16 +96,17 @@ def onboard_tickers(
     report = stage(watchlist.join(known, "ticker", "left").fillna({"is_new": True}))
     chosen = report.where("is_new").select("ticker") if tickers is None else layers.watchlist(warehouse, tickers)
 
-    def add_history(history: CsvHistory, length: timedelta) -> None:
+    def add_history(history: TickerHistory, length: timedelta) -> None:
         due = chosen.union(history.uncovered(warehouse, watchlist)).distinct() if tickers is None else chosen
-        history.write(warehouse, layers.downloaded_history(warehouse, due, run_date - length, run_date), due)
+        period = run_date - length, run_date
+        history.replace(warehouse, layers.downloaded_history(warehouse, due, *period), due, *period)
 
     def add_options() -> None:
         chains = warehouse.landed(OPTION_CHAINS, optional=True)
         features = listed(options.daily_features(touched_by(chosen, ["ticker"])(chains)), chosen)
-        upsert_option_rows(warehouse, features)
+        silver.upsert_option_rows(warehouse, features)
         if tickers is None:
-            warehouse.table(OPTIONS).append(silver.lacking_option_rows(warehouse, chains))
+            silver.upsert_option_rows(warehouse, silver.lacking_option_rows(warehouse))
 
     histories = (LONG_PRICE_HISTORY, layers.LONG_HISTORY), (SHORT_PRICE_HISTORY, layers.SHORT_HISTORY)
     concurrently(spark, [add_options, *(partial(add_history, *history) for history in histories)])
@@ -150,9 +149,9 @@ def daily_risk_run(
         concurrently(spark, [score, partial(technical_indicators, *folders)])
 
     def from_chains() -> None:
-        # The chains are the largest input, and their stream reads only the files that are new since the last run.
-        option_days = stream_options_features(*folders)
-        upsert_macro_rows(warehouse, option_days.where(F.col("ticker") == MARKET_TICKER))
+        silver.extend_options(warehouse)
+        market_options = warehouse.table(OPTIONS).read().where(F.col("ticker") == MARKET_TICKER)
+        upsert_macro_rows(warehouse, silver.derive_macro_rows(warehouse, market_options))
 
     concurrently(spark, [from_messages, from_chains, partial(backfill_five_years, *folders, run_date=run_date)])
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import panel, profiles
 from riskloom.operators.panel import FEATURES, LABEL, feature_names
 from riskloom.operators.risk import daily_returns
-from riskloom.plans import layers
+from riskloom.plans import layers, silver
 from riskloom.plans.prices import backfill_five_years
 from riskloom.settings import DEFAULT_RUN_DATE, TICKER_DAY
 from riskloom.sources.history import LONG_PRICE_HISTORY, load_dataset, save_dataset
@@ -63,9 +63,12 @@ def training_set(
     """Build the labelled training matrix, save it in place of any earlier one, and read it back.
 
     ``price_csv`` and ``macro_csv`` name history files to use; where one is missing, the stored tables stand
-    alone. ``legacy`` switches to the rules of ``training_set_compatible``.
+    alone. ``legacy`` switches to the rules of ``training_set_compatible``. In a warehouse that lasts, new chain files
+    are first applied to the options table, so that each is reduced only once.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
+    if out_dir:
+        silver.extend_options(warehouse)
     sources = warehouse, run_date, price_csv, macro_csv
     if legacy:
         return save_training_set(warehouse, layers.legacy_matrix(*sources), LEGACY_TRAINING_SET)

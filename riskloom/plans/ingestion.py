@@ -5,9 +5,10 @@ to keep polling in place of stopping when the input is drained. A rerun handles
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from riskloom.sources import schemas
 from riskloom.sources.topics import open_topics
 from riskloom.sources.warehouse import Warehouse
 from riskloom.streaming.ingest import ingest
+from riskloom.streaming.progress import TALLY_SCHEMA, DeliveryListener, Tally
 from riskloom.streaming.runner import for_each_batch
 
 log = logging.getLogger(__name__)
@@ -96,11 +98,30 @@ def ingest_bronze(
     null_key, bad_value or too_long.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    checkpoint = warehouse.checkpoint("ingest_bronze", kafka=kafka)
-    ingest(warehouse, unread_messages(warehouse, kafka), checkpoint, keep_outcomes=True, every=every)
+    _consume(warehouse, kafka, every)
     return warehouse.table(schemas.MESSAGE_OUTCOMES).read().drop("arrived_at")
 
 
+def consumer_progress(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    on_progress: Callable[[list[Tally]], None] | None = None,
+    *,
+    kafka: str | None = None,
+    every: int | None = None,
+) -> DataFrame:
+    """Run the consumer of ``ingest_bronze``, and report how many messages it has stored, skipped and rejected.
+
+    The report has a line for each topic and outcome, covers all runs so far and counts a redelivered message once.
+    Whenever messages are settled it is handed to ``on_progress``, or else logged. The deliveries of each micro-batch
+    are logged as they come.
+    """
+    with DeliveryListener(partial(log.info, "Batch %d brought %s")).listening(spark):
+        report = _consume(Warehouse(spark, data_dir, out_dir), kafka, every, on_progress)
+    return spark.createDataFrame(pa.Table.from_pylist([line._asdict() for line in report]), TALLY_SCHEMA)
+
+
 def ingest_bronze_news(
     spark: SparkSession,
     data_dir: str,
@@ -162,6 +183,16 @@ def unread_messages(
     return published.union(landed.where(F.col("topic") == topic) if topic else landed)
 
 
+def _consume(
+    warehouse: Warehouse, kafka: str | None, every: int | None, on_progress: Callable[[list[Tally]], None] | None = None
+) -> list[Tally]:
+    def log_report(report: list[Tally]) -> None:
+        log.info("Messages so far: %s", {f"{topic}/{outcome}": count for topic, outcome, count, _ in report if count})
+
+    stream, checkpoint = unread_messages(warehouse, kafka), warehouse.checkpoint("ingest_bronze", kafka=kafka)
+    return ingest(warehouse, stream, checkpoint, keep_outcomes=True, every=every, on_progress=on_progress or log_report)
+
+
 def _ingest_route(warehouse: Warehouse, route: Route, kafka: str | None, every: int | None) -> DataFrame:
     stream = unread_messages(warehouse, kafka, route.topic)
     ingest(warehouse, stream, warehouse.checkpoint(f"ingest_{route.table.name}", kafka=kafka), [route], every=every)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import indicators, macro, options, panel, prices, sentiment
 from riskloom.operators.keyed import prefer_history
-from riskloom.plans.silver import indicator_rows, macro_rows, option_rows
+from riskloom.plans.silver import indicator_rows, macro_rows, market_chains, option_rows
 from riskloom.session import stage
 from riskloom.settings import MARKET_TICKER, TICKER_DAY
 from riskloom.sources import schemas
@@ -49,8 +49,7 @@ def unscored_news(warehouse: Warehouse, *columns: Column | str) -> DataFrame:
 
 def market_option_rows(warehouse: Warehouse) -> DataFrame:
     """The market fund's option features from the landed chains, if there are any."""
-    chains = warehouse.landed(schemas.OPTION_CHAINS, optional=True)
-    return options.daily_features(chains.where(F.col("ticker") == MARKET_TICKER))
+    return options.daily_features(market_chains(warehouse))
 
 
 def downloaded_history(warehouse: Warehouse, tickers: DataFrame, start: date, end: date) -> DataFrame:

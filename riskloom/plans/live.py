@@ -22,9 +22,19 @@ from riskloom.plans.news import open_text_model
 from riskloom.plans.training import STUDY, quarter_start
 from riskloom.session import cached
 from riskloom.settings import DEFAULT_RUN_DATE, MARKET_TICKER, NEWS_TOPIC, TICKER_DAY
+from riskloom.sources.deliveries import ledger, source_file
 from riskloom.sources.feeds import follow
 from riskloom.sources.folders import latest_write, write_number
-from riskloom.sources.schemas import BARS, MACRO, MACRO_OBSERVATIONS, NEWS, OPTION_CHAINS, SCORES, TableSpec
+from riskloom.sources.schemas import (
+    BARS,
+    MACRO,
+    MACRO_OBSERVATIONS,
+    NEWS,
+    OPTION_CHAINS,
+    SCORES,
+    TIMED_OPTIONS,
+    TableSpec,
+)
 from riskloom.sources.tables import Table
 from riskloom.sources.warehouse import Warehouse
 from riskloom.streaming import schemas, views
@@ -75,7 +85,13 @@ def stream_options_features(
 ) -> DataFrame:
     """Keep the silver option features current as snapshots arrive, the newest snapshot of a day winning."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    return _maintain(warehouse, schemas.LIVE_OPTIONS, warehouse.stream(OPTION_CHAINS), views.update_options, every)
+
+    def update(warehouse: Warehouse, batch: DataFrame) -> None:
+        views.update_options(warehouse, batch.drop("file"))
+        ledger(warehouse, OPTION_CHAINS, TIMED_OPTIONS.name).insert(batch.select("file.*").distinct())
+
+    contracts = warehouse.stream(OPTION_CHAINS).select("*", source_file())
+    return _maintain(warehouse, TIMED_OPTIONS, contracts, update, every)
 
 
 def stream_macro_features(

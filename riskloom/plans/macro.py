@@ -21,15 +21,20 @@ log = logging.getLogger(__name__)
 def macro_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, day: date | None = None
 ) -> DataFrame:
-    """Upsert the market-wide row and regime of one business day or of all, and return the table."""
+    """Upsert the market-wide row and regime of one business day or of all, and return the table.
+
+    For one day only the market's last chain up to that day is reduced, however old it is.
+    """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    return upsert_macro_rows(warehouse, layers.market_option_rows(warehouse), day)
+    if day:
+        return upsert_macro_rows(warehouse, silver.derive_macro_days(warehouse, business_days_between(spark, day, day)))
+    return upsert_macro_rows(warehouse, silver.derive_macro_rows(warehouse, layers.market_option_rows(warehouse)))
 
 
-def upsert_macro_rows(warehouse: Warehouse, market_options: DataFrame, day: date | None = None) -> DataFrame:
+def upsert_macro_rows(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Bring the silver macro table up to date, and warn of an inverted yield curve in the rows that changed."""
     table = warehouse.table(MACRO)
-    written = table.upsert(silver.derive_macro_rows(warehouse, market_options, day))
+    written = table.upsert(rows)
     inverted = written.where("yield_curve_slope < 0").agg(F.count("*"), F.min("date"), F.max("date")).first()
     if inverted[0]:
         log.warning("The yield curve is inverted on %d days from %s to %s", *inverted)
@@ -58,7 +63,7 @@ def backfill_vix_calendar(
     warehouse = Warehouse(spark, data_dir, out_dir)
     days = business_days_between(spark, run_date - layers.LONG_HISTORY, run_date)
     calendar = macro.vix_calendar(days, warehouse.landed(MACRO_OBSERVATIONS))
-    VIX_HISTORY.write(warehouse, calendar)
+    VIX_HISTORY.export(warehouse, calendar)
     return calendar
 
 

@@ -13,8 +13,9 @@ from riskloom.models.boosting import Split
 from riskloom.models.pretrained import NETWORK_FILE, PretrainedModel
 from riskloom.models.words import WordWeights, learn_weights
 from riskloom.operators import events, news, sentiment
+from riskloom.operators.calendar import day_number
 from riskloom.operators.ordering import top
-from riskloom.operators.scopes import touched_by
+from riskloom.operators.scopes import Scope, everything, touched_by
 from riskloom.plans import layers
 from riskloom.session import concurrently, stage
 from riskloom.settings import DEFAULT_RUN_DATE
@@ -150,14 +151,18 @@ def daily_sentiment(
     tickers: Sequence[str] | None = None,
     day: date | None = None,
 ) -> DataFrame:
-    """Report each ticker's daily sentiment with counts of bullish, bearish and neutral articles."""
+    """Report each ticker's daily sentiment with counts of bullish, bearish and neutral articles.
+
+    With ``tickers`` or ``day`` the ids of those articles are pushed into the scan of the scores.
+    """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    articles = warehouse.read(schemas.NEWS)
+    scope = Scope(lambda rows: news.published_between(rows, day, day), days=[day_number(day)]) if day else everything
+    articles, scores = warehouse.read(schemas.NEWS, scope=scope), warehouse.read(schemas.SCORES)
     if tickers is not None:
         articles = articles.where(F.col("ticker").isin(*tickers))
-    if day is not None:
-        articles = news.published_between(articles, day, day)
-    return sentiment.daily_report(sentiment.scored_news(articles, warehouse.read(schemas.SCORES)))
+    if tickers is not None or day is not None:
+        scores = touched_by(sentiment.dated_articles(articles), ["news_id"], span="news_id")(scores)
+    return sentiment.daily_report(sentiment.scored_news(articles, scores))
 
 
 def sentiment_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

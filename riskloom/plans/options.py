@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import options
-from riskloom.operators.scopes import touched_by
 from riskloom.plans import layers, silver
-from riskloom.session import cached
 from riskloom.sources.schemas import OPTION_CHAINS, OPTIONS
 from riskloom.sources.warehouse import Warehouse
 
@@ -24,7 +22,8 @@ def options_features(
 ) -> DataFrame:
     """Upsert volume, skew, volatility rank and gamma signals, and return the table.
 
-    ``day`` and ``tickers`` narrow the work; the rows of other days and tickers stay as they are.
+    It reduces the chain files that are new since the last run. With ``day`` or ``tickers`` it recomputes those rows
+    from all files, and the rows of other days and tickers stay as they are.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     chains = warehouse.landed(OPTION_CHAINS)
@@ -32,18 +31,11 @@ def options_features(
         chains = chains.where(F.col("date") == day)
     if tickers is not None:
         chains = chains.where(F.col("ticker").isin(*tickers))
-    return upsert_option_rows(warehouse, options.daily_features(chains))
-
-
-def upsert_option_rows(warehouse: Warehouse, features: DataFrame) -> DataFrame:
-    """Bring some rows of the silver options table up to date, and return the table."""
-    table = warehouse.table(OPTIONS)
-    if table.exists():
-        with cached(features):
-            table.upsert(features, touched_by(features, ["ticker"], span="date"))
+    if day is None and tickers is None:
+        silver.extend_options(warehouse)
     else:
-        table.upsert(features)
-    return table.read()
+        silver.upsert_option_rows(warehouse, options.daily_features(chains))
+    return warehouse.table(OPTIONS).read()
 
 
 def nearest_expiry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -10,9 +10,11 @@ from riskloom.operators import indicators, prices
 from riskloom.operators.keyed import listed
 from riskloom.operators.scopes import Scope
 from riskloom.plans import layers, silver
+from riskloom.session import stage
 from riskloom.settings import DEFAULT_RUN_DATE
 from riskloom.sources import schemas
-from riskloom.sources.history import LONG_PRICE_HISTORY, SHORT_PRICE_HISTORY, CsvHistory
+from riskloom.sources.deliveries import Delivery
+from riskloom.sources.history import LONG_PRICE_HISTORY, SHORT_PRICE_HISTORY, TickerHistory
 from riskloom.sources.warehouse import Warehouse
 
 
@@ -123,10 +125,30 @@ def price_restatements(spark: SparkSession, data_dir: str, out_dir: str | None =
     return prices.restatements(layers.bars(warehouse), warehouse.landed(schemas.PRICE_DOWNLOADS))
 
 
+def extend_history(warehouse: Warehouse, history: TickerHistory, start: date, end: date) -> None:
+    """Bring a history up to date with the new download files, the watchlist and the period.
+
+    A ticker keeps its stored bars before the first day that any of these touches, and the downloads are read from that
+    day on. A ticker that nothing touches isn't rewritten.
+    """
+    delivery = Delivery.pending(warehouse, schemas.PRICE_DOWNLOADS, history.name)
+    if not history.is_whole(warehouse) and history.periods(warehouse).isEmpty():
+        _backfill(warehouse, history, start, end, None)
+    else:
+        watchlist = layers.watchlist(warehouse)
+        stale = stage(prices.stale_periods(history.periods(warehouse), watchlist, delivery.rows(), start, end))
+        if first_day := stale.agg(F.min("stale_from")).first()[0]:
+            is_stale = F.col("date") >= F.col("stale_from")
+            kept = history.stored(warehouse).join(stale, "ticker").where((F.col("date") >= start) & ~is_stale)
+            redone = layers.downloaded_history(warehouse, stale, first_day, end).join(stale, "ticker").where(is_stale)
+            history.replace(warehouse, kept.union(redone.select(*kept.columns)), stale, start, end)
+    delivery.acknowledge()
+
+
 def _backfill(
-    warehouse: Warehouse, history: CsvHistory, start: date, end: date, tickers: Sequence[str] | None
+    warehouse: Warehouse, history: TickerHistory, start: date, end: date, tickers: Sequence[str] | None
 ) -> DataFrame:
     chosen = layers.watchlist(warehouse, tickers)
     rows = layers.downloaded_history(warehouse, chosen, start, end)
-    history.write(warehouse, rows, None if tickers is None else chosen)
+    history.replace(warehouse, rows, chosen, start, end, whole=tickers is None)
     return history.stored(warehouse)

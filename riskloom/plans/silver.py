@@ -4,18 +4,18 @@ A job for one day or a few tickers fills only a part of a table. Readers therefo
 rows that the table lacks, which are derived from the inputs and not stored.
 """
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.operators import indicators, macro, options, resuming
-from riskloom.operators.calendar import business_days_between
+from riskloom.operators.calendar import distinct_days, in_force_on
 from riskloom.operators.scopes import everything, touched_by
 from riskloom.session import cached, concurrently, stage
-from riskloom.settings import TICKER_DAY
+from riskloom.settings import MARKET_TICKER, TICKER_DAY
 from riskloom.sources import schemas
+from riskloom.sources.deliveries import Delivery
 from riskloom.sources.warehouse import Warehouse
 
 
@@ -65,21 +65,72 @@ def _uncovered_series(warehouse: Warehouse, bars: DataFrame) -> DataFrame:
     return indicators.clean_bars(bars)
 
 
+def new_chains(warehouse: Warehouse) -> Delivery:
+    """The chain files that the options table doesn't reflect yet."""
+    return Delivery.pending(warehouse, schemas.OPTION_CHAINS, schemas.OPTIONS.name)
+
+
 def option_rows(warehouse: Warehouse) -> DataFrame:
     """The option features of every ticker and day with a chain, and any others that are stored."""
-    table, chains = warehouse.table(schemas.OPTIONS), warehouse.landed(schemas.OPTION_CHAINS, optional=True)
-    lacking = lacking_option_rows(warehouse, chains)
-    return table.read().unionByName(stage(lacking)) if table.exists() else lacking
+    table = warehouse.table(schemas.OPTIONS)
+    if not table.exists():
+        return options.daily_features(warehouse.landed(schemas.OPTION_CHAINS, optional=True)).drop("fetched_at")
+    if not (delivery := new_chains(warehouse)):
+        return table.read()
+    revised = stage(_revised_option_rows(warehouse, delivery.rows()).drop("fetched_at"))
+    return table.read().join(revised, TICKER_DAY, "left_anti").unionByName(revised)
 
 
-def lacking_option_rows(warehouse: Warehouse, chains: DataFrame) -> DataFrame:
-    """The features of those days of some chains that aren't stored. Of the other days only the keys are read."""
-    table = warehouse.table(schemas.OPTIONS)
+def extend_options(warehouse: Warehouse) -> None:
+    """Apply the new chain files to the options table, and record them so that no later run opens them."""
+    if delivery := new_chains(warehouse):
+        upsert_option_rows(warehouse, _revised_option_rows(warehouse, delivery.rows()))
+        delivery.acknowledge()
+
+
+def upsert_option_rows(warehouse: Warehouse, features: DataFrame) -> None:
+    """Bring some rows of the options table up to date."""
+    table = warehouse.table(schemas.TIMED_OPTIONS)
+    if table.exists():
+        with cached(features):
+            table.upsert(features, touched_by(features, ["ticker"], span="date"))
+    else:
+        table.upsert(features)
+
+
+def _revised_option_rows(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
+    """The rows that some newly landed contracts add to the options table or change in it.
+
+    A snapshot that is older than its day's stored one is passed over, and a newer one lies wholly in the new files.
+    Only where more of the stored snapshot turns up, or its time isn't known, are earlier files searched for that day.
+    """
+    table = warehouse.table(schemas.TIMED_OPTIONS)
     if not table.exists():
-        return options.daily_features(chains).drop("fetched_at")
-    days = stage(table.absent(chains.select(*TICKER_DAY).distinct()))
-    features = options.daily_features(touched_by(days, TICKER_DAY, span="date")(chains))
-    return features.join(days, TICKER_DAY, "left_semi").drop("fetched_at")
+        return options.daily_features(delivered)
+    fresh = stage(options.daily_features(delivered))
+    stored = table.read(touched_by(fresh, ["ticker"], span="date"))
+    compared = fresh.join(stored.select(*TICKER_DAY, F.struct("fetched_at").alias("stored")), TICKER_DAY, "left")
+    newer = compared.where("stored IS NULL OR fetched_at > stored.fetched_at").drop("stored")
+    tied = stage(compared.where("stored IS NOT NULL AND (fetched_at = stored.fetched_at) IS NOT FALSE")[TICKER_DAY])
+    if tied.isEmpty():
+        return newer
+    return newer.unionByName(_option_rows_of(tied, warehouse.landed(schemas.OPTION_CHAINS)))
+
+
+def lacking_option_rows(warehouse: Warehouse) -> DataFrame:
+    """The features of the days that have a chain and no stored row. Such days can only be in new files."""
+    delivered = new_chains(warehouse).rows()
+    days = stage(warehouse.table(schemas.OPTIONS).absent(delivered.select(*TICKER_DAY).distinct()))
+    return _option_rows_of(days, delivered)
+
+
+def _option_rows_of(days: DataFrame, chains: DataFrame) -> DataFrame:
+    return options.daily_features(touched_by(days, TICKER_DAY, span="date")(chains)).join(days, TICKER_DAY, "left_semi")
+
+
+def market_chains(warehouse: Warehouse) -> DataFrame:
+    """The landed contracts of the market fund, if there are any."""
+    return warehouse.landed(schemas.OPTION_CHAINS, optional=True).where(F.col("ticker") == MARKET_TICKER)
 
 
 def macro_rows(warehouse: Warehouse, market_options: DataFrame | None = None) -> DataFrame:
@@ -91,8 +142,19 @@ def macro_rows(warehouse: Warehouse, market_options: DataFrame | None = None) ->
     return table.read().unionByName(table.absent(derive_macro_rows(warehouse, market_options)))
 
 
-def derive_macro_rows(warehouse: Warehouse, market_options: DataFrame | None, day: date | None = None) -> DataFrame:
-    """Macro features from the landed observations, for one day or all. A missing source leaves nulls."""
+def macro_rows_on(warehouse: Warehouse, days: DataFrame) -> DataFrame:
+    """The macro features of some distinct business days."""
+    table = warehouse.table(schemas.MACRO)
+    return table.read().join(days, "date", "left_semi").unionByName(derive_macro_days(warehouse, table.absent(days)))
+
+
+def derive_macro_rows(warehouse: Warehouse, market_options: DataFrame | None) -> DataFrame:
+    """Macro features for all days of the landed observations. A missing source leaves nulls."""
     observations = warehouse.landed(schemas.MACRO_OBSERVATIONS, optional=True)
-    days = business_days_between(warehouse.spark, day, day) if day else macro.observed_days(observations)
-    return macro.daily_features(days, observations, market_options)
+    return macro.daily_features(macro.observed_days(observations), observations, market_options)
+
+
+def derive_macro_days(warehouse: Warehouse, days: DataFrame) -> DataFrame:
+    """Macro features for some days. Of the market's chains only the date that each day draws on is reduced."""
+    market_options = options.daily_features(in_force_on(market_chains(warehouse), distinct_days(days)))
+    return macro.daily_features(days, warehouse.landed(schemas.MACRO_OBSERVATIONS, optional=True), market_options)

@@ -1,18 +1,34 @@
-"""Setting up, migrating and tidying a warehouse. Each job returns the row count of the tables it handled."""
+"""Setting up, migrating and tidying a warehouse, and keeping it up to date with what lands."""
 
+import logging
+import time
 from collections.abc import Iterable
+from datetime import date, timedelta
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.session import concurrently
-from riskloom.sources import schemas
+from riskloom.plans import layers, silver
+from riskloom.plans.features import LEGACY_TRAINING_SET, TRAINING_SET
+from riskloom.plans.macro import upsert_macro_rows
+from riskloom.plans.prices import extend_history
+from riskloom.session import concurrently, passing_stages, stage
+from riskloom.settings import DEFAULT_RUN_DATE, MARKET_TICKER
+from riskloom.sources import folders, schemas
 from riskloom.sources.database import read_database_table
+from riskloom.sources.deliveries import ledger
+from riskloom.sources.history import LONG_PRICE_HISTORY, SHORT_PRICE_HISTORY, VIX_HISTORY, replaced_versions
 from riskloom.sources.tables import Table
 from riskloom.sources.warehouse import Warehouse
+from riskloom.streaming.ingest import settled_batches
 from riskloom.streaming.schemas import STREAM_TABLES
 
+log = logging.getLogger(__name__)
+
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def create_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Create the bronze, silver and gold tables that are absent, from the input of the same name or empty."""
@@ -28,15 +44,110 @@ def import_database(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def compact_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rewrite each table as one folder in key order. Run it now and then, while nothing else writes."""
-    warehouse = Warehouse(spark, data_dir, out_dir)
-    logs = schemas.QUARANTINE, schemas.MESSAGE_OUTCOMES, schemas.FAILED_RESPONSES
-    specs = {spec.name: spec for spec in (*schemas.STORED_TABLES, *logs, *STREAM_TABLES)}
-    tables = [warehouse.table(spec) for spec in specs.values()]
+    """Rewrite each table as one ordered folder, and count its rows. Run it now and then, while nothing else writes."""
+    tables = _all_tables(Warehouse(spark, data_dir, out_dir))
     concurrently(spark, (table.compact for table in tables if table.exists()))
     return _row_counts(tables)
 
 
+def nightly_upkeep(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    run_date: date = DEFAULT_RUN_DATE,
+    retention_seconds: int | None = None,
+    every: int | None = None,
+) -> DataFrame:
+    """Apply what has landed to the price history and the options and macro tables, and free what that replaces.
+
+    Each store then holds what its own job gives over all landed rows, in whatever order they came. Replaced data goes
+    once it is ``retention_seconds`` old, if this process wrote it; ``replaced_folders`` lists the rest. With ``every``
+    the job repeats at that many seconds, and its run date moves on with the time. Returns ``store_sizes``.
+    """
+    warehouse, started = Warehouse(spark, data_dir, out_dir), time.monotonic()
+    while True:
+        today = run_date + timedelta(seconds=time.monotonic() - started)
+        with passing_stages(spark):
+            concurrently(spark, [partial(_apply_downloads, warehouse, today), partial(_apply_market_data, warehouse)])
+        left = LONG_PRICE_HISTORY.expire(warehouse, retention_seconds)
+        for spec in (schemas.TIMED_OPTIONS, schemas.MACRO):
+            left += warehouse.table(spec).expire(retention_seconds)
+        if left:
+            log.warning("%d replaced folders are from earlier runs and stay; replaced_folders lists them", len(left))
+        if not every:
+            return store_sizes(spark, data_dir, warehouse.out_dir)
+        time.sleep(every)
+
+
+def store_sizes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compare the current rows of the price history and the options and macro tables with what their files hold.
+
+    ``mean_value`` is the mean close of the history and the mean put/call ratio of the tables.
+    """
+    warehouse = Warehouse(spark, data_dir, out_dir)
+
+    def measure(store: str, rows: DataFrame, value: str, path: str, file_format: str) -> DataFrame:
+        def scan(reader_format: str, schema: str) -> DataFrame:
+            options = {"recursiveFileLookup": True, "pathGlobFilter": f"*.{file_format}", "header": True}
+            return spark.read.load(folders.all_writes(spark, path), reader_format, schema, **options)
+
+        kept_rows = scan(file_format, rows.schema.toDDL()).agg(F.count("*"))
+        kept_bytes = scan("binaryFile", _LISTING).agg(F.zeroifnull(F.sum("length")))
+        live = rows.selectExpr("count(*) AS live_rows", "max(date) AS last_date", f"avg({value}) AS mean_value")
+        kept = kept_rows.scalar().alias("kept_rows"), kept_bytes.scalar().alias("kept_bytes")
+        return live.select(F.lit(store).alias("store"), "*", *kept)
+
+    sizes = measure("history", LONG_PRICE_HISTORY.stored(warehouse), "close", LONG_PRICE_HISTORY.path(warehouse), "csv")
+    for store, table in (("options", warehouse.table(schemas.OPTIONS)), ("macro", warehouse.table(schemas.MACRO))):
+        sizes = sizes.union(measure(store, table.read(), "put_call_ratio", table.path, "parquet"))
+    # The files may be gone by the time the report is read.
+    return stage(sizes)
+
+
+def replaced_folders(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, age: int = 0) -> DataFrame:
+    """List the folders that no read has needed for ``age`` seconds, with their size. All of them can be removed.
+
+    Jobs free only what they have written themselves, so this is the work list of a site's own clean-up.
+    """
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    datasets = VIX_HISTORY.path(warehouse), warehouse.path(TRAINING_SET), warehouse.path(LEGACY_TRAINING_SET)
+    lists = [
+        *(table.replaced(age) for table in _all_tables(warehouse)),
+        *(history.replaced(warehouse, age) for history in (LONG_PRICE_HISTORY, SHORT_PRICE_HISTORY)),
+        *(replaced_versions(spark, path, age) for path in datasets),
+        *(settled_batches(spark, inbox) for inbox in folders.glob(spark, warehouse.path("checkpoints", "*-inbox"))),
+    ]
+    found = [folder for listed in lists for folder in listed]
+    sizes = pa.table({"folder": found, "bytes": [folders.size_of(spark, folder) for folder in found]})
+    return spark.createDataFrame(sizes, "folder string, bytes bigint")
+
+
+def _apply_downloads(warehouse: Warehouse, run_date: date) -> None:
+    if warehouse.has_landed(schemas.PRICE_DOWNLOADS):
+        extend_history(warehouse, LONG_PRICE_HISTORY, run_date - layers.LONG_HISTORY, run_date)
+
+
+def _apply_market_data(warehouse: Warehouse) -> None:
+    """The macro rows take the market's volumes from the options table, and so open no chain file themselves."""
+    options, macro = warehouse.table(schemas.TIMED_OPTIONS), warehouse.table(schemas.MACRO)
+    silver.extend_options(warehouse)
+    options.fold()
+    rows = stage(silver.derive_macro_rows(warehouse, options.read().where(F.col("ticker") == MARKET_TICKER)))
+    if not macro.changed(rows).isEmpty():
+        upsert_macro_rows(warehouse, rows)
+    macro.fold()
+
+
+def _all_tables(warehouse: Warehouse) -> list[Table]:
+    logs = schemas.QUARANTINE, schemas.MESSAGE_OUTCOMES, schemas.FAILED_RESPONSES
+    states = schemas.INDICATOR_STATES, schemas.INDICATOR_COVERAGE, schemas.INDICATOR_REVISIONS
+    stored = *schemas.STORED_TABLES, schemas.TIMED_OPTIONS
+    specs = {spec.name: spec for spec in (*stored, *logs, *states, *STREAM_TABLES)}
+    fed = (schemas.OPTION_CHAINS, schemas.OPTIONS.name), (schemas.PRICE_DOWNLOADS, LONG_PRICE_HISTORY.name)
+    return [*map(warehouse.table, specs.values()), *(ledger(warehouse, *pair) for pair in fed)]
+
+
 def _row_counts(tables: Iterable[Table]) -> DataFrame:
     def count(table: Table) -> DataFrame:
         return table.read().agg(F.lit(table.spec.name).alias("table_name"), F.count("*").alias("num_rows"))

@@ -5,12 +5,14 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.sources.folders import locate
+from riskloom.sources.folders import discard, locate, own_folder
 
 T = TypeVar("T")
 
@@ -35,6 +37,9 @@ _LOCAL_DEFAULTS = {
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xms1g",
 }
 
+_stage_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_passing_folders: ContextVar[list[str]] = ContextVar("passing_folders")
+
 
 def build_session(master: str | None = None, overrides: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session. Sizing is left to the cluster; the jobs also run on any other session."""
@@ -69,14 +74,34 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
     Unlike a cache this survives lost executors, and unlike ``checkpoint()`` it keeps column pruning and
-    tells the planner the true size. The new folder is removed when the application ends.
+    tells the planner the true size. The new folder is removed when the application ends, at the latest.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
-    rows.write.parquet(path, mode="errorifexists")
-    file_system, own_folder = locate(spark, path)
-    file_system.deleteOnExit(own_folder)
-    return spark.read.schema(rows.schema).parquet(path)
+    with own_folder(spark, scratch_path(spark, "stage")) as path:
+        _passing_folders.get([]).append(path)
+        rows.write.parquet(path)
+    file_system, folder = locate(spark, path)
+    file_system.deleteOnExit(folder)
+    staged = spark.read.schema(rows.schema).parquet(path)
+    _stage_folders[staged] = path
+    return staged
+
+
+def release(staged: DataFrame) -> None:
+    """Free the space of a result of ``stage`` that nothing will read again."""
+    discard(staged.sparkSession, [_stage_folders.pop(staged)])
+
+
+@contextmanager
+def passing_stages(spark: SparkSession) -> Iterator[None]:
+    """Free all that a ``with`` block stages when it ends, so that a job which never ends doesn't fill the disk."""
+    folders: list[str] = []
+    outer = _passing_folders.set(folders)
+    try:
+        yield
+    finally:
+        _passing_folders.reset(outer)
+        discard(spark, folders)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -98,5 +123,5 @@ def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]], at_most:
     """Submit independent Spark actions side by side and return their results in order."""
     tasks = list(tasks)
     with ThreadPoolExecutor(max_workers=at_most or max(len(tasks), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
         return [task.result() for task in running]

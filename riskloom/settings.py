@@ -19,3 +19,10 @@ TICKER_DAY = ["ticker", "date"]
 # The session settings that bound a micro-batch of files and of Kafka messages, with their defaults.
 BATCH_BYTES = ("spark.riskloom.batchBytes", str(32 << 30))
 BATCH_MESSAGES = ("spark.riskloom.batchMessages", str(100_000_000))
+
+# The number of buckets of the news, the scores and the price histories. By default there is one per shuffle partition.
+BUCKETS = "spark.riskloom.buckets"
+# The most rows in a row group of a bucketed table, which is what a look-up reads for each key that it finds.
+ROW_GROUP_ROWS = ("spark.riskloom.rowGroupRows", str(100_000))
+# For how many seconds replaced data stays, so that a query which began before it was replaced can finish.
+RETENTION_SECONDS = ("spark.riskloom.retentionSeconds", str(6 * 3600))

@@ -2,6 +2,7 @@
 
 A stream over the folders themselves would also read writes that never finish. Once a path has a follower, each finished
 write therefore lists its files in the path's ``feed``, and streams read that list. A file may be listed twice.
+Followers never hold up the freeing of replaced writes: one that is told of a write which is gone reads its successors.
 """
 
 import math
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from riskloom.settings import BATCH_BYTES
-from riskloom.sources.folders import exists, finished_writes, glob, locate, write_number
+from riskloom.sources.folders import all_writes, exists, finished_writes, glob, make_folder, write_number
 
 _FILES_PER_LIST = 16
 _USUAL_FILE_BYTES = 128 << 20
@@ -25,8 +26,12 @@ def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
 
 def follow(spark: SparkSession, path: str) -> DataFrame:
     """A stream of each ``file`` and the number of its ``write``, for all finished writes, present and future."""
-    file_system, feed = locate(spark, f"{path}/feed")
-    file_system.mkdirs(feed)
+    make_folder(spark, f"{path}/feed")
+    numbers = set(map(write_number, all_writes(spark, path)))
+    first_gone = min(set(range(1, len(numbers) + 1)) - numbers, default=None)
+    if first_gone and not exists(spark, f"{_list_of(path, first_gone)}/_SUCCESS"):
+        # Writes were freed before there was a feed, so the follower has to learn that it missed some.
+        _tell(spark, path, first_gone, [None])
     announce(spark, path)
     lists = math.ceil(int(spark.conf.get(*BATCH_BYTES)) / _USUAL_FILE_BYTES / _FILES_PER_LIST)
     return file_stream(spark, "write bigint, file string").option("maxFilesPerTrigger", lists).parquet(f"{path}/feed/*")
@@ -40,7 +45,14 @@ def announce(spark: SparkSession, path: str) -> None:
     for write in finished_writes(spark, path):
         number = write_number(write)
         if number not in told:
-            files = glob(spark, f"{write}/*.parquet") + glob(spark, f"{write}/*=*/*.parquet")
-            rows = pa.table({"write": pa.repeat(number, len(files)), "file": pa.array(files, pa.string())})
-            writer = spark.createDataFrame(rows).coalesce(1).write.option("maxRecordsPerFile", _FILES_PER_LIST)
-            writer.parquet(f"{path}/feed/{number:06d}-files", mode="append")
+            _tell(spark, path, number, glob(spark, f"{write}/*.parquet") + glob(spark, f"{write}/*=*/*.parquet"))
+
+
+def _list_of(path: str, number: int) -> str:
+    return f"{path}/feed/{number:06d}-files"
+
+
+def _tell(spark: SparkSession, path: str, number: int, files: list[str | None]) -> None:
+    rows = pa.table({"write": pa.repeat(number, len(files)), "file": pa.array(files, pa.string())})
+    writer = spark.createDataFrame(rows).coalesce(1).write.option("maxRecordsPerFile", _FILES_PER_LIST)
+    writer.parquet(_list_of(path, number), mode="append")

@@ -3,11 +3,20 @@
 Nothing is overwritten in place. A write goes to a new ``000007-<kind>`` folder, and readers only look at
 folders in which Spark has left its success marker. A job that stops half way therefore changes nothing,
 on any file system that Spark can write to. One writer per path is assumed.
+
+A process deletes only folders that it has made itself. Whatever was there when it started is never touched, so a
+mistyped path cannot cost any data.
 """
 
+import time
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_made_here: set[str] = set()
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects for a path of any scheme."""
@@ -15,26 +24,51 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The one spelling of a path that is absolute and has a scheme."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern."""
+def glob(spark: SparkSession, pattern: str, age: int = 0) -> list[str]:
+    """The paths that match a pattern, and were last changed at least ``age`` seconds ago."""
     file_system, location = locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+    found = file_system.globStatus(location) or ()
+    if age:
+        found = [status for status in found if status.getModificationTime() <= 1000 * (time.time() - age)]
+    return [status.getPath().toString() for status in found]
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under a path."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def name_of(path: str) -> str:
+    """The last part of a path."""
+    return path.rpartition("/")[2]
 
 
 def write_number(folder: str) -> int:
     """The number of a folder, which orders the writes under one path."""
-    return int(folder.rpartition("/")[2].partition("-")[0])
+    return int(name_of(folder).partition("-")[0])
 
 
-def finished_writes(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> list[str]:
-    """The complete folders under ``path``, oldest first."""
-    markers = glob(spark, f"{path}/[0-9]*-*/{marker}")
+def all_writes(spark: SparkSession, path: str) -> list[str]:
+    """The numbered folders under ``path``, finished or not, oldest first."""
+    return sorted(glob(spark, f"{path}/[0-9]*-*"), key=write_number)
+
+
+def finished_writes(spark: SparkSession, path: str, marker: str = "_SUCCESS", age: int = 0) -> list[str]:
+    """The folders under ``path`` that have been complete for ``age`` seconds, oldest first."""
+    markers = glob(spark, f"{path}/[0-9]*-*/{marker}", age)
     return sorted((found.removesuffix(f"/{marker}") for found in markers), key=write_number)
 
 
@@ -46,11 +80,80 @@ def latest_write(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> st
 
 def next_write(spark: SparkSession, path: str, kind: str = "full") -> str:
     """A new folder under ``path``, numbered after all others, finished or not."""
-    last = max(map(write_number, glob(spark, f"{path}/[0-9]*-*")), default=0)
+    last = max(map(write_number, all_writes(spark, path)), default=0)
     return f"{path}/{last + 1:06d}-{kind}"
 
 
-def mark(spark: SparkSession, path: str, kind: str) -> None:
-    """Add a finished folder without data, which records that a step has been reached."""
-    file_system, marker = locate(spark, f"{next_write(spark, path, kind)}/_SUCCESS")
-    file_system.create(marker, False).close()
+@contextmanager
+def own_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """An unused path for a folder that the ``with`` block makes, and that this process may discard later."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} is there already")
+    try:
+        yield path
+    finally:
+        if exists(spark, path):
+            _made_here.add(qualified(spark, path))
+
+
+def own_write(spark: SparkSession, path: str, kind: str = "full") -> AbstractContextManager[str]:
+    """The next numbered folder under ``path``, as one that this process may discard later."""
+    return own_folder(spark, next_write(spark, path, kind))
+
+
+def discard(spark: SparkSession, folders: Iterable[str]) -> list[str]:
+    """Delete those folders, or partitions of folders, that this process has made, and return the others."""
+    foreign = []
+    for folder in (qualified(spark, folder) for folder in folders):
+        if _made_here.isdisjoint((folder, folder.rpartition("/")[0])):
+            foreign.append(folder)
+            continue
+        # The marker goes first, so that a half-deleted folder never passes for a finished one.
+        for path in (f"{folder}/_SUCCESS", folder):
+            file_system, location = locate(spark, path)
+            file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+        _made_here.discard(folder)
+    return foreign
+
+
+def replaced_by(spark: SparkSession, path: str, live: Mapping[str, Sequence[str]]) -> list[str]:
+    """The folders and partitions that no read opens any more, those of abandoned writes included.
+
+    ``live`` gives each write that counts with its partitions that do, or with itself if all of it does.
+    """
+    newest, replaced = max(map(write_number, live), default=0), []
+    for write in (write for write in all_writes(spark, path) if write_number(write) < newest):
+        if not live.get(write):
+            replaced.append(write)
+        elif write not in live[write]:
+            replaced += sorted(set(glob(spark, f"{write}/*=*")).difference(live[write]))
+    return replaced
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, with its parents, unless it is there."""
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def mark(spark: SparkSession, path: str, kind: str, note: str = "") -> None:
+    """Add a finished folder with only a short note in it, which records that a step has been reached."""
+    with own_write(spark, path, kind) as folder:
+        for name, content in (("note", note), ("_SUCCESS", "")):
+            file_system, location = locate(spark, f"{folder}/{name}")
+            stream = file_system.create(location, False)
+            stream.write(content.encode())
+            stream.close()
+
+
+def note_in(spark: SparkSession, folder: str) -> str:
+    """The note of a folder, which is empty if it has none."""
+    file_system, location = locate(spark, f"{folder}/note")
+    if not file_system.exists(location):
+        return ""
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()

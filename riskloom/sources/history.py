@@ -1,15 +1,18 @@
 """CSV histories and the saved training set."""
 
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.sources import folders
+from riskloom.sources.buckets import bucket_count, configured_buckets, tagged
 from riskloom.sources.feeds import announce
-from riskloom.sources.folders import exists, finished_writes, latest_write, next_write, write_number
+from riskloom.sources.folders import exists, finished_writes, latest_write, own_write
 from riskloom.sources.schemas import MACRO_HISTORY
-from riskloom.sources.tables import read_parquet
+from riskloom.sources.tables import read_parquet, retention
 from riskloom.sources.warehouse import Warehouse
 
 _CSV_DIALECT = {
@@ -20,66 +23,123 @@ _CSV_DIALECT = {
 }
 # Line breaks in a text are percent-encoded, so that every line is a record and a file can be read in many parts.
 _LINE_ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
+_PERIODS = "ticker string, start date, end date"
+_WHOLE, _PARTIAL = "whole", "partial"
 
 
 @dataclass(frozen=True)
 class CsvHistory:
-    """A CSV export: its last whole write, and later writes that each replace the rows of some tickers.
-
-    ``schema`` spells the header; DataFrames use the same names in lower case.
-    """
+    """A CSV export. ``schema`` spells the header; DataFrames use the same names in lower case."""
 
     name: str
     schema: str
 
-    def write(self, warehouse: Warehouse, rows: DataFrame, tickers: DataFrame | None = None) -> None:
-        """Replace the whole history, or only the rows of some tickers, even with none."""
-        header = read_parquet(warehouse.spark, self.schema).columns
-        lines = _replace_in_texts(rows.select(*map(str.lower, header)), _LINE_ESCAPES).toDF(*header)
-        if tickers is None:
-            lines.write.csv(next_write(warehouse.spark, self._path(warehouse)), **_CSV_DIALECT)
-        else:
-            folder = next_write(warehouse.spark, self._path(warehouse), "tickers")
-            lines.write.csv(f"{folder}/rows", **_CSV_DIALECT)
-            tickers.select("ticker").write.parquet(f"{folder}/tickers")
-
-    def is_whole(self, warehouse: Warehouse) -> bool:
-        """Whether the history has ever been written for all tickers."""
-        return latest_write(warehouse.spark, self._path(warehouse)) is not None
+    def path(self, warehouse: Warehouse) -> str:
+        """The folder of its numbered writes."""
+        return warehouse.path("history", self.name)
 
-    def stored(self, warehouse: Warehouse) -> DataFrame:
-        """The rows written so far."""
-        rows = self.read(warehouse.spark, latest_write(warehouse.spark, self._path(warehouse)))
-        for folder, tickers in self._revisions(warehouse):
-            rows = rows.join(tickers, "ticker", "left_anti").unionByName(self.read(warehouse.spark, f"{folder}/rows"))
-        return rows
+    def export(self, warehouse: Warehouse, rows: DataFrame) -> None:
+        """Write all rows in place of the earlier ones."""
+        with own_write(warehouse.spark, self.path(warehouse)) as folder:
+            self._lines(rows).write.csv(folder, **_CSV_DIALECT)
+        _expire_versions(warehouse.spark, self.path(warehouse))
 
-    def uncovered(self, warehouse: Warehouse, tickers: DataFrame) -> DataFrame:
-        """Those of some tickers for which the history has never been written."""
-        for _, written in self._revisions(warehouse):
-            tickers = tickers.join(written, "ticker", "left_anti")
-        return tickers.limit(0) if self.is_whole(warehouse) else tickers
-
-    def read(self, spark: SparkSession, path: str | None) -> DataFrame:
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Read a file or folder in this layout. A missing one is an empty history."""
-        if path is None or not exists(spark, path):
+        return self._scan(spark, [path] if exists(spark, path) else [])
+
+    def _scan(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        if not paths:
             return read_parquet(spark, self.schema.lower())
-        rows = spark.read.csv(path, self.schema, **_CSV_DIALECT)
+        rows = spark.read.csv(paths, self.schema, recursiveFileLookup=True, **_CSV_DIALECT)
         # The only text is the ticker, which is never null: an empty field is the empty ticker.
         rows = rows.toDF(*map(str.lower, rows.columns)).fillna("")
         return _replace_in_texts(rows, tuple(pair[::-1] for pair in reversed(_LINE_ESCAPES)))
 
-    def _path(self, warehouse: Warehouse) -> str:
-        return warehouse.path("history", self.name)
+    def _lines(self, rows: DataFrame, *extra: str) -> DataFrame:
+        header = [*read_parquet(rows.sparkSession, self.schema).columns, *extra]
+        return _replace_in_texts(rows.select(*map(str.lower, header)), _LINE_ESCAPES).toDF(*header)
 
-    def _revisions(self, warehouse: Warehouse) -> list[tuple[str, DataFrame]]:
-        """The folder and the tickers of each write since the last whole one."""
-        whole = latest_write(warehouse.spark, self._path(warehouse))
-        return [
-            (folder, read_parquet(warehouse.spark, "ticker string", f"{folder}/tickers"))
-            for folder in finished_writes(warehouse.spark, self._path(warehouse), "tickers/_SUCCESS")
-            if whole is None or write_number(folder) > write_number(whole)
-        ]
+
+class TickerHistory(CsvHistory):
+    """A CSV history in which single tickers can be replaced, partitioned into buckets by a hash of the ticker.
+
+    A write holds whole new versions of the buckets that it touches, and a read takes each bucket from the newest write
+    that has it. That is a dynamic partition overwrite which commits in one step and deletes nothing beforehand. However
+    many writes there have been, a read is one scan of one folder per bucket.
+    """
+
+    def replace(
+        self, warehouse: Warehouse, rows: DataFrame, tickers: DataFrame, start: date, end: date, whole: bool = False
+    ) -> None:
+        """Make ``rows`` the history of some distinct tickers for a period, even if some of them have no rows.
+
+        The other tickers keep theirs, unless these are the ``whole`` history.
+        """
+        spark, writes = warehouse.spark, [] if whole else self._writes(warehouse)
+        count = bucket_count(writes[-1]) if writes else configured_buckets(spark)
+        bucket = F.pmod(F.xxhash64("ticker"), F.lit(count)).alias("bucket")
+        periods, touched = tickers.select("ticker", F.lit(start).alias("start"), F.lit(end).alias("end")), range(count)
+        if writes:
+            if not (touched := [number for (number,) in tickers.select(bucket).distinct().collect()]):
+                return
+            current = self._buckets(spark, writes)
+            neighbours = self._scan(spark, [current[number] for number in touched]).join(tickers, "ticker", "left_anti")
+            rows = neighbours.union(rows.select(*neighbours.columns))
+            periods = self.periods(warehouse).join(tickers, "ticker", "left_anti").union(periods)
+
+        kind = _WHOLE if whole or self.is_whole(warehouse) else _PARTIAL
+        with own_write(spark, self.path(warehouse), tagged(kind, count)) as folder:
+            periods.write.parquet(f"{folder}/periods")
+            for number in touched:
+                # A bucket that has lost its last row gets no file, and must replace its predecessor all the same.
+                folders.make_folder(spark, f"{folder}/bucket={number}")
+            lines = self._lines(rows.select("*", bucket), "bucket").hint("rebalance", "bucket")
+            lines.write.partitionBy("bucket").csv(folder, mode="append", **_CSV_DIALECT)
+        self.expire(warehouse)
+
+    def stored(self, warehouse: Warehouse) -> DataFrame:
+        """The current rows."""
+        return self._scan(warehouse.spark, list(self._buckets(warehouse.spark, self._writes(warehouse)).values()))
+
+    def periods(self, warehouse: Warehouse) -> DataFrame:
+        """Each ticker that has been written, with the ``start`` and the excluded ``end`` of its period."""
+        return read_parquet(warehouse.spark, _PERIODS, *(f"{write}/periods" for write in self._writes(warehouse)[-1:]))
+
+    def is_whole(self, warehouse: Warehouse) -> bool:
+        """Whether the history has ever been written for all tickers."""
+        return any(write.endswith(_WHOLE) for write in self._writes(warehouse)[-1:])
+
+    def uncovered(self, warehouse: Warehouse, tickers: DataFrame) -> DataFrame:
+        """Those of some tickers for which the history has never been written."""
+        if self.is_whole(warehouse):
+            return tickers.limit(0)
+        return tickers.join(self.periods(warehouse), "ticker", "left_anti")
+
+    def replaced(self, warehouse: Warehouse, age: int = 0) -> list[str]:
+        """The folders that no read has needed for ``age`` seconds."""
+        live = {}
+        for folder in self._buckets(warehouse.spark, self._writes(warehouse, age)).values():
+            live.setdefault(folder.rpartition("/")[0], []).append(folder)
+        return folders.replaced_by(warehouse.spark, self.path(warehouse), live)
+
+    def expire(self, warehouse: Warehouse, retention_seconds: int | None = None) -> list[str]:
+        """Free the replaced folders that this process has written, and return those of others, which stay."""
+        return folders.discard(warehouse.spark, self.replaced(warehouse, retention(warehouse.spark, retention_seconds)))
+
+    def _writes(self, warehouse: Warehouse, age: int = 0) -> list[str]:
+        return list(filter(bucket_count, finished_writes(warehouse.spark, self.path(warehouse), age=age)))
+
+    @staticmethod
+    def _buckets(spark: SparkSession, writes: list[str]) -> dict[int, str]:
+        """The newest folder of each bucket. A history begins with a write of all buckets, so the search ends there."""
+        newest = {}
+        for write in reversed(writes):
+            for folder in folders.glob(spark, f"{write}/bucket=*"):
+                newest.setdefault(int(folder.rpartition("=")[2]), folder)
+            if len(newest) == bucket_count(write):
+                break
+        return newest
 
 
 def _replace_in_texts(rows: DataFrame, pairs: tuple[tuple[str, str], ...]) -> DataFrame:
@@ -89,11 +149,11 @@ def _replace_in_texts(rows: DataFrame, pairs: tuple[tuple[str, str], ...]) -> Da
     )
 
 
-LONG_PRICE_HISTORY = CsvHistory(
+LONG_PRICE_HISTORY = TickerHistory(
     "prices_five_years",
     "ticker string, date date, Close double, High double, Low double, Volume bigint, Open double",
 )
-SHORT_PRICE_HISTORY = CsvHistory(
+SHORT_PRICE_HISTORY = TickerHistory(
     "prices_six_months", "ticker string, date date, Close double, High double, Low double, Volume bigint"
 )
 VIX_HISTORY = CsvHistory("vix_five_years", "date date, vix double")
@@ -109,9 +169,10 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def save_dataset(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet dataset under ``path`` and read it back. Column order is kept."""
-    folder = next_write(rows.sparkSession, path)
-    rows.write.parquet(folder)
+    with own_write(rows.sparkSession, path) as folder:
+        rows.write.parquet(folder)
     announce(rows.sparkSession, path)
+    _expire_versions(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -119,3 +180,12 @@ def load_dataset(spark: SparkSession, path: str) -> DataFrame | None:
     """The dataset last saved under ``path``, if any."""
     folder = latest_write(spark, path)
     return spark.read.parquet(folder) if folder else None
+
+
+def replaced_versions(spark: SparkSession, path: str, age: int = 0) -> list[str]:
+    """The versions of a dataset or an export that have had a successor for ``age`` seconds."""
+    return folders.replaced_by(spark, path, {write: [write] for write in finished_writes(spark, path, age=age)[-1:]})
+
+
+def _expire_versions(spark: SparkSession, path: str) -> None:
+    folders.discard(spark, replaced_versions(spark, path, retention(spark)))

@@ -5,12 +5,18 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its columns as Spark DDL, its key, and the column by whose quarter it is partitioned."""
+    """A table's name, its columns as Spark DDL and its key.
+
+    It is either partitioned by the quarter of ``dated_by``, or ``bucketed_by`` an id, with a Bloom filter on its key.
+    Parquet is given no filters on times without a zone, so bucketed files also hold the day of ``timed_by``.
+    """
 
     name: str
     schema: str
     keys: tuple[str, ...] = ()
     dated_by: str | None = None
+    bucketed_by: str | None = None
+    timed_by: str | None = None
 
 
 # What the collectors land.
@@ -60,6 +66,8 @@ NEWS = TableSpec(
     "id bigint, ticker string, title string, description string, url string, published_at timestamp_ntz, "
     "source string, author string, ingested_at timestamp_ntz",
     ("url",),
+    bucketed_by="id",
+    timed_by="published_at",
 )
 BARS = TableSpec(
     "bronze_market_data",
@@ -91,6 +99,7 @@ SCORES = TableSpec(
     "news_id bigint, sentiment_score double, positive_prob double, neutral_prob double, "
     "negative_prob double, confidence double",
     ("news_id",),
+    bucketed_by="news_id",
 )
 INDICATOR_VALUES = (
     "rsi_14 double, macd double, macd_signal double, macd_diff double, bb_high double, bb_mid double, "
@@ -124,6 +133,8 @@ OPTIONS = TableSpec(
     ("ticker", "date"),
     "date",
 )
+# The same table as its writers see it: with the time of each row's snapshot, which its readers pass over.
+TIMED_OPTIONS = TableSpec(OPTIONS.name, f"{OPTIONS.schema}, fetched_at timestamp_ntz", OPTIONS.keys, OPTIONS.dated_by)
 
 # Gold: the model registry. A version's first rows stay.
 # The two accuracy columns hold R2, and mape holds the mean absolute error on the test rows.
@@ -141,4 +152,5 @@ FEATURE_IMPORTANCE = TableSpec(
     ("model_version", "feature_name"),
 )
 
-STORED_TABLES = (NEWS, BARS, SCORES, INDICATORS, MACRO, OPTIONS, MODEL_METADATA, FEATURE_IMPORTANCE)
+BRONZE_TABLES = (NEWS, BARS)
+STORED_TABLES = (*BRONZE_TABLES, SCORES, INDICATORS, MACRO, OPTIONS, MODEL_METADATA, FEATURE_IMPORTANCE)

@@ -1,20 +1,26 @@
 """Keyed tables on plain Parquet, which has no ``MERGE INTO``."""
 
 import re
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskloom.operators.calendar import on_days
 from riskloom.operators.keyed import latest_per_key
 from riskloom.operators.scopes import Scope, everything, quarter_of
-from riskloom.settings import BATCH_BYTES
+from riskloom.settings import BATCH_BYTES, RETENTION_SECONDS
+from riskloom.sources import catalog
+from riskloom.sources.buckets import bucket_count, configured_buckets, read_buckets, tagged, write_buckets
 from riskloom.sources.feeds import announce, file_stream
-from riskloom.sources.folders import finished_writes, glob, next_write, write_number
-from riskloom.sources.schemas import TableSpec
+from riskloom.sources.folders import discard, finished_writes, glob, name_of, own_write, replaced_by, write_number
+from riskloom.sources.schemas import BRONZE_TABLES, TableSpec
 
-_FULL, _ADOPTED, _INSERT, _UPSERT = "full", "landed-full", "insert", "upsert"
+_FULL, _ADOPTED, _COMPACTED = "full", "landed-full", "compacted-full"
+_INSERT, _UPSERT, _QUARTERS = "insert", "upsert", "quarters"
 # So many inserts, or upserts, of one tier are merged into one folder of the next.
 WRITES_PER_TIER = 16
 
@@ -31,6 +37,11 @@ def stream_parquet(spark: SparkSession, schema: str, pattern: str) -> DataFrame:
     return file_stream(spark, schema).option("maxBytesPerTrigger", spark.conf.get(*BATCH_BYTES)).parquet(pattern)
 
 
+def retention(spark: SparkSession, seconds: int | None = None) -> int:
+    """For how long replaced data stays: the given seconds, or else those of the session's setting."""
+    return int(spark.conf.get(*RETENTION_SECONDS)) if seconds is None else seconds
+
+
 def _tier(write: str) -> int:
     """How often the rows of a write have been merged."""
     merged = re.search(r"-tier(\d+)-\w+$", write)
@@ -39,7 +50,7 @@ def _tier(write: str) -> int:
 
 @dataclass(frozen=True)
 class Table:
-    """A table made of one full write and the inserts and upserts after it, each partitioned by quarter if it is dated.
+    """A table made of one full write and the inserts and upserts after it, each laid out as its spec says.
 
     An insert or upsert stores only the rows that it changes, never the whole table again, and repeating it
     changes nothing. The rows given to one write must have distinct, non-null keys. Writes are merged in tiers as they
@@ -55,7 +66,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything has been written."""
-        return bool(self._live_writes())
+        return bool(finished_writes(self.spark, self.path))
 
     def create(self, rows: DataFrame | None = None, landed: bool = False) -> "Table":
         """Create the table empty or from ``rows``, which may be a ``landed`` input. An existing one stays as it is."""
@@ -65,28 +76,44 @@ class Table:
 
     def read(self, scope: Scope = everything) -> DataFrame:
         """The current rows."""
-        keys, writes = list(self.spec.keys), self._live_writes()
-        plain = scope(self._scan(self._folders([write for write in writes if not write.endswith(_UPSERT)], scope)))
-        upserts = [own for write in writes if write.endswith(_UPSERT) and (own := self._folders([write], scope))]
+        live = self._live(scope)
+        unrevised = [folder for write in live if not write.endswith(_UPSERT) for folder in live[write]]
+        plain = scope(self._scan(unrevised, scope.days))
+        upserts = [folders for write, folders in live.items() if write.endswith(_UPSERT) and folders]
         if not upserts:
             return plain
         # An insert never meets a stored key, so an upserted row is always the newer of the two.
         revised = self._latest_versions(upserts, scope)
-        return plain.join(revised, keys, "left_anti").unionByName(revised).select(*plain.columns)
-
-    def starting_rows(self) -> DataFrame:
-        """The rows that the table was created with."""
-        return self._scan([write for write in finished_writes(self.spark, self.path)[:1] if write.endswith(_FULL)])
+        return plain.join(revised, list(self.spec.keys), "left_anti").unionByName(revised).select(*plain.columns)
+
+    def since(self, number: int) -> DataFrame:
+        """The current rows of at least all keys that the write of this number, or a later one, has touched."""
+        live = self._live()
+        written = self._scan([folder for write in live if write_number(write) >= number for folder in live[write]])
+        if self.has_upserts():
+            return self.read().join(written, list(self.spec.keys), "left_semi").select(*written.columns)
+        return written
+
+    def has_upserts(self) -> bool:
+        """Whether any write that is still there may have replaced rows."""
+        return any(write.endswith(_UPSERT) for write in finished_writes(self.spark, self.path))
+
+    def starting_rows(self) -> DataFrame | None:
+        """The rows that a bronze table was created with, or nothing if it was a copy of an input and is gone."""
+        first = finished_writes(self.spark, self.path)[:1]
+        if not first or first[0].endswith(_COMPACTED):
+            return None
+        return self._scan([write for write in first if write.endswith(_FULL)])
 
     def last_insert(self) -> DataFrame:
-        """The rows that the newest insert added, also if they have been merged or compacted since."""
+        """The rows that the newest insert added, merged or not, unless that write has been freed."""
         inserts = [write for write in finished_writes(self.spark, self.path) if write.endswith(_INSERT)]
         return self._scan([write for write in inserts if not _tier(write)][-1:])
 
     def additions(self) -> list[int]:
         """The numbers of the writes with rows that are in no landed input and in no earlier write."""
         writes = finished_writes(self.spark, self.path)
-        own_start = [write for write in writes[:1] if not write.endswith(_ADOPTED)]
+        own_start = [write for write in writes[:1] if not write.endswith((_ADOPTED, _COMPACTED))]
         inserts = [write for write in writes[1:] if write.endswith(_INSERT) and not _tier(write)]
         return [write_number(write) for write in own_start + inserts]
 
@@ -103,70 +130,124 @@ class Table:
         """Add the rows whose key is absent, and return them. Stored rows never change."""
         return self.append(self.absent(rows, scope))
 
+    def changed(self, rows: DataFrame, scope: Scope = everything) -> DataFrame:
+        """Those of ``rows`` that aren't stored just so."""
+        rows, stored = self._declared(rows), self.read(scope)
+        # A hash passes over nulls, so it is also told where they are.
+        content = F.xxhash64(*stored.columns, *map(F.isnull, stored.columns)).alias("_content")
+        known = stored.select(*self.spec.keys, content)
+        return rows.select("*", content).join(known, known.columns, "left_anti").select(*rows.columns)
+
     def upsert(self, rows: DataFrame, scope: Scope = everything) -> DataFrame:
         """Replace or add whole rows, nulls included, and return those that differ from what was stored."""
         if self.exists():
             self._merge(_UPSERT)
-            rows, stored = self._declared(rows), self.read(scope)
-            # A hash passes over nulls, so it is also told where they are.
-            content = F.xxhash64(*stored.columns, *map(F.isnull, stored.columns)).alias("_content")
-            known = stored.select(*self.spec.keys, content)
-            rows = rows.select("*", content).join(known, known.columns, "left_anti")
+            rows = self.changed(rows, scope)
         return self._write(rows, _UPSERT)
 
     def compact(self) -> DataFrame:
-        """Rewrite the table as one folder in key order, after which the earlier ones are no longer read."""
+        """Rewrite the table as one ordered folder, after which the earlier ones are no longer read."""
         rows, keys = self.read(), self.spec.keys
-        return self._write(rows if self.spec.dated_by else rows.repartitionByRange(*keys).sortWithinPartitions(*keys))
-
-    def _live_writes(self) -> list[str]:
-        """Oldest first. A full write replaces all before it, and a merged one those of its kind in lower tiers."""
-        live, tiers = [], {}
-        for write in reversed(finished_writes(self.spark, self.path)):
+        if not (self.spec.dated_by or self.spec.bucketed_by):
+            rows = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        return self._write(rows, _COMPACTED)
+
+    def fold(self) -> None:
+        """Rewrite only the partitions that may hold replaced rows, so that every file is wholly current or replaced."""
+        if len(self._live()) < 2 or not self.has_upserts():
+            return
+        if not self.spec.dated_by:
+            self.compact()
+            return
+        live = self._live(self._quarters(["*"]))
+        copies = Counter(name_of(part) for parts in live.values() for part in parts)
+        upserted = {name_of(part) for write in live if write.endswith(_UPSERT) for part in live[write]}
+        if mixed := [name.partition("=")[2] for name in upserted if copies[name] > 1]:
+            self._write(self.read(self._quarters(mixed)), _QUARTERS)
+
+    def replaced(self, age: int = 0) -> list[str]:
+        """The folders that no read has needed for ``age`` seconds. A bronze table's imported start is kept."""
+        live, first = self._live(age=age), finished_writes(self.spark, self.path)[:1]
+        if self.spec in BRONZE_TABLES:
+            live |= {write: [write] for write in first if re.search(rf"\d-{_FULL}$", write)}
+        return replaced_by(self.spark, self.path, live)
+
+    def expire(self, retention_seconds: int | None = None) -> list[str]:
+        """Free the replaced folders that this process has written, and return those of others, which stay."""
+        return discard(self.spark, self.replaced(retention(self.spark, retention_seconds)))
+
+    def _live(self, scope: Scope = everything, age: int = 0) -> dict[str, list[str]]:
+        """The writes that count, oldest first, each with its partitions that count in a scope, or else with itself.
+
+        A full write replaces all before it, a merged one those of its kind in lower tiers, and a folded one the
+        partitions that it holds.
+        """
+        live, tiers, folded = {}, {}, set()
+        is_scoped = self.spec.dated_by is not None and scope.dated_by == self.spec.dated_by
+        wanted = f"quarter={{{','.join(scope.quarters)}}}" if is_scoped else "quarter=*"
+        for write in reversed(finished_writes(self.spark, self.path, age=age)):
             kind = write.rpartition("-")[2]
             if _tier(write) >= tiers.get(kind, 0):
-                live.append(write)
-                tiers[kind] = _tier(write)
+                folders = glob(self.spark, f"{write}/{wanted}") if is_scoped or folded or kind == _QUARTERS else [write]
+                live[write], tiers[kind] = [folder for folder in folders if name_of(folder) not in folded], _tier(write)
+                folded.update(map(name_of, folders) if kind == _QUARTERS else ())
             if kind == _FULL:
                 break
-        return live[::-1]
+        return dict(reversed(live.items()))
+
+    def _quarters(self, names: list[str]) -> Scope:
+        return Scope(everything.narrow, self.spec.dated_by, names)
 
     def _merge(self, kind: str, tier: int = 0) -> None:
-        writes = [write for write in self._live_writes() if write.endswith(kind) and _tier(write) <= tier]
-        if len(writes) >= WRITES_PER_TIER:
-            versions = [[write] for write in writes]
-            rows = self._latest_versions(versions, everything) if kind == _UPSERT else self._scan(writes)
+        versions = [own for write, own in self._live().items() if write.endswith(kind) and _tier(write) <= tier and own]
+        if len(versions) >= WRITES_PER_TIER:
+            folders = [folder for own in versions for folder in own]
+            rows = self._latest_versions(versions, everything) if kind == _UPSERT else self._scan(folders)
             self._write(rows, f"tier{tier + 1}-{kind}")
             self._merge(kind, tier + 1)
 
-    def _folders(self, writes: list[str], scope: Scope) -> list[str]:
-        """The writes, or only those of their partitions that a scope touches."""
-        if self.spec.dated_by is None or scope.dated_by != self.spec.dated_by:
-            return writes
-        wanted = f"quarter={{{','.join(scope.quarters)}}}"
-        return [folder for write in writes for folder in glob(self.spark, f"{write}/{wanted}")]
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return read_parquet(self.spark, self.spec.schema, *folders, recursiveFileLookup=True)
+    def _scan(self, folders: list[str], days: Sequence[int] | None = None) -> DataFrame:
+        spec, counts = self.spec, set(map(bucket_count, folders))
+        if not spec.bucketed_by or len(counts) != 1 or None in counts:
+            return read_parquet(self.spark, spec.schema, *folders, recursiveFileLookup=True)
+        if days is None or not spec.timed_by:
+            return read_buckets(self.spark, spec.schema, folders, spec.bucketed_by)
+        with_day = read_buckets(self.spark, f"{spec.schema}, day date", folders, spec.bucketed_by)
+        return with_day.where(on_days("day", days)).drop("day")
 
     def _latest_versions(self, upserts: list[list[str]], scope: Scope) -> DataFrame:
         versions = self._scan([folder for folders in upserts for folder in folders])
         if len(upserts) == 1:
             return scope(versions)
-        write_no = F.regexp_extract("_metadata.file_path", rf".*/(\d+)-(?:tier\d+-)?{_UPSERT}/", 1).cast("long")
+        write_no = F.regexp_extract("_metadata.file_path", rf".*/(\d+)-[\w-]*{_UPSERT}/", 1).cast("long")
         return latest_per_key(scope(versions.withColumn("_write", write_no)), self.spec.keys, "_write").drop("_write")
 
     def _declared(self, rows: DataFrame) -> DataFrame:
         declared = StructType.fromDDL(self.spec.schema)
         return rows.selectExpr(*declared.names).to(declared)
 
-    def _write(self, rows: DataFrame, kind: str = _FULL) -> DataFrame:
-        folder, rows = next_write(self.spark, self.path, kind), self._declared(rows)
+    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
+        rows, earlier = self._declared(rows), finished_writes(self.spark, self.path)[-1:]
+        if self.spec.bucketed_by:
+            inherited = bucket_count(earlier[0]) if earlier and not kind.endswith(_FULL) else None
+            kind = tagged(kind, inherited or configured_buckets(self.spark))
+        with own_write(self.spark, self.path, kind) as folder:
+            self._lay_out(rows, folder)
+        announce(self.spark, self.path)
+        catalog.rebind(self.spark, self.path)
+        # The write for which a merge made room may still have read the folders merged, so those go only after it.
+        if kind.endswith(_COMPACTED) or (any(map(_tier, earlier)) and not _tier(folder)):
+            self.expire()
+        return self._scan([folder])
+
+    def _lay_out(self, rows: DataFrame, folder: str) -> None:
         if self.spec.dated_by:
             # Rebalancing gathers each quarter into few files, and splits one that is too large for a task.
             dated = rows.withColumn("quarter", quarter_of(self.spec.dated_by)).hint("rebalance", "quarter")
             dated.sortWithinPartitions("quarter", *self.spec.keys).write.parquet(folder, partitionBy="quarter")
+        elif self.spec.bucketed_by:
+            if self.spec.timed_by:
+                rows = rows.withColumn("day", F.to_date(self.spec.timed_by))
+            write_buckets(rows, folder, self.spec.bucketed_by, *self.spec.keys)
         else:
             rows.write.parquet(folder)
-        announce(self.spark, self.path)
-        return self._scan([folder])

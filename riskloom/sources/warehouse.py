@@ -1,12 +1,14 @@
-"""The two folders that a job works on."""
+"""The two folders that a job works on, and SQL on the stored tables."""
 
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.operators.scopes import Scope, everything
 from riskloom.session import scratch_path
+from riskloom.sources import catalog
 from riskloom.sources.folders import exists
-from riskloom.sources.schemas import TableSpec
+from riskloom.sources.schemas import STORED_TABLES, TableSpec
 from riskloom.sources.tables import Table, read_parquet, stream_parquet
 
 
@@ -34,15 +36,19 @@ class Warehouse:
         suffix = f"-{hashlib.sha256(repr(chosen).encode()).hexdigest()[:12]}" if chosen else ""
         return self.path("checkpoints", name + suffix)
 
+    def landing(self, spec: TableSpec) -> str:
+        """The file or folder of an input table."""
+        return f"{self.data_dir}/{spec.name}.parquet"
+
     def has_landed(self, spec: TableSpec) -> bool:
         """Whether an input table is there."""
-        return exists(self.spark, f"{self.data_dir}/{spec.name}.parquet")
+        return exists(self.spark, self.landing(spec))
 
     def landed(self, spec: TableSpec, optional: bool = False) -> DataFrame:
         """An input table. An optional one that isn't there reads as empty."""
         if optional and not self.has_landed(spec):
             return read_parquet(self.spark, spec.schema)
-        return read_parquet(self.spark, spec.schema, f"{self.data_dir}/{spec.name}.parquet")
+        return read_parquet(self.spark, spec.schema, self.landing(spec))
 
     def stream(self, spec: TableSpec) -> DataFrame:
         """An input table as a stream of its files, present and future."""
@@ -57,12 +63,36 @@ class Warehouse:
         """An output table, created on first use from the input of the same name."""
         return self.table(spec).create(self.landed(spec, optional=True), landed=True)
 
-    def read(self, spec: TableSpec, optional: bool = False) -> DataFrame:
+    def read(self, spec: TableSpec, optional: bool = False, scope: Scope = everything) -> DataFrame:
         """The newest state of a table: the output if a job has written it, else the input."""
         table = self.table(spec)
-        return table.read() if table.exists() else self.landed(spec, optional)
+        return table.read(scope) if table.exists() else scope(self.landed(spec, optional))
 
     def starting_rows(self, spec: TableSpec) -> DataFrame:
         """A table as it was before any job added to it: as adopted or imported, or else the input, if there is one."""
-        table = self.table(spec)
-        return table.starting_rows() if table.exists() else self.landed(spec, optional=True)
+        rows = self.table(spec).starting_rows()
+        return self.landed(spec, optional=True) if rows is None else rows
+
+
+def attach(spark: SparkSession, out_dir: str) -> None:
+    """Let ``spark.sql`` name the eight bronze, silver and gold tables of a folder. One that is absent has no rows.
+
+    The names follow every write that this application finishes, and none that it doesn't.
+    """
+    for spec in STORED_TABLES:
+        table = Table(spark, f"{str(out_dir).rstrip('/')}/{spec.name}", spec)
+        catalog.bind(spark, spec.name, table.path, table.read)
+
+
+def detach(spark: SparkSession) -> None:
+    """Drop the names that ``attach`` has made."""
+    for spec in STORED_TABLES:
+        catalog.unbind(spark, spec.name)
+
+
+def run_sql(spark: SparkSession, out_dir: str, statement: str) -> DataFrame:
+    """Run a statement on the tables of a folder as they are now, whichever application has written them."""
+    if not exists(spark, str(out_dir)):
+        raise FileNotFoundError(f"There is no warehouse {out_dir}")
+    attach(spark, out_dir)
+    return spark.sql(statement)

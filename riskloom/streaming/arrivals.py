@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.sources.feeds import follow
+from riskloom.sources.folders import finished_writes, write_number
 from riskloom.sources.schemas import TableSpec
-from riskloom.sources.tables import read_parquet
+from riskloom.sources.tables import Table, read_parquet
 from riskloom.sources.warehouse import Warehouse
 
 
@@ -36,10 +37,23 @@ class Arrivals:
         parts, notices = [batch.where("notice IS NULL").drop("notice")], batch.select("notice.*")
         for spec, narrow in self.tables.items():
             own = notices.where(F.col("table_name") == spec.name)
-            parts.append(narrow(read_listed(own, spec.schema, self.warehouse.table(spec).additions())))
+            parts.append(narrow(added_rows(self.warehouse.table(spec), own)))
         return _side_by_side(parts)
 
 
+def added_rows(table: Table, notices: DataFrame) -> DataFrame:
+    """The rows that some notices stand for.
+
+    Where a write has been freed, or its rows may have been replaced, the current rows of all keys written since count.
+    """
+    additions = table.additions()
+    told = {number for (number,) in notices.select("write").distinct().collect()}
+    is_freed = told.difference(map(write_number, finished_writes(table.spark, table.path)))
+    if is_freed or (told and table.has_upserts()):
+        return table.since(min(told))
+    return read_listed(notices, table.spec.schema, additions)
+
+
 def read_listed(notices: DataFrame, schema: str, writes: list[int]) -> DataFrame:
     """The rows in those files of a micro-batch, whose number is bounded, that belong to the given writes."""
     files = {notice.file for notice in notices.where(F.col("write").isin(writes)).collect()}

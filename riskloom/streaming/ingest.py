@@ -1,24 +1,25 @@
 """Storing the messages of the topics in the bronze tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from functools import partial
 from itertools import takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import messages
 from riskloom.operators.keyed import highest_id, with_new_ids
 from riskloom.operators.messages import IGNORED, MESSAGE_ID, Route
 from riskloom.operators.scopes import Scope, touched_by
-from riskloom.session import cached, concurrently
-from riskloom.sources.folders import finished_writes, mark, next_write
+from riskloom.session import cached, concurrently, passing_stages
+from riskloom.sources.folders import discard, finished_writes, mark, note_in, own_write, replaced_by
 from riskloom.sources.schemas import MESSAGE_OUTCOMES, NEWS, QUARANTINE, SCORES
 from riskloom.sources.warehouse import Warehouse
+from riskloom.streaming.progress import DELIVERIES, Tally, Totals, stage_counted, with_delivery_metrics
 from riskloom.streaming.runner import for_each_batch
 
-_BATCH, _CLOSED, _SETTLED = "batch", "closed", "settled"
+_BATCH, _CLOSED, _COUNTED, _SETTLED = "batch", "closed", "counted", "settled"
 
 
 class BronzeWriter:
@@ -26,6 +27,8 @@ class BronzeWriter:
 
     Micro-batches are only checked and put in an ``inbox``. Winners are chosen once, when the run is settled, so neither
     the cuts nor the order of its batches matter. A row that an earlier run has stored never changes.
+
+    With ``keep_outcomes`` it records what became of each message, and carries running totals from mark to mark.
     """
 
     def __init__(self, warehouse: Warehouse, inbox: str, routes: Sequence[Route], keep_outcomes: bool = False):
@@ -41,32 +44,52 @@ class BronzeWriter:
         adoptions = [partial(self._warehouse.adopt, route.table) for route in self._routes]
         concurrently(self._warehouse.spark, [*adoptions, self._warehouse.table(QUARANTINE).create])
 
-    def receive(self, batch: DataFrame, batch_no: int) -> None:
-        """Put a micro-batch in the inbox: typed if valid, and with its raw value only if not."""
+    def receive(self, checked: DataFrame, batch_no: int) -> None:
+        """Put a checked micro-batch in the inbox: typed if valid, and with its raw value only if not."""
         if any(write.endswith(_CLOSED) for write in self._unsettled()):
             # A settlement that was stopped is finished with exactly the messages that it began with.
             self.settle()
-        checked = messages.check(batch, self._routes)
         checked = checked.withColumn("value", F.when(F.col("reason") != IGNORED, F.col("value")))
-        checked.write.parquet(next_write(batch.sparkSession, self._inbox, _BATCH))
+        with own_write(checked.sparkSession, self._inbox, _BATCH) as folder:
+            checked.write.parquet(folder)
 
     def settle(self) -> None:
-        """Store or quarantine everything in the inbox."""
+        """Store or quarantine everything in the inbox, and clear it."""
         spark, batches = self._warehouse.spark, [write for write in self._unsettled() if write.endswith(_BATCH)]
         if not batches:
             return
         mark(spark, self._inbox, _CLOSED)
         checked = spark.read.parquet(*batches)
-        with ExitStack() as caches:
+        with passing_stages(spark), ExitStack() as caches:
             choices = (partial(self._new_rows, checked, route) for route in self._routes)
             scope, *chosen = concurrently(spark, [partial(touched_by, checked, MESSAGE_ID, "arrived_at"), *choices])
             new_rows = [caches.enter_context(cached(rows)) for rows in chosen]
             if self._keep_outcomes:
                 # Outcomes go first. Were the rows stored before a stop, a replay would call them duplicates.
-                self._warehouse.table(MESSAGE_OUTCOMES).insert(messages.outcomes(checked, new_rows), scope)
+                self._record(messages.outcomes(checked, new_rows), scope)
             writes = [partial(self._store, *pair) for pair in zip(self._routes, new_rows, strict=True)]
             concurrently(spark, [*writes, partial(self._quarantine, checked, scope)])
-        mark(spark, self._inbox, _SETTLED)
+        mark(spark, self._inbox, _SETTLED, self.totals().as_note())
+        discard(spark, settled_batches(spark, self._inbox))
+
+    def totals(self) -> Totals:
+        """The outcomes of all messages so far, from the newest mark."""
+        spark = self._warehouse.spark
+        marks = [write for write in finished_writes(spark, self._inbox) if write.endswith((_COUNTED, _SETTLED))]
+        return Totals.from_note(note_in(spark, marks[-1]) if marks else "")
+
+    def _record(self, outcomes: DataFrame, these_messages: Scope) -> None:
+        """Add the outcomes of messages that are seen for the first time to the totals, and then to their table.
+
+        After a stop between the two the totals are found marked, and after a later one no message is new.
+        """
+        table = self._warehouse.table(MESSAGE_OUTCOMES)
+        first_seen, counts = stage_counted(table.absent(outcomes, these_messages))
+        if not any(write.endswith(_COUNTED) for write in self._unsettled()):
+            totals = self.totals()
+            totals.update(counts)
+            mark(self._warehouse.spark, self._inbox, _COUNTED, totals.as_note())
+        table.append(first_seen)
 
     def _unsettled(self) -> list[str]:
         newest_first = reversed(finished_writes(self._warehouse.spark, self._inbox))
@@ -99,6 +122,12 @@ class BronzeWriter:
         return known, ids.where(F.col("id") > known)
 
 
+def settled_batches(spark: SparkSession, inbox: str) -> list[str]:
+    """What lies in an inbox before its last settlement, and is never read again."""
+    settlements = [write for write in finished_writes(spark, inbox) if write.endswith(_SETTLED)]
+    return replaced_by(spark, inbox, {write: [write] for write in settlements[-1:]})
+
+
 def ingest(
     warehouse: Warehouse,
     stream: DataFrame,
@@ -106,18 +135,27 @@ def ingest(
     routes: Sequence[Route] = messages.ROUTES,
     keep_outcomes: bool = False,
     every: int | None = None,
-) -> None:
-    """Consume a stream of messages into the bronze tables.
+    on_progress: Callable[[list[Tally]], None] = lambda report: None,
+) -> list[Tally]:
+    """Consume a stream of messages into the bronze tables, and return the last report of the outcomes kept.
 
     All waiting messages make one run, which is resumed after a stop. With ``every``, each later poll is a run too.
+    ``on_progress`` gets the report so far after each run.
     """
     writer = BronzeWriter(warehouse, f"{checkpoint}-inbox", routes, keep_outcomes)
-    concurrently(warehouse.spark, [writer.create_tables, partial(for_each_batch, stream, writer.receive, checkpoint)])
-    writer.settle()
+    checked = with_delivery_metrics(messages.check(stream, routes))
+    consume = partial(for_each_batch, checked, checkpoint=checkpoint, name=f"{DELIVERIES} for {checkpoint}")
+
+    def settle() -> None:
+        writer.settle()
+        on_progress(writer.totals().report())
 
     def poll(batch: DataFrame, batch_no: int) -> None:
         writer.receive(batch, batch_no)
-        writer.settle()
+        settle()
 
+    concurrently(warehouse.spark, [writer.create_tables, partial(consume, writer.receive)])
+    settle()
     if every:
-        for_each_batch(stream, poll, checkpoint, every)
+        consume(poll, every=every)
+    return writer.totals().report()

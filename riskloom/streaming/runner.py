@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from riskloom.session import ADAPTIVE_SETTINGS
+from riskloom.session import ADAPTIVE_SETTINGS, passing_stages
 
 log = logging.getLogger(__name__)
 
@@ -15,9 +15,13 @@ _LONGEST_PAUSE_SECONDS = 60
 
 
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, every: int | None = None
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    every: int | None = None,
+    name: str | None = None,
 ) -> None:
-    """Hand each micro-batch and its number to ``handle``, which must be safe to repeat.
+    """Hand each micro-batch and its number to ``handle``, which must be safe to repeat. What it stages is freed.
 
     Returns when the input is drained. With ``every`` it polls at that many seconds until the query is
     stopped, and starts again from the checkpoint after a failure.
@@ -27,12 +31,13 @@ def for_each_batch(
         # A stream has its own copy of the session, so the caller's settings stay as they are.
         for key, value in ADAPTIVE_SETTINGS.items():
             batch.sparkSession.conf.set(key, value)
-        handle(batch, batch_no)
+        with passing_stages(batch.sparkSession):
+            handle(batch, batch_no)
 
     trigger = {"processingTime": f"{every} seconds"} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(run).trigger(**trigger).option("checkpointLocation", checkpoint)
     while True:
-        query = writer.start()
+        query = writer.start(queryName=name)
         try:
             query.awaitTermination()
             return

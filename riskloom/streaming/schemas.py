@@ -24,8 +24,6 @@ LIVE_DAILY_SENTIMENT = TableSpec(
     "date",
 )
 LIVE_INDICATORS = TableSpec("live_latest_indicators", INDICATOR_STATES.schema, INDICATOR_STATES.keys)
-# The silver options table itself, with one more column that its other readers pass over.
-LIVE_OPTIONS = TableSpec(OPTIONS.name, f"{OPTIONS.schema}, fetched_at timestamp_ntz", OPTIONS.keys, OPTIONS.dated_by)
 LIVE_TOPIC_ACTIVITY = TableSpec(
     "live_topic_activity",
     "topic string, partition_no bigint, hour_start timestamp_ntz, messages bigint, redeliveries bigint, "
@@ -64,6 +62,6 @@ SEEN_DELIVERIES = TableSpec(
 )
 
 STREAM_TABLES = (
-    LIVE_SCORES, LIVE_DAILY_SENTIMENT, LIVE_INDICATORS, LIVE_OPTIONS, LIVE_TOPIC_ACTIVITY, SEEN_ARTICLES, SEEN_SCORES,
+    LIVE_SCORES, LIVE_DAILY_SENTIMENT, LIVE_INDICATORS, LIVE_TOPIC_ACTIVITY, SEEN_ARTICLES, SEEN_SCORES,
     SEEN_BARS, SEEN_CONTRACTS, SEEN_MARKET_CONTRACTS, MARKET_VOLUMES, SEEN_OBSERVATIONS, SEEN_DELIVERIES,
 )

@@ -14,7 +14,7 @@ from riskloom.operators.messages import ARRIVAL_ORDER, NEWS_ROUTE
 from riskloom.operators.scopes import touched_by
 from riskloom.session import cached, concurrently
 from riskloom.settings import TICKER_DAY
-from riskloom.sources.schemas import MACRO, NEWS, TableSpec
+from riskloom.sources.schemas import MACRO, NEWS, TIMED_OPTIONS, TableSpec
 from riskloom.sources.warehouse import Warehouse
 from riskloom.streaming import schemas
 
@@ -70,7 +70,7 @@ def update_options(
     warehouse: Warehouse,
     batch: DataFrame,
     journal: TableSpec = schemas.SEEN_CONTRACTS,
-    target: TableSpec = schemas.LIVE_OPTIONS,
+    target: TableSpec = TIMED_OPTIONS,
 ) -> None:
     """Revise the option features of the days in a batch of contracts.
 

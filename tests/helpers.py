@@ -1,8 +1,9 @@
 """Building small inputs and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -68,6 +69,13 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return _sorted(tuple(row) for row in (rows.select(*columns) if columns else rows).collect())
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same column names and types, and the same rows in any order up to rounding noise."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))

@@ -126,7 +126,7 @@ def test_price_history_survives_csv_exactly(spark, data_dir, out_dir):
     land(data_dir, schemas.PRICE_DOWNLOADS, bars)
     expected = sorted((ticker, day(0), 0.1 + 0.2, None, None, 7, 1e-300) for ticker in tickers)
     assert tuples(prices.backfill_five_years(spark, data_dir, out_dir)) == expected
-    written = next(Path(out_dir, "history", LONG_PRICE_HISTORY.name).glob("*/*.csv"))
+    written = next(Path(out_dir, "history", LONG_PRICE_HISTORY.name).rglob("*.csv"))
     assert written.read_text().startswith("ticker,date,Close,High,Low,Volume,Open\n")
 
 
