@@ -9,11 +9,24 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from riskloom.plans import chains, features, ingestion, live, macro, news, options, prices, risk, training, upkeep
+from riskloom.plans import (
+    chains,
+    features,
+    ingestion,
+    live,
+    lookups,
+    macro,
+    news,
+    options,
+    prices,
+    risk,
+    training,
+    upkeep,
+)
 from riskloom.session import build_session
 from riskloom.settings import DEFAULT_RUN_DATE
 
-_MODULES = (upkeep, ingestion, news, prices, options, macro, features, training, risk, chains, live)
+_MODULES = (upkeep, ingestion, news, prices, options, macro, features, training, risk, lookups, chains, live)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
