@@ -49,7 +49,7 @@ def test_indicators_filling_and_labelling_share_one_shuffle(spark, data_root, ca
 
 def test_filters_reach_the_scan(plan):
     assert re.search(r"PushedFilters.*EqualTo\(language,en\).*LessThan\(published_at", plan("ticker_news_search"))
-    one_day = plan("daily_sentiment", day=date())
+    one_day = plan("daily_sentiment", day=date(2024, 10, 1))
     assert re.search(r"PushedFilters.*GreaterThanOrEqual\(published_at", one_day)
     assert re.search(r"silver_news_sentiment.*PushedFilters.*In\(news_id", one_day)
     scans = [line for line in plan("latest_macro").splitlines() if "option_chains" in line]
