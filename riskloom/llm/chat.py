@@ -27,53 +27,45 @@ CONTROL_STRINGS = (BEGIN, *(mark for marks in (*ROLE_MARKS.values(), OTHER_MARKS
 
 
 def format_conversations(
-    rows: DataFrame,
-    id_col: str = "conv_id",
-    turn_col: str = "turn",
-    role_col: str = "role",
-    text_col: str = "text",
-    *,
-    turns_per_part: int = 256,
+    rows: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text"
 ) -> DataFrame:
-    """Render rows of turns as ``conv_id, part, formatted, loss_spans, n_escaped``.
+    """Render rows of turns as one row per conversation: ``conv_id, formatted, loss_spans, n_escaped``.
 
     ``loss_spans`` holds the 0-based ``start`` and the ``length``, in code points of ``formatted``, of each assistant
-    text. ``n_escaped`` counts the turns that needed escaping. So that no task gathers an endless conversation, each
-    ``turns_per_part`` turn numbers make a ``part`` that is well formed on its own. Every part is parsed back once
-    more, and the job fails rather than return one that differs from its source.
+    text. ``n_escaped`` counts the turns that needed escaping. Turns are escaped where they lie, and a conversation is
+    gathered once, to become its text. That is parsed back once more, and the job fails rather than return one that
+    differs from its source.
 
-    A null text or role is empty, and long texts are kept whole. Rows without a turn number come last, ties are ordered
-    by role and text, and repeated rows are all kept. Rows without a conversation id form one conversation. An empty
-    table gives no rows, and other columns are ignored.
+    Turn numbers only give the order. A null text or role is empty, and long texts and conversations are kept whole.
+    Rows without a turn number come last, ties are ordered by role and text, and repeated rows are all kept. Rows
+    without a conversation id form one conversation. An empty table gives no rows, and other columns are ignored.
     """
-    turn = F.coalesce(F.col(turn_col).cast("long"), F.lit(2**63 - 1))
+    turn = F.col(turn_col).cast("long")
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in (role_col, text_col))
     source = F.struct(F.make_valid_utf8(role).alias("role"), F.make_valid_utf8(text).alias("text"))
-    turns = rows.select(
-        F.col(id_col).alias("conv_id"),
-        F.floor(turn / turns_per_part).alias("part"),
-        turn.alias("turn"),
-        source.alias("source"),
-    )
-    # Shuffling first moves each text once, and not beside its rendering.
-    turns = turns.repartition("conv_id", "part").withColumn("content", _least_escaped(F.col("source")))
-    turns = turns.withColumn("rendered", _render(F.col("source.role"), F.col("content")))
-
-    earlier = Window.partitionBy("conv_id", "part").orderBy("turn", "source").rowsBetween(Window.unboundedPreceding, -1)
+    turns = rows.select(F.col(id_col).alias("conv_id"), turn.alias("turn"), source.alias("source"))
+    # An escaped form travels only where it differs, so most texts are shuffled once.
+    escaped = _let(_least_escaped(F.col("source")), lambda content: F.when(content != F.col("source.text"), content))
+    turns = turns.withColumn("escaped", escaped).repartition("conv_id")
+    content = F.coalesce("escaped", "source.text")
+    turns = turns.withColumn("rendered", _render(F.col("source.role"), content))
+
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "source")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     turns = turns.withColumn("offset", F.coalesce(F.sum(F.length("rendered")).over(earlier), F.lit(0)) + len(BEGIN))
     span = F.struct(
         (F.col("offset") + len(ROLE_MARKS[TRAINED_ROLE][0])).alias("start"),
-        F.length("content").cast("long").alias("length"),
+        F.length(content).cast("long").alias("length"),
     )
-    parts = turns.groupBy("conv_id", "part").agg(
+    wholes = turns.groupBy("conv_id").agg(
         F.sort_array(F.collect_list(F.struct("offset", "rendered", "source"))).alias("turns"),
         F.sort_array(F.collect_list(F.when(F.col("source.role") == TRAINED_ROLE, span))).alias("loss_spans"),
-        F.count_if(F.col("content") != F.col("source.text")).alias("n_escaped"),
+        F.count("escaped").alias("n_escaped"),
     )
-    parts = parts.withColumn("formatted", F.concat(F.lit(BEGIN), F.array_join("turns.rendered", "")))
+    wholes = wholes.withColumn("formatted", F.concat(F.lit(BEGIN), F.array_join("turns.rendered", "")))
     failure = F.raise_error(F.format_string("Conversation %s cannot be parsed back", F.col("conv_id").cast("string")))
     proven = F.when(parse(F.col("formatted")) == F.col("turns.source"), F.col("formatted")).otherwise(failure)
-    return parts.select("conv_id", "part", proven.alias("formatted"), "loss_spans", "n_escaped")
+    return wholes.select("conv_id", proven.alias("formatted"), "loss_spans", "n_escaped")
 
 
 def parse(formatted: Column) -> Column:
@@ -92,31 +84,28 @@ def parse(formatted: Column) -> Column:
 
 def loss_texts(formatted: Column, loss_spans: Column) -> Column:
     """The unescaped texts under the loss mask, in order."""
-    return F.transform(loss_spans, lambda span: _unescape(F.substr(formatted, span["start"] + 1, span["length"])))
 
+    def cut(wide: Column, span: Column) -> Column:
+        # The character before the span comes along, because decoding would swallow a leading byte order mark.
+        with_neighbour = F.decode(F.substr(wide, 4 * span["start"] - 3, 4 * span["length"] + 4), "UTF-32")
+        return _unescape(F.substr(with_neighbour, F.lit(2)))
 
-def read_back(parts: DataFrame) -> DataFrame:
-    """Audit formatted conversations from their text and mask alone: sizes, and digests of the turns and the loss text.
+    # With four bytes to every code point, a span is found without counting from the start of the text.
+    return _let(F.encode(formatted, "UTF-32"), lambda wide: F.transform(loss_spans, lambda span: cut(wide, span)))
 
-    A SHA-256 cannot be put together from those of its parts, so this report, unlike the formatting, holds a whole
-    conversation in one row.
-    """
+
+def read_back(conversations: DataFrame) -> DataFrame:
+    """Audit formatted conversations from their text and mask alone: sizes, and digests of turns and loss text."""
+    formatted = F.col("formatted")
     spoken = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    learned = loss_texts(F.col("formatted"), F.col("loss_spans"))
-    part = F.struct("part", F.array_join(spoken, "").alias("spoken"), F.array_join(learned, "").alias("learned"))
-    parts = parts.withColumn("turns", parse(F.col("formatted")))
-    wholes = parts.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(part)).alias("parts"),
-        F.sum(F.length("formatted")).alias("formatted_chars"),
-    )
-    return wholes.select(
+    learned = F.array_join(loss_texts(formatted, F.col("loss_spans")), "")
+    return conversations.withColumns({"turns": parse(formatted), "learned": learned}).select(
         "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("parts.spoken", ""), 256).alias("turns_sha256"),
-        F.length(F.array_join("parts.learned", "")).cast("long").alias("loss_chars"),
-        F.sha2(F.array_join("parts.learned", ""), 256).alias("loss_sha256"),
-        "formatted_chars",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(spoken, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
     )
 
 
