@@ -1,27 +1,34 @@
 """Finding and dropping documents that contain a benchmark item, verbatim or lightly edited.
 
 The benchmark is indexed in blocks of bounded size. Each block is broadcast and held against every window of every
-document, and each hit is verified by its exact edit distance. The corpus is never shuffled.
+document, and each hit is verified by its exact edit distance. The corpus is never copied: of all blocks but the last
+only the matches are stored, under the digests of their texts, and joined back once.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import map_texts, offsets_of, text_of
 from riskloom.llm.edit_search import Index, Tolerance, Witnesses, build_index, closest_match
-from riskloom.llm.words import plain_words
+from riskloom.llm.shuffles import joinable_texts, step
+from riskloom.llm.words import Words, plain_words
 from riskloom.session import stage
 
-# The benchmark text in one block. Its index is about ten times as large.
+# The benchmark text in one block. Its index is about ten times as large. A longer item is a block of its own.
 BLOCK_BYTES = 4_000_000
 
+# A character of the scripts that are written without spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+
 _MATCHES = "array<struct<item_id: long, distance: int, end: long>>"
 _ARROW_MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "end": pa.int64()}))
 
@@ -38,11 +45,13 @@ def find_benchmark_items(
     """One row per input row: ``doc_id, contaminated, matches``, for a benchmark of ``item_id`` and ``text``.
 
     Each match names an ``item_id``, its least edit ``distance`` in words, and the number of words up to the ``end`` of
-    the first passage at that distance. Case, punctuation and white space don't count. No match is ever false.
+    the first passage at that distance. Case, punctuation and white space don't count, and in scripts without spaces
+    every character is a word. No match is ever false.
 
-    A null or empty text is clean, and a long one is searched whole. Null, short and repeated items add nothing, while
-    equal items with different ids are all reported. Each row is treated on its own, whatever its id. An empty table
-    gives no rows, an empty benchmark no matches, and other columns are ignored.
+    Every item with a word is searched for, however short or long, so leave bare answers such as "yes" out of the
+    benchmark. Items without words and repeated items add nothing, while equal items with different ids are all
+    reported. A null or empty text is clean, and a long one is searched whole. Each row is treated on its own, whatever
+    its id. An empty table gives no rows, an empty benchmark no matches, and other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     rows = _with_matches(rows, "text", benchmark, tolerance, block_bytes).withColumn("matches", F.sort_array("matches"))
@@ -65,56 +74,73 @@ def drop_contaminated(
 def _with_matches(
     docs: DataFrame, text_col: str, benchmark: DataFrame, tolerance: Tolerance, block_bytes: int
 ) -> DataFrame:
-    rows = docs.select(F.struct("*").alias("row"), F.array().cast(_MATCHES).alias("matches"))
-    searched = None
+    rows, text, no_matches = docs.select(F.struct("*").alias("row")), F.col("row")[text_col], F.array().cast(_MATCHES)
+    digest, earlier, found, searched = F.sha2(text_of(text), 256), [], no_matches, None
     for block in _indexed_blocks(benchmark, tolerance, block_bytes):
         if searched:
             # One pass per block, which is then released, so memory doesn't grow with the benchmark.
-            rows = stage(rows)
+            earlier.append(step(rows.select(digest.alias("digest"), F.explode(found).alias("match")).distinct()))
             searched.destroy()
-        found = map_texts(F.col("row")[text_col], partial(_search, block, tolerance), _MATCHES)
-        rows, searched = rows.withColumn("matches", F.concat("matches", found)), block
-    return rows
+        found, searched = map_texts(text, partial(_search, block, tolerance), _MATCHES), block
+    if not earlier:
+        return rows.withColumn("matches", found)
+    matches = reduce(lambda left, right: left.union(right), earlier)
+    known = joinable_texts(step(matches.groupBy("digest").agg(F.collect_list("match").alias("known"))))
+    rows = rows.withColumn("digest", digest).join(known, "digest", "left")
+    return rows.select("row", F.concat(F.coalesce("known", no_matches), found).alias("matches"))
 
 
 def _indexed_blocks(benchmark: DataFrame, tolerance: Tolerance, block_bytes: int) -> Iterator[Broadcast]:
     items = benchmark.select(F.col("item_id").cast("long"), text_of("text").alias("text")).distinct()
-    size = F.sum(F.octet_length("text")).alias("size")
-    blocks = max(math.ceil((items.agg(size).first()[0] or 0) / block_bytes), 1)
-    items = stage(items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))))
-    if not items.groupBy("block").agg(size).where(F.col("size") > 2 * block_bytes).isEmpty():
-        raise ValueError(f"Some benchmark items are too long for blocks of {block_bytes} bytes")
-    for number in range(blocks):
+    size, draw = F.octet_length("text"), F.xxhash64("item_id", "text")
+    shared_blocks = max(math.ceil((items.where(size <= block_bytes).agg(F.sum(size)).first()[0] or 0) / block_bytes), 1)
+    items = stage(items.withColumn("block", F.when(size > block_bytes, draw).otherwise(F.pmod(draw, shared_blocks))))
+    for (number,) in items.select("block").distinct().collect():
         block = items.where(F.col("block") == number).toArrow().sort_by("text")
-        block = block.filter(plain_words(block["text"].combine_chunks()).counts >= tolerance.least_words)
-        if block.num_rows:
-            words = plain_words(block["text"].combine_chunks())
-            names, sizes = words.names(), words.counts
+        words = _search_words(block["text"].combine_chunks())
+        if len(words.codes):
+            names, sizes, ids = words.names(), words.counts[words.counts > 0], block["item_id"].filter(words.counts > 0)
             index, witnesses = build_index(names, sizes, tolerance), Witnesses.of(names, sizes, tolerance)
-            content = tuple(index), tuple(witnesses), block["item_id"].to_pylist(), names, offsets_of(sizes)
+            content = tuple(index), tuple(witnesses), ids.to_pylist(), names, offsets_of(sizes)
             yield benchmark.sparkSession.sparkContext.broadcast(content)
 
 
+def _search_words(texts: pa.Array) -> Words:
+    words = plain_words(texts)
+    if pc.any(pc.match_substring_regex(words.distinct, _UNSPACED)).as_py():
+        return plain_words(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
+    return words
+
+
 def _search(block: Broadcast, tolerance: Tolerance, texts: pa.Array) -> pa.Array:
     index, witnesses, item_ids, item_words, item_bounds = block.value
-    words = plain_words(texts)
-    names, bounds = words.names(), offsets_of(words.counts)
+    words = _search_words(texts)
+    names, bounds = words.names(), offsets_of(words.counts).tolist()
     candidates = set()
     for rows in Witnesses(*witnesses).screen(names, words.owners(), Index(*index).hits(names)):
         candidates.update(map(tuple, rows.tolist()))
 
-    best: list[dict[int, tuple[int, int]]] = [{} for _ in range(len(texts))]
-    for owner, item, start in sorted(candidates):
-        # Nothing further on can beat a verbatim copy.
-        if item in best[owner] and best[owner][item][0] == 0:
-            continue
-        wanted = item_words[item_bounds[item] : item_bounds[item + 1]].tolist()
-        edits = tolerance.edits(len(wanted))
-        first = max(start - edits, bounds[owner])
-        window = names[first : min(start + len(wanted) + edits, bounds[owner + 1])].tolist()
-        if sum(map(set(wanted).__contains__, window)) >= len(wanted) - edits:
+    matches = [[] for _ in range(len(texts))]
+    for (owner, item), hits in groupby(sorted(candidates), lambda hit: hit[:2]):
+        wanted, text = item_words[item_bounds[item] : item_bounds[item + 1]], names[bounds[owner] : bounds[owner + 1]]
+        starts = [start - bounds[owner] for *_, start in hits]
+        if match := _verify(wanted, text, starts, tolerance.edits(len(wanted))):
+            matches[owner].append((item_ids[item], *match))
+    return pa.array(matches, _ARROW_MATCHES)
+
+
+def _verify(item: np.ndarray, text: np.ndarray, starts: list[int], edits: int) -> tuple[int, int] | None:
+    """Distance and end of the first closest copy of an item around some ascending starts, if it is close enough."""
+    for start in starts:
+        if start >= 0 and np.array_equal(text[start : start + len(item)], item):
+            return 0, start + len(item)
+
+    wanted, found = item.tolist(), []
+    for _, nearby in groupby(starts, lambda start: (start - starts[0]) // (2 * edits + 1)):
+        nearby = list(nearby)
+        first = max(nearby[0] - edits, 0)
+        window = text[first : nearby[-1] + len(item) + edits].tolist()
+        if sum(map(set(wanted).__contains__, window)) >= len(item) - edits:
             distance, end = closest_match(wanted, window)
-            if distance <= edits:
-                match = distance, int(first - bounds[owner] + end)
-                best[owner][item] = min(match, best[owner].get(item, match))
-    return pa.array([[(item_ids[item], *match) for item, match in own.items()] for own in best], _ARROW_MATCHES)
+            found += [(distance, first + end)] if distance <= edits else []
+    return min(found, default=None)

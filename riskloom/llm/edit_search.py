@@ -7,6 +7,9 @@ key is sampled from one band of consecutive steps.
 
 A walk starts at every word of a text. The embedding of a shorter window is a prefix of that of a longer one, so one
 walk serves items of all sizes, each with the bands that lie inside it. Walks that meet stay together and go on as one.
+
+An item that is too short for a band, or allows no edit, needs no walk. Cut into one part more than it allows edits, it
+keeps a part intact in any copy, and the parts are its keys.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,14 +17,18 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
 from riskloom.llm.batches import offsets_of, portions, ranges, sum_groups
-from riskloom.llm.words import changes, pair_names
+from riskloom.llm.words import changes, pair_names, sequence_names
 
 _BAND_STEPS = 10
 _SAMPLED_STEPS = 5
 # A walk may dwell on a word. A key of fewer different words than this would fit any text, and isn't indexed.
 _LEAST_KEY_WORDS = 3
+_LEAST_WALKED_WORDS = 8
+# A longer item is embedded in segments, so that no walk over the texts has to be as long as the item.
+_SEGMENT_WORDS = 256
 _TRIALS_PER_SIZE = 1000
 _MOST_TRIAL_WORDS = 500_000
 _MOST_REPETITIONS = 200
@@ -33,18 +40,16 @@ _AT_ONCE = 1 << 16
 class Tolerance:
     """An item counts as present with up to ``edit_percent`` of its words inserted, deleted or replaced.
 
-    Exact copies are always found, and ``recall`` of the copies with the most edits allowed, placed at random. Items of
-    fewer than ``least_words`` words occur in innocent texts and aren't searched for.
+    Exact copies are always found, and ``recall`` of the copies with the most edits allowed, placed at random.
     """
 
     edit_percent: int = 10
     recall: float = 0.99
-    least_words: int = 8
     seed: int = 0
 
     def __post_init__(self):
-        if self.least_words <= _LEAST_KEY_WORDS or not 0 <= self.edit_percent < 50:
-            raise ValueError(f"Items need more than {_LEAST_KEY_WORDS} words, and edits in less than half of them")
+        if not 0 <= self.edit_percent < 50:
+            raise ValueError("Edits may affect less than half of an item's words")
 
     def edits(self, size: int | np.ndarray) -> int | np.ndarray:
         """The most edits allowed in an item of so many words."""
@@ -79,36 +84,44 @@ class Band(NamedTuple):
 
 
 class Index(NamedTuple):
-    """Sorted ``keys``, each with its item and the offset at which its band begins, and the walks that made them."""
+    """Sorted ``keys``, each with its item and its offset there, and the walks and widths of parts that made them."""
 
     keys: np.ndarray
     items: np.ndarray
     offsets: np.ndarray
     occupied: np.ndarray
     walks: list[list[tuple]]
+    widths: list[int]
 
     @classmethod
-    def of(cls, entries: list[tuple[np.ndarray, ...]], walks: list[list[Band]]) -> "Index":
+    def of(cls, entries: list[tuple[np.ndarray, ...]], walks: list[list[Band]], widths: Iterable[int] = ()) -> "Index":
         """Sort the keys, items and offsets of several bands into an index."""
         keys, items, offsets = map(np.concatenate, zip(*entries, strict=True))
         order, bits = np.argsort(keys), min(len(keys).bit_length() + 6, 26)
         occupied = np.zeros(1 << bits, bool)
         occupied[keys >> (64 - bits)] = True
-        return cls(keys[order], items[order], offsets[order], occupied, [list(map(tuple, walk)) for walk in walks])
+        plain_walks = [list(map(tuple, walk)) for walk in walks]
+        return cls(keys[order], items[order], offsets[order], occupied, plain_walks, list(widths))
 
     def hits(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For the windows that share a key with an item: the item, the key's place, and where the item would start."""
         shift = 65 - len(self.occupied).bit_length()
+        for keys, places in self._window_keys(words):
+            likely = np.flatnonzero(self.occupied.take((keys >> shift).view(np.int64)))
+            first, end = (np.searchsorted(self.keys, keys[likely], side) for side in ("left", "right"))
+            hit, first, counts = (column[end > first] for column in (places[likely], first, end - first))
+            for some in portions(counts, _AT_ONCE):
+                entries, found = ranges(first[some], counts[some]), np.repeat(hit[some], counts[some])
+                yield self.items[entries], found, found - self.offsets[entries]
+
+    def _window_keys(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for width in self.widths:
+            yield sequence_names(words, width), np.arange(len(words))
         for walk in self.walks:
             places = np.arange(len(words))
             for band in walk:
                 keys, reached, _ = Band(*band).walk(words, places)
-                likely = np.flatnonzero(self.occupied.take((keys >> shift).view(np.int64)))
-                first, end = (np.searchsorted(self.keys, keys[likely], side) for side in ("left", "right"))
-                hit, first, counts = (column[end > first] for column in (places[likely], first, end - first))
-                for some in portions(counts, _AT_ONCE):
-                    entries, found = ranges(first[some], counts[some]), np.repeat(hit[some], counts[some])
-                    yield self.items[entries], found, found - self.offsets[entries]
+                yield keys, places
                 places = reached[changes(reached) & (reached < len(words))]
 
 
@@ -141,29 +154,52 @@ class Witnesses(NamedTuple):
         held = np.zeros(1 << bits, bool)
         held[slots(words, owners)] = True
         for items, places, starts in hits:
-            for some in portions(self.counts[items], _AT_ONCE):
-                texts, counts = owners[places[some]], self.counts[items[some]]
-                wanted = self.words[ranges(self.starts[items[some]], counts)]
+            # A long item has many witnesses and many hits in a copy, so each text is asked about it once.
+            pair_of_hit, pairs = pd.factorize(owners[places] * len(self.counts) + items)
+            pair_texts, pair_items = np.divmod(pairs, len(self.counts))
+            plausible = np.zeros(len(pairs), bool)
+            for some in portions(self.counts[pair_items], _AT_ONCE):
+                texts, counts = pair_texts[some], self.counts[pair_items[some]]
+                wanted = self.words[ranges(self.starts[pair_items[some]], counts)]
                 present = sum_groups(held[slots(wanted, np.repeat(texts, counts))].astype(np.int64), counts)
-                yield np.column_stack([texts, items[some], starts[some]])[2 * present > counts]
+                plausible[some] = 2 * present > counts
+            yield np.column_stack([owners[places], items, starts])[plausible[pair_of_hit]]
 
 
 def build_index(words: np.ndarray, sizes: np.ndarray, tolerance: Tolerance) -> Index:
-    """Index items, given as their words in a row, with as many independent walks as the target recall takes.
+    """Index items of one word or more, given as their words in a row."""
+    parts = tolerance.edits(sizes) + 1
+    is_walked = (parts > 1) & (sizes >= _LEAST_WALKED_WORDS)
+    entries, walks = _draw_walks(words, sizes, np.flatnonzero(is_walked), tolerance) if is_walked.any() else ([], [])
+
+    part_widths = np.where(is_walked, 0, np.minimum(sizes // parts, _LEAST_WALKED_WORDS))
+    widths = np.unique(part_widths[~is_walked]).tolist()
+    for width in widths:
+        chosen = np.flatnonzero(part_widths == width)
+        items = np.repeat(chosen, parts[chosen])
+        offsets = width * ranges(np.zeros_like(chosen), parts[chosen])
+        entries.append((sequence_names(words, width)[offsets_of(sizes)[items] + offsets], items, offsets))
+    return Index.of(entries, walks, widths)
+
+
+def _draw_walks(
+    words: np.ndarray, sizes: np.ndarray, walked: np.ndarray, tolerance: Tolerance
+) -> tuple[list[tuple[np.ndarray, ...]], list[list[Band]]]:
+    """The keys of the ``walked`` items, from as many independent walks as the target recall takes.
 
     Recall is measured on edited copies, for each doubling of the size. Long items offer more bands and so need fewer
     walks; each walk serves only the sizes that still need it.
     """
     random, starts = np.random.default_rng(tolerance.seed), offsets_of(sizes)[:-1]
-    edits = tolerance.edits(sizes)
-    size_class = np.unique(np.log2(sizes).astype(int), return_inverse=True)[1]
+    edits, size_class = tolerance.edits(sizes), np.full(len(sizes), -1)
+    size_class[walked] = np.unique(np.log2(sizes[walked]).astype(int), return_inverse=True)[1]
     classes = (np.flatnonzero(size_class == number) for number in range(size_class.max() + 1))
     tried = np.concatenate([_choose_trials(items, sizes, random) for items in classes])
     copies = [_edited(words[starts[item] :][: sizes[item]], edits[item], random) for item in tried]
     copy_starts, copy_words = offsets_of([len(copy) for copy in copies])[:-1], np.concatenate(copies)
 
     entries, walks = [], []
-    found, keyed, wanting = np.zeros(len(tried), bool), np.zeros(len(sizes), bool), np.arange(len(sizes))
+    found, keyed, wanting = np.zeros(len(tried), bool), np.zeros(len(sizes), bool), walked
     while len(wanting):
         if len(walks) == _MOST_REPETITIONS:
             raise ValueError(f"{tolerance} is out of reach; allow fewer edits or a lower recall")
@@ -176,8 +212,8 @@ def build_index(words: np.ndarray, sizes: np.ndarray, tolerance: Tolerance) -> I
             copy = np.searchsorted(copy_starts, places, "right") - 1
             found[copy[(items == tried[copy]) & (abs(implied_starts - copy_starts[copy]) <= edits[items])]] = True
         recalls = np.bincount(size_class[tried], found) / np.bincount(size_class[tried])
-        wanting = np.flatnonzero(~keyed | (recalls[size_class] < tolerance.recall))
-    return Index.of(entries, walks)
+        wanting = walked[~keyed[walked] | (recalls[size_class[walked]] < tolerance.recall)]
+    return entries, walks
 
 
 def closest_match(item: list[int], text: list[int]) -> tuple[int, int]:
@@ -200,16 +236,18 @@ def closest_match(item: list[int], text: list[int]) -> tuple[int, int]:
 def _embed_items(
     words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, items: np.ndarray, random: np.random.Generator
 ) -> tuple[list[Band], list[tuple[np.ndarray, ...]]]:
-    """Draw one walk that is long enough for the given items, and list their keys."""
-    walk, entries, places = [], [], starts[items]
+    """Draw one walk that is long enough for the segments of the given items, and list their keys."""
+    segments = -(-sizes[items] // _SEGMENT_WORDS)
+    items, offsets = np.repeat(items, segments), _SEGMENT_WORDS * ranges(np.zeros_like(segments), segments)
+    walk, entries, places = [], [], starts[items] + offsets
+    ends = np.minimum(places + _SEGMENT_WORDS, starts[items] + sizes[items])
     while len(items):
         walk.append(Band.draw(random))
         keys, reached, sampled = walk[-1].walk(words, places)
-        ends = starts[items] + sizes[items]
         usable = (sampled[-1] < ends) & (np.count_nonzero(np.diff(sampled, axis=0), axis=0) + 1 >= _LEAST_KEY_WORDS)
         entries.append((keys[usable], items[usable], (places - starts[items])[usable]))
         going_on = reached + _LEAST_KEY_WORDS <= ends
-        items, places = items[going_on], reached[going_on]
+        items, places, ends = items[going_on], reached[going_on], ends[going_on]
     return walk, entries
 
 
@@ -219,7 +257,10 @@ def _choose_trials(items: np.ndarray, sizes: np.ndarray, random: np.random.Gener
 
 def _edited(item: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
     """A copy with so many words inserted, deleted or replaced, and a stranger after it."""
-    copy, strangers = item.tolist(), random.integers(1 << 63, size=edits + 1).tolist()
-    for place in sorted(random.choice(len(item), edits, replace=False), reverse=True):
-        copy[place : place + 1] = ([], [strangers[-1]], [strangers.pop(), copy[place]])[random.integers(3)]
-    return np.array(copy + strangers, np.uint64)
+    places, strangers = random.choice(len(item), edits, replace=False), random.integers(1 << 63, size=edits + 1)
+    # An edited word becomes nothing, a stranger, or a stranger and itself.
+    lengths = np.ones(len(item), np.int64)
+    lengths[places] = random.integers(3, size=edits)
+    copy, foreign = np.append(np.repeat(item, lengths), item[:1]), offsets_of(lengths)[places[lengths[places] > 0]]
+    copy[[*foreign, -1]] = strangers[: len(foreign) + 1]
+    return copy

@@ -4,11 +4,13 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from riskloom.llm.decontamination import drop_contaminated, find_benchmark_items
 from riskloom.llm.edit_search import Tolerance, Witnesses, build_index, closest_match
+from riskloom.llm.shuffles import step
 from riskloom.llm.words import plain_words
 from tests.helpers import frame, tuples
 from tests.llm.corpus import BLANK_TEXTS, documents, edited, prose, words
@@ -77,18 +79,51 @@ def test_of_many_copies_in_a_text_the_first_of_the_closest_is_reported(spark):
 
 def test_odd_documents_and_items(spark):
     first_half, second_half = QUESTION.split(",")
-    clean = [*enumerate(BLANK_TEXTS), (3, "yes it is"), (4, first_half), (5, second_half), (None, "harmless")]
+    clean = [*enumerate(BLANK_TEXTS), (3, "yes it was"), (4, first_half), (5, second_half), (None, "harmless")]
     shouted = "“WHICH river\nruns through ZÜRICH - and into which larger river does it flow”"
     leaked = [(7, shouted), (7, shouted), (None, QUESTION), (8, f"{prose(random.Random(7), 300_000)} {QUESTION}")]
+    leaked += [(9, "Oh yes, it is!")]
     items = [(1, QUESTION), (1, QUESTION), (2, QUESTION), (None, QUESTION), (3, None), (4, ""), (5, "yes it is")]
     docs, benchmark = documents(spark, clean + leaked), frame(spark, ITEMS, items)
 
     found = find_benchmark_items(docs, benchmark).where("contaminated")
-    assert tuples(found, "doc_id", "matches.item_id") == [(key, [None, 1, 2]) for key in (None, 7, 7, 8)]
+    assert tuples(found, "doc_id", "matches.item_id") == [*((key, [None, 1, 2]) for key in (None, 7, 7, 8)), (9, [5])]
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns and set(tuples(kept, "doc_id", "text")) == set(clean)
 
 
+@pytest.mark.parametrize("edit_percent", [10, 40])
+def test_items_of_one_to_seven_words_are_found_as_by_brute_force(spark, edit_percent):
+    draw, tolerance = random.Random(edit_percent), Tolerance(edit_percent)
+    items = [words(draw, size, 3) for size in range(1, 8) for _ in range(4)]
+    texts = [words(draw, draw.randrange(40), 4) for _ in range(150)] + items
+    closest = {(key, n): plain_match(item, text) for key, text in enumerate(texts) for n, item in enumerate(items)}
+    allowed = [tolerance.edits(len(item)) for item in items]
+    expected = {(key, n, *match) for (key, n), match in closest.items() if match[0] <= allowed[n]}
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    result = find_benchmark_items(docs, frame(spark, ITEMS, enumerate(map(" ".join, items))), tolerance=tolerance)
+    assert {(row.doc_id, *match) for row in result.collect() for match in row.matches} == expected
+
+
+def test_scripts_without_spaces_are_compared_by_character(spark):
+    question = "下列哪一条河流流经苏黎世？"
+    texts = [f"第三题：{question}请选择答案。", question.replace("河流", "河"), "苏黎世有一条河流。"]
+    found = find_benchmark_items(documents(spark, enumerate(texts)), frame(spark, ITEMS, [(1, question)]))
+    assert tuples(found, "doc_id", "matches") == [(0, [(1, 0, 15)]), (1, [(1, 1, 11)]), (2, [])]
+
+
+def test_a_ten_megabyte_item_is_found_and_other_blocks_store_only_their_matches(spark, monkeypatch):
+    draw, stored = random.Random(3), []
+    huge, long = prose(draw, 1_750_000), words(draw, 3000)
+    texts = [f"before {huge} after", huge[: len(huge) // 2], " ".join(edited(draw, long, 200)), QUESTION]
+    monkeypatch.setattr("riskloom.llm.decontamination.step", lambda rows: stored.append(step(rows)) or stored[-1])
+    benchmark = frame(spark, ITEMS, enumerate([huge, " ".join(long), QUESTION]))
+    found = find_benchmark_items(documents(spark, [*enumerate(texts), (3, QUESTION)]), benchmark)
+    assert len(huge) > 10**7
+    assert tuples(found, "doc_id", "matches.item_id") == [(0, [0]), (1, []), (2, [1]), (3, [2]), (3, [2])]
+    assert stored and all(len(str(rows.collect())) < 1000 for rows in stored)
+
+
 def test_empty_tables(spark):
     assert find_benchmark_items(documents(spark, []), frame(spark, ITEMS, [(1, QUESTION)])).isEmpty()
     assert tuples(find_benchmark_items(documents(spark, [(1, QUESTION)]), frame(spark, ITEMS, []))) == [(1, False, [])]
