@@ -6,7 +6,6 @@ short and many, so their trees lie side by side in arrays and make one merge eac
 
 import base64
 from collections.abc import Callable
-from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
@@ -14,11 +13,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import as_bytes, as_lists, map_texts, portions, ranges, sum_groups
+from riskloom.llm.pieces import splitter
 
 # How the public GPT-2 family of tokenizers cuts a text into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -202,7 +201,7 @@ class BytePairCodec:
         return map_texts(text, there_and_back, "struct<ids: array<int>, decoded: binary>", _TEXT_BYTES_AT_ONCE)
 
     def _encoder(self) -> Callable[[pa.Array], pa.Array]:
-        vocabulary, split = self._vocabulary, partial(regex.findall, self._pattern, concurrent=False)
+        vocabulary, split = self._vocabulary, splitter(self._pattern)
 
         def encode(texts: pa.Array) -> pa.Array:
             per_text = pa.concat_arrays([pa.array([split(text)], pa.list_(pa.string())) for text in texts.to_pylist()])
