@@ -30,6 +30,7 @@ _GNU = {
     "GPL": ("GNU General Public License", ("2.0", "3.0")),
     "LGPL": ("GNU Lesser General Public License", ("2.1", "3.0")),
 }
+_GNU_REACHES = ("", "-only", "-or-later")
 _COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 _COMMONS_KINDS = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
 _COMMONS_VERSIONS = {"3.0": "Unported", "4.0": "International"}
@@ -64,7 +65,7 @@ _DIGESTS = (
     ("LGPL-2.1", "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce"),
     ("LGPL-2.1", "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9"),
     ("LGPL-3.0", "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"),
-    ("MPL-1.1", "05473efb1d4b0d464200a7cc735a72d8cee99d3e146f1152d2b9007e1343b8cf"),
+    ("MPL-1.1", "153e1672c58e64c97d8f31503b21f70d5a17d9f8836faf583a40e8532d3c0487"),
     ("MPL-2.0", "86def89f6c27e0d338c450dcb879a9cb010f8115eadfcaf3b374f338af6f9723"),
 )
 
@@ -91,7 +92,9 @@ def _full_texts() -> Iterator[tuple[str, str]]:
 
 def _one_line_notices() -> Iterator[tuple[str, str]]:
     for identifier, names in _license_names():
-        yield identifier, f"SPDX-License-Identifier: {identifier}"
+        is_gnu = identifier.partition("-")[0] in _GNU
+        for tag in (identifier + reach for reach in (_GNU_REACHES if is_gnu else [""])):
+            yield tag, f"SPDX-License-Identifier: {tag}"
         for words in product(_SUBJECTS, _VERBS, _ARTICLES, names):
             yield identifier, " ".join(words)
             if "License" not in words[-1]:

@@ -1,7 +1,7 @@
 """Finding licences by the digest of their canonical wording. Only built-in Spark functions are used.
 
-The canonical form follows the SPDX matching guidelines: case, punctuation, white space, list numbers, copyright lines
-and the choice among equivalent spellings don't matter. Any other change of wording is a different licence.
+The canonical form follows the SPDX matching guidelines: case, punctuation, white space, list numbers, copyright
+statements and the choice among equivalent spellings don't matter. Any other change is a different licence.
 """
 
 import re
@@ -41,8 +41,21 @@ EQUIVALENT_SPELLINGS = {
 
 _LINE_START = r"(?md)^[^\p{L}\p{N}\n©(]*+"
 # A sign, year or placeholder must follow the word, for a wrapped line of a licence may begin with "copyright" too.
-_COPYRIGHT_LINE = r"(?:copyright[ \t:]*+(?:\(c\)|[©\d<\[{])|©|\(c\)[ \t]*+\d{4}).*+"
-_RESERVATION_BELOW = r"(?:\n[^\p{L}\p{N}\n]*+all rights reserved[^\p{L}\p{N}\n]*+$)?"
+_COPYRIGHT = r"(?:copyright[ \t:]*+(?:\(c\)|[©\d<\[{])|©|\(c\)[ \t]*+\d{4})"
+# The words with which licences and their notices begin.
+_TERMS = (
+    r"\b(?:permission (?:is|to)|redistribution and|spdx-|(?:this \w+ is |content is |text is )?"
+    r"(?:licen[cs]ed|released|distributed|published|available) under)"
+)
+_RESERVATION = "all rights reserved"
+# A full stop after an initial or the abbreviation in a name ends no sentence.
+_SENTENCE_END = r"(?<!\b(?:\p{L}|al|co|dr|jr|sr|st|inc|llc|ltd|pty|corp|univ))\.(?=[ \t]++\p{L}++[ ,])"
+# A copyright statement ends with its line or its sentence, or where terms begin. A reservation of rights is part of it
+# if it stands on the line below or leads up to terms.
+_STATEMENT = (
+    rf"{_COPYRIGHT}.*?(?:$|{_SENTENCE_END}|(?={_TERMS}|{_RESERVATION}))"
+    rf"(?:\n[^\p{{L}}\p{{N}}\n]*+{_RESERVATION}[^\p{{L}}\p{{N}}\n]*+$|\W*+{_RESERVATION}(?=\W*+{_TERMS}))?"
+)
 _LIST_NUMBER = r"\(?(?:\d{1,2}|[a-z])[.)](?=[ \t]+\p{L})"
 
 
@@ -89,7 +102,7 @@ def _known_digests(catalog: DataFrame) -> DataFrame:
 
 def _canonical_lines(rows: DataFrame) -> DataFrame:
     """Reduce ``text`` to the letters and digits that matter, and its line breaks."""
-    ignored = f"{_LINE_START}(?:{_COPYRIGHT_LINE}{_RESERVATION_BELOW}|{_LIST_NUMBER})"
+    ignored = f"{_LINE_START}(?:{_STATEMENT}|{_LIST_NUMBER})"
     rows = rows.withColumn("text", F.regexp_replace(F.lower("text"), ignored, ""))
     respelled = text = F.col("text")
     for variant, standard in EQUIVALENT_SPELLINGS.items():
@@ -100,4 +113,6 @@ def _canonical_lines(rows: DataFrame) -> DataFrame:
 
 
 def _digest(canonical_lines: Column) -> Column:
-    return F.sha2(F.replace(canonical_lines, F.lit("\n")), 256)
+    """A reservation of rights is a wording only where it stands alone."""
+    joined = F.replace(canonical_lines, F.lit("\n"))
+    return F.sha2(F.coalesce(F.nullif(F.replace(joined, F.lit(_RESERVATION.replace(" ", ""))), F.lit("")), joined), 256)

@@ -1,5 +1,6 @@
 """Licence scans. The copyright holders are made up, and some wordings are changed on purpose."""
 
+import random
 import re
 import textwrap
 from importlib.resources import files
@@ -13,6 +14,7 @@ from tests.helpers import frame, tuples
 from tests.llm.corpus import BLANK_TEXTS, documents
 
 CATALOG = "license string, text string"
+RESERVED = "LicenseRef-All-Rights-Reserved"
 SYSTEM_TEXTS = Path("/usr/share/common-licenses")
 MIT, BSD = (files("riskloom.llm").joinpath(f"license_texts/{name}.txt").read_text() for name in ("MIT", "BSD-3-Clause"))
 
@@ -30,7 +32,13 @@ def test_only_differences_that_do_not_matter_are_forgiven(spark, capsys):
         ("Released under the MIT Licence", "MIT", ["MIT"]),
         ("Intro\n\nThis work is licensed under the\nGNU General Public License, version 3.\n\nEnd", None, ["GPL-3.0"]),
         ("# SPDX-License-Identifier: ISC\ncode\nLicensed under CC BY-NC 4.0.", None, ["CC-BY-NC-4.0", "ISC"]),
-        ("filler\n" * 200_000 + "All rights reserved.", None, ["LicenseRef-All-Rights-Reserved"]),
+        ("filler\n" * 200_000 + "All rights reserved.", None, [RESERVED]),
+        (" ".join(["Copyright (c) 2020 Example Inc.", *body.split()]), "MIT", ["MIT"]),
+        (f"Copyright 2020 A. Person. All rights reserved.\n\n{body}", "MIT", ["MIT"]),
+        ("Copyright 2020 Acme. Licensed under the MIT License.", "MIT", ["MIT"]),
+        ("Copyright 2020 Acme. All rights reserved.", RESERVED, [RESERVED]),
+        ("// SPDX-License-Identifier: GPL-3.0-or-later", "GPL-3.0-or-later", ["GPL-3.0-or-later"]),
+        ("Copyright 2020 Acme. It is not licensed under the MIT License.", None, []),
         ("This is not released under the MIT License.", None, []),
         *((blank, None, []) for blank in BLANK_TEXTS),
     ]
@@ -43,7 +51,9 @@ def test_only_differences_that_do_not_matter_are_forgiven(spark, capsys):
 
 @pytest.mark.skipif(not SYSTEM_TEXTS.is_dir(), reason="needs the licence texts of a Debian system")
 def test_long_licences_are_known_by_their_digests(spark):
-    file_names = {"Apache-2.0": "Apache-2.0", "GPL-3.0": "GPL-3", "LGPL-3.0": "LGPL-3", "MPL-2.0": "MPL-2.0"}
+    names = {row.license for row in built_in_catalog(spark).where("text IS NULL").collect()}
+    file_names = {name: re.sub(r"(?<=GPL-\d)\.0|-1\.0-Perl", "", name) for name in names}
+    assert len(file_names) == 13
     cases = []
     for name, file_name in file_names.items():
         text = (SYSTEM_TEXTS / file_name).read_text()
@@ -55,6 +65,26 @@ def test_long_licences_are_known_by_their_digests(spark):
     assert tuples(found, "doc_id", "text_license") == [(key, name) for key, (_, name) in enumerate(cases)]
 
 
+def test_the_scan_equals_comparing_plain_strings(spark):
+    draw, wordings = random.Random(9), {"Short": "use it", "Long": "use it as you like", "Owner": "the owner may"}
+    scraps = [*wordings.values(), "USE, it!", "as you like", "The holder may.", "Copyright 2020 Acme. Use it", "x"]
+    lines = [scrap + ending for scrap in scraps for ending in ("\n", "\n\n")]
+    texts = ["".join(draw.choices(lines, k=draw.randrange(4))) for _ in range(300)]
+
+    def letters(text: str) -> str:
+        return re.sub(r"copyright 2020 acme|\W", "", text.lower()).replace("owner", "holder")
+
+    def named(text: str) -> list[str]:
+        return [name for name, wording in wordings.items() if letters(wording) == letters(text)]
+
+    expected = []
+    for key, text in enumerate(texts):
+        anywhere = {name for unit in (text, *text.split("\n\n"), *text.split("\n")) for name in named(unit)}
+        expected.append((key, min(named(text), default=None), sorted(anywhere)))
+    found = scan_licenses(documents(spark, enumerate(texts)), frame(spark, CATALOG, wordings.items()))
+    assert tuples(found, "doc_id", "text_license", "licenses") == expected
+
+
 def test_a_reported_digest_can_stand_for_its_text_in_a_catalog(spark):
     docs = documents(spark, [(1, "Own terms."), (2, "OWN\nTERMS"), (3, "other terms")])
     digest = scan_licenses(docs, frame(spark, CATALOG, [])).where("doc_id = 1").first().canonical_sha256
