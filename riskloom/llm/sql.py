@@ -107,8 +107,8 @@ WITH drawn AS (
            coalesce(array_to_string(lines[1 : low], ''), '') AS prefix,
            coalesce(array_to_string(lines[low + 1 : high], ''), '') AS middle,
            coalesce(array_to_string(lines[high + 1 :], ''), '') AS suffix,
-           CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') THEN 'plain' WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END
-               AS form
+           CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') THEN 'plain'
+                WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
     FROM drawn
 )
 SELECT doc_id, n, form,

@@ -3,6 +3,7 @@
 import random
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from riskloom.session import stage
@@ -39,6 +40,25 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir):
     assert encode(spark, docs, data_dir).where("round_trip AND n_tokens = size(token_ids)").count() == len(rows)
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("exact_dedup", [None, 1, 2, 3, 4, 5]),
+        ("near_dedup", [None, 0, 1, 2, 3, 3, 5]),
+        ("decontamination", [None, 0, 1, 2, 3, 3, 5]),
+        ("byte_bpe", [None, 0, 1, 2, 3, 3, 4, 4, 5]),
+    ],
+)
+def test_a_later_stage_alone_on_null_blank_repeated_tied_and_long_rows(spark, data_dir, name, kept):
+    # The longer text has exactly 80% of its shingles from the shorter, and is one edit from the item.
+    shorter, longer = "a b c d e f g h", "a b c d e f g h i"
+    write(data_dir, benchmark=[(1, f"{longer} j")])
+    rows = [*enumerate(BLANK_TEXTS), *[(3, shorter), (4, longer)] * 2, (None, "x")]
+    rows += [(5, prose(random.Random(1), 200_000))]
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, rows), data_dir)
+    assert tuples(result, "doc_id") == [(key,) for key in kept]
+
+
 def test_empty_tables_pass_through(spark, data_dir):
     write(data_dir, documents=[], labels=[], benchmark=[])
     result = corpus_pipeline.run(spark, data_dir)

@@ -83,7 +83,7 @@ def test_pages_follow_the_list_and_else_the_labels_of_their_documents(spark, dat
     pages = pq.read_table(data_root / "sf0.1" / "pages.parquet", columns=["page_id", "url"])
     # A made-up site, all of whose labelled documents are toxic.
     keys = range(10**6, 10**6 + 40)
-    added = pa.table({"page_id": keys, "url": [f"http://abuse.example.org/en/{key}.html" for key in keys]}, pages.schema)
+    added = pa.table([keys, [f"http://abuse.example.org/en/{key}.html" for key in keys]], schema=pages.schema)
     labels = pq.read_table(data_root / "sf0.1" / "labels.parquet")
     toxic = pa.table({"doc_id": keys[:20], "quality": [1] * 20, "toxic": [1] * 20}, labels.schema)
     pq.write_table(pa.concat_tables([pages, added]), f"{data_dir}/pages.parquet")
