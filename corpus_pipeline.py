@@ -1,7 +1,7 @@
 """From raw documents to token ids: quality filter, exact and near deduplication, decontamination and encoding.
 
 Each stage takes all that its predecessor kept. The filters return the rows that stay with all their columns unchanged,
-whatever those are called, and an empty table passes through every stage.
+whatever those are called, and an empty table passes through every stage. Every stage reads even the longest text whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +17,42 @@ from riskloom.session import stage
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, fitted on the folder's ``labels``, rejects. That includes null and blank texts."""
+    """Drop what a classifier, fitted on the folder's ``labels``, rejects. That includes null and blank texts.
+
+    A score that ties with the threshold passes. Repeated rows stay or go together, and a long text is scored whole.
+    """
     return docs.where(quality_model(spark, docs, sf_dir).score("text") >= QUALITY.threshold)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts and repeated rows keep one, with the largest id. Null equals empty."""
+    """Of identical texts and repeated rows keep one, with the largest id. Null equals empty.
+
+    Long texts are compared whole.
+    """
     return drop_exact_duplicates(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by 80% of their five-word shingles keep the smallest id. Rows without words or an id stay."""
+    """Of texts linked by 80% of their five-word shingles keep the smallest id. Rows without words or an id stay.
+
+    Exactly 80% is a link. Rows that repeat an id stay or go together, and a long text counts with all its shingles.
+    """
     return drop_near_duplicates(docs, similarity=Similarity(width=5, percent=80))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's ``benchmark``. Null and empty texts stay."""
+    """Drop the documents that contain an item of the folder's ``benchmark``. Null and empty texts stay.
+
+    Exactly the most edits allowed is a match. Repeated rows stay or go together, and a long text is searched whole.
+    """
     return drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, their number, and whether they decode to its text. A null text has none."""
+    """Each row's token ids, their number, and whether they decode to its text. A null or empty text has none.
+
+    Tied ranks merge leftmost first. Repeated rows are encoded each, a long text whole, and other columns are left out.
+    """
     coded = docs.select("doc_id", "text", byte_pair_codec(spark).round_trip("text").alias("coded"))
     return coded.select(
         "doc_id",
