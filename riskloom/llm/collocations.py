@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.batches import text_of
 from riskloom.llm.phrases import frequent_phrases, word_chunks
-from riskloom.llm.shuffles import MAX_BROADCAST_ROWS, per_key
+from riskloom.llm.shuffles import MAX_BROADCAST_ROWS, step
 from riskloom.operators.ordering import top_per_group
 
 UNKNOWN_LANGUAGE = "und"
@@ -48,6 +48,7 @@ def collocations(
     """
     lang = F.coalesce(F.make_valid_utf8(F.col(lang_col).cast("string")), F.lit(UNKNOWN_LANGUAGE))
     chunks = word_chunks(docs.select(lang.alias("lang"), text_of(text_col).alias("text")))
+    totals = step(chunks.groupBy("lang").agg(F.sum("n_words").alias("n_words")))
     phrases = frequent_phrases(chunks, candidates.min_count, candidates.max_words, broadcast_ranks)
     phrases = phrases.withColumn("length", F.size("words")).where("length > 1")
 
@@ -62,7 +63,7 @@ def collocations(
         "cuts", lambda cut: F.call_function("div", together, cut["head_count"].cast(_EXACT) * cut["tail_count"])
     )
     return (
-        whole.join(per_key(chunks, ["lang"], F.sum("n_words").alias("n_words")), "lang")
+        whole.join(totals, "lang")
         .withColumn("cuts", cuts)
         .withColumn("score", F.array_min(scores))
         .withColumn("cut", F.element_at("cuts", F.array_position(scores, F.col("score")).cast("int")))

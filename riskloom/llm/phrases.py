@@ -21,6 +21,7 @@ from riskloom.llm.pair_tiles import ID_BITS, count_pairs, pack
 from riskloom.llm.shuffles import MAX_BROADCAST_ROWS, step
 from riskloom.llm.words import split_words
 from riskloom.operators.ordering import with_position
+from riskloom.session import release
 
 # No phrase reaches across these characters.
 BREAKS = ".,;:!?\n\x0b\x0c\r"
@@ -61,6 +62,7 @@ def frequent_phrases(
     first two words and so on, and ``tail_counts`` that of the phrase from its first word on, its second and so on.
 
     Only the ``broadcast_ranks`` most frequent phrases of a length are broadcast. Any others are found by a join.
+    Each form of the corpus, ``chunks`` included, is freed as soon as the next one is stored.
     """
     ranked = _ranked(chunks.select(F.inline(F.arrays_zip("keys", "counts")).alias("key", "count")), min_count)
     word = F.substring_index("key", " ", 1)
@@ -75,10 +77,12 @@ def frequent_phrases(
             break
         if size >> ID_BITS:
             raise ValueError(f"{size} frequent phrases of one length cannot be numbered; raise min_count")
-        chunks, keys_of = _as_ranks(chunks, keys_of, ranked, broadcast_ranks), _pair_keys
+        spent, chunks, keys_of = chunks, _as_ranks(chunks, keys_of, ranked, broadcast_ranks), _pair_keys
+        release(spent)
         ranked = _ranked(chunks.select("ranks").mapInArrow(_count_neighbours, "key long, count long"), min_count)
         phrases = step(_lengthened(phrases, ranked))
         found = found.unionByName(phrases)
+    release(chunks)
     return found
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.llm import pair_tiles
 from riskloom.llm.collocations import Candidates, collocations, strongest
 from riskloom.llm.phrases import frequent_phrases, word_chunks
+from riskloom.session import stage
 from tests.helpers import frame, tuples
 from tests.llm.corpus import BLANK_TEXTS, CLASHING
 
@@ -85,7 +86,7 @@ def test_scores_are_exact_where_products_pass_64_bits(spark, monkeypatch):
         return frequent_phrases(chunks, *limits).withColumns(counts | {"count": F.col("count") * factor - 1})
 
     def magnified_chunks(texts):
-        return word_chunks(texts).withColumn("n_words", F.col("n_words") * factor)
+        return stage(word_chunks(texts).withColumn("n_words", F.col("n_words") * factor))
 
     monkeypatch.setattr("riskloom.llm.collocations.frequent_phrases", magnified)
     monkeypatch.setattr("riskloom.llm.collocations.word_chunks", magnified_chunks)
