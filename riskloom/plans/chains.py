@@ -15,12 +15,12 @@ from riskloom.operators.messages import BAR_ROUTE, NEWS_ROUTE, Route
 from riskloom.operators.scopes import touched_by
 from riskloom.plans import ingestion, layers, silver
 from riskloom.plans.features import save_training_set
-from riskloom.plans.macro import upsert_macro_rows
+from riskloom.plans.macro import macro_features
 from riskloom.plans.news import score_sentiment_backlog
 from riskloom.plans.prices import backfill_five_years, technical_indicators
 from riskloom.plans.training import DEPLOYED, ensure_model
 from riskloom.session import concurrently, stage
-from riskloom.settings import DEFAULT_RUN_DATE, MARKET_TICKER, TICKER_DAY
+from riskloom.settings import DEFAULT_RUN_DATE, TICKER_DAY
 from riskloom.sources.history import LONG_PRICE_HISTORY, SHORT_PRICE_HISTORY, TickerHistory, save_dataset
 from riskloom.sources.schemas import BARS, INDICATOR_REVISIONS, INDICATORS, NEWS, OPTION_CHAINS, OPTIONS, SCORES
 from riskloom.sources.tables import Table
@@ -150,8 +150,7 @@ def daily_risk_run(
 
     def from_chains() -> None:
         silver.extend_options(warehouse)
-        market_options = warehouse.table(OPTIONS).read().where(F.col("ticker") == MARKET_TICKER)
-        upsert_macro_rows(warehouse, silver.derive_macro_rows(warehouse, market_options))
+        macro_features(*folders)
 
     concurrently(spark, [from_messages, from_chains, partial(backfill_five_years, *folders, run_date=run_date)])
 

@@ -10,11 +10,11 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators import indicators, macro, options, panel, prices, sentiment
+from riskloom.operators import indicators, macro, panel, prices, sentiment
 from riskloom.operators.keyed import prefer_history
-from riskloom.plans.silver import indicator_rows, macro_rows, market_chains, option_rows
+from riskloom.plans.silver import indicator_rows, macro_rows, option_rows, the_market
 from riskloom.session import stage
-from riskloom.settings import MARKET_TICKER, TICKER_DAY
+from riskloom.settings import TICKER_DAY
 from riskloom.sources import schemas
 from riskloom.sources.history import LONG_PRICE_HISTORY, read_numbered_lines
 from riskloom.sources.warehouse import Warehouse
@@ -48,8 +48,8 @@ def unscored_news(warehouse: Warehouse, *columns: Column | str) -> DataFrame:
 
 
 def market_option_rows(warehouse: Warehouse) -> DataFrame:
-    """The market fund's option features from the landed chains, if there are any."""
-    return options.daily_features(market_chains(warehouse))
+    """The market fund's option features, if it has any."""
+    return option_rows(warehouse, the_market)
 
 
 def downloaded_history(warehouse: Warehouse, tickers: DataFrame, start: date, end: date) -> DataFrame:
@@ -101,7 +101,7 @@ def feature_context(warehouse: Warehouse, macro_csv: str | None = None) -> panel
     if not warehouse.table(schemas.OPTIONS).exists():
         # The macro rows need these too, and the chains are too large to be reduced twice.
         option_days = stage(option_days)
-    market = macro_history(warehouse, option_days.where(F.col("ticker") == MARKET_TICKER), macro_csv)
+    market = macro_history(warehouse, the_market(option_days), macro_csv)
     return panel.Context(sentiment.daily_features(scored_news(warehouse)), market, option_days)
 
 

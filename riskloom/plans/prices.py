@@ -139,7 +139,7 @@ def extend_history(warehouse: Warehouse, history: TickerHistory, start: date, en
         stale = stage(prices.stale_periods(history.periods(warehouse), watchlist, delivery.rows(), start, end))
         if first_day := stale.agg(F.min("stale_from")).first()[0]:
             is_stale = F.col("date") >= F.col("stale_from")
-            kept = history.stored(warehouse).join(stale, "ticker").where((F.col("date") >= start) & ~is_stale)
+            kept = history.stored(warehouse, stale).where((F.col("date") >= start) & ~is_stale)
             redone = layers.downloaded_history(warehouse, stale, first_day, end).join(stale, "ticker").where(is_stale)
             history.replace(warehouse, kept.union(redone.select(*kept.columns)), stale, start, end)
     delivery.acknowledge()

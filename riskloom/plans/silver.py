@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import indicators, macro, options, resuming
 from riskloom.operators.calendar import distinct_days, in_force_on
-from riskloom.operators.scopes import everything, touched_by
+from riskloom.operators.scopes import Scope, everything, touched_by
 from riskloom.session import cached, concurrently, stage
 from riskloom.settings import MARKET_TICKER, TICKER_DAY
 from riskloom.sources import schemas
 from riskloom.sources.deliveries import Delivery
 from riskloom.sources.warehouse import Warehouse
 
+the_market = Scope(lambda rows: rows.where(F.col("ticker") == MARKET_TICKER))
+
 
 def indicator_rows(warehouse: Warehouse) -> DataFrame:
     """The indicators of every stored bar."""
@@ -70,15 +72,15 @@ def new_chains(warehouse: Warehouse) -> Delivery:
     return Delivery.pending(warehouse, schemas.OPTION_CHAINS, schemas.OPTIONS.name)
 
 
-def option_rows(warehouse: Warehouse) -> DataFrame:
-    """The option features of every ticker and day with a chain, and any others that are stored."""
-    table = warehouse.table(schemas.OPTIONS)
+def option_rows(warehouse: Warehouse, tickers: Scope = everything) -> DataFrame:
+    """The option features of every day with a chain, and any others that are stored. Applied files stay closed."""
+    table, chains = warehouse.table(schemas.OPTIONS), tickers(warehouse.landed(schemas.OPTION_CHAINS, optional=True))
     if not table.exists():
-        return options.daily_features(warehouse.landed(schemas.OPTION_CHAINS, optional=True)).drop("fetched_at")
+        return options.daily_features(chains).drop("fetched_at")
     if not (delivery := new_chains(warehouse)):
-        return table.read()
-    revised = stage(_revised_option_rows(warehouse, delivery.rows()).drop("fetched_at"))
-    return table.read().join(revised, TICKER_DAY, "left_anti").unionByName(revised)
+        return table.read(tickers)
+    revised = stage(_revised_option_rows(warehouse, tickers(delivery.rows())).drop("fetched_at"))
+    return table.read(tickers).join(revised, TICKER_DAY, "left_anti").unionByName(revised)
 
 
 def extend_options(warehouse: Warehouse) -> None:
@@ -128,11 +130,6 @@ def _option_rows_of(days: DataFrame, chains: DataFrame) -> DataFrame:
     return options.daily_features(touched_by(days, TICKER_DAY, span="date")(chains)).join(days, TICKER_DAY, "left_semi")
 
 
-def market_chains(warehouse: Warehouse) -> DataFrame:
-    """The landed contracts of the market fund, if there are any."""
-    return warehouse.landed(schemas.OPTION_CHAINS, optional=True).where(F.col("ticker") == MARKET_TICKER)
-
-
 def macro_rows(warehouse: Warehouse, market_options: DataFrame | None = None) -> DataFrame:
     """The macro features of every observed day. Only callers that need the put/call ratio pass the market's options."""
     table = warehouse.table(schemas.MACRO)
@@ -156,5 +153,6 @@ def derive_macro_rows(warehouse: Warehouse, market_options: DataFrame | None) ->
 
 def derive_macro_days(warehouse: Warehouse, days: DataFrame) -> DataFrame:
     """Macro features for some days. Of the market's chains only the date that each day draws on is reduced."""
-    market_options = options.daily_features(in_force_on(market_chains(warehouse), distinct_days(days)))
+    chains = the_market(warehouse.landed(schemas.OPTION_CHAINS, optional=True))
+    market_options = options.daily_features(in_force_on(chains, distinct_days(days)))
     return macro.daily_features(days, warehouse.landed(schemas.MACRO_OBSERVATIONS, optional=True), market_options)

@@ -15,7 +15,7 @@ from riskloom.plans.features import LEGACY_TRAINING_SET, TRAINING_SET
 from riskloom.plans.macro import upsert_macro_rows
 from riskloom.plans.prices import extend_history
 from riskloom.session import concurrently, passing_stages, stage
-from riskloom.settings import DEFAULT_RUN_DATE, MARKET_TICKER
+from riskloom.settings import DEFAULT_RUN_DATE
 from riskloom.sources import folders, schemas
 from riskloom.sources.database import read_database_table
 from riskloom.sources.deliveries import ledger
@@ -43,10 +43,17 @@ def import_database(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return _row_counts(warehouse.table(spec).create(read_database_table(spark, url, spec)) for spec in specs)
 
 
-def compact_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rewrite each table as one ordered folder, and count its rows. Run it now and then, while nothing else writes."""
+def compact_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, retention_seconds: int = 0
+) -> DataFrame:
+    """Rewrite each table as one ordered folder, and count its rows. Run it now and then, while nothing else writes.
+
+    Replaced folders that this process wrote are freed. If queries may be running, give them ``retention_seconds``.
+    """
     tables = _all_tables(Warehouse(spark, data_dir, out_dir))
     concurrently(spark, (table.compact for table in tables if table.exists()))
+    for table in tables:
+        table.expire(retention_seconds)
     return _row_counts(tables)
 
 
@@ -56,14 +63,14 @@ def nightly_upkeep(
     out_dir: str | None = None,
     *,
     run_date: date = DEFAULT_RUN_DATE,
-    retention_seconds: int | None = None,
+    retention_seconds: int = 0,
     every: int | None = None,
 ) -> DataFrame:
     """Apply what has landed to the price history and the options and macro tables, and free what that replaces.
 
-    Each store then holds what its own job gives over all landed rows, in whatever order they came. Replaced data goes
-    once it is ``retention_seconds`` old, if this process wrote it; ``replaced_folders`` lists the rest. With ``every``
-    the job repeats at that many seconds, and its run date moves on with the time. Returns ``store_sizes``.
+    Each store then holds what its own job gives over all landed rows, in whatever order they came. Replaced data that
+    this process wrote is freed, after ``retention_seconds`` if queries may be running; ``replaced_folders`` lists the
+    rest. With ``every`` the job repeats at that many seconds, and its run date moves on. Returns ``store_sizes``.
     """
     warehouse, started = Warehouse(spark, data_dir, out_dir), time.monotonic()
     while True:
@@ -133,7 +140,7 @@ def _apply_market_data(warehouse: Warehouse) -> None:
     options, macro = warehouse.table(schemas.TIMED_OPTIONS), warehouse.table(schemas.MACRO)
     silver.extend_options(warehouse)
     options.fold()
-    rows = stage(silver.derive_macro_rows(warehouse, options.read().where(F.col("ticker") == MARKET_TICKER)))
+    rows = stage(silver.derive_macro_rows(warehouse, options.read(silver.the_market)))
     if not macro.changed(rows).isEmpty():
         upsert_macro_rows(warehouse, rows)
     macro.fold()

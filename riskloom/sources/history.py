@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.sources import folders
@@ -78,13 +78,11 @@ class TickerHistory(CsvHistory):
         """
         spark, writes = warehouse.spark, [] if whole else self._writes(warehouse)
         count = bucket_count(writes[-1]) if writes else configured_buckets(spark)
-        bucket = F.pmod(F.xxhash64("ticker"), F.lit(count)).alias("bucket")
         periods, touched = tickers.select("ticker", F.lit(start).alias("start"), F.lit(end).alias("end")), range(count)
         if writes:
-            if not (touched := [number for (number,) in tickers.select(bucket).distinct().collect()]):
+            if not (touched := self._buckets(spark, writes, tickers)):
                 return
-            current = self._buckets(spark, writes)
-            neighbours = self._scan(spark, [current[number] for number in touched]).join(tickers, "ticker", "left_anti")
+            neighbours = self._scan(spark, list(touched.values())).join(tickers, "ticker", "left_anti")
             rows = neighbours.union(rows.select(*neighbours.columns))
             periods = self.periods(warehouse).join(tickers, "ticker", "left_anti").union(periods)
 
@@ -94,13 +92,15 @@ class TickerHistory(CsvHistory):
             for number in touched:
                 # A bucket that has lost its last row gets no file, and must replace its predecessor all the same.
                 folders.make_folder(spark, f"{folder}/bucket={number}")
-            lines = self._lines(rows.select("*", bucket), "bucket").hint("rebalance", "bucket")
+            lines = self._lines(rows.select("*", _bucket(count)), "bucket").hint("rebalance", "bucket")
             lines.write.partitionBy("bucket").csv(folder, mode="append", **_CSV_DIALECT)
         self.expire(warehouse)
 
-    def stored(self, warehouse: Warehouse) -> DataFrame:
-        """The current rows."""
-        return self._scan(warehouse.spark, list(self._buckets(warehouse.spark, self._writes(warehouse)).values()))
+    def stored(self, warehouse: Warehouse, tickers: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or those of some distinct tickers, of whose buckets alone the files are opened."""
+        buckets = self._buckets(warehouse.spark, self._writes(warehouse), tickers)
+        rows = self._scan(warehouse.spark, list(buckets.values()))
+        return rows if tickers is None else rows.join(tickers, "ticker")
 
     def periods(self, warehouse: Warehouse) -> DataFrame:
         """Each ticker that has been written, with the ``start`` and the excluded ``end`` of its period."""
@@ -131,15 +131,22 @@ class TickerHistory(CsvHistory):
         return list(filter(bucket_count, finished_writes(warehouse.spark, self.path(warehouse), age=age)))
 
     @staticmethod
-    def _buckets(spark: SparkSession, writes: list[str]) -> dict[int, str]:
-        """The newest folder of each bucket. A history begins with a write of all buckets, so the search ends there."""
+    def _buckets(spark: SparkSession, writes: list[str], tickers: DataFrame | None = None) -> dict[int, str]:
+        """The newest folder of each bucket, or of some tickers'. A history begins with a write of all buckets."""
         newest = {}
         for write in reversed(writes):
             for folder in folders.glob(spark, f"{write}/bucket=*"):
                 newest.setdefault(int(folder.rpartition("=")[2]), folder)
             if len(newest) == bucket_count(write):
                 break
-        return newest
+        if tickers is None or not writes:
+            return newest
+        wanted = tickers.select(_bucket(len(newest))).distinct().collect()
+        return {number: newest[number] for (number,) in wanted}
+
+
+def _bucket(count: int) -> Column:
+    return F.pmod(F.xxhash64("ticker"), F.lit(count)).alias("bucket")
 
 
 def _replace_in_texts(rows: DataFrame, pairs: tuple[tuple[str, str], ...]) -> DataFrame:

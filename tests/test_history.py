@@ -55,6 +55,8 @@ def test_only_the_buckets_of_the_given_tickers_are_rewritten(warehouse):
     replace(warehouse, {})
     writes = Counter(Path(file).parents[1].name for file in HISTORY.stored(warehouse).inputFiles())
     assert writes == {"000001-by4-partial": 3, "000002-by4-partial": 1}
+    own = HISTORY.stored(warehouse, layers.watchlist(warehouse, ["T0"]))
+    assert tuples(own, "ticker", "close") == [("T0", 1.0)] and len(own.inputFiles()) == 1
     assert tuples(HISTORY.uncovered(warehouse, layers.watchlist(warehouse, ["T5", "NEW"]))) == [("NEW",)]
 
     replace(warehouse, dict.fromkeys(TICKERS))

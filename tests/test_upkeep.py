@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from riskloom.plans import features, live, options, silver, upkeep
+from riskloom.plans import features, live, macro, options, silver, upkeep
 from riskloom.sources import schemas
 from riskloom.sources.deliveries import Delivery
 from riskloom.sources.history import LONG_PRICE_HISTORY
@@ -49,13 +49,14 @@ def test_a_snapshot_that_lands_in_parts_and_twice_counts_once(spark, data_dir, o
         assert tuples(options.options_features(spark, data_dir, out_dir), "calls_volume") == [(volume,)]
 
 
-def test_a_second_training_set_opens_no_chain_file(spark, data_root, data_dir, out_dir):
+def test_after_a_training_set_no_job_opens_its_chain_files(spark, data_root, data_dir, out_dir):
     sample = data_root / "sf0.001"
     for table in sample.glob("*.parquet"):
         Path(data_dir, table.name).write_bytes(table.read_bytes())
     features.training_set(spark, data_dir, out_dir)
     ruin(Path(data_dir, "option_chains.parquet"))
     assert_same(features.training_set(spark, data_dir, out_dir), stated(sample, "training_set"))
+    assert_same(macro.macro_features(spark, data_dir, out_dir), stated(sample, "macro_features"))
 
 
 def test_shuffled_deliveries_a_stop_and_a_rerun_leave_just_the_rows_of_the_jobs(
