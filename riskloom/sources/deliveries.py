@@ -53,9 +53,11 @@ class Delivery:
         return self.files.num_rows > 0
 
     def rows(self) -> DataFrame:
-        """The rows in the new files."""
-        is_new = among("_metadata.file_path", self.files["file_path"].to_pylist())
-        return self.warehouse.landed(self.landed, optional=True).where(is_new)
+        """The rows in the new files. A first delivery is the whole table."""
+        rows = self.warehouse.landed(self.landed, optional=True)
+        if not self.applied.exists():
+            return rows
+        return rows.where(among("_metadata.file_path", self.files["file_path"].to_pylist()))
 
     def acknowledge(self) -> None:
         """Record the files, once they have been applied. After a stop before this they are delivered again."""

@@ -1,5 +1,6 @@
 """Giving space back: what goes, what must stay, and that no reader loses a row."""
 
+import random
 import shutil
 from pathlib import Path
 
@@ -70,6 +71,27 @@ def test_folding_rewrites_only_the_quarters_with_replaced_rows(spark, out_dir, m
     assert untouched and untouched < files == set(table.read().inputFiles())
 
 
+def test_no_order_of_writes_upkeep_and_restarts_changes_the_rows(spark, out_dir, monkeypatch):
+    monkeypatch.setattr("riskloom.sources.tables.WRITES_PER_TIER", 2)
+    table = Table(spark, out_dir, schemas.TableSpec("bars", schemas.BARS.schema, ("ticker", "date"), "date"))
+    draw, closes = random.Random(4), {}
+    for turn in range(24):
+        days = draw.sample(range(0, 360, 45), 2)
+        if turn % 3:
+            table.upsert(bars(spark, *days, close=float(turn)))
+            closes |= dict.fromkeys(days, turn)
+        else:
+            table.insert(bars(spark, *days, close=float(turn)))
+            closes = dict.fromkeys(days, turn) | closes
+        draw.choices([table.fold, table.compact, table.expire], [3, 1, 4])[0]()
+        if turn % 8 == 5:
+            # After a restart the earlier folders stay, and must not come back to life when their successors go.
+            monkeypatch.setattr("riskloom.sources.folders._made_here", set())
+        assert tuples(table.read(), "id", "close") == sorted(closes.items())
+    left, opened = table.expire(), map(Path, table.read().inputFiles())
+    assert left and not any(file.is_relative_to(folder) for file in opened for folder in left)
+
+
 def test_a_reader_has_the_retention_time_to_finish(spark, out_dir):
     table = Table(spark, out_dir, PAIRS).create(frame(spark, PAIRS.schema, [(1, 1)]))
     begun = table.read()

@@ -109,3 +109,9 @@ def test_the_deployed_model_at_its_full_size(spark, data_root, out_dir):
     assert len(stressed) == 4 * len(forecasts) and means["highest_vix"] < means["lowest_vix"]
     base = stressed.merge(forecasts, on="ticker")
     assert np.allclose(base.base_var_95, base.predicted_var_95)
+
+    explained = training.explain_var_forecast(*folders).toPandas()
+    totals = explained.groupby("ticker").contribution.sum() + explained.base_value[0]
+    assert len(explained) == 26 * len(forecasts) and np.allclose(totals[forecasts.ticker], forecasts.predicted_var_95)
+    volatility = explained[explained.feature_name == "volatility_20d"]
+    assert volatility.contribution.corr(volatility.feature_value) < 0
