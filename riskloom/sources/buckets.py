@@ -19,6 +19,8 @@ from riskloom.sources.folders import name_of, qualified
 
 # A row group is read in vain if any key of a look-up passes its filter, and a look-up may have thousands.
 _FALSE_POSITIVE_RATE = 1e-6
+# A page is the least that a look-up by id or day reads of a bucket.
+_PAGE_ROWS = 1000
 
 
 def bucket_count(folder: str) -> int | None:
@@ -42,6 +44,7 @@ def write_buckets(rows: DataFrame, folder: str, column: str, key: str) -> None:
     count, group_rows = bucket_count(folder), int(rows.sparkSession.conf.get(*ROW_GROUP_ROWS))
     layout = {
         "parquet.block.row.count.limit": group_rows,
+        "parquet.page.row.count.limit": _PAGE_ROWS,
         f"parquet.bloom.filter.enabled#{key}": True,
         f"parquet.bloom.filter.fpp#{key}": _FALSE_POSITIVE_RATE,
         # Of filters that halve in size, Parquet keeps the smallest that meets the rate for the row group.
