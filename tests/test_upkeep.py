@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -89,3 +90,19 @@ def test_shuffled_deliveries_a_stop_and_a_rerun_leave_just_the_rows_of_the_jobs(
     assert all(live_rows == kept_rows > 0 for _, live_rows, _, _, kept_rows, _ in report)
     assert report[0][-1] == sum(file.stat().st_size for file in files if file.suffix == ".csv")
     assert run() == report and set(Path(out_dir).rglob("*")) == files and len(inputs) == 12
+
+
+def test_a_repeating_upkeep_moves_its_run_date_and_frees_the_night_before(spark, data_dir, out_dir, monkeypatch):
+    land(data_dir, schemas.WATCHLIST, [("A",)])
+    land(data_dir, schemas.PRICE_DOWNLOADS, [{"ticker": "A", "date": day(n), "fetched_at": moment(9)} for n in (0, 1)])
+    warehouse, nights = Warehouse(spark, data_dir, out_dir), []
+
+    def sleep(seconds):
+        nights.append(tuples(LONG_PRICE_HISTORY.stored(warehouse), "date"))
+        if len(nights) == 2:
+            raise InterruptedError
+
+    monkeypatch.setattr(upkeep, "time", SimpleNamespace(monotonic=lambda: 86_400 * len(nights), sleep=sleep))
+    with pytest.raises(InterruptedError):
+        upkeep.nightly_upkeep(spark, data_dir, out_dir, run_date=day(1), every=86_400)
+    assert nights == [[(day(0),)], [(day(0),), (day(1),)]] and len(list(Path(out_dir).rglob("*.csv"))) == 1
