@@ -1,95 +1,161 @@
-"""Recompression (Jeż, 2015): rounds that replace runs, and then pairs, of symbols by new symbols.
+"""Recompression (Jeż, 2015) as one chunk of a corpus sees it: rounds that merge runs and pairs into new symbols.
 
-A symbol is named after its content, and its side in a pair follows from its name and the round. All tasks therefore
-build the same grammar, and equal passages get equal symbols except near their ends. Each symbol carries the range of
-words that decided it: wherever those words recur, so does the symbol.
+In each round every symbol is a left or a right one, by its name. Equal neighbours merge into a run, and a left run
+merges with a right run after it. Whether two neighbours merge thus depends on them alone. Only the first and the last
+symbol of a window can merge with something outside it, so the blocks that hold those are peeled off, and the rest is
+the window's interior in the next round. Equal windows have equal interiors in every round, whatever surrounds them.
+
+What was peeled off, around the last interior, spells the window (I, 2017). Two windows are equal exactly if their
+spellings are. The names themselves come from outside, because the whole corpus has to agree on them.
 """
 
-from collections.abc import Iterator
-from typing import NamedTuple
+from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import NamedTuple, Self
 
 import numpy as np
+import pyarrow as pa
+
+from riskloom.llm.batches import offsets_of, portions, ranges, sum_groups
+from riskloom.llm.words import changes, pair_names
 
-from riskloom.llm.words import changes, pair_names, sequence_names
+_SYMBOLS_AT_ONCE = 1 << 16
 
 
 class Level(NamedTuple):
-    """Symbol ``i`` stands for words ``bounds[i]:bounds[i + 1]``, and is decided by words ``since[i]:until[i]``."""
+    """The symbols after a round. Symbol ``i`` starts at word ``starts[i]`` and merges ``sizes[i]`` earlier symbols.
 
-    names: np.ndarray
-    bounds: np.ndarray
-    since: np.ndarray
-    until: np.ndarray
+    Only the listed ``windows`` still have an interior, and that of the ``j``-th is ``symbols[first[j]:end[j]]``.
+    """
+
+    symbols: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    windows: np.ndarray
+    first: np.ndarray
+    end: np.ndarray
 
 
-def recompress(words: np.ndarray, rounds: int) -> Iterator[Level]:
-    """The symbols after each round. The first and the last of ``words`` must be padding."""
-    places = np.arange(len(words) + 1, dtype=np.int32)
-    level = Level(words, places, places[:-1], places[1:])
-    for number in range(rounds):
-        level = _replace_pairs(_replace_runs(level, words), number)
-        yield level
+class Spellings(NamedTuple):
+    """Sequences of symbols. Each row of ``starts`` and ``lengths`` lists the ranges of ``symbols`` that make up one."""
 
+    symbols: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
 
-def window_anchors(words: np.ndarray, window: int, rounds: int) -> np.ndarray:
-    """For each ``window`` consecutive words, the name of their longest interior symbol in its context.
+    def as_keys(self, name_bytes: int) -> tuple[pa.Array, np.ndarray]:
+        """Each sequence written out in full, for names that fit so many bytes, and a hash to spread them by."""
+        sizes = self.lengths.sum(axis=1)
+        offsets, hashes = offsets_of(sizes), np.empty(len(sizes), np.uint64)
+        data = np.empty((offsets[-1], name_bytes), np.uint8)
+        for rows in portions(sizes, _SYMBOLS_AT_ONCE):
+            spelled = self.symbols[ranges(self.starts[rows].ravel(), self.lengths[rows].ravel())]
+            for byte in range(name_bytes):
+                data[offsets[rows.start] : offsets[rows.stop], byte] = spelled >> 8 * byte
+            hashes[rows] = sum_groups(pair_names(spelled, ranges(np.zeros_like(sizes[rows]), sizes[rows])), sizes[rows])
+        buffers = [None, pa.py_buffer(offsets * name_bytes), pa.py_buffer(data.ravel())]
+        return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers), hashes
 
-    A symbol is interior if a context of two fifths of a window decides it and lies inside the window. The anchor thus
-    depends on the window's words alone, and equal windows have equal anchors. Neighbouring windows mostly share theirs.
+
+@dataclass(frozen=True)
+class Grammar:
+    """The windows that start at ``places``, and the symbols named so far over the words that they cover.
+
+    ``names[0]`` has the name of each such word, and ``names[r]`` that of the block which round ``r`` began there.
     """
-    context = max(2 * window // 5, 1)
-    padded = np.pad(words, 1)
-    names, lengths = padded.copy(), np.ones(len(padded), np.uint64)
-    for level in recompress(padded, rounds):
-        fitting = np.flatnonzero(level.until - level.since <= context)
-        first = np.full(len(padded), len(padded))
-        np.minimum.at(first, level.since[fitting], fitting)
-        chosen = fitting[first[level.since[fitting]] == fitting]
-        names[level.since[chosen]] = level.names[chosen]
-        lengths[level.since[chosen]] = level.bounds[chosen + 1] - level.bounds[chosen]
-
-    contexts = sequence_names(words, context)
-    unpadded, length_bits = slice(1, len(contexts) + 1), context.bit_length()
-    anchors = lengths[unpadded] << (64 - length_bits) | pair_names(contexts, names[unpadded]) >> length_bits
-    covered = context
-    while covered < window:
-        step = min(covered - context + 1, window - covered)
-        anchors = np.maximum(anchors[:-step], anchors[step:])
-        covered += step
-    return anchors
-
-
-def _groups(begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The edges of the marked groups of symbols, and each group's first and last symbol."""
-    edges = np.append(np.flatnonzero(begins), len(begins))
-    return edges, edges[:-1], edges[1:] - 1
-
-
-def _replace_runs(level: Level, words: np.ndarray) -> Level:
-    edges, first, last = _groups(changes(level.names))
-    names, bounds, since, until = level.names[first], level.bounds[edges], level.since[first], level.until[last]
-    runs = np.flatnonzero(last > first)
-    names[runs] = pair_names(names[runs], last[runs] - first[runs])
-    run_edges = np.column_stack([first[runs], last[runs] + 1]).ravel()
-    since[runs] = np.minimum.reduceat(np.append(level.since, 0), run_edges)[::2]
-    until[runs] = np.maximum.reduceat(np.append(level.until, 0), run_edges)[::2]
-
-    # One word mostly proves that the neighbour is another symbol. If it doesn't, the whole neighbour is needed.
-    cuts, opening, closing = bounds[1:-1], words[bounds[:-1]], words[bounds[1:] - 1]
-    since[1:] = np.minimum(since[1:], np.where(closing[1:] != closing[:-1], cuts - 1, level.since[last[:-1]]))
-    until[:-1] = np.maximum(until[:-1], np.where(opening[1:] != opening[:-1], cuts + 1, level.until[first[1:]]))
-    return Level(names, bounds, since, until)
-
-
-def _replace_pairs(level: Level, number: int) -> Level:
-    is_left = pair_names(level.names, number).view(np.int64) < 0
-    edges, first, last = _groups(np.append(True, ~is_left[:-1] | is_left[1:]))
-    names = level.names[first]
-    pairs = np.flatnonzero(last > first)
-    names[pairs] = pair_names(names[pairs], level.names[last[pairs]])
-
-    # Paired or not, a left symbol has consulted the next one, and a right symbol the one before.
-    consulted = (first + 2 * is_left[first] - 1).clip(0, len(is_left) - 1)
-    since = np.minimum(level.since[first], level.since[consulted])
-    until = np.maximum(level.until[first], level.until[consulted])
-    return Level(names, level.bounds[edges], since, until)
+
+    window: int
+    places: np.ndarray
+    names: np.ndarray
+
+    @cached_property
+    def levels(self) -> list[Level]:
+        """The words, and the symbols after each round so far."""
+        first, starts = self._first_words(), np.arange(self.names.shape[1])
+        levels = [Level(self.names[0], starts, np.ones_like(starts), np.arange(len(first)), first, first + self.window)]
+        for names in self.names[1:]:
+            merged = _merge(levels[-1], len(levels))
+            levels.append(merged._replace(symbols=np.where(merged.sizes > 1, names[merged.starts], merged.symbols)))
+        return levels
+
+    def new_blocks(self) -> Spellings:
+        """The runs and pairs that the next round merges inside any window."""
+        merged, new = self._next_round
+        return Spellings(self.levels[-1].symbols, offsets_of(merged.sizes)[new, None], merged.sizes[new, None])
+
+    def with_words(self, names: np.ndarray, shared: np.ndarray) -> Self:
+        """Rename the words, and drop the windows with one that occurs nowhere else."""
+        words = self.levels[0]
+        return replace(self, names=names[None]).only(~_any_within(~shared, words.first, words.end))
+
+    def with_blocks(self, names: np.ndarray, shared: np.ndarray) -> Self:
+        """Finish a round with a name for each new block, and drop the windows with one that occurs nowhere else."""
+        merged, new = self._next_round
+        row, unique = np.zeros_like(self.names[0]), np.zeros(len(merged.symbols), bool)
+        row[merged.starts[new]], unique[new] = names, ~shared
+        kept = np.ones(len(self.places), bool)
+        kept[merged.windows] = ~_any_within(unique, merged.first, merged.end)
+        return replace(self, names=np.vstack([self.names, row])).only(kept)
+
+    def only(self, kept: np.ndarray) -> Self:
+        """The marked windows alone. Words that they don't cover go, which changes no interior."""
+        first = self._first_words()[kept]
+        needed = covered(first, first + self.window, self.names.shape[1])
+        return Grammar(self.window, self.places[kept], self.names.compress(needed, axis=1))
+
+    def shares(self, count: int) -> np.ndarray:
+        """A number below ``count`` for each window, on which equal windows agree."""
+        first = self._first_words()
+        return pair_names(self.names[0, first], self.names[0, first + self.window - 1]) % count
+
+    def spellings(self) -> Spellings:
+        """Each window from left to right: what the rounds peeled off its start, its last interior, and its end."""
+        shape = 2 * len(self.levels), len(self.places)
+        starts, lengths, offset = np.zeros(shape, np.int64), np.zeros(shape, np.int32), 0
+        for depth, (level, above) in enumerate(zip(self.levels, [*self.levels[1:], None], strict=True)):
+            gap = np.zeros((2, len(self.places)), np.int64)
+            gap[:, level.windows] = level.end
+            if above:
+                gap[:, above.windows] = offsets_of(above.sizes)[np.stack([above.first, above.end])]
+            gap_first, gap_end = gap[:, level.windows]
+            for part, first, end in (depth, level.first, gap_first), (-depth - 1, gap_end, level.end):
+                starts[part, level.windows], lengths[part, level.windows] = offset + first, end - first
+            offset += len(level.symbols)
+        return Spellings(np.concatenate([level.symbols for level in self.levels]), starts.T, lengths.T)
+
+    @cached_property
+    def _next_round(self) -> tuple[Level, np.ndarray]:
+        merged = _merge(self.levels[-1], len(self.levels))
+        return merged, np.flatnonzero((merged.sizes > 1) & covered(merged.first, merged.end, len(merged.sizes)))
+
+    def _first_words(self) -> np.ndarray:
+        return np.cumsum(np.diff(self.places, prepend=self.places[:1]).clip(max=self.window))
+
+
+def useful_rounds(window: int) -> int:
+    """The rounds after which a usual window has no interior left. Each peels off 2.5 symbols and merges a quarter."""
+    rounds, symbols = 0, window
+    while (symbols := 0.75 * (symbols - 2.5)) >= 1:
+        rounds += 1
+    return rounds
+
+
+def covered(first: np.ndarray, end: np.ndarray, size: int) -> np.ndarray:
+    """Marks the numbers below ``size`` that lie in any of the given ranges."""
+    return np.cumsum(np.bincount(first, minlength=size + 1) - np.bincount(end, minlength=size + 1))[:-1] > 0
+
+
+def _any_within(marks: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    before = offsets_of(marks)
+    return before[end] > before[first]
+
+
+def _merge(level: Level, number: int) -> Level:
+    """The blocks of a round, each still under the name of its first symbol."""
+    is_left = pair_names(level.symbols, number).view(np.int64) < 0
+    begins = changes(level.symbols)
+    begins[1:] &= ~is_left[:-1] | is_left[1:]
+    edges, block = np.flatnonzero(begins), np.cumsum(begins) - 1
+    first, end = block[level.first] + 1, block[level.end - 1]
+    sizes, inner = np.diff(edges, append=len(begins)), first < end
+    return Level(level.symbols[edges], level.starts[edges], sizes, level.windows[inner], first[inner], end[inner])

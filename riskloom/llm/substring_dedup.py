@@ -1,17 +1,19 @@
-"""Removing passages that have occurred before, without shuffling a row for every word.
+"""Removing passages that have occurred before, by recompressing the whole corpus.
 
-Recompression gives each window of words an anchor, a high-level symbol that all its copies have too. Consecutive
-windows with one anchor form a stretch, and Spark narrows the stretches down in three steps:
+The corpus is stored as chunks of whole texts. Each step is one Spark round through a distributed dictionary:
 
-1. A stretch whose anchor no other document has repeats nothing. That is most of a corpus.
-2. A stretch that an earlier document has whole is repeated whole. That is the inside of every long repeat.
-3. Only where different stretches share an anchor, at the ends of repeats, are single windows compared.
+1. The words get corpus-wide names.
+2. Round by round, so do the runs and pairs inside the windows. A copy of a window has the same interior symbols, so a
+   window with a symbol that occurs only once has no copy and is dropped. The shared symbols leave the likely repeats.
+3. Each window that is left is spelled in its highest symbols, and the smallest id claims that spelling.
 
-Each step is an aggregate with partial results and a join that adaptive execution can split, so boilerplate is never
-gathered. Passages count as equal if both their anchor and their own 64-bit name are.
+No hash decides anything: a name stands for exactly one sequence of words, and spellings are compared in full.
 """
 
+import math
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
@@ -20,113 +22,213 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import as_lists, id_and_text, map_rows, ranges, sum_groups
-from riskloom.llm.recompression import window_anchors
-from riskloom.llm.shuffles import per_key, step
-from riskloom.llm.words import Words, changes, pair_names, sequence_names, split_words
-
-# The variant, a hash of the text, tells apart different texts under one id.
-_TEXT_KEY = ["doc_id", "variant"]
-_PASSAGES = "doc_id long, variant int, start int, windows int, anchor long, name long"
-_RESULT = "doc_id long, n_words long, n_removed long, removed array<struct<start: long, length: long>>, text string"
+from riskloom.llm.batches import as_lists, id_and_text, map_rows, offsets_of, ranges, sum_groups
+from riskloom.llm.claims import WEAKEST, Claimant, Claims, Petition, Rulings, settle_claims
+from riskloom.llm.recompression import Grammar, covered, useful_rounds
+from riskloom.llm.shuffles import step
+from riskloom.llm.words import Words, changes, split_words
+from riskloom.session import release
+
+_SPANS = "array<struct<start: long, length: long>>"
+# The variant, a digest of the text, tells apart different texts under one id.
+_CHUNKS = """
+    chunk long, text_bytes long, n_words long, n_windows long, doc_ids array<long>, variants array<binary>,
+    counts array<long>, words array<binary>, places binary, repeated binary, depth long, width long, names binary
+"""
+_REPEATS = f"owner long, digest binary, removed {_SPANS}"
+_RESULT = f"doc_id long, n_words long, n_removed long, removed {_SPANS}, text string"
+
+# The dictionary has a bucket for so much text.
+_BUCKET_BYTES = 4 << 20
+# Spellings are compared in shares about as large as the corpus, which bounds the disk in use, but no smaller than this.
+_LEAST_SHARE_BYTES = 64 << 20
+
+
+class Naming(NamedTuple):
+    """Gives each of so many ``chunks`` its own ``stride`` names to propose for its words and in each round."""
+
+    window: int
+    rounds: int
+    chunks: int
+    stride: int
+
+    @property
+    def name_bytes(self) -> int:
+        """The bytes that hold any name."""
+        return math.ceil((self.chunks * self.stride * (self.rounds + 1)).bit_length() / 8)
+
+    def proposals(self, chunk: int, depth: int, count: int) -> np.ndarray:
+        """Names that no other chunk or round proposes."""
+        return (chunk * (self.rounds + 1) + depth) * self.stride + np.arange(count)
+
+
+@dataclass(frozen=True)
+class Chunk:
+    """Some texts, with their undecided windows in ``grammar`` and marks where ``repeated`` ones start."""
+
+    number: int
+    doc_ids: pa.Array
+    variants: pa.Array
+    counts: np.ndarray
+    grammar: Grammar
+    repeated: np.ndarray
+
+    @classmethod
+    def from_row(cls, row: pa.StructScalar, window: int) -> Self:
+        """The chunk that ``to_row`` stored."""
+        n_words, depth, width = (row[field].as_py() for field in ("n_words", "depth", "width"))
+        starts, repeated = (
+            np.unpackbits(np.frombuffer(row[field].as_buffer(), np.uint8), count=n_words).view(bool)
+            for field in ("places", "repeated")
+        )
+        planes = np.frombuffer(pa.decompress(row["names"].as_buffer(), 8 * depth * width, "zstd"), np.uint8)
+        names = np.stack(np.split(planes, 8), axis=1).view("<u8").reshape(depth, width)
+        texts = row["doc_ids"].values, row["variants"].values, row["counts"].values.to_numpy()
+        return cls(row["chunk"].as_py(), *texts, Grammar(window, np.flatnonzero(starts), names), repeated)
+
+    def to_row(self, words: pa.Array = pa.array([], pa.binary()), text_bytes: int = 0) -> pa.RecordBatch:
+        """One row. Names are stored byte plane by byte plane, so that their many leading zeros take no space."""
+        names, starts = self.grammar.names, np.zeros_like(self.repeated)
+        starts[self.grammar.places] = True
+        planes = names.astype("<u8", copy=False).ravel().view(np.uint8).reshape(-1, 8).T.ravel()
+        lists = {"doc_ids": self.doc_ids, "variants": self.variants, "counts": self.counts, "words": words}
+        return pa.record_batch(
+            {
+                "chunk": [self.number],
+                "text_bytes": [text_bytes],
+                "n_words": [len(starts)],
+                "n_windows": [len(self.grammar.places)],
+                **{field: as_lists(values, [len(values)]) for field, values in lists.items()},
+                "places": [np.packbits(starts).tobytes()],
+                "repeated": [np.packbits(self.repeated).tobytes()],
+                "depth": [names.shape[0]],
+                "width": [names.shape[1]],
+                "names": [pa.compress(planes, "zstd", asbytes=True)],
+            }
+        )
 
 
 def remove_repeated_passages(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, window: int = 50, rounds: int = 4
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, window: int = 50, rounds: int | None = None
 ) -> DataFrame:
     """Remove every word in a ``window`` of words that also starts earlier, in its text or under a smaller id.
 
     Returns one row per input row: ``doc_id, n_words, n_removed``, the ``removed`` spans as 0-based ``start`` and
     ``length`` in words, and the remaining ``text`` with single spaces. Words lie between ASCII white space and are
-    compared unchanged. Windows are judged on the input. The ``rounds`` of recompression affect only the cost.
+    compared unchanged. Windows are judged on the input. By default the ``rounds`` of recompression go on while most
+    windows have an interior; fewer leave more and longer spellings to compare.
 
     A null or empty text has no words, a text shorter than a window loses none, and a long one is searched whole. Of
     rows with the same id neither is earlier, and a row without an id is compared only with itself. An empty table gives
     no rows, and other columns are ignored.
     """
-    if window < 1:
-        raise ValueError("A window needs at least one word")
-    texts = id_and_text(docs, id_col, text_col).withColumn("variant", F.hash("text"))
-    stretches = step(map_rows(texts.dropna(subset="doc_id"), partial(_stretches, window, rounds), _PASSAGES))
-    shared = step(stretches.join(_anchors_with_several(stretches, "doc_id"), "anchor", "left_semi"))
-    shared = step(_with_repeated(shared))
+    if window < 1 or (rounds or 0) < 0:
+        raise ValueError("A window needs at least one word, and the rounds cannot be negative")
+    texts = id_and_text(docs, id_col, text_col).withColumn("variant", F.unhex(F.sha2("text", 256)))
+    chunks = map_rows(texts, partial(_as_chunk, window), _CHUNKS)
+    stored = step(chunks.withColumn("chunk", F.monotonically_increasing_id()))
+    chunks, count, most_words, text_bytes = _numbered_closely(stored)
+    naming = Naming(window, useful_rounds(window) if rounds is None else rounds, count, most_words + 1)
+    buckets = max(text_bytes // _BUCKET_BYTES, docs.sparkSession.sparkContext.defaultParallelism)
+
+    def advance(claimant: Claimant) -> None:
+        nonlocal stored, chunks
+        chunks = step(settle_claims(chunks, claimant, buckets))
+        release(stored)
+        stored = chunks
+
+    advance(partial(_name_words, naming))
+    for _ in range(naming.rounds):
+        advance(partial(_name_blocks, naming))
+    spelled_bytes = (chunks.agg(F.sum("n_windows")).first()[0] or 0) * (window // 2 + 2) * naming.name_bytes
+    shares = math.ceil(spelled_bytes / max(text_bytes, _LEAST_SHARE_BYTES))
+    for share in range(shares):
+        advance(partial(_compare_spellings, naming, share, shares))
+
+    spans = chunks.mapInArrow(
+        lambda batches: (_repeats(Chunk.from_row(row, window)) for rows in batches for row in rows.to_struct_array()),
+        _REPEATS,
+    )
+    repeats = step(spans.distinct())
+    release(stored)
+    own = F.col("doc_id").eqNullSafe(F.col("owner")) & (F.col("variant") == F.col("digest"))
+    return map_rows(texts.join(repeats, own, "left").select("doc_id", "text", "removed"), _remove, _RESULT)
+
+
+def _numbered_closely(chunks: DataFrame) -> tuple[DataFrame, int, int, int]:
+    """The chunks under small numbers, to keep names short, a bound on those, the most words in one, and all bytes."""
+    partition, row = F.shiftright("chunk", 33), F.col("chunk") % (1 << 33)
+    totals = chunks.agg(F.max(partition) + 1, F.max(row) + 1, F.max("n_words"), F.sum("text_bytes")).first()
+    partitions, rows, most_words, text_bytes = (total or 1 for total in totals)
+    return chunks.withColumn("chunk", partition * rows + row), partitions * rows, most_words, text_bytes
+
+
+def _as_chunk(window: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """A piece of texts with all its windows undecided, and its words still under codes of its own."""
+    words = split_words(batch["text"])
+    places = ranges(words.starts(), np.maximum(words.counts - window + 1, 0))
+    codes = words.codes[np.repeat(words.counts >= window, words.counts)]
+    grammar = Grammar(window, places, codes[None].astype(np.uint64))
+    chunk = Chunk(0, batch["doc_id"], batch["variant"], words.counts, grammar, np.zeros(len(words.codes), bool))
+    return chunk.to_row(words.distinct.cast(pa.binary()), pc.sum(pc.binary_length(batch["text"])).as_py())
 
-    ends = shared.where(~F.col("repeated")).join(_anchors_with_several(shared, "name"), "anchor", "left_semi")
-    ends = texts.join(_per_text(ends, "start", "windows", "anchor"), _TEXT_KEY)
-    windows = _with_repeated(step(map_rows(ends, partial(_single_windows, window), _PASSAGES)))
 
-    repeats = step(_per_text(shared.unionByName(windows).where("repeated"), "start", "windows"))
-    return map_rows(texts.join(repeats, _TEXT_KEY, "left"), partial(_remove, window), _RESULT)
+def _name_words(naming: Naming, row: pa.StructScalar) -> Petition:
+    chunk = Chunk.from_row(row, naming.window)
+    words = Words(row["words"].values, chunk.grammar.names[0].astype(np.int64), chunk.counts)
 
+    def renamed(rulings: Rulings) -> pa.RecordBatch:
+        names, shared = rulings.least[words.codes].view(np.uint64), rulings.shared[words.codes]
+        return replace(chunk, grammar=chunk.grammar.with_words(names, shared)).to_row()
 
-def _anchors_with_several(stretches: DataFrame, column: str) -> DataFrame:
-    return per_key(stretches, ["anchor"], (F.min(column) < F.max(column)).alias("several")).where("several")
+    counts = np.bincount(words.codes, minlength=len(words.distinct))
+    proposals = naming.proposals(chunk.number, 0, len(counts))
+    return Claims(words.distinct, words.distinct_names(), proposals, counts), renamed
 
 
-def _with_repeated(passages: DataFrame) -> DataFrame:
-    """Add whether a document with a smaller id has the same passage."""
-    firsts = per_key(passages, ["anchor", "name"], F.min("doc_id").alias("first_id"))
-    passages = passages.join(firsts, ["anchor", "name"])
-    return passages.withColumn("repeated", F.col("first_id") < F.col("doc_id")).drop("first_id")
+def _name_blocks(naming: Naming, row: pa.StructScalar) -> Petition:
+    chunk = Chunk.from_row(row, naming.window)
 
+    def merged(rulings: Rulings) -> pa.RecordBatch:
+        return replace(chunk, grammar=chunk.grammar.with_blocks(rulings.least.view(np.uint64), rulings.shared)).to_row()
 
-def _per_text(passages: DataFrame, *fields: str) -> DataFrame:
-    """A list of ``passages`` for each text. It is shorter than the text, however often the row was repeated."""
-    return passages.groupBy(*_TEXT_KEY).agg(F.collect_set(F.struct(*fields)).alias("passages"))
+    keys, hashes = chunk.grammar.new_blocks().as_keys(naming.name_bytes)
+    return Claims(keys, hashes, naming.proposals(chunk.number, len(chunk.grammar.names), len(keys))), merged
 
 
-def _stretches(window: int, rounds: int, batch: pa.RecordBatch) -> dict:
-    words = split_words(batch["text"])
-    names = words.names()
-    places, owners = _windows(words, window)
-    anchors = window_anchors(names, window, rounds)[places]
-    first = np.flatnonzero(changes(anchors) | changes(owners))
-    counts = np.diff(first, append=len(places))
-    numbered = pair_names(sequence_names(names, window)[places], ranges(np.zeros_like(counts), counts))
-    stretch_names = sum_groups(numbered, counts)
-    return _passage_rows(batch, words, owners[first], places[first], counts, anchors[first], stretch_names)
+def _compare_spellings(naming: Naming, share: int, shares: int, row: pa.StructScalar) -> Petition:
+    chunk = Chunk.from_row(row, naming.window)
+    in_share = chunk.grammar.shares(shares) == share
+    chosen = chunk.grammar.only(in_share)
+    owners = np.repeat(np.arange(len(chunk.counts)), chunk.counts)[chosen.places]
+    ids = chunk.doc_ids.fill_null(WEAKEST).to_numpy()[owners]
 
+    def decided(rulings: Rulings) -> pa.RecordBatch:
+        in_earlier_text = chunk.doc_ids.is_valid().to_numpy(zero_copy_only=False)[owners] & (rulings.least < ids)
+        repeated = chunk.repeated.copy()
+        repeated[chosen.places] = in_earlier_text | pd.Index(owners * len(owners) + rulings.codes).duplicated()
+        return replace(chunk, grammar=chunk.grammar.only(~in_share), repeated=repeated).to_row()
 
-def _single_windows(window: int, batch: pa.RecordBatch) -> dict:
-    words = split_words(batch["text"])
-    places, owners = _listed_windows(batch["passages"], words)
-    listed = batch["passages"].flatten()
-    anchors = np.repeat(listed.field("anchor").to_numpy(), listed.field("windows").to_numpy())
-    names = sequence_names(words.names(), window)[places]
-    order = np.argsort(places)
-    return _passage_rows(batch, words, owners[order], places[order], np.ones_like(places), anchors[order], names[order])
-
-
-def _passage_rows(
-    batch: pa.RecordBatch,
-    words: Words,
-    owners: np.ndarray,
-    places: np.ndarray,
-    counts: np.ndarray,
-    anchors: np.ndarray,
-    names: np.ndarray,
-) -> dict:
-    """Rows for the passages that are new in their text. The others are found again without a shuffle."""
-    new = ~_seen_in_text(names, owners)
-    owners = owners[new]
-    return {
-        "doc_id": batch["doc_id"].take(owners),
-        "variant": batch["variant"].take(owners),
-        "start": (places[new] - words.starts()[owners]).astype(np.int32),
-        "windows": counts[new].astype(np.int32),
-        "anchor": anchors[new].view(np.int64),
-        "name": names[new].view(np.int64),
-    }
+    return Claims(*chosen.spellings().as_keys(naming.name_bytes), ids), decided
 
 
-def _remove(window: int, batch: pa.RecordBatch) -> dict:
-    words = split_words(batch["text"])
-    places, owners = _windows(words, window)
-    reach = np.zeros(len(words.codes), np.int64)
-    own_repeats = places[_seen_in_text(sequence_names(words.names(), window)[places], owners)]
-    for repeated in (own_repeats, _listed_windows(batch["passages"], words)[0]):
-        reach[repeated] = repeated + window
-    removed = np.maximum.accumulate(reach) > np.arange(len(reach))
+def _repeats(chunk: Chunk) -> pa.RecordBatch:
+    """The texts that have repeated windows, each with the spans of words that those cover."""
+    places, owners = np.flatnonzero(chunk.repeated), np.repeat(np.arange(len(chunk.counts)), chunk.counts)
+    removed = covered(places, places + chunk.grammar.window, len(owners))
+    first = np.flatnonzero(changes(removed) | changes(owners))
+    first, lengths = first[removed[first]], np.diff(first, append=len(removed))[removed[first]]
+    spans = pa.StructArray.from_arrays([first - offsets_of(chunk.counts)[owners[first]], lengths], ["start", "length"])
+    sizes = np.bincount(owners[first], minlength=len(chunk.counts))
+    texts = pa.record_batch({"owner": chunk.doc_ids, "digest": chunk.variants, "removed": as_lists(spans, sizes)})
+    return texts.filter(sizes > 0)
+
+
+def _remove(batch: pa.RecordBatch) -> dict:
+    words, spans = split_words(batch["text"]), batch["removed"].flatten()
+    sizes = batch["removed"].value_lengths().fill_null(0).to_numpy()
+    first = np.repeat(words.starts(), sizes) + spans.field("start").to_numpy()
+    removed = covered(first, first + spans.field("length").to_numpy(), len(words.codes))
 
     n_removed = sum_groups(removed.astype(np.int64), words.counts)
     kept = as_lists(words.distinct.cast(pa.string()).take(words.codes[~removed]), words.counts - n_removed)
@@ -134,32 +236,6 @@ def _remove(window: int, batch: pa.RecordBatch) -> dict:
         "doc_id": batch["doc_id"],
         "n_words": words.counts,
         "n_removed": n_removed,
-        "removed": _spans(removed, words),
+        "removed": as_lists(spans, sizes),
         "text": pc.binary_join(kept, " "),
     }
-
-
-def _spans(marked: np.ndarray, words: Words) -> pa.Array:
-    """The runs of marked words in each text."""
-    owners = words.owners()
-    first = np.flatnonzero(changes(marked) | changes(owners))
-    first, lengths = first[marked[first]], np.diff(first, append=len(marked))[marked[first]]
-    spans = pa.StructArray.from_arrays([first - words.starts()[owners[first]], lengths], ["start", "length"])
-    return as_lists(spans, np.bincount(owners[first], minlength=len(words.counts)))
-
-
-def _windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The place and the text of every window."""
-    counts = np.maximum(words.counts - window + 1, 0)
-    return ranges(words.starts(), counts), np.repeat(np.arange(len(counts)), counts)
-
-
-def _listed_windows(passages: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The place and the text of every window in the texts' lists of passages."""
-    listed, owners = passages.flatten(), np.repeat(np.arange(len(passages)), passages.value_lengths().fill_null(0))
-    counts = listed.field("windows").to_numpy()
-    return ranges(words.starts()[owners] + listed.field("start").to_numpy(), counts), np.repeat(owners, counts)
-
-
-def _seen_in_text(names: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    return pd.Index(pair_names(names, owners)).duplicated()

@@ -1,15 +1,16 @@
 """Removal of repeated passages against a set of all windows."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskloom.llm.recompression import recompress, window_anchors
+from riskloom.llm import substring_dedup
+from riskloom.llm.recompression import Grammar, useful_rounds
 from riskloom.llm.substring_dedup import remove_repeated_passages
-from riskloom.llm.words import scramble
 from tests.llm.corpus import BLANK_TEXTS, documents, edited, prose, words
 
 
@@ -55,26 +56,55 @@ def test_tables_without_a_window(spark, rows):
     assert [row.n_removed for row in remove_repeated_passages(documents(spark, rows)).collect()] == [0] * len(rows)
 
 
+def test_spellings_compared_in_several_shares_lose_no_repeat(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_LEAST_SHARE_BYTES", 40_000)
+    draw = random.Random(3)
+    rows = [(2**63 - 1, prose(draw, 200, vocabulary=2)), *((key, prose(draw, 200, vocabulary=2)) for key in range(30))]
+    docs = documents(spark, rows).selectExpr("*", "1 AS chunk", "2 AS variant", "3 AS removed")
+    found = remove_repeated_passages(docs, window=12).select("doc_id", "n_removed", "text").collect()
+    assert sorted(found) == sorted((key, removed, text) for key, _, removed, _, text in brute_force(rows, 12))
+
+
+def recompressed(text, window, drop_unique):
+    """The grammar after each round with a plain dictionary, and the words for which every name stands."""
+    grammar = Grammar(window, np.arange(len(text) - window + 1), text[None])
+    grammars, meanings, names = [grammar], {word: (word,) for word in text.tolist()}, {}
+    for _ in range(useful_rounds(window)):
+        blocks = sequences(grammar.new_blocks())
+        for block in blocks:
+            meanings[names.setdefault(block, 10**6 + len(names))] = sum(map(meanings.get, block), ())
+        counts = Counter(blocks)
+        shared = np.array([counts[block] > 1 or not drop_unique for block in blocks], bool)
+        grammars.append(grammar := grammar.with_blocks(np.array([*map(names.get, blocks)], np.uint64), shared))
+    return grammars, meanings
+
+
+def sequences(spellings):
+    return [tuple(np.frombuffer(key, "<u4").tolist()) for key in spellings.as_keys(4)[0].to_pylist()]
+
+
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
-@given(st.integers(0, 10**6), st.sampled_from([1, 2, 3, 8, 1000]), st.sampled_from([1, 3, 12, 20, 50]))
-def test_equal_windows_have_equal_anchors_in_any_surroundings(seed, vocabulary, window):
+@given(st.integers(0, 10**6), st.sampled_from([1, 2, 3, 8, 1000]), st.sampled_from([1, 3, 12, 20, 50]), st.booleans())
+def test_a_window_has_one_spelling_in_any_surroundings_and_no_repeat_is_dropped(seed, vocabulary, window, drop_unique):
     draw = np.random.default_rng(seed)
 
     def some(count):
-        return scramble(draw.integers(1, vocabulary + 1, count, dtype=np.uint64))
-
-    passage, anchors = some(window), set()
-    for before, after in [(0, 0), *draw.integers(0, 30, (8, 2))]:
-        anchors.add(window_anchors(np.concatenate([some(before), passage, some(after)]), window, 4)[before])
-    assert len(anchors) == 1
-
-
-def test_symbols_stand_for_one_passage_each_and_anchors_are_sparse():
-    text = scramble(np.random.default_rng(0).integers(1, 30, 20_000, dtype=np.uint64))
-    meanings, sizes = {}, [len(text)]
-    for level in recompress(text, 4):
-        sizes.append(len(level.names))
-        for name, start, end in zip(level.names, level.bounds, level.bounds[1:]):
-            assert meanings.setdefault(name, text[start:end].tobytes()) == text[start:end].tobytes()
-    assert all(after < 0.85 * before for before, after in zip(sizes, sizes[1:]))
-    assert len(set(window_anchors(text, 20, 4))) < len(text) / 6
+        return draw.integers(0, vocabulary, count, dtype=np.uint64)
+
+    passage = some(window)
+    text = np.concatenate([part for length in draw.integers(0, 60, 6) for part in (some(length), passage)])
+    grammars, meanings = recompressed(text, window, drop_unique)
+    windows = [tuple(text[at : at + window].tolist()) for at in grammars[0].places]
+    spelled, counts = {}, Counter(windows)
+    for place, spelling in zip(grammars[-1].places, sequences(grammars[-1].spellings()), strict=True):
+        assert sum(map(meanings.get, spelling), ()) == windows[place]
+        assert spelled.setdefault(windows[place], spelling) == spelling
+    assert {at for at, own in enumerate(windows) if counts[own] > 1} <= set(grammars[-1].places.tolist())
+
+
+def test_each_round_leaves_fewer_windows_and_shorter_spellings():
+    text = np.random.default_rng(0).integers(0, 60, 20_000, dtype=np.uint64)
+    grammars, _ = recompressed(np.append(text, text[:300]), 20, drop_unique=True)
+    left = [len(grammar.places) for grammar in grammars]
+    assert all(after < before for before, after in zip(left, left[1:])) and 2 * 281 <= left[-1] < left[0] / 10
+    assert grammars[-1].spellings().lengths.sum(axis=1).mean() < 13
