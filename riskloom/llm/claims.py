@@ -10,15 +10,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from riskloom.llm.batches import as_lists
+from riskloom.llm.batches import offsets_of
+from riskloom.llm.shuffles import step
+from riskloom.session import release
 
-_QUESTIONS = "chunk long, bucket long, keys array<binary>, least array<long>, counts array<tinyint>"
-_ANSWERS = "chunk long, bucket long, least array<long>, shared array<boolean>"
+# One row holds all that a chunk sends to a bucket. Its part of the memo, which tells the chunk where each of its claims
+# went, comes back with the answer.
+_QUESTIONS = "chunk long, bucket long, memo binary, keys binary, sizes binary, least binary, counts binary"
+_ANSWERS = "chunk long, bucket long, memo binary, least binary"
 
-# The claim that wins against no other.
-WEAKEST = np.iinfo(np.int64).max
+# The claim that wins against no other, and the ruling on a key that occurs only once.
+UNCLAIMED = np.iinfo(np.int64).max
 
 
 class Claims(NamedTuple):
@@ -31,55 +36,99 @@ class Claims(NamedTuple):
 
 
 class Rulings(NamedTuple):
-    """For each claim: the ``least`` one on its key, whether the key occurs twice, and the key's code in the chunk."""
+    """For each claim: the ``least`` one on its key, and a code that tells the chunk's different keys apart."""
 
     least: np.ndarray
-    shared: np.ndarray
     codes: np.ndarray
 
+    @property
+    def shared(self) -> np.ndarray:
+        """Marks the claims whose key occurs more than once in the corpus."""
+        return self.least != UNCLAIMED
 
-# A chunk's claims, and the function that makes its next row from their rulings.
-Petition = tuple[Claims, Callable[[Rulings], pa.RecordBatch]]
-# It is called twice for each chunk, and must give the same claims both times.
-Claimant = Callable[[pa.StructScalar], Petition]
 
+def settle_claims(
+    chunks: DataFrame,
+    claim: Callable[[pa.StructScalar], Claims],
+    conclude: Callable[[pa.StructScalar, Rulings], pa.RecordBatch],
+    schema: str,
+    buckets: int,
+    only_for_claims: tuple[str, ...] = (),
+) -> DataFrame:
+    """Store what each of the stored ``chunks``, numbered by ``chunk``, concludes from the rulings on its claims.
 
-def settle_claims(chunks: DataFrame, claimant: Claimant, buckets: int) -> DataFrame:
-    """Rewrite each of the stored ``chunks``, which ``chunk`` numbers, by the corpus-wide rulings on its claims."""
+    The columns that are ``only_for_claims`` are not shuffled to meet the rulings.
+    """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_struct_array()):
-            claims, _ = claimant(row)
-            keys, codes, least, counts = _combined(claims.keys, claims.numbers, claims.counts)
-            order, used, sizes = _routes(claims.hashes, codes, len(keys), buckets)
-            yield pa.record_batch(
-                {
-                    "chunk": pa.repeat(row["chunk"], len(used)),
-                    "bucket": used,
-                    "keys": as_lists(keys.take(order).cast(pa.binary()), sizes),
-                    "least": as_lists(least[order], sizes),
-                    "counts": as_lists(counts[order], sizes),
-                }
-            )
-
-    def rewrite(own: pa.Table, answers: pa.Table) -> pa.Table:
-        claims, next_row = claimant(own.to_struct_array()[0])
-        keys, codes, least, _ = _combined(claims.keys, claims.numbers, claims.counts)
-        order, answers = _routes(claims.hashes, codes, len(keys), buckets)[0], answers.sort_by("bucket")
-        shared = np.empty(len(keys), bool)
-        least[order], shared[order] = _values(answers["least"]), _values(answers["shared"])
-        return pa.Table.from_batches([next_row(Rulings(least[codes], shared[codes], codes))])
-
-    answers = chunks.mapInArrow(ask, _QUESTIONS).groupBy("bucket").applyInArrow(_answer, _ANSWERS)
-    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(rewrite, chunks.schema)
+            if len((claims := claim(row)).keys):
+                yield _questions(row["chunk"], claims, buckets)
+
+    def hear(own: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("bucket")
+        codes = unpack(_joined(answers["memo"], np.uint8)).view(np.int64)
+        rulings = Rulings(_joined(answers["least"], np.int64)[codes], codes)
+        return pa.Table.from_batches([conclude(own.to_struct_array()[0], rulings)])
+
+    answers = step(chunks.mapInArrow(ask, _QUESTIONS).groupBy("bucket").applyInArrow(_answer, _ANSWERS))
+    heard = chunks.drop(*only_for_claims).groupBy("chunk").cogroup(answers.groupBy("chunk"))
+    conclusions = step(heard.applyInArrow(hear, schema))
+    release(answers)
+    return conclusions
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Numbers from 0 up, compressed byte plane by byte plane without their leading zeros. None take no bytes."""
+    if not numbers.size:
+        return b""
+    width = max((int(numbers.max()).bit_length() + 7) // 8, 1)
+    planes = numbers.astype("<u8", copy=False).ravel().view(np.uint8).reshape(-1, 8).T[:width].ravel()
+    return np.array([width, numbers.size], "<u8").tobytes() + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpack(packed: np.ndarray | pa.Buffer) -> np.ndarray:
+    """The numbers that ``pack`` was given, in one dimension."""
+    if not len(packed):
+        return np.zeros(0, np.uint64)
+    width, count = np.frombuffer(packed, "<u8", 2).tolist()
+    planes = np.frombuffer(pa.decompress(packed[16:], width * count, "zstd"), np.uint8).reshape(width, count)
+    numbers = np.zeros(count, "<u8")
+    for byte, plane in enumerate(planes):
+        numbers.view(np.uint8)[byte::8] = plane
+    return numbers
+
+
+def _questions(chunk: pa.Scalar, claims: Claims, buckets: int) -> pa.RecordBatch:
+    keys, codes, least, counts = _combined(claims.keys, claims.numbers, claims.counts)
+    bucket = np.empty(len(keys), np.min_scalar_type(buckets))
+    bucket[codes] = claims.hashes % buckets
+    order, places = np.argsort(bucket, kind="stable"), np.empty(len(keys), np.uint64)
+    places[order] = np.arange(len(keys))
+    used, sizes = np.unique(bucket, return_counts=True)
+
+    keys, bounds, memo = keys.take(order), offsets_of(sizes), np.frombuffer(pack(places[codes]), np.uint8)
+    lengths = pc.binary_length(keys).to_numpy().astype(np.int32)
+    return pa.record_batch(
+        {
+            "chunk": pa.repeat(chunk, len(used)),
+            "bucket": used.astype(np.int64),
+            "memo": _cut(memo, np.linspace(0, len(memo), len(bounds))),
+            "keys": _cut(np.frombuffer(keys.buffers()[2] or b"", np.uint8), offsets_of(lengths)[bounds]),
+            "sizes": _cut(lengths, bounds),
+            "least": _cut(least[order], bounds),
+            "counts": _cut(counts[order], bounds),
+        }
+    )
 
 
 def _answer(questions: pa.Table) -> pa.Table:
-    keys = questions["keys"].combine_chunks()
-    _, codes, least, counts = _combined(keys.flatten(), _values(questions["least"]), _values(questions["counts"]))
-    sizes = keys.value_lengths().to_numpy()
-    rulings = {"least": as_lists(least[codes], sizes), "shared": as_lists(pa.array(counts[codes] > 1), sizes)}
-    return pa.table({"chunk": questions["chunk"], "bucket": questions["bucket"], **rulings})
+    keys = _cut(_joined(questions["keys"], np.uint8), offsets_of(_joined(questions["sizes"], np.int32)))
+    claimed, occurrences = _joined(questions["least"], np.int64), _joined(questions["counts"], np.int8)
+    _, codes, least, counts = _combined(keys, claimed, occurrences)
+    bounds = offsets_of(pc.binary_length(questions["counts"]).to_numpy())
+    rulings = _cut(np.where(counts > 1, least, UNCLAIMED)[codes], bounds)
+    return questions.select(["chunk", "bucket", "memo"]).append_column("least", rulings)
 
 
 def _combined(
@@ -87,18 +136,16 @@ def _combined(
 ) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """The different keys, the code of each given one, and each different key's least number and count up to 2."""
     encoded = keys.dictionary_encode()
-    codes, least = encoded.indices.to_numpy(), np.full(len(encoded.dictionary), WEAKEST)
+    codes, least = encoded.indices.to_numpy(), np.full(len(encoded.dictionary), UNCLAIMED)
     np.minimum.at(least, codes, numbers)
     return encoded.dictionary, codes, least, np.bincount(codes, counts).clip(max=2).astype(np.int8)
 
 
-def _routes(hashes: np.ndarray, codes: np.ndarray, size: int, buckets: int) -> tuple[np.ndarray, ...]:
-    """The different keys' codes in the order of their buckets, the buckets in use, and how many keys each gets."""
-    bucket = np.empty(size, np.min_scalar_type(buckets))
-    bucket[codes] = hashes % buckets
-    used, sizes = np.unique(bucket.astype(np.int64), return_counts=True)
-    return np.argsort(bucket, kind="stable"), used, sizes
+def _cut(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of ``values`` as one binary value from each bound to the next."""
+    offsets = pa.array(bounds.astype(np.int64) * values.itemsize, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets.buffers()[1], pa.py_buffer(values)])
 
 
-def _values(lists: pa.ChunkedArray) -> np.ndarray:
-    return lists.combine_chunks().flatten().to_numpy(zero_copy_only=False)
+def _joined(parts: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(parts.to_numpy()), kind)

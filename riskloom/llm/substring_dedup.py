@@ -12,34 +12,35 @@ No hash decides anything: a name stands for exactly one sequence of words, and s
 
 import math
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import as_lists, id_and_text, map_rows, offsets_of, ranges, sum_groups
-from riskloom.llm.claims import WEAKEST, Claimant, Claims, Petition, Rulings, settle_claims
+from riskloom.llm.batches import as_bytes, as_lists, id_and_text, map_rows, offsets_of, ranges, sum_groups
+from riskloom.llm.claims import UNCLAIMED, Claims, Rulings, pack, settle_claims, unpack
 from riskloom.llm.recompression import Grammar, covered, useful_rounds
 from riskloom.llm.shuffles import step
-from riskloom.llm.words import Words, changes, split_words
+from riskloom.llm.words import changes, split_words
 from riskloom.session import release
 
 _SPANS = "array<struct<start: long, length: long>>"
 # The variant, a digest of the text, tells apart different texts under one id.
 _CHUNKS = """
     chunk long, text_bytes long, n_words long, n_windows long, doc_ids array<long>, variants array<binary>,
-    counts array<long>, words array<binary>, places binary, repeated binary, depth long, width long, names binary
+    counts array<long>, words binary, places binary, depth long, names binary
 """
 _REPEATS = f"owner long, digest binary, removed {_SPANS}"
 _RESULT = f"doc_id long, n_words long, n_removed long, removed {_SPANS}, text string"
 
 # The dictionary has a bucket for so much text.
-_BUCKET_BYTES = 4 << 20
+_BUCKET_BYTES = 8 << 20
 # Spellings are compared in shares about as large as the corpus, which bounds the disk in use, but no smaller than this.
 _LEAST_SHARE_BYTES = 64 << 20
 
@@ -64,34 +65,27 @@ class Naming(NamedTuple):
 
 @dataclass(frozen=True)
 class Chunk:
-    """Some texts, with their undecided windows in ``grammar`` and marks where ``repeated`` ones start."""
+    """Some texts with the ``counts`` of their words, and in ``grammar`` their windows that may still have a copy."""
 
     number: int
     doc_ids: pa.Array
     variants: pa.Array
     counts: np.ndarray
     grammar: Grammar
-    repeated: np.ndarray
 
     @classmethod
     def from_row(cls, row: pa.StructScalar, window: int) -> Self:
         """The chunk that ``to_row`` stored."""
-        n_words, depth, width = (row[field].as_py() for field in ("n_words", "depth", "width"))
-        starts, repeated = (
-            np.unpackbits(np.frombuffer(row[field].as_buffer(), np.uint8), count=n_words).view(bool)
-            for field in ("places", "repeated")
-        )
-        planes = np.frombuffer(pa.decompress(row["names"].as_buffer(), 8 * depth * width, "zstd"), np.uint8)
-        names = np.stack(np.split(planes, 8), axis=1).view("<u8").reshape(depth, width)
+        places = np.flatnonzero(np.unpackbits(np.frombuffer(row["places"].as_buffer(), np.uint8)).view(bool))
+        names = unpack(row["names"].as_buffer()).reshape(row["depth"].as_py(), -1)
         texts = row["doc_ids"].values, row["variants"].values, row["counts"].values.to_numpy()
-        return cls(row["chunk"].as_py(), *texts, Grammar(window, np.flatnonzero(starts), names), repeated)
+        return cls(row["chunk"].as_py(), *texts, Grammar(window, places, names))
 
-    def to_row(self, words: pa.Array = pa.array([], pa.binary()), text_bytes: int = 0) -> pa.RecordBatch:
-        """One row. Names are stored byte plane by byte plane, so that their many leading zeros take no space."""
-        names, starts = self.grammar.names, np.zeros_like(self.repeated)
+    def to_row(self, words: bytes = b"", text_bytes: int = 0) -> pa.RecordBatch:
+        """One row. Until the words have names, it lists the different ``words`` with spaces between."""
+        starts = np.zeros(self.counts.sum(), bool)
         starts[self.grammar.places] = True
-        planes = names.astype("<u8", copy=False).ravel().view(np.uint8).reshape(-1, 8).T.ravel()
-        lists = {"doc_ids": self.doc_ids, "variants": self.variants, "counts": self.counts, "words": words}
+        lists = {"doc_ids": self.doc_ids, "variants": self.variants, "counts": self.counts}
         return pa.record_batch(
             {
                 "chunk": [self.number],
@@ -99,14 +93,17 @@ class Chunk:
                 "n_words": [len(starts)],
                 "n_windows": [len(self.grammar.places)],
                 **{field: as_lists(values, [len(values)]) for field, values in lists.items()},
+                "words": [words],
                 "places": [np.packbits(starts).tobytes()],
-                "repeated": [np.packbits(self.repeated).tobytes()],
-                "depth": [names.shape[0]],
-                "width": [names.shape[1]],
-                "names": [pa.compress(planes, "zstd", asbytes=True)],
+                "depth": [len(self.grammar.names)],
+                "names": [pack(self.grammar.names)],
             }
         )
 
+    def owners(self, places: np.ndarray) -> np.ndarray:
+        """The number of the text in which each of some words lies."""
+        return np.searchsorted(offsets_of(self.counts), places, "right") - 1
+
 
 def remove_repeated_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, window: int = 50, rounds: int | None = None
@@ -130,27 +127,22 @@ def remove_repeated_passages(
     chunks, count, most_words, text_bytes = _numbered_closely(stored)
     naming = Naming(window, useful_rounds(window) if rounds is None else rounds, count, most_words + 1)
     buckets = max(text_bytes // _BUCKET_BYTES, docs.sparkSession.sparkContext.defaultParallelism)
+    settle = partial(settle_claims, buckets=buckets, only_for_claims=("words",))
 
-    def advance(claimant: Claimant) -> None:
-        nonlocal stored, chunks
-        chunks = step(settle_claims(chunks, claimant, buckets))
+    for claim, rename in [(_claim_words, _rename_words), *[(_claim_blocks, _rename_blocks)] * naming.rounds]:
+        chunks = settle(chunks, partial(claim, naming), partial(rename, naming), _CHUNKS)
         release(stored)
         stored = chunks
 
-    advance(partial(_name_words, naming))
-    for _ in range(naming.rounds):
-        advance(partial(_name_blocks, naming))
-    spelled_bytes = (chunks.agg(F.sum("n_windows")).first()[0] or 0) * (window // 2 + 2) * naming.name_bytes
+    spelled_bytes = (chunks.agg(F.sum("n_windows")).first()[0] or 1) * (window // 2 + 2) * naming.name_bytes
     shares = math.ceil(spelled_bytes / max(text_bytes, _LEAST_SHARE_BYTES))
-    for share in range(shares):
-        advance(partial(_compare_spellings, naming, share, shares))
-
-    spans = chunks.mapInArrow(
-        lambda batches: (_repeats(Chunk.from_row(row, window)) for rows in batches for row in rows.to_struct_array()),
-        _REPEATS,
-    )
-    repeats = step(spans.distinct())
+    found = [
+        settle(chunks, *(partial(task, naming, share, shares) for task in (_claim_spellings, _repeats)), _REPEATS)
+        for share in range(shares)
+    ]
     release(stored)
+    spans = F.flatten(F.collect_set("removed")).alias("removed")
+    repeats = step(reduce(lambda some, more: some.union(more), found).groupBy("owner", "digest").agg(spans))
     own = F.col("doc_id").eqNullSafe(F.col("owner")) & (F.col("variant") == F.col("digest"))
     return map_rows(texts.join(repeats, own, "left").select("doc_id", "text", "removed"), _remove, _RESULT)
 
@@ -169,65 +161,59 @@ def _as_chunk(window: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     places = ranges(words.starts(), np.maximum(words.counts - window + 1, 0))
     codes = words.codes[np.repeat(words.counts >= window, words.counts)]
     grammar = Grammar(window, places, codes[None].astype(np.uint64))
-    chunk = Chunk(0, batch["doc_id"], batch["variant"], words.counts, grammar, np.zeros(len(words.codes), bool))
-    return chunk.to_row(words.distinct.cast(pa.binary()), pc.sum(pc.binary_length(batch["text"])).as_py())
-
+    chunk = Chunk(0, batch["doc_id"], batch["variant"], words.counts, grammar)
+    return chunk.to_row(b" ".join(as_bytes(words.distinct)), pc.sum(pc.binary_length(batch["text"])).as_py())
 
-def _name_words(naming: Naming, row: pa.StructScalar) -> Petition:
-    chunk = Chunk.from_row(row, naming.window)
-    words = Words(row["words"].values, chunk.grammar.names[0].astype(np.int64), chunk.counts)
-
-    def renamed(rulings: Rulings) -> pa.RecordBatch:
-        names, shared = rulings.least[words.codes].view(np.uint64), rulings.shared[words.codes]
-        return replace(chunk, grammar=chunk.grammar.with_words(names, shared)).to_row()
 
-    counts = np.bincount(words.codes, minlength=len(words.distinct))
-    proposals = naming.proposals(chunk.number, 0, len(counts))
-    return Claims(words.distinct, words.distinct_names(), proposals, counts), renamed
+def _claim_words(naming: Naming, row: pa.StructScalar) -> Claims:
+    words = row["words"].as_py().split(b" ")
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    counts = np.bincount(unpack(row["names"].as_buffer()).view(np.int64), minlength=len(words))
+    return Claims(pa.array(words, pa.binary()), hashes, naming.proposals(row["chunk"].as_py(), 0, len(words)), counts)
 
 
-def _name_blocks(naming: Naming, row: pa.StructScalar) -> Petition:
+def _rename_words(naming: Naming, row: pa.StructScalar, rulings: Rulings) -> pa.RecordBatch:
     chunk = Chunk.from_row(row, naming.window)
+    codes = chunk.grammar.names[0].view(np.int64)
+    named = chunk.grammar.with_words(rulings.least[codes].view(np.uint64), rulings.shared[codes])
+    return replace(chunk, grammar=named).to_row()
 
-    def merged(rulings: Rulings) -> pa.RecordBatch:
-        return replace(chunk, grammar=chunk.grammar.with_blocks(rulings.least.view(np.uint64), rulings.shared)).to_row()
 
+def _claim_blocks(naming: Naming, row: pa.StructScalar) -> Claims:
+    chunk = Chunk.from_row(row, naming.window)
     keys, hashes = chunk.grammar.new_blocks().as_keys(naming.name_bytes)
-    return Claims(keys, hashes, naming.proposals(chunk.number, len(chunk.grammar.names), len(keys))), merged
+    return Claims(keys, hashes, naming.proposals(chunk.number, len(chunk.grammar.names), len(keys)))
 
 
-def _compare_spellings(naming: Naming, share: int, shares: int, row: pa.StructScalar) -> Petition:
+def _rename_blocks(naming: Naming, row: pa.StructScalar, rulings: Rulings) -> pa.RecordBatch:
     chunk = Chunk.from_row(row, naming.window)
-    in_share = chunk.grammar.shares(shares) == share
-    chosen = chunk.grammar.only(in_share)
-    owners = np.repeat(np.arange(len(chunk.counts)), chunk.counts)[chosen.places]
-    ids = chunk.doc_ids.fill_null(WEAKEST).to_numpy()[owners]
+    return replace(chunk, grammar=chunk.grammar.with_blocks(rulings.least.view(np.uint64), rulings.shared)).to_row()
 
-    def decided(rulings: Rulings) -> pa.RecordBatch:
-        in_earlier_text = chunk.doc_ids.is_valid().to_numpy(zero_copy_only=False)[owners] & (rulings.least < ids)
-        repeated = chunk.repeated.copy()
-        repeated[chosen.places] = in_earlier_text | pd.Index(owners * len(owners) + rulings.codes).duplicated()
-        return replace(chunk, grammar=chunk.grammar.only(~in_share), repeated=repeated).to_row()
 
-    return Claims(*chosen.spellings().as_keys(naming.name_bytes), ids), decided
+def _claim_spellings(naming: Naming, share: int, shares: int, row: pa.StructScalar) -> Claims:
+    chunk = Chunk.from_row(row, naming.window)
+    chosen = chunk.grammar.only(chunk.grammar.shares(shares) == share)
+    ids = chunk.doc_ids.fill_null(UNCLAIMED).to_numpy()[chunk.owners(chosen.places)]
+    return Claims(*chosen.spellings().as_keys(naming.name_bytes), ids)
+
 
+def _repeats(naming: Naming, share: int, shares: int, row: pa.StructScalar, rulings: Rulings) -> pa.RecordBatch:
+    """The texts with repeated windows in a share, each with the spans of words that those cover."""
+    chunk = Chunk.from_row(row, naming.window)
+    places = chunk.grammar.places[chunk.grammar.shares(shares) == share]
+    owners = chunk.owners(places)
+    under_smaller_id = pc.less(rulings.least, chunk.doc_ids.take(owners)).fill_null(False)
+    in_own_text = pd.Index(owners * len(owners) + rulings.codes).duplicated()
+    repeated = places[under_smaller_id.to_numpy(zero_copy_only=False) | in_own_text]
 
-def _repeats(chunk: Chunk) -> pa.RecordBatch:
-    """The texts that have repeated windows, each with the spans of words that those cover."""
-    places, owners = np.flatnonzero(chunk.repeated), np.repeat(np.arange(len(chunk.counts)), chunk.counts)
-    removed = covered(places, places + chunk.grammar.window, len(owners))
-    first = np.flatnonzero(changes(removed) | changes(owners))
-    first, lengths = first[removed[first]], np.diff(first, append=len(removed))[removed[first]]
-    spans = pa.StructArray.from_arrays([first - offsets_of(chunk.counts)[owners[first]], lengths], ["start", "length"])
-    sizes = np.bincount(owners[first], minlength=len(chunk.counts))
-    texts = pa.record_batch({"owner": chunk.doc_ids, "digest": chunk.variants, "removed": as_lists(spans, sizes)})
-    return texts.filter(sizes > 0)
+    spans = _spans(covered(repeated, repeated + naming.window, chunk.counts.sum()), chunk.counts)
+    texts = pa.record_batch({"owner": chunk.doc_ids, "digest": chunk.variants, "removed": spans})
+    return texts.filter(pc.greater(spans.value_lengths(), 0))
 
 
 def _remove(batch: pa.RecordBatch) -> dict:
     words, spans = split_words(batch["text"]), batch["removed"].flatten()
-    sizes = batch["removed"].value_lengths().fill_null(0).to_numpy()
-    first = np.repeat(words.starts(), sizes) + spans.field("start").to_numpy()
+    first = np.repeat(words.starts(), batch["removed"].value_lengths().fill_null(0)) + spans.field("start").to_numpy()
     removed = covered(first, first + spans.field("length").to_numpy(), len(words.codes))
 
     n_removed = sum_groups(removed.astype(np.int64), words.counts)
@@ -236,6 +222,17 @@ def _remove(batch: pa.RecordBatch) -> dict:
         "doc_id": batch["doc_id"],
         "n_words": words.counts,
         "n_removed": n_removed,
-        "removed": as_lists(spans, sizes),
+        "removed": _spans(removed, words.counts),
         "text": pc.binary_join(kept, " "),
     }
+
+
+def _spans(marked: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    """The runs of marked words in each of some texts with so many words."""
+    begins, starts = changes(marked), offsets_of(counts)
+    begins[starts[:-1][counts > 0]] = True
+    first = np.flatnonzero(begins)
+    first, lengths = first[marked[first]], np.diff(first, append=len(marked))[marked[first]]
+    owners = np.searchsorted(starts, first, "right") - 1
+    spans = pa.StructArray.from_arrays([first - starts[owners], lengths], ["start", "length"])
+    return as_lists(spans, np.bincount(owners, minlength=len(counts)))
