@@ -4,10 +4,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import id_and_text
+from riskloom.operators.scopes import among
 from riskloom.session import stage
 
 
@@ -24,7 +25,8 @@ def labelled_sample(
 ) -> DataFrame:
     """Whole labelled texts as ``draw, text, label``, taken in the order of ``draw``, a hash, up to the bound.
 
-    Labels other than 0 and 1 and null ids are left out. An id counts once, with its greatest label and text.
+    Labels other than 0 and 1 and null ids are left out. An id counts once, with its greatest label and text. A text
+    for which no room is left is passed over, and smaller ones after it are still taken.
     """
     known = labels.select(F.col(id_col).cast("long").alias("doc_id"), F.col(label_col).try_cast("int").alias("label"))
     known = known.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
@@ -32,10 +34,13 @@ def labelled_sample(
     sample = id_and_text(docs, id_col, text_col).join(F.broadcast(drawn.orderBy("draw").limit(bound.rows)), "doc_id")
     sample = stage(sample.groupBy("draw", "label").agg(F.max("text").alias("text")))
 
-    sizes = sample.select("draw", F.octet_length("text").alias("size"))
-    running = sizes.withColumn("total", F.sum("size").over(Window.orderBy("draw")))
-    last = running.where(F.col("total") <= bound.text_bytes).agg(F.max("draw")).first()[0]
-    return sample.where(F.col("draw") <= F.lit(last))
+    room, too_long = bound.text_bytes, []
+    for draw, size in sorted(sample.select("draw", F.octet_length("text")).collect()):
+        if size <= room:
+            room -= size
+        else:
+            too_long.append(draw)
+    return sample.where(~among("draw", too_long, "bigint"))
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
