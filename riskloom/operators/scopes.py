@@ -57,22 +57,25 @@ def touched_by(
 ) -> Scope:
     """The scope of rows that share ``keys`` with a cached or staged batch. Applying it never shuffles.
 
-    A small batch with a key of one column has those very keys pushed into the scan, where Parquet's Bloom filters and
-    ranges skip the rest. Otherwise the batch's range in the ``span`` column is pushed, and if that is a date or time
-    its quarters choose the partitions. Its keys are counted and, if they are few enough, broadcast as a second filter;
-    a larger batch is narrowed by its span alone.
+    A batch with few different keys of one column, however often they repeat, has those very keys pushed into the scan,
+    where Parquet's Bloom filters and ranges skip the rest. Otherwise the batch's range in the ``span`` column is
+    pushed, and if that is a date or time its quarters choose the partitions. Its keys are counted and, if they are few
+    enough, broadcast as a second filter; a larger batch is narrowed by its span alone.
     """
     types = dict(batch.dtypes)
     dated_by = span if types.get(span) in ("date", "timestamp_ntz") else None
-    if len(keys) == 1 and not dated_by:
-        if (is_wanted := pushed_keys(batch, keys[0], min(max_keys, MAX_PUSHED_KEYS))) is not None:
-            return Scope(lambda rows: rows.where(is_wanted))
+    pushable = min(max_keys, MAX_PUSHED_KEYS) if len(keys) == 1 and not dated_by else 0
+    if pushable and (pushed := _pushed_scope(batch, keys[0], pushable)):
+        return pushed
 
     # Equal values of different types hash differently, so both sides are hashed in the batch's types.
     key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
     bounds = [end(span).cast("string") for end in (F.min, F.max)] if span else []
     touched = F.collect_set(quarter_of(dated_by)) if dated_by else F.array()
     key_count, quarters, *ends = batch.agg(F.approx_count_distinct(key_hash), touched, *bounds).first()
+    # The count is an estimate. It only says whether removing the repeats, which takes a shuffle, is worth trying.
+    if key_count < 2 * pushable and (pushed := _pushed_scope(batch.select(*keys).distinct(), keys[0], pushable)):
+        return pushed
 
     def narrow(rows: DataFrame) -> DataFrame:
         if span:
@@ -83,3 +86,8 @@ def touched_by(
         return rows.join(wanted, key_hash == F.col("_wanted"), "left_semi")
 
     return Scope(narrow, dated_by, quarters)
+
+
+def _pushed_scope(batch: DataFrame, key: str, at_most: int) -> Scope | None:
+    is_wanted = pushed_keys(batch, key, at_most)
+    return None if is_wanted is None else Scope(lambda rows: rows.where(is_wanted))

@@ -47,6 +47,13 @@ def test_a_batch_of_urls_reads_little_more_than_the_row_groups_that_hold_them(sp
     assert tuples(found, "id") == sorted((n,) for n in numbers) and 500 * known <= rows_read <= 500 * (known + 4)
 
 
+def test_a_large_batch_that_repeats_few_urls_reads_as_little_as_a_small_one(spark, stored):
+    table, urls = stored.table(NEWS), F.array(*map(F.lit, (url(17), url(17), url(55_555), "unknown", None)))
+    batch = spark.range(30_000).select(F.get(urls, (F.col("id") % 5).cast("int")).alias("url"))
+    found, rows_read = run_measured(table.read(touched_by(batch, ["url"])), table.path)
+    assert tuples(found, "id") == [(17,), (55_555,)] and rows_read == 1000
+
+
 def test_ingestion_probes_the_stored_urls_instead_of_scanning_them(spark, stored, monkeypatch):
     absent, reads = Table.absent, []
 
