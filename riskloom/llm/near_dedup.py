@@ -24,6 +24,8 @@ from riskloom.llm.words import pair_names, scramble
 
 # The digits below a region's prefix are cut to this many bits and packed into one sortable number.
 _DIGIT_BITS = 12
+# Each round of late confirmations takes the sample of pairs to so many times its size.
+_ROUND_GROWTH = 4
 
 
 @dataclass(frozen=True)
@@ -101,8 +103,7 @@ def near_duplicates(
     groups = connected_components(confirm(_candidates(entries, size, forest), texts, similarity).union(copies))
 
     unsettled = texts.join(_in_divided_regions(entries, size, groups), "doc_id")
-    late_links = confirm(possible_pairs(unsettled, similarity), texts, similarity)
-    mergers = connected_components(_to_root(_to_root(late_links, "one", groups), "other", groups))
+    mergers = merge_groups(groups, possible_pairs(unsettled, similarity), texts, similarity)
 
     result = signed.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     result = _to_root(_to_root(result, "component_id", groups), "component_id", mergers)
@@ -118,6 +119,31 @@ def drop_near_duplicates(
     return docs.join(losers.select(F.col("doc_id").alias(id_col)), id_col, "left_anti").select(docs["*"])
 
 
+def merge_groups(groups: DataFrame, pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The components into which those ``pairs`` whose ``texts`` are alike merge the roots of ``groups``.
+
+    The pairs take their turns in growing random samples, the first as large as the texts. One whose groups have merged
+    by then needs no comparison, so a round finds only a few links for each text however many there are in all (the
+    sampling lemma of Karger, Klein and Tarjan, 1995).
+    """
+    pairs, mergers = step(pairs), groups.limit(0)
+    total, start, end = pairs.count(), 0, max(texts.count(), 1)
+    turn = F.pmod(F.xxhash64("one", "other"), F.lit(total))
+    while start < total:
+        due = pairs.where(turn.between(start, end - 1))
+        links = confirm(_still_apart(due, groups, mergers) if start else due, texts, similarity)
+        links = _to_root(_to_root(links, "one", groups), "other", groups)
+        mergers = connected_components(links.union(mergers))
+        start, end = end, end * _ROUND_GROWTH
+    return mergers
+
+
+def _still_apart(pairs: DataFrame, groups: DataFrame, mergers: DataFrame) -> DataFrame:
+    for end, root in (("one", "one_root"), ("other", "other_root")):
+        pairs = _to_root(_to_root(pairs.withColumn(root, F.col(end)), root, groups), root, mergers)
+    return pairs.where("one_root != other_root").select("one", "other")
+
+
 def _sign(rows: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
     def sign(batch: pa.RecordBatch) -> dict:
         shingles, sizes = similarity.named_sets(batch["text"])

@@ -1,6 +1,8 @@
 """Sets of word shingles: their names, their exact comparison, and an exact search for similar sets."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -9,11 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import as_bytes, as_lists, map_rows, offsets_of, ranges
+from riskloom.llm.families import LEAST_WORDS, ONE_SET, as_other, family_pairs, parity_sketches, sketch_words
 from riskloom.llm.shuffles import per_key, step
 from riskloom.llm.words import distinct_per_text, sequence_names, split_words
 
-# Each shingle flips one of this many bits, so two sets differ in at least as many shingles as their bits do.
-_PARITY_BITS = 512
+# A shingle that is early in more components than this is crowded: a join on it would pair all of them.
+MOST_RIVALS = 32
+# So many texts keep their sets while pairs are confirmed, which is enough for the heads of hot groups to stay.
+_REMEMBERED_SETS = 64
 
 
 @dataclass(frozen=True)
@@ -43,7 +48,14 @@ class Similarity:
 
     def alike(self, one: bytes, other: bytes) -> bool:
         """Compare two texts on their full sets of real words, not on names."""
-        first, second = self._word_set(one), self._word_set(other)
+        return self._overlap_enough(self._word_set(one), self._word_set(other))
+
+    def each_alike(self, texts: Iterable[bytes], others: Iterable[bytes]) -> list[bool]:
+        """Compare texts pair by pair. One that keeps recurring, such as the head of a group, is split only once."""
+        word_set = lru_cache(_REMEMBERED_SETS)(self._word_set)
+        return list(map(self._overlap_enough, map(word_set, texts), map(word_set, others)))
+
+    def _overlap_enough(self, first: set, second: set) -> bool:
         common = len(first & second)
         return common > 0 and 100 * common >= self.percent * (len(first) + len(second) - common)
 
@@ -56,7 +68,7 @@ def confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     """Those pairs of ids, ``one`` and ``other``, whose ``texts`` are alike."""
 
     def keep_alike(batch: pa.RecordBatch) -> dict:
-        alike = pa.array(map(similarity.alike, as_bytes(batch["text"]), as_bytes(batch["other_text"])), pa.bool_())
+        alike = pa.array(similarity.each_alike(as_bytes(batch["text"]), as_bytes(batch["other_text"])), pa.bool_())
         return {"one": batch["one"].filter(alike), "other": batch["other"].filter(alike)}
 
     pairs = pairs.join(texts.select(F.col("doc_id").alias("one"), "text"), "one")
@@ -69,26 +81,23 @@ def possible_pairs(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     With all sets ordered rarest shingle first, two that are alike must share a shingle near the front of both
     (prefix and position filters; Xiao et al., 2008). Boilerplate comes last, so it pairs only texts that have little
-    else. Components are paired before their members, so that a large group of copies is never paired with itself, and
-    parity bits rule out its members for a text that is close to the group but outside it (Sandes et al., 2020).
+    else. Sets are joined on the shingles that few components have there, so each of them meets a bounded number of
+    components. Those with crowded shingles, as a template makes them, are screened in blocks by ``family_pairs``.
     """
-    percent = similarity.percent
-    fronts = step(_ordered_shingles(texts, similarity).where(100 * F.col("rest") >= percent * F.col("size")))
+    percent, sets = similarity.percent, step(_named_sets(texts, similarity))
     # The smaller set of a pair must give a larger share of itself, so its front is shorter.
-    smaller = fronts.where((100 + percent) * F.col("rest") >= 2 * percent * F.col("size"))
-    smaller = smaller.toDF(*(name if name == "shingle" else f"other_{name}" for name in smaller.columns))
-
-    def within_reach(other_size: str, other_rest: str) -> Column:
-        enough = (100 + percent) * F.least("rest", other_rest) >= percent * (F.col("size") + F.col(other_size))
-        return enough & (F.col(other_size) <= F.col("size"))
+    early = (100 + percent) * F.col("rest") >= 2 * percent * F.col("size")
+    fronts = step(_ordered_shingles(sets).where(100 * F.col("rest") >= percent * F.col("size")))
+    smaller = as_other(fronts.where(early), "shingle")
 
     best_case = F.min("other_size").alias("least_size"), F.max("other_rest").alias("most_rest")
-    rivals = per_key(smaller, ["shingle", "other_component"], *best_case)
-    probes = fronts.join(rivals, "shingle").where(F.col("component") != F.col("other_component"))
-    pairs = probes.where(within_reach("least_size", "most_rest")).join(smaller, ["shingle", "other_component"])
-    flipped = (F.col("parity")[word].bitwiseXOR(F.col("other_parity")[word]) for word in range(_PARITY_BITS // 64))
-    close = (100 + percent) * sum(map(F.bit_count, flipped)) <= (100 - percent) * (F.col("size") + F.col("other_size"))
-    return unordered_pairs(pairs.where(within_reach("other_size", "other_rest") & close), "doc_id", "other_doc_id")
+    rivals = step(smaller.groupBy("shingle", "other_component").agg(*best_case))
+    crowded = step(rivals.groupBy("shingle").count().where(F.col("count") > MOST_RIVALS))
+    pairs = _joined_pairs(fronts, rivals.join(crowded, "shingle", "left_anti"), smaller, percent)
+    if not crowded.isEmpty():
+        mentions = fronts.join(crowded, "shingle", "left_semi").withColumn("early", early)
+        pairs = pairs.union(family_pairs(mentions, sets, percent))
+    return unordered_pairs(pairs, "doc_id", "other_doc_id")
 
 
 def unordered_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
@@ -97,27 +106,46 @@ def unordered_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
     return rows.select(F.greatest(one, other).alias("one"), F.least(one, other).alias("other")).distinct()
 
 
-def _ordered_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The shingles that occur in several sets, each with the ``rest`` of its set from there on, itself included."""
+def _joined_pairs(fronts: DataFrame, rivals: DataFrame, smaller: DataFrame, percent: int) -> DataFrame:
+    """The sets that meet on a shingle of ``rivals`` and can be alike.
+
+    Components are paired before their members, so that a large group of copies is never paired with itself, and parity
+    bits rule out its members for a text that is close to the group but outside it.
+    """
+
+    def within_reach(other_size: str, other_rest: str) -> Column:
+        enough = (100 + percent) * F.least("rest", other_rest) >= percent * (F.col("size") + F.col(other_size))
+        return enough & (F.col(other_size) <= F.col("size"))
+
+    probes = fronts.join(rivals, "shingle").where(F.col("component") != F.col("other_component"))
+    pairs = probes.where(within_reach("least_size", "most_rest")).join(smaller, ["shingle", "other_component"])
+    flipped = (F.col("parity")[word].bitwiseXOR(F.col("other_parity")[word]) for word in range(LEAST_WORDS))
+    close = (100 + percent) * sum(map(F.bit_count, flipped)) <= (100 - percent) * (F.col("size") + F.col("other_size"))
+    return pairs.where(within_reach("other_size", "other_rest") & close).select("doc_id", "other_doc_id")
+
+
+def _named_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text's ``shingles`` with two sketches: a short ``parity``, and a ``sketch`` that grows with the set."""
 
     def name_sets(batch: pa.RecordBatch) -> dict:
         names, sizes = similarity.named_sets(batch["text"])
-        bits = np.zeros((len(sizes), _PARITY_BITS), np.uint8)
-        np.bitwise_xor.at(bits, (np.repeat(np.arange(len(sizes)), sizes), names.view(np.int64) % _PARITY_BITS), 1)
         return {
             "doc_id": batch["doc_id"],
             "component": batch["component"],
             "size": sizes,
-            "parity": as_lists(np.packbits(bits).view(np.int64), np.full(len(sizes), _PARITY_BITS // 64)),
+            "parity": parity_sketches(names, sizes, np.full(len(sizes), LEAST_WORDS)),
+            "sketch": parity_sketches(names, sizes, sketch_words(sizes)),
             "shingles": as_lists(names.view(np.int64), sizes),
         }
 
-    layout = "doc_id long, component long, size long, parity array<long>, shingles array<long>"
-    # The hash tells apart different texts under one id.
-    sets = step(map_rows(texts, name_sets, layout).withColumn("variant", F.xxhash64("shingles")))
-    one_set = ["doc_id", "variant"]
-    rows = sets.select(*one_set, F.explode("shingles").alias("shingle"))
+    layout = "doc_id long, component long, size long, parity array<long>, sketch array<long>, shingles array<long>"
+    return map_rows(texts, name_sets, layout).withColumn("variant", F.xxhash64("shingles"))
+
+
+def _ordered_shingles(sets: DataFrame) -> DataFrame:
+    """The shingles that occur in several sets, each with the ``rest`` of its set from there on, itself included."""
+    rows = sets.select(*ONE_SET, F.explode("shingles").alias("shingle"))
     shared = per_key(rows, ["shingle"], F.count("*").alias("count")).where(F.col("count") > 1)
-    rest = F.row_number().over(Window.partitionBy(*one_set).orderBy(F.desc("count"), "shingle")).cast("long")
-    ordered = rows.join(shared, "shingle").select(*one_set, "shingle", rest.alias("rest"))
-    return ordered.join(sets.drop("shingles"), one_set).drop("variant")
+    rest = F.row_number().over(Window.partitionBy(*ONE_SET).orderBy(F.desc("count"), "shingle")).cast("long")
+    ordered = rows.join(shared, "shingle").select(*ONE_SET, "shingle", rest.alias("rest"))
+    return ordered.join(sets.drop("shingles", "sketch"), ONE_SET)

@@ -31,6 +31,19 @@ def edited(draw: random.Random, original: list[str], edits: int) -> list[str]:
     return copy
 
 
+def templated(draw: random.Random, count: int, length: int, slots: int, slot_words: int = 1) -> list[str]:
+    """Texts of one template with evenly spaced slots, each of which holds one of two fillings."""
+    template, variant, spacing = words(draw, length, 10**9), words(draw, length, 10**9), length // slots
+
+    def filled() -> str:
+        text = list(template)
+        for start in range(0, slots * spacing, spacing):
+            text[start : start + slot_words] = draw.choice([template, variant])[start : start + slot_words]
+        return " ".join(text)
+
+    return [filled() for _ in range(count)]
+
+
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Rows of id and text in a few partitions, with extra columns whose names clash with working columns."""
     return frame(spark, LAYOUT, rows).repartition(3).withColumns(dict.fromkeys(CLASHING, F.lit("extra")))

@@ -8,11 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from riskloom.llm import families
 from riskloom.llm.components import connected_components
-from riskloom.llm.near_dedup import Forest, near_duplicates
-from riskloom.llm.shingles import Similarity, possible_pairs
+from riskloom.llm.near_dedup import Forest, merge_groups, near_duplicates
+from riskloom.llm.shingles import Similarity, confirm, possible_pairs
 from tests.helpers import frame, tuples
-from tests.llm.corpus import BLANK_TEXTS, documents, edited, prose, words
+from tests.llm.corpus import BLANK_TEXTS, LAYOUT, documents, edited, prose, templated, words
+
+GROUPED = "doc_id long, component long, text string"
 
 
 def shingles(text, width):
@@ -82,11 +85,75 @@ def test_the_exact_search_loses_no_link_and_pairs_neither_boilerplate_nor_a_grou
     boilerplate, hot = prose(draw, 80), words(draw, 100)
     rows = [(key, key, f"{prose(draw, key // 2)} {boilerplate}") for key in range(2, 160)]
     rows += [(key, 1000, " ".join(edited(draw, hot, 1))) for key in range(1000, 1100)]
-    pairs = tuples(possible_pairs(frame(spark, "doc_id long, component long, text string", rows), Similarity(2)))
+    pairs = tuples(possible_pairs(frame(spark, GROUPED, rows), Similarity(2)))
     links = {(b, a) for a, b in all_links([(key, text) for key, _, text in rows if key < 1000], 2)}
     assert links <= set(pairs) and len(pairs) < 1.2 * len(links)
 
 
+@pytest.fixture
+def tiles_met(monkeypatch):
+    """Makes blocks small, and records the blocks and the tiles of each search."""
+    met, tiles = [], families._tiles
+
+    def recorded(blocks, percent):
+        met.append(({block.block: block for block in blocks.collect()}, tuples(tiles(blocks, percent))))
+        return tiles(blocks, percent)
+
+    monkeypatch.setattr(families, "BLOCK_WORDS", 512)
+    monkeypatch.setattr(families, "_tiles", recorded)
+    return met
+
+
+def test_templated_families_meet_once_and_lose_no_link_at_any_length(spark, tiles_met):
+    draw = random.Random(6)
+    # The sets of the first family lie on both sides of a change in the width of their sketches.
+    texts = [" ".join(text.split()[: draw.randrange(124, 134)]) for text in templated(draw, 250, 133, 22)]
+    texts += templated(draw, 150, 1200, 20, slot_words=18)
+    rows = [*enumerate(texts), (0, texts[1])]
+    pairs = tuples(possible_pairs(frame(spark, GROUPED, [(key, key, text) for key, text in rows]), Similarity(2)))
+    links = {(max(link), min(link)) for link in all_links(rows, 2) if link[0] != link[1]}
+    assert min(links)[0] < 250 < max(links)[1] and links <= set(pairs) and len(pairs) < 3 * len(links)
+
+    ((blocks, tiles),) = tiles_met
+    assert len({block.place for block in blocks.values()}) == 2 and len(set(map(frozenset, tiles))) == len(tiles)
+    assert {block.words for block in blocks.values()} == {8, 16, 128}
+
+
+def test_a_hot_group_inside_a_family_never_meets_itself(spark, tiles_met):
+    rows = [(key, min(key, 150), text) for key, text in enumerate(templated(random.Random(7), 450, 100, 17))]
+    pairs = tuples(possible_pairs(frame(spark, GROUPED, rows), Similarity(2)))
+    links = {(b, a) for a, b in all_links([(key, text) for key, _, text in rows], 2) if a < 150}
+    assert links and links <= set(pairs) and all(other < 150 for _, other in pairs)
+
+    ((blocks, tiles),) = tiles_met
+    assert {frozenset(blocks[block].owner for block in tile) for tile in tiles} == {
+        frozenset([None]),
+        frozenset([None, 150]),
+    }
+
+
+def test_groups_of_a_templated_family_equal_those_of_all_pairs(spark, tiles_met):
+    rows = list(enumerate(templated(random.Random(8), 300, 200, 44)))
+    roots = roots_of(all_links(rows, 2))
+    found = near_duplicates(documents(spark, rows), similarity=Similarity(2))
+    assert tiles_met and 10 < len(roots) < len(rows)
+    assert tuples(found, "doc_id", "component_id") == [(key, roots.get(key, key)) for key, _ in rows]
+
+
+def test_pairs_whose_groups_have_merged_are_not_compared(spark, monkeypatch):
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirm(pairs, *rest)
+
+    compared, rows = [], list(enumerate(templated(random.Random(9), 120, 100, 14)))
+    links = all_links(rows, 2)
+    monkeypatch.setattr("riskloom.llm.near_dedup.confirm", counted)
+    groups, pairs = frame(spark, "node long, root long", []), frame(spark, "one long, other long", links)
+    merged = merge_groups(groups, pairs, frame(spark, LAYOUT, rows), Similarity(2))
+    assert tuples(merged) == sorted((node, root) for node, root in roots_of(links).items() if node != root)
+    assert sum(compared) < 3 * len(rows) < len(links) / 3
+
+
 def test_components_of_a_long_path_a_hub_and_loops(spark):
     path = random.Random(5).sample(range(100), 40)
     links = [*zip(path, path[1:]), *((500, node) for node in range(200, 400)), (700, 700), (801, 800), (800, 801)]
