@@ -119,6 +119,21 @@ def test_templated_families_meet_once_and_lose_no_link_at_any_length(spark, tile
     assert {block.words for block in blocks.values()} == {8, 16, 128}
 
 
+def test_the_few_links_among_millions_of_close_pairs_are_all_found(spark):
+    slots = 68
+    choices = np.random.default_rng(0).integers(4, size=(4000, slots), dtype=np.int8)
+    fixed = [" ".join(f"t{slot}.{place}" for place in range(8)) for slot in range(slots)]
+    texts = [" ".join(f"{fixed[slot]} v{slot}.{word}" for slot, word in enumerate(own)) + " end" for own in choices]
+    # A text has nine word pairs for each slot, and a slot that is filled otherwise changes two of them.
+    changed = (2 * (choices[:key] != own).sum(axis=1) for key, own in enumerate(choices))
+    alike = (np.flatnonzero(100 * (9 * slots - lost) >= 80 * (9 * slots + lost)) for lost in changed)
+    links = {(key, other) for key, others in enumerate(alike) for other in others.tolist()}
+
+    rows = frame(spark, GROUPED, [(key, key, text) for key, text in enumerate(texts)]).repartition(8)
+    pairs = tuples(possible_pairs(rows, Similarity(2)))
+    assert len(links) > 20 and links <= set(pairs) and len(pairs) < len(texts)
+
+
 def test_a_hot_group_inside_a_family_never_meets_itself(spark, tiles_met):
     rows = [(key, min(key, 150), text) for key, text in enumerate(templated(random.Random(7), 450, 100, 17))]
     pairs = tuples(possible_pairs(frame(spark, GROUPED, rows), Similarity(2)))
