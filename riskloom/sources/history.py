@@ -74,11 +74,14 @@ class TickerHistory(CsvHistory):
     ) -> None:
         """Make ``rows`` the history of some distinct tickers for a period, even if some of them have no rows.
 
-        The other tickers keep theirs, unless these are the ``whole`` history.
+        The other tickers keep theirs, whatever ``rows`` say of them, unless these are the ``whole`` history.
         """
         spark, writes = warehouse.spark, [] if whole else self._writes(warehouse)
         count = bucket_count(writes[-1]) if writes else configured_buckets(spark)
         periods, touched = tickers.select("ticker", F.lit(start).alias("start"), F.lit(end).alias("end")), range(count)
+        if not whole:
+            # A stray row would start a new version of its bucket, without the bucket's other tickers.
+            rows = rows.join(tickers, "ticker", "left_semi")
         if writes:
             if not (touched := self._buckets(spark, writes, tickers)):
                 return

@@ -63,6 +63,14 @@ def test_only_the_buckets_of_the_given_tickers_are_rewritten(warehouse):
     assert HISTORY.stored(warehouse).isEmpty() and HISTORY.periods(warehouse).count() == len(TICKERS)
 
 
+def test_rows_of_tickers_that_are_not_being_replaced_change_nothing(spark, warehouse):
+    replace(warehouse, dict.fromkeys(TICKERS, 0.0), whole=True)
+    rows = frame(spark, HISTORY.schema.lower(), [(ticker, day(0), 1.0) for ticker in TICKERS[:6]])
+    HISTORY.replace(warehouse, rows, layers.watchlist(warehouse, ["T0"]), day(0), day(1))
+    expected = dict.fromkeys(TICKERS, 0.0) | {"T0": 1.0}
+    assert tuples(HISTORY.stored(warehouse), "ticker", "close") == sorted(expected.items())
+
+
 def test_a_stopped_write_loses_nothing_and_a_whole_one_may_change_the_buckets(spark, warehouse):
     replace(warehouse, dict.fromkeys(TICKERS, 0.0), whole=True)
     failing = stage(HISTORY.stored(warehouse)).withColumn("close", F.raise_error("lost").cast("double"))
