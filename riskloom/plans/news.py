@@ -65,11 +65,14 @@ def unscored_articles(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def newest_unscored(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, count: int = 50) -> DataFrame:
-    """Pick the newest articles that lack a score. Those without a time come first."""
+    """Pick the newest articles that lack a score. Those without a time come first.
+
+    They are picked by id and time alone, and their ids are pushed into the scan that fetches the texts.
+    """
     warehouse = Warehouse(spark, data_dir, out_dir)
     backlog = layers.unscored_news(warehouse, "published_at")
-    newest = top(backlog, [F.desc_nulls_first("published_at"), "id"], count, "position").drop("published_at")
-    chosen = warehouse.read(schemas.NEWS).join(F.broadcast(newest), "id")
+    newest = stage(top(backlog, [F.desc_nulls_first("published_at"), "id"], count, "position").drop("published_at"))
+    chosen = warehouse.read(schemas.NEWS, scope=touched_by(newest, ["id"], span="id")).join(newest, "id")
     return chosen.select("position", "id", "ticker", "title", "description", "published_at")
 
 

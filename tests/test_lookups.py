@@ -94,6 +94,13 @@ def test_a_one_day_report_skips_the_other_scores(spark, stored):
     assert report.count() == 5 and 0 < rows_read <= 0.08 * ARTICLES
 
 
+def test_the_next_batch_for_scoring_fetches_few_texts(spark, stored):
+    batch = news.newest_unscored(spark, stored.data_dir, stored.out_dir)
+    batch, rows_read = run_measured(batch, stored.table(NEWS).path)
+    newest = sorted(range(0, ARTICLES, 7), key=lambda n: (-(n // 100), n))[:50]
+    assert tuples(batch, "position", "id") == list(enumerate(newest, 1)) and 0 < rows_read <= 0.08 * ARTICLES
+
+
 def test_every_step_of_a_story_lookup_reads_a_small_share(spark, stored):
     lookup = lookups.Lookup(stored)
     stories = lookup.stories(frame(spark, "url string", [(url(45_003),), ("unknown",)]))
