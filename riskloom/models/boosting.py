@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import aggregates
 from riskloom.functions.numeric import uniform_draw
+from riskloom.models.trees import fit_trees
 from riskloom.operators.panel import LABEL
 from riskloom.session import checkpoint
 from riskloom.settings import SEED, TICKER_DAY
@@ -36,7 +37,7 @@ class Boosting:
     seed: int = SEED
 
     def estimator(self) -> GBTRegressor:
-        """The learner. Rows are sampled per tree and features per split."""
+        """These settings as MLlib states them. Rows are sampled per tree and features per split."""
         return GBTRegressor(
             lossType="squared",
             maxIter=self.trees,
@@ -79,8 +80,8 @@ def laid_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition, sort and checkpoint rows for one or several fits.
 
     Sampling goes by position, so the layout depends on the rows alone and never on the cluster. The number of tasks and
-    their size grow alike, until the size reaches its bound. The checkpoints, here and inside MLlib, keep a lost
-    executor from replaying everything before it.
+    their size grow alike, until the size reaches its bound. The checkpoint keeps a lost executor from replaying
+    everything before it.
     """
     count = rows.count()
     if count == 0:
@@ -106,14 +107,23 @@ def fit(rows: DataFrame, features: Sequence[str], learner: Boosting | Estimator,
 def laid_out_examples(
     rows: DataFrame, features: Sequence[str], label: str = LABEL, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Examples for one or several fits. They are assembled first, or every job of a fit would carry that plan."""
-    return laid_out(as_examples(rows, features, label, [*TICKER_DAY, *keep]), TICKER_DAY)
+    """The features, the ``label`` and the columns named in ``keep``, for one or several fits."""
+    return laid_out(rows.select(*features, F.col(label).alias("label"), *TICKER_DAY, *keep), TICKER_DAY)
 
 
 def fit_examples(examples: DataFrame, features: Sequence[str], learner: Boosting | Estimator) -> PipelineModel:
     """Fit laid-out examples of the named features, or any filtered part of them."""
-    estimator = learner.estimator() if isinstance(learner, Boosting) else learner
-    return PipelineModel([_assembler(features), estimator.fit(examples)])
+    if isinstance(learner, Boosting):
+        return fit_depths(examples, features, learner, [learner.depth])[0]
+    return PipelineModel([_assembler(features), learner.fit(_assembler(features).transform(examples))])
+
+
+def fit_depths(
+    examples: DataFrame, features: Sequence[str], learner: Boosting, depths: Sequence[int]
+) -> list[PipelineModel]:
+    """Fit laid-out examples with boosted trees of each of some depths, which share their passes over the rows."""
+    numbers = examples.select(*(F.col(name).cast("double") for name in (*features, "label")))
+    return [PipelineModel([_assembler(features), trees]) for trees in fit_trees(numbers, learner.estimator(), depths)]
 
 
 def features_of(model: PipelineModel) -> list[str]:
