@@ -2,12 +2,13 @@
 
 import re
 from dataclasses import replace
+from datetime import date
 from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.models import boosting
+from riskloom.models import boosting, validation
 from riskloom.models.boosting import Boosting
 from riskloom.session import stage
 from tests.helpers import stages_of
@@ -20,6 +21,7 @@ COLUMNS = {
     "flat": "1D",
 }
 FEATURES = list(COLUMNS)
+CUTOFF = date(2025, 6, 1)
 LABEL = "sin(id) * (id % 7) + sin(id * id) AS var_95"
 
 
@@ -61,3 +63,15 @@ def test_values_that_are_not_finite_are_refused(spark, column, value):
     broken = F.when(F.col("ticker") == "1", F.lit(value).cast("double")).otherwise(F.col(column))
     with pytest.raises(Exception, match="must be finite"):
         boosting.fit(planted(spark, 300).withColumn(column, broken), FEATURES, Boosting(trees=1))
+
+
+def test_searched_depths_share_their_passes_and_equal_fits_of_their_own(spark):
+    rows, learner = planted(spark, 2_000), Boosting(trees=3, min_leaf_rows=30)
+    search = partial(validation.search_tree_shapes, rows, FEATURES, learner, CUTOFF, (1, 3))
+    few, more = (stages_of(spark, partial(search, [trees])) for trees in (1, 3))
+    assert more - few == 2 * 3
+
+    examples = boosting.laid_out_examples(rows, FEATURES)
+    together = boosting.fit_depths(examples, FEATURES, learner, (1, 3))
+    alone = [boosting.fit_examples(examples, FEATURES, replace(learner, depth=depth)) for depth in (1, 3)]
+    assert list(map(shape_and_values, together)) == list(map(shape_and_values, alone))
