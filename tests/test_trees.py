@@ -4,6 +4,7 @@ import re
 from dataclasses import replace
 from datetime import date
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,3 +76,11 @@ def test_searched_depths_share_their_passes_and_equal_fits_of_their_own(spark):
     together = boosting.fit_depths(examples, FEATURES, learner, (1, 3))
     alone = [boosting.fit_examples(examples, FEATURES, replace(learner, depth=depth)) for depth in (1, 3)]
     assert list(map(shape_and_values, together)) == list(map(shape_and_values, alone))
+
+
+def test_feature_sets_share_one_layout_and_equal_fits_of_their_own(spark, monkeypatch):
+    rows, learner, sets = planted(spark, 2_000), Boosting(trees=2, depth=2), {"two": FEATURES[1:3], "all": FEATURES}
+    own = validation.hold_out_errors(*validation.split_at(rows, CUTOFF), sets["two"], learner).first()
+    monkeypatch.setattr(boosting, "laid_out", laid_out := Mock(wraps=boosting.laid_out))
+    compared = validation.compare_feature_sets(rows, sets, learner, CUTOFF).where("feature_set = 'two'").first()
+    assert laid_out.call_count == 1 and compared.rmse == pytest.approx(own.rmse, rel=1e-12)
