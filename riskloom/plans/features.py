@@ -12,6 +12,7 @@ from riskloom.operators.panel import FEATURES, LABEL, feature_names
 from riskloom.operators.risk import daily_returns
 from riskloom.plans import layers, silver
 from riskloom.plans.prices import backfill_five_years
+from riskloom.session import stage
 from riskloom.settings import DEFAULT_RUN_DATE, TICKER_DAY
 from riskloom.sources.history import LONG_PRICE_HISTORY, load_dataset, save_dataset
 from riskloom.sources.schemas import PRICE_DOWNLOADS
@@ -171,3 +172,11 @@ def saved_training_set(warehouse: Warehouse, run_date: date) -> DataFrame:
     """The training set for many passes: the saved one, built first if there is none."""
     saved = load_dataset(warehouse.spark, warehouse.path(TRAINING_SET))
     return save_training_set(warehouse, training_rows(warehouse, run_date)) if saved is None else saved
+
+
+def shared_with_training(warehouse: Warehouse, prepared: DataFrame) -> DataFrame:
+    """A prepared panel for a job that also trains. A missing training set is saved from the same computation."""
+    if load_dataset(warehouse.spark, warehouse.path(TRAINING_SET)) is None:
+        prepared = stage(prepared)
+        save_training_set(warehouse, panel.training_matrix(prepared))
+    return prepared

@@ -20,7 +20,7 @@ from riskloom.operators import panel
 from riskloom.operators.keyed import spread
 from riskloom.operators.panel import FEATURES, LABEL, TECHNICAL, feature_names
 from riskloom.plans import layers
-from riskloom.plans.features import saved_training_set, training_labels, training_rows
+from riskloom.plans.features import saved_training_set, shared_with_training, training_labels, training_rows
 from riskloom.session import concurrently, stage
 from riskloom.settings import DEFAULT_RUN_DATE, SEED, TICKER_DAY
 from riskloom.sources.warehouse import Warehouse
@@ -190,11 +190,12 @@ def explain_var_forecast(
     With ``features_path`` the prepared rows of that Parquet table are explained instead, such as a training set.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    registry, version = _chosen_model(warehouse, version, run_date)
     if features_path:
+        registry, version = _chosen_model(warehouse, version, run_date)
         rows = spark.read.parquet(features_path)
     else:
-        rows = panel.newest_rows(layers.prepared_panel(warehouse, run_date))
+        rows = _newest_rows(warehouse, version, layers.prepared_panel(warehouse, run_date))
+        registry, version = _chosen_model(warehouse, version, run_date)
     shown = "ticker", "feature_name", "date", "feature_value", "contribution", "base_value", PREDICTION
     return registry.explain(version, spread(rows, TICKER_DAY)).select(*shown)
 
@@ -354,6 +355,13 @@ def _chosen_model(warehouse: Warehouse, version: str | None, run_date: date) ->
     return ensure_model(warehouse, version, run_date), version
 
 
+def _newest_rows(warehouse: Warehouse, version: str | None, prepared: DataFrame) -> DataFrame:
+    """Each ticker's newest prepared row. If the chosen model has yet to be trained, one panel serves for both."""
+    registry = Registry(warehouse)
+    is_trained = registry.has(version or registry.in_use() or VERSION)
+    return panel.newest_rows(prepared if is_trained else shared_with_training(warehouse, prepared))
+
+
 def quarter_start(day: date, quarters_back: int = 0) -> date:
     """The first day of the calendar quarter of ``day``, or of an earlier one."""
     year, quarter = divmod(day.year * 4 + (day.month - 1) // 3 - quarters_back, 4)

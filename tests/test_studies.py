@@ -1,6 +1,7 @@
 """The model studies on the sample tables: their counts against SQL, and their accuracy on held-out rows."""
 
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from riskloom.models.boosting import regression_metrics
 from riskloom.models.registry import Registry
 from riskloom.plans import chains, features, training
 from riskloom.sources.warehouse import Warehouse
-from tests.helpers import assert_same, stated, tuples
+from tests.helpers import assert_same, plan_of, stated, tuples
 
 CUTOFF = date(2025, 4, 1)
 
@@ -91,6 +92,14 @@ def test_the_learned_quantile_is_calibrated_and_beats_one_limit_for_all(folders,
     assert loss(limits.predicted_quantile) < loss(labelled.next_day_return[labelled.date < CUTOFF].quantile(0.05))
 
 
+@pytest.mark.parametrize("job", [training.explain_var_forecast])
+def test_a_first_forecast_computes_the_panel_only_once(folders, out_dir, monkeypatch, job):
+    monkeypatch.setattr(training, "ensure_model", partial(training.ensure_model, trees=1))
+    assert "Window" not in plan_of(job(*folders[:2], out_dir))
+    warehouses = Warehouse(*folders[:2], out_dir), Warehouse(*folders)
+    assert_same(*(features.saved_training_set(warehouse, date(2025, 6, 30)) for warehouse in warehouses))
+
+
 def test_the_deployed_model_at_its_full_size(spark, data_root, out_dir):
     folders = spark, str(data_root / "sf0.1"), out_dir
     forecasts = chains.daily_risk_run(*folders).toPandas()
