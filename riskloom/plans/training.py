@@ -211,9 +211,9 @@ def macro_stress_test(
 ) -> DataFrame:
     """Forecast every ticker's risk under the macro conditions of some days, by default the most extreme on record."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    registry, version = _chosen_model(warehouse, version, run_date)
     context = layers.feature_context(warehouse)
-    newest = panel.newest_rows(panel.prepared_panel(layers.merged_bars(warehouse, run_date), context))
+    newest = _newest_rows(warehouse, version, panel.prepared_panel(layers.merged_bars(warehouse, run_date), context))
+    registry, version = _chosen_model(warehouse, version, run_date)
     return stress.stress_test(registry.load(version), newest, stress.scenarios(context.macro, scenario_dates or None))
 
 

@@ -92,7 +92,7 @@ def test_the_learned_quantile_is_calibrated_and_beats_one_limit_for_all(folders,
     assert loss(limits.predicted_quantile) < loss(labelled.next_day_return[labelled.date < CUTOFF].quantile(0.05))
 
 
-@pytest.mark.parametrize("job", [training.explain_var_forecast])
+@pytest.mark.parametrize("job", [training.explain_var_forecast, training.macro_stress_test])
 def test_a_first_forecast_computes_the_panel_only_once(folders, out_dir, monkeypatch, job):
     monkeypatch.setattr(training, "ensure_model", partial(training.ensure_model, trees=1))
     assert "Window" not in plan_of(job(*folders[:2], out_dir))
