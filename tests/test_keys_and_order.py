@@ -89,3 +89,23 @@ def test_new_ids_are_distinct_and_do_not_depend_on_partitioning(spark):
     distinct, lowest = first.agg(F.count_distinct("id"), F.min("id")).first()
     assert distinct == 100_000 and lowest > 41
     assert first.exceptAll(second).isEmpty()
+
+
+def crowded(spark, count):
+    """Rows that all come twice. One key holds half of them, and some keys and steps are null."""
+    key = "CASE WHEN id % 2 = 0 THEN 'H' WHEN id % 101 > 0 THEN string(id DIV 40) END AS key"
+    rows = spark.range(count).selectExpr(key, "if(id % 3 = 0, NULL, 1) AS step", "double(id) AS value")
+    return rows.union(rows)
+
+
+def largest_task(rows):
+    return max(size for _, size in tuples(rows.groupBy(F.spark_partition_id()).count()))
+
+
+@pytest.mark.parametrize("count", [5_000, 40_000])
+def test_ties_are_found_in_tasks_that_do_not_grow_with_the_rows(spark, count):
+    rows = crowded(spark, count)
+    expected = tuples(keyed.all_latest_per_key(rows, ["key"], "step"))
+    with configured(spark, {"spark.riskloom.taskRows": 2_000}):
+        latest = keyed.all_latest_per_key(rows, ["key"], "step")
+        assert tuples(latest) == expected and largest_task(latest) <= 2_000
