@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import finance
 from riskloom.functions.aggregates import percentiles
 from riskloom.functions.numeric import finite
-from riskloom.operators.keyed import all_latest_per_key
+from riskloom.operators.keyed import all_latest_per_key, distinct_per_key
 from riskloom.operators.ordering import with_position
 from riskloom.operators.recurrences import TOLERANCE
 from riskloom.settings import TICKER_DAY
@@ -149,7 +149,7 @@ def greek_exposure(chains: DataFrame, bars: DataFrame) -> DataFrame:
 
 def iv_range(chains: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Quantiles of each ticker's implied volatilities by side, and how many the fixed rank range misses."""
-    quotes = _quotes(chains).where("iv IS NOT NULL").distinct()
+    quotes = distinct_per_key(_quotes(chains).where("iv IS NOT NULL"), ["ticker", "side"])
     return quotes.groupBy("ticker", "side").agg(
         F.count("*").alias("num_quotes"),
         F.count_if(~F.col("iv").between(finance.IV_LOW, finance.IV_HIGH)).alias("outside_range"),

@@ -109,3 +109,11 @@ def test_ties_are_found_in_tasks_that_do_not_grow_with_the_rows(spark, count):
     with configured(spark, {"spark.riskloom.taskRows": 2_000}):
         latest = keyed.all_latest_per_key(rows, ["key"], "step")
         assert tuples(latest) == expected and largest_task(latest) <= 2_000
+
+
+@pytest.mark.parametrize("count", [5_000, 40_000])
+def test_repeats_are_dropped_in_tasks_that_do_not_grow_with_the_rows(spark, count):
+    rows = crowded(spark, count)
+    with configured(spark, {"spark.riskloom.taskRows": 2_000}):
+        distinct = keyed.distinct_per_key(rows, ["key"])
+        assert tuples(distinct) == tuples(rows.distinct()) and largest_task(distinct) <= 2_500
