@@ -1,5 +1,6 @@
 """The model studies on the sample tables: their counts against SQL, and their accuracy on held-out rows."""
 
+import re
 from datetime import date
 from functools import partial
 
@@ -95,7 +96,7 @@ def test_the_learned_quantile_is_calibrated_and_beats_one_limit_for_all(folders,
 @pytest.mark.parametrize("job", [training.explain_var_forecast, training.macro_stress_test])
 def test_a_first_forecast_computes_the_panel_only_once(folders, out_dir, monkeypatch, job):
     monkeypatch.setattr(training, "ensure_model", partial(training.ensure_model, trees=1))
-    assert "Window" not in plan_of(job(*folders[:2], out_dir))
+    assert not re.search(r"MapInArrow|windowspecdefinition\(ticker", plan_of(job(*folders[:2], out_dir)))
     warehouses = Warehouse(*folders[:2], out_dir), Warehouse(*folders)
     assert_same(*(features.saved_training_set(warehouse, date(2025, 6, 30)) for warehouse in warehouses))
 
