@@ -19,8 +19,8 @@ TREES_PER_BYTE = 8
 _BINS = 32
 # Bin borders are quantiles of about this many rows. All rows are then binned and learned from.
 _BORDER_ROWS = 10_000
-# Larger blocks fall out of the processor's cache on their way to a task.
-_BLOCK_ROWS = 40_000
+# Each block costs some calls per node and feature, which takes many rows to pay off.
+_BLOCK_ROWS = 100_000
 # Starting a task costs as much as a pass over many rows, so tasks are large. Large fits have whole dozens, which keep
 # most numbers of cores evenly busy although the number of tasks, and so the order of all sums, ignores the cluster.
 _FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK, _DOZEN = 400_000, 4_000_000, 12
