@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 
 from riskloom.models import boosting, validation
 from riskloom.models.boosting import Boosting
+from riskloom.plans import training
+from riskloom.plans.features import TRAINING_SET
 from riskloom.session import stage
+from riskloom.sources.history import save_dataset
+from riskloom.sources.warehouse import Warehouse
 from tests.helpers import stages_of
 
 COLUMNS = {
@@ -84,3 +88,19 @@ def test_feature_sets_share_one_layout_and_equal_fits_of_their_own(spark, monkey
     monkeypatch.setattr(boosting, "laid_out", laid_out := Mock(wraps=boosting.laid_out))
     compared = validation.compare_feature_sets(rows, sets, learner, CUTOFF).where("feature_set = 'two'").first()
     assert laid_out.call_count == 1 and compared.rmse == pytest.approx(own.rmse, rel=1e-12)
+
+
+@pytest.mark.parametrize(
+    "job, fits",
+    [
+        (partial(training.overfitting_check, trees=1), 6),
+        (partial(training.retrain_and_promote, trees=1), 2),
+        (partial(training.training_run, trees=1), 1),
+        (partial(training.walk_forward_validation, quarters=1), 1),
+    ],
+)
+def test_every_model_of_a_job_grows_from_blocks(spark, data_dir, out_dir, monkeypatch, job, fits):
+    rows = planted(spark, 1_000).withColumn("date", F.date_sub("date", 30))
+    save_dataset(rows, Warehouse(spark, data_dir, out_dir).path(TRAINING_SET))
+    monkeypatch.setattr(boosting, "fit_trees", fit_trees := Mock(wraps=boosting.fit_trees))
+    assert job(spark, data_dir, out_dir).collect() and len(fit_trees.call_args_list) == fits
