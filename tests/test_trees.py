@@ -6,11 +6,14 @@ from datetime import date
 from functools import partial
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.models import boosting, validation
+from riskloom.models.bins import packed_words, unpacked
 from riskloom.models.boosting import Boosting
+from riskloom.models.trees import Sapling
 from riskloom.plans import training
 from riskloom.plans.features import TRAINING_SET
 from riskloom.session import stage
@@ -104,3 +107,26 @@ def test_every_model_of_a_job_grows_from_blocks(spark, data_dir, out_dir, monkey
     save_dataset(rows, Warehouse(spark, data_dir, out_dir).path(TRAINING_SET))
     monkeypatch.setattr(boosting, "fit_trees", fit_trees := Mock(wraps=boosting.fit_trees))
     assert job(spark, data_dir, out_dir).collect() and len(fit_trees.call_args_list) == fits
+
+
+def test_a_large_fit_counts_at_most_half_of_the_rows_below_the_root(spark, monkeypatch):
+    counted, grow = [], Sapling.grow
+
+    def grow_and_count(sapling, histograms):
+        histograms = list(histograms)
+        counted.append(sum(histogram[0, 0].sum() for histogram in histograms))
+        grow(sapling, iter(histograms))
+
+    monkeypatch.setattr(Sapling, "grow", grow_and_count)
+    examples, learner = boosting.laid_out_examples(planted(spark, 100_000), FEATURES), Boosting(trees=1, row_share=1.0)
+    models = (boosting.fit_examples(examples, FEATURES, one) for one in (learner, learner.estimator()))
+    (shape, values), (expected_shape, expected_values) = map(shape_and_values, models)
+    assert shape == expected_shape and values == pytest.approx(expected_values, abs=1e-10)
+    assert len(counted) == 4 and counted[0] == 100_000 and max(counted[1:]) <= 50_000
+
+
+@pytest.mark.parametrize("radix", [1, 6, 32, 34, 41])
+def test_packed_bins_come_back_unchanged(radix):
+    bins = np.random.default_rng(radix).integers(0, radix, (7, 500), np.uint8)
+    bins[:, 0] = radix - 1
+    assert np.array_equal(list(map(unpacked(packed_words(bins, radix), radix), range(7))), bins)
