@@ -130,3 +130,14 @@ def test_packed_bins_come_back_unchanged(radix):
     bins = np.random.default_rng(radix).integers(0, radix, (7, 500), np.uint8)
     bins[:, 0] = radix - 1
     assert np.array_equal(list(map(unpacked(packed_words(bins, radix), radix), range(7))), bins)
+
+
+def test_a_long_fit_builds_on_its_cached_predictions_and_frees_them(spark, monkeypatch):
+    examples, learner = boosting.laid_out_examples(planted(spark, 2_000), FEATURES), Boosting(trees=42, depth=1)
+    context = spark.sparkContext
+    cached = set(context._jsc.getPersistentRDDs())
+    monkeypatch.setattr(context, "broadcast", all_trees_sent := Mock(wraps=context.broadcast))
+    shape, values = shape_and_values(boosting.fit_examples(examples, FEATURES, learner))
+    assert all_trees_sent.call_count == 2 and set(context._jsc.getPersistentRDDs()) <= cached
+    expected_shape, expected_values = shape_and_values(boosting.fit_examples(examples, FEATURES, learner.estimator()))
+    assert shape == expected_shape and values == pytest.approx(expected_values, abs=1e-10)
