@@ -7,9 +7,11 @@ from datetime import date
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from riskloom.functions import aggregates
 from riskloom.functions.numeric import uniform_draw
@@ -133,7 +135,20 @@ def features_of(model: PipelineModel) -> list[str]:
 
 def predict(model: PipelineModel, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
     """Add the model's prediction to a batch or a stream. Features are matched by name."""
-    return model.transform(rows).drop("features").withColumnRenamed("prediction", name)
+    features, learned = features_of(model), model.stages[-1]
+    numeric = {field.name for field in rows.schema if isinstance(field.dataType, NumericType)}
+    if len(model.stages) == 2 and isinstance(learned, GBTRegressionModel) and numeric.issuperset(features):
+        scored = learned.transform(rows.select("*", _dense(features).alias("features")))
+    else:
+        scored = model.transform(rows)
+    return scored.drop("features").withColumnRenamed("prediction", name)
+
+
+def _dense(features: Sequence[str]) -> Column:
+    """The assembler's vector, but never a sparse one, in which every split of every tree would search its feature."""
+    values = F.array(*(F.col(name).cast("double") for name in features))
+    refusal = F.raise_error("Features must not be null or NaN")
+    return array_to_vector(F.when(~F.array_contains(values, math.nan), values).otherwise(refusal))
 
 
 def regression_metrics(predictions: DataFrame, *groups: str) -> DataFrame:

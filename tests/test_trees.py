@@ -19,7 +19,7 @@ from riskloom.plans.features import TRAINING_SET
 from riskloom.session import stage
 from riskloom.sources.history import save_dataset
 from riskloom.sources.warehouse import Warehouse
-from tests.helpers import stages_of
+from tests.helpers import stages_of, tuples
 
 COLUMNS = {
     "wave": "sin(id)",
@@ -141,3 +141,15 @@ def test_a_long_fit_builds_on_its_cached_predictions_and_frees_them(spark, monke
     assert all_trees_sent.call_count == 2 and set(context._jsc.getPersistentRDDs()) <= cached
     expected_shape, expected_values = shape_and_values(boosting.fit_examples(examples, FEATURES, learner.estimator()))
     assert shape == expected_shape and values == pytest.approx(expected_values, abs=1e-10)
+
+
+def test_trees_score_without_the_assembler_and_just_as_with_it(spark, monkeypatch):
+    rows = planted(spark, 1_000)
+    model = boosting.fit(rows, FEATURES, Boosting(trees=2, depth=2))
+    expected = tuples(model.transform(rows).drop("features"))
+    monkeypatch.setattr(model.stages[0], "_transform", Mock(side_effect=AssertionError))
+    assert tuples(boosting.predict(model, rows)) == expected
+    for value in (None, "NaN"):
+        broken = F.when(F.col("ticker") == "1", F.lit(value).cast("double")).otherwise(F.col("wave"))
+        with pytest.raises(Exception, match="must not be null or NaN"):
+            boosting.predict(model, rows.withColumn("wave", broken)).collect()
