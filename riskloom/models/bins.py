@@ -89,8 +89,6 @@ def blocks_of(
     examples: DataFrame, count: int, borders: Sequence[np.ndarray], tree_seeds: Sequence[int], row_share: float
 ) -> RDD:
     """All ``count`` laid-out examples, whose columns are the features and then the label, as evenly dealt blocks."""
-    starts = range(0, len(tree_seeds), TREES_PER_BYTE) if row_share < 1 else ()
-    draws = [_sampled_by(tree_seeds[start:][:TREES_PER_BYTE], row_share).alias(f"from_{start}") for start in starts]
     parts = examples.rdd.getNumPartitions()
     tasks = min(math.ceil(count / _FEWEST_ROWS_PER_TASK), _DOZEN * math.ceil(count / _MOST_ROWS_PER_TASK / _DOZEN))
     blocks_per_part = math.ceil(count / parts / _BLOCK_ROWS)
@@ -107,12 +105,24 @@ def blocks_of(
             task = pa.array([(part * stride + number) % tasks], pa.int32())
             yield pa.record_batch({"task": task, "part": [part], "number": [number], "block": [block]})
 
-    numbers = examples.select(F.array(*examples.columns).alias("numbers"), *draws)
+    numbers = with_draws(examples, tree_seeds, row_share)
     packed = numbers.mapInArrow(pack, "task int, part bigint, number bigint, block binary")
     dealt = packed.repartitionById(tasks, "task").sortWithinPartitions("part", "number")
     return dealt.rdd.map(lambda row: pickle.loads(row.block))
 
 
+def with_draws(examples: DataFrame, tree_seeds: Sequence[int], row_share: float) -> DataFrame:
+    """Each example as an array of ``numbers``, and a column of sample bits per eight trees."""
+    starts = range(0, len(tree_seeds), TREES_PER_BYTE) if row_share < 1 else ()
+    draws = [_sampled_by(tree_seeds[start:][:TREES_PER_BYTE], row_share).alias(f"from_{start}") for start in starts]
+    *features, label = examples.columns
+    if draws:
+        # Whole-stage code would put all draws into one method, too long for the JVM to compile. A projection with a
+        # lambda is left out of it and cut into short methods.
+        label = F.transform(F.array(label), lambda value: value)[0]
+    return examples.select(F.array(*features, label).alias("numbers"), *draws)
+
+
 def radix_of(borders: Sequence[np.ndarray]) -> int:
     """The most bins that a feature has. A large sample can leave one or two more than were asked for."""
     return max(map(len, borders)) + 1

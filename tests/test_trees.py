@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.models import boosting, validation
-from riskloom.models.bins import packed_words, unpacked
+from riskloom.models.bins import packed_words, unpacked, with_draws
 from riskloom.models.boosting import Boosting
 from riskloom.models.trees import Sapling
 from riskloom.plans import training
@@ -19,7 +19,7 @@ from riskloom.plans.features import TRAINING_SET
 from riskloom.session import stage
 from riskloom.sources.history import save_dataset
 from riskloom.sources.warehouse import Warehouse
-from tests.helpers import stages_of, tuples
+from tests.helpers import plan_of, stages_of, tuples
 
 COLUMNS = {
     "wave": "sin(id)",
@@ -153,3 +153,11 @@ def test_trees_score_without_the_assembler_and_just_as_with_it(spark, monkeypatc
         broken = F.when(F.col("ticker") == "1", F.lit(value).cast("double")).otherwise(F.col("wave"))
         with pytest.raises(Exception, match="must not be null or NaN"):
             boosting.predict(model, rows.withColumn("wave", broken)).collect()
+
+
+def test_the_draws_of_many_trees_stay_out_of_whole_stage_code(spark):
+    examples = planted(spark, 300).select("wave", "var_95")
+    drawn = with_draws(examples, range(200), 0.7)
+    assert plan_of(drawn).splitlines()[1].startswith("Project")
+    of_last_tree = drawn.selectExpr("numbers[0]", "numbers[1]", "from_192 >= 128")
+    assert tuples(of_last_tree) == tuples(examples.select("*", F.rand(200) < 0.7))
