@@ -161,3 +161,11 @@ def test_the_draws_of_many_trees_stay_out_of_whole_stage_code(spark):
     assert plan_of(drawn).splitlines()[1].startswith("Project")
     of_last_tree = drawn.selectExpr("numbers[0]", "numbers[1]", "from_192 >= 128")
     assert tuples(of_last_tree) == tuples(examples.select("*", F.rand(200) < 0.7))
+
+
+def test_quarters_are_fitted_side_by_side_as_far_as_their_blocks_fit(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(cores * 2_000_000).selectExpr("DATE '2025-05-31' + int(id % 2) AS date")
+    monkeypatch.setattr(validation, "concurrently", concurrently := Mock(return_value=[rows]))
+    validation.walk_forward(rows, FEATURES, Boosting(), [date(2025, 3, 1), CUTOFF])
+    assert concurrently.call_args.args[2] == 3 and boosting.concurrent_fits(rows) == 1
