@@ -60,16 +60,17 @@ class Registry:
         learner: boosting.Boosting | Estimator,
         split: boosting.Split = boosting.Split(),
         judge: Callable[[PipelineModel], str] = lambda model: IN_SERVICE,
+        fitter: Callable[..., PipelineModel] = boosting.fit,
     ) -> None:
         """Fit the rows that ``split`` has marked 'train' and register the model, unless the version is taken.
 
-        ``judge`` gives the fitted model its status.
+        ``judge`` gives the fitted model its status. ``fitter`` is called with the train rows, features and learner.
         """
         if self.has(version):
             log.info("Version %s is registered already and stays as it is", version)
             return
         if self._folder(version) is None:
-            model = boosting.fit(rows.where("split = 'train'"), features, learner)
+            model = fitter(rows.where("split = 'train'"), features, learner)
             folder = next_write(self._spark, self._path(version))
             model.save(f"{folder}/model")
             facts = {

@@ -7,7 +7,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -227,12 +227,19 @@ def model_registry(
 ) -> DataFrame:
     """Train and register releases in turn, each given as VERSION:FEATURE_SET:DATE, and list the registry.
 
-    A release under a version that is taken changes nothing.
+    A release under a version that is taken changes nothing. All learn from the same rows, which are laid out once.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     rows, registry = Split().of(saved_training_set(warehouse, run_date)), Registry(warehouse)
+    used = list(dict.fromkeys(name for release in releases for name in FEATURE_SETS[release.feature_set]))
+    examples = cache(partial(boosting.laid_out_examples, rows.where("split = 'train'"), used))
+
+    def fit_shared(_: DataFrame, features: Sequence[str], learner: Boosting) -> PipelineModel:
+        return boosting.fit_examples(examples(), features, learner)
+
     for release in releases:
-        registry.register(release.version, release.training_date, rows, FEATURE_SETS[release.feature_set], STUDY)
+        features = FEATURE_SETS[release.feature_set]
+        registry.register(release.version, release.training_date, rows, features, STUDY, fitter=fit_shared)
     return registry.overview()
 
 

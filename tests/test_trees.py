@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from riskloom.models import boosting, validation
 from riskloom.models.bins import packed_words, unpacked, with_draws
 from riskloom.models.boosting import Boosting
+from riskloom.models.registry import Registry
 from riskloom.models.trees import Sapling
 from riskloom.plans import training
 from riskloom.plans.features import TRAINING_SET
@@ -169,3 +170,15 @@ def test_quarters_are_fitted_side_by_side_as_far_as_their_blocks_fit(spark, monk
     monkeypatch.setattr(validation, "concurrently", concurrently := Mock(return_value=[rows]))
     validation.walk_forward(rows, FEATURES, Boosting(), [date(2025, 3, 1), CUTOFF])
     assert concurrently.call_args.args[2] == 3 and boosting.concurrent_fits(rows) == 1
+
+
+def test_releases_share_one_layout_and_equal_fits_of_their_own(spark, data_dir, out_dir, monkeypatch):
+    waves = {name: F.sin(F.col("wave") * number) for number, name in enumerate(training.FEATURES, 1)}
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    rows = save_dataset(planted(spark, 1_000).withColumns(waves), warehouse.path(TRAINING_SET))
+    monkeypatch.setattr(training, "STUDY", replace(training.STUDY, trees=1))
+    own = boosting.fit(rows.where(~boosting.Split().is_test()), training.TECHNICAL, training.STUDY)
+    monkeypatch.setattr(boosting, "laid_out", laid_out := Mock(wraps=boosting.laid_out))
+    for _ in range(2):
+        assert training.model_registry(spark, data_dir, out_dir).count() == 2 and laid_out.call_count == 1
+    assert shape_and_values(Registry(warehouse).load("v1.0")) == shape_and_values(own)
