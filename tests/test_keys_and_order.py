@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from riskloom.operators import keyed, ordering
-from tests.helpers import configured, frame, tuples
+from tests.helpers import configured, frame, plan_of, tuples
 
 LAYOUT = "key string, step int, value double"
 ROWS = st.lists(
@@ -117,3 +117,13 @@ def test_repeats_are_dropped_in_tasks_that_do_not_grow_with_the_rows(spark, coun
     with configured(spark, {"spark.riskloom.taskRows": 2_000}):
         distinct = keyed.distinct_per_key(rows, ["key"])
         assert tuples(distinct) == tuples(rows.distinct()) and largest_task(distinct) <= 2_500
+
+
+@pytest.mark.parametrize("tasks_per_core", [2, 5])
+def test_a_lookup_is_joined_in_tasks_that_do_not_grow_with_it(spark, tasks_per_core):
+    tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    rows, lookup = crowded(spark, 400), spark.range(tasks * 2_000).selectExpr("string(id) AS key", "-id AS found")
+    expected = tuples(keyed.all_latest_per_key(rows, ["key"], "step").join(lookup, "key"))
+    with configured(spark, {"spark.riskloom.taskRows": 2_000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        latest = keyed.all_latest_per_key(rows, ["key"], "step", lookup=lookup)
+        assert plan_of(latest).count(f", {tasks}), REPARTITION_BY_NUM") == 2 and tuples(latest) == expected
