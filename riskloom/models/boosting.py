@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from weakref import WeakKeyDictionary
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -27,6 +28,9 @@ _FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 10_000, 1_000_000
 # The cached blocks of this many rows take some 350 MB at most.
 _CACHED_ROWS_PER_CORE = 3_000_000
 
+# Counting a checkpoint reads all its columns, so the size of each layout is remembered.
+_layout_rows: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -91,7 +95,9 @@ def laid_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     if count == 0:
         raise ValueError("There are no rows to fit a model on")
     tasks = math.ceil(max(math.sqrt(count / _FEWEST_ROWS_PER_TASK), count / _MOST_ROWS_PER_TASK))
-    return checkpoint(rows.repartition(tasks, *keys).sortWithinPartitions(*keys))
+    layout = checkpoint(rows.repartition(tasks, *keys).sortWithinPartitions(*keys))
+    _layout_rows[layout] = count
+    return layout
 
 
 def concurrent_fits(rows: DataFrame) -> int:
@@ -127,7 +133,8 @@ def fit_depths(
 ) -> list[PipelineModel]:
     """Fit laid-out examples with boosted trees of each of some depths, which share their passes over the rows."""
     numbers = examples.select(*(F.col(name).cast("double") for name in (*features, "label")))
-    return [PipelineModel([_assembler(features), trees]) for trees in fit_trees(numbers, learner.estimator(), depths)]
+    fitted = fit_trees(numbers, _layout_rows.get(examples) or examples.count(), learner.estimator(), depths)
+    return [PipelineModel([_assembler(features), trees]) for trees in fitted]
 
 
 def features_of(model: PipelineModel) -> list[str]:

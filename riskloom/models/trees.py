@@ -147,12 +147,14 @@ class Sapling:
         return self.root
 
 
-def fit_trees(examples: DataFrame, settings: GBTRegressor, depths: Sequence[int]) -> list[GBTRegressionModel]:
-    """Fit squared-error trees to laid-out examples, whose double columns are the features and then the label.
+def fit_trees(
+    examples: DataFrame, count: int, settings: GBTRegressor, depths: Sequence[int]
+) -> list[GBTRegressionModel]:
+    """Fit squared-error trees to ``count`` laid-out examples, whose double columns are the features and then the label.
 
     There is a model for each of the depths, and they all grow in the same passes.
     """
-    spark, count, width = examples.sparkSession, examples.count(), len(examples.columns) - 1
+    spark, width = examples.sparkSession, len(examples.columns) - 1
     seeds = range(settings.getSeed(), settings.getSeed() + settings.getMaxIter())
     weights = [1.0] + [settings.getStepSize()] * (len(seeds) - 1)
     offered, draws = math.ceil(float(settings.getFeatureSubsetStrategy()) * width), Draws(spark)

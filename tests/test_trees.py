@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.models import boosting, validation
+from riskloom.models import boosting, tails, validation
 from riskloom.models.bins import packed_words, unpacked, with_draws
 from riskloom.models.boosting import Boosting
 from riskloom.models.registry import Registry
@@ -182,3 +182,11 @@ def test_releases_share_one_layout_and_equal_fits_of_their_own(spark, data_dir,
     for _ in range(2):
         assert training.model_registry(spark, data_dir, out_dir).count() == 2 and laid_out.call_count == 1
     assert shape_and_values(Registry(warehouse).load("v1.0")) == shape_and_values(own)
+
+
+def test_the_quantile_model_counts_its_rows_only_before_their_layout(spark, monkeypatch):
+    rows = planted(spark, 500).withColumnRenamed("var_95", "next_day_return")
+    counted, count = [], type(rows).count
+    monkeypatch.setattr(type(rows), "count", lambda frame: counted.append(plan_of(frame)) or count(frame))
+    tails.QuantileModel.fit(rows, FEATURES, Boosting(trees=1, depth=1), 0.05)
+    assert len(counted) == 1 and "FileScan parquet" in counted[0]
